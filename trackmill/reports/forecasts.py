@@ -2,10 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, FeatureHasher, RegexTokenizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +24,9 @@ _MIN_ISSUES_PER_TOKEN = 5
 # The ridge penalties, as the number of examples that a weight needs before it counts by half. Being
 # absolute, they fade as the training set grows.
 _POINTS_PENALTY = 3.0
-_SPILLOVER_PENALTY = 4.0
+_SPILLOVER_PENALTY = 20.0
 
-_CATEGORY_BUCKETS = 2**10
+_CATEGORY_BUCKETS = 2**9
 
 # An issue's summary words and categories, each marked with where it comes from.
 _TOKENS = """array_distinct(array_compact(concat(
@@ -146,7 +144,7 @@ def spillover_risk(entries: DataFrame, issues: DataFrame, windows: DataFrame, tr
         hashed = FeatureHasher(inputCols=categories, outputCol="categories", numFeatures=_CATEGORY_BUCKETS)
         assembled = VectorAssembler(inputCols=[*measures, "categories"], outputCol="features")
         vectors = assembled.transform(hashed.transform(examples))
-        regression = LogisticRegression(regParam=_SPILLOVER_PENALTY / size, standardization=False, tol=1e-4)
+        regression = GeneralizedLinearRegression(family="binomial", regParam=_SPILLOVER_PENALTY / size, tol=1e-3)
         scored = regression.fit(vectors.where("is_training")).transform(vectors.where("NOT is_training"))
-        risk = vector_to_array(F.col("probability"))[1]
+        risk = F.col("prediction")
     return scored.select("issue_id", "sprint_id", "spilled", risk.alias("risk"))

@@ -82,7 +82,7 @@ def unresolved_references(batch: IssueBatch, known: DataFrame, sprints: DataFram
         "sprint": "CAST(current_sprints AS ARRAY<STRING>)",
     }
     named = ", ".join(
-        f"transform(array_compact({ids}), id -> struct('{kind}' AS kind, id AS target))" for kind, ids in targets.items()
+        f"transform(array_compact(coalesce({ids}, array())), id -> struct('{kind}' AS kind, id AS target))" for kind, ids in targets.items()
     )
     copies = batch.copies.selectExpr("issue_id", *FETCH_ORDER, f"array_distinct(concat({named})) AS named")
     references = batch.with_copies(copies).latest("named").selectExpr("issue_id", "inline(named)")

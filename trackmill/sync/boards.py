@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from trackmill.entities.tables import BOARDS, SPRINTS
 from trackmill.functions.text import digits_as_number, enum_name
-from trackmill.operators.grouping import first_per, summarize
+from trackmill.operators.grouping import first_per, summarize, union_all
 from trackmill.operators.periods import HELD_AFTER_POLL, HELD_BEFORE_POLL
 from trackmill.sources import shapes
 from trackmill.sources.pages import PAGE_ORDER, read_value_pages, sprint_entries
@@ -70,9 +70,8 @@ def board_rows(boards: Fetch) -> DataFrame:
     return first_per(rows, ["board_id", "poll_no"], ["team_key", "fetch_id"], [*BOARDS.values, "team_key"])
 
 
-def _scrum_boards(scopes: DataFrame, boards: Fetch, stored_boards: DataFrame) -> DataFrame:
+def _scrum_boards(teams: DataFrame, boards: Fetch, stored_boards: DataFrame) -> DataFrame:
     """Each team's Scrum boards with their ``turn``: those it got in the run, or else those it owned before."""
-    teams = scopes.where("entity_type = 'SPRINTS'").selectExpr(*_SCOPE)
     got = summarize(boards.responses.join(teams, _SCOPE), [*_SCOPE, "board_id"], "min(fetch_id) AS turn")
     owned = (
         teams.join(boards.outcomes.where("error_message IS NULL"), _SCOPE, "left_anti")
@@ -88,9 +87,12 @@ def _scrum_boards(scopes: DataFrame, boards: Fetch, stored_boards: DataFrame) ->
 def fetch_sprints(sprint_pages: DataFrame, scopes: DataFrame, boards: Fetch, stored_boards: DataFrame) -> Fetch:
     """A team needs whole sprint pages for each of its Scrum boards. ``stored_boards`` are periods."""
     pages = read_value_pages(sprint_pages.dropDuplicates(["page_id"]), shapes.SPRINT)
-    responses = _scrum_boards(scopes, boards, stored_boards).join(pages, ["poll_no", "board_id"], "left")
+    teams = scopes.where("entity_type = 'SPRINTS'").selectExpr(*_SCOPE)
+    responses = _scrum_boards(teams, boards, stored_boards).join(pages, ["poll_no", "board_id"], "left")
     problem = f"concat('board ', board_id, ': ', {page_problem(digits_as_number('entry.id'))})"
-    return _judged(responses.selectExpr("*", "array_size(entries) AS size", f"{problem} AS problem"), "SPRINTS")
+    checked = responses.selectExpr("*", "array_size(entries) AS size", f"{problem} AS problem")
+    # The bare teams are added so that one without any Scrum board has an outcome too.
+    return _judged(union_all([checked, teams]), "SPRINTS")
 
 
 def sprint_rows(sprints: Fetch) -> DataFrame:
