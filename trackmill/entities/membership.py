@@ -21,8 +21,9 @@ from trackmill.sources.batch import LIST_ORDER, PAGE_OWNER, IssueBatch, last_cop
 from trackmill.sources.documents import FETCH_ORDER
 from trackmill.sources.pages import HISTORY_LIST
 
-# The columns that a batch needs for ``sprint_intervals``.
+# The columns that a batch needs for ``sprint_intervals``, and the field whose changes it needs.
 MEMBERSHIP_COLUMNS = ("histories", "current_sprints")
+SPRINT_FIELD = "sprint"
 
 _EVENT_ORDER = ["changed_at", *LIST_ORDER, "item_pos"]
 
@@ -34,7 +35,7 @@ def sprint_events(histories: DataFrame) -> DataFrame:
     """
     items = histories.selectExpr(
         "* EXCEPT (entry)", "entry.created AS _created", "posexplode(entry.items) AS (item_pos, _item)"
-    ).where(is_word("_item.field", "sprint"))
+    ).where(is_word("_item.field", SPRINT_FIELD))
     changes = items.selectExpr(
         "* EXCEPT (_created, _item)",
         f"{instant('_created')} AS changed_at",

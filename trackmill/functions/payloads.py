@@ -9,10 +9,15 @@ def is_json_string(variant: str) -> str:
 
 
 def json_type(variant: str) -> str:
-    """The JSON type of a variant: string, number, boolean, array, object or null."""
-    return f"""CASE regexp_extract(schema_of_variant({variant}), '^[A-Z]+', 0)
-        WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
-        WHEN 'OBJECT' THEN 'object' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
+    """The JSON type of a variant: string, number, boolean, array, object or null.
+
+    Containers are told by a cast, which is far cheaper than working out their whole schema.
+    """
+    return f"""CASE WHEN is_variant_null({variant}) THEN 'null'
+        WHEN try_cast({variant} AS STRUCT<unused: INT>) IS NOT NULL THEN 'object'
+        WHEN try_cast({variant} AS ARRAY<STRUCT<unused: INT>>) IS NOT NULL THEN 'array'
+        WHEN {is_json_string(variant)} THEN 'string'
+        WHEN schema_of_variant({variant}) = 'BOOLEAN' THEN 'boolean' ELSE 'number' END"""
 
 
 def canonical_json(json_text: str) -> str:
@@ -21,8 +26,13 @@ def canonical_json(json_text: str) -> str:
 
 
 def account_id(user_json: str) -> str:
-    """The account id of a user object given as JSON text; null if it is missing or empty."""
-    return f"nullif(get_json_object({user_json}, '$.accountId'), '')"
+    """The account id of a user object given as JSON text; null if it is missing or empty.
+
+    Nearly always the id comes first and has no escapes, and then it is cut out without starting a parser.
+    """
+    return rf"""IF({user_json} RLIKE r'^\{{"accountId":"[^"\\]+"',
+        substring_index(substring_index({user_json}, '"', 4), '"', -1),
+        nullif(get_json_object({user_json}, '$.accountId'), ''))"""
 
 
 def is_active(variant: str) -> str:

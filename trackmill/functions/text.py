@@ -25,9 +25,9 @@ def cut(text: str, length: int) -> str:
     return f"substring(coalesce({text}, ''), 1, {length})"
 
 
-def is_word(text: str, word: str) -> str:
-    """Whether the text is ``word``, which is made of letters, in any letter case."""
-    return rf"({text} RLIKE r'(?i)^{word}\z')"
+def is_word(text: str, *words: str) -> str:
+    """Whether the text is, in any letter case, one of the ``words``, which hold only letters and blanks."""
+    return rf"({text} RLIKE r'(?i)^(?:{'|'.join(words)})\z')"
 
 
 def enum_name(text: str, names: Sequence[str], otherwise: str) -> str:

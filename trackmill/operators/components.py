@@ -12,11 +12,11 @@ from trackmill.operators.joins import join_hot
 from trackmill.storage.scratch import checkpoint_counting
 
 
-def _neighbourhoods(edges: DataFrame) -> DataFrame:
+def _neighbourhoods(edges: DataFrame, at_most: int | None = None) -> DataFrame:
     """Each edge in both directions, with the lowest and the highest neighbour of its ``node``."""
     both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)").distinct()
     extremes = summarize(both_ways, ["node"], "min(neighbour) AS lowest", "max(neighbour) AS highest")
-    return join_hot(both_ways, extremes, ["node"])
+    return join_hot(both_ways, extremes, ["node"], at_most=at_most)
 
 
 def _large_star(neighbourhoods: DataFrame) -> DataFrame:
@@ -25,21 +25,21 @@ def _large_star(neighbourhoods: DataFrame) -> DataFrame:
     return larger.selectExpr("neighbour AS node", "least(node, lowest) AS neighbour")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, at_most: int) -> DataFrame:
     """Link each node, and its smaller neighbours, to the smallest of them."""
-    linked = join_hot(edges, summarize(edges, ["node"], "min(neighbour) AS lowest"), ["node"])
+    linked = join_hot(edges, summarize(edges, ["node"], "min(neighbour) AS lowest"), ["node"], at_most=at_most)
     return linked.selectExpr("IF(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges (``source``, ``target``) with its ``component``, named by its smallest node."""
     links = edges.where("source != target").selectExpr("source AS node", "target AS neighbour")
-    while True:
-        # In a finished star, a node with a smaller neighbour has no other.
-        stars, unfinished = checkpoint_counting(_neighbourhoods(links), "lowest < node AND lowest != highest")
-        if not unfinished:
-            break
-        links = _small_star(_large_star(stars))
+    # In a finished star, a node with a smaller neighbour has no other.
+    unfinished = "lowest < node AND lowest != highest"
+    stars = checkpoint_counting(_neighbourhoods(links), unfinished)
+    while stars.matches:
+        links = _small_star(_large_star(stars.rows), stars.size)
+        stars = checkpoint_counting(_neighbourhoods(links, stars.size), unfinished)
     loops = edges.where("source = target").selectExpr("source AS node", "source AS lowest")
-    members = stars.select("node", "lowest").unionByName(loops)
+    members = stars.rows.select("node", "lowest").unionByName(loops)
     return summarize(members, ["node"], "min(least(node, lowest)) AS component")

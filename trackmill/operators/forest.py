@@ -1,16 +1,30 @@
 """Graphs in which each node points to at most one other, such as a hierarchy, to any depth and with loops.
 
 Both operators double their reach with every step, so a depth of d takes about log2(d) self-joins, and no
-step holds more than one row per node. The input has ``node`` and ``parent``, which is null or a node.
+step keeps more than one row per node. The input has ``node`` and ``parent``, which is null or a node.
+
+Of the walks that end at all, the shortest unfinished one ends in every step. So once a step finishes none,
+all that are left lie on a loop or lead into one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from trackmill.operators.grouping import summarize
+from trackmill.operators.grouping import summarize, union_all
 from trackmill.operators.joins import join_hot
-from trackmill.storage.scratch import checkpoint_counting
+from trackmill.storage.scratch import Counted, checkpoint_counting
+
+
+def _double_until_done(start: DataFrame, unfinished: str, step: Callable[[Counted, int], DataFrame]) -> DataFrame:
+    """Apply ``step`` to the state and its reach of 1, 2, 4, ... for as long as that finishes walks."""
+    state, reach = checkpoint_counting(start, unfinished), 1
+    while state.matches:
+        before, state = state, checkpoint_counting(step(state, reach), unfinished)
+        if state.matches == before.matches:
+            break
+        reach *= 2
+    return state.rows
 
 
 def roots(pointers: DataFrame, length: str = "1") -> DataFrame:
@@ -18,22 +32,23 @@ def roots(pointers: DataFrame, length: str = "1") -> DataFrame:
 
     Both are null for a node that lies on a loop or leads into one.
     """
+
+    def step(walks: Counted, _: int) -> DataFrame:
+        ahead = walks.rows.selectExpr("node AS reached", "reached AS further", "depth AS more", "at_root AS ends")
+        # A finished walk stays where it is, because a root reaches itself at depth 0.
+        return join_hot(walks.rows, ahead, ["reached"], at_most=walks.size).selectExpr(
+            "node", "further AS reached", "depth + more AS depth", "ends AS at_root"
+        )
+
     start = pointers.selectExpr(
         "node",
         "coalesce(parent, node) AS reached",
         f"bigint(IF(parent IS NULL, 0, {length})) AS depth",
         "parent IS NULL AS at_root",
     )
-    walks, walking = checkpoint_counting(start, "NOT at_root")
-    while walking:
-        ahead = walks.selectExpr("node AS reached", "reached AS further", "depth AS more", "at_root AS ends")
-        longer = join_hot(walks.where("NOT at_root"), ahead, ["reached"]).selectExpr(
-            "node", "further AS reached", "depth + more AS depth", "ends AS at_root"
-        )
-        walks, still_walking = checkpoint_counting(walks.where("at_root").unionByName(longer), "NOT at_root")
-        # Of the walks that do end, the shortest open one ends in every step. So the rest go round forever.
-        walking = still_walking if still_walking < walking else 0
-    return walks.selectExpr("node", "IF(at_root, reached, NULL) AS root", "IF(at_root, depth, NULL) AS depth")
+    return _double_until_done(start, "NOT at_root", step).selectExpr(
+        "node", "IF(at_root, reached, NULL) AS root", "IF(at_root, depth, NULL) AS depth"
+    )
 
 
 def subtree_totals(pointers: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -42,27 +57,22 @@ def subtree_totals(pointers: DataFrame, measures: Sequence[str]) -> DataFrame:
     ``height`` is the distance to the farthest of them.
 
     Each node starts with its children's sums. In every step it takes over the sums of the nodes whose jump
-    lands on it, which cover the next as many levels again, and then all jumps double.
+    lands on it, which cover as many levels again, and then all jumps double. No pairs of ancestor and
+    descendant are ever listed.
     """
-    sums = [f"sum({measure}) AS {measure}" for measure in measures]
-    children = summarize(pointers.where("parent IS NOT NULL"), ["parent AS node"], *sums, "max(1L) AS height")
-    start = pointers.selectExpr("node", "parent AS jump").join(children, "node", "left")
-    totals, jumping = checkpoint_counting(start, "jump IS NOT NULL")
-    reach = 1
-    while jumping:
-        airborne = totals.where("jump IS NOT NULL")
-        doubled = join_hot(airborne, totals.selectExpr("node AS jump", "jump AS further"), ["jump"])
-        parts = (
-            totals.where("jump IS NULL")
-            .unionByName(doubled.selectExpr("node", "further AS jump", *measures, "height"))
-            .unionByName(
-                airborne.where("height IS NOT NULL").selectExpr(
-                    "jump AS node", "NULL AS jump", *measures, f"height + {reach} AS height"
-                )
-            )
-        )
-        merged = summarize(parts, ["node"], "max(jump) AS jump", *sums, "max(height) AS height")
-        totals, still_jumping = checkpoint_counting(merged, "jump IS NOT NULL")
-        jumping = still_jumping if still_jumping < jumping else 0
-        reach *= 2
-    return totals.where("jump IS NULL AND height IS NOT NULL").drop("jump")
+    totals = [*(f"sum({measure}) AS {measure}" for measure in measures), "max(height) AS height"]
+
+    def step(nodes: Counted, reach: int) -> DataFrame:
+        jumping = nodes.rows.where("jump IS NOT NULL")
+        onward = jumping.selectExpr("node AS jump", "jump AS further")
+        parts = [
+            nodes.rows.drop("jump"),
+            jumping.where("height IS NOT NULL").selectExpr("jump AS node", *measures, f"height + {reach} AS height"),
+            join_hot(jumping, onward, ["jump"], at_most=nodes.matches).selectExpr("node", "further AS jump"),
+        ]
+        return summarize(union_all(parts), ["node"], "max(jump) AS jump", *totals)
+
+    children = pointers.where("parent IS NOT NULL").selectExpr("parent AS node", *measures, "1L AS height")
+    jumps = pointers.selectExpr("node", "parent AS jump")
+    start = summarize(union_all([children, jumps]), ["node"], "max(jump) AS jump", *totals)
+    return _double_until_done(start, "jump IS NOT NULL", step).where("jump IS NULL AND height > 0").drop("jump")

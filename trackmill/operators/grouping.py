@@ -1,7 +1,8 @@
 """Aggregating and picking one row per key.
 
-Picks are aggregates rather than windows: each task reduces its own rows first, so a key that holds much of
-the table sends only one row per task through the shuffle.
+A pick is ``row_number() = 1``, which Spark runs as a group limit on both sides of the shuffle: each task
+keeps only its own winner per key, so a key that holds much of the table sends one row per task. Unlike
+``max_by`` over a struct, this also lets Catalyst drop the columns that no later step reads.
 """
 
 from collections.abc import Iterable, Sequence
@@ -22,25 +23,26 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _pick(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Sequence[str] | None, function: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Sequence[str] | None, direction: str
 ) -> DataFrame:
     carried = [column for column in (rows.columns if keep is None else keep) if column not in keys]
-    winner = f"{function}(struct({', '.join(carried)}), struct({', '.join(order)})) AS _winner"
-    return summarize(rows, keys, winner).selectExpr(*keys, "_winner.*")
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(f'{part} {direction}' for part in order)}"
+    ranked = rows.selectExpr(*keys, *carried, f"row_number() OVER ({window}) AS _rank")
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def first_per(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Sequence[str] | None = None
 ) -> DataFrame:
     """Each key's first row by the ``order`` expressions (nulls first), with all columns or those to ``keep``."""
-    return _pick(rows, keys, order, keep, "min_by")
+    return _pick(rows, keys, order, keep, "ASC")
 
 
 def last_per(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Sequence[str] | None = None
 ) -> DataFrame:
     """Each key's last row by the ``order`` expressions (nulls first), with all columns or those to ``keep``."""
-    return _pick(rows, keys, order, keep, "max_by")
+    return _pick(rows, keys, order, keep, "DESC")
 
 
 def descending(*integers: str) -> list[str]:

@@ -1,19 +1,36 @@
-"""Equi-joins for keys that are hot or may be null."""
+"""Equi-joins for keys that are hot or may be null, and for a huge table against a much smaller one."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The most rows, of a few ids and numbers each, that are broadcast on the strength of a count.
+MAX_BROADCAST_ROWS = 100_000
 
-def join_hot(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+# A key filter has at most this many words of 64 bits, whatever the number of keys: 32 MiB.
+_FILTER_WORDS = 2**22
+
+
+def _may_broadcast(spark: SparkSession, rows: int) -> bool:
+    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return rows <= MAX_BROADCAST_ROWS and not switched_off
+
+
+def join_hot(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", *, at_most: int | None = None
+) -> DataFrame:
     """Join on keys of which one may hold much of ``many``, such as a large epic or a bot account.
 
     Adaptive execution broadcasts ``few`` if it measures small enough, and otherwise splits the hot
     partitions over many tasks. But it splits only a join that reads both sides straight from a shuffle, and
     whose partitioning nothing reuses; an aggregate on the same keys, before or after, silently prevents it.
     Joining on a hash of the keys as well gives the join shuffles of its own. The key types must be equal.
+
+    A caller that has counted passes ``at_most``, a bound on the rows of ``few``. A small one spares both shuffles.
     """
+    if at_most is not None and _may_broadcast(many.sparkSession, at_most):
+        return many.join(F.broadcast(few), list(keys), how)
     route = f"hash({', '.join(keys)}) AS _route"
     return many.selectExpr("*", route).join(few.selectExpr("*", route), [*keys, "_route"], how).drop("_route")
 
@@ -23,3 +40,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is in ``wanted``, and a few others, without shuffling ``rows``.
+
+    Put before an exact join, this keeps nearly all of a huge table out of its shuffle. Each wanted key sets
+    one bit of a filter of fixed size, so more keys make it less selective but never larger; ten million let
+    about four percent of the other rows through. The key types must be equal.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"pmod(shiftright({hashed}, 6), {_FILTER_WORDS}) AS _word"
+    bit = f"shiftleft(1L, int({hashed} & 63))"
+    words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    candidates = rows.selectExpr("*", word).join(F.broadcast(words), "_word")
+    return candidates.where(f"_bits & {bit} != 0").drop("_word", "_bits")

@@ -1,53 +1,92 @@
-"""The longest path that ends at each node of a directed graph, which may have loops."""
+"""The longest path that ends at each node of a directed graph, which may have loops.
+
+Settling one level per step would take as many steps as the longest path has edges. Two methods avoid that,
+and neither ever holds more rows than the graph has edges and sources:
+
+* Shortcuts skip, all at once, every node that has only one way in. Chains halve with each step.
+* What is left after a number of steps is deep and densely braided. There each node picks one way in, the
+  resulting forest is measured by pointer doubling, and nodes that see a better way switch (policy iteration).
+
+An *arc* says that ``node`` is reached from ``via`` after ``length`` edges. If ``via`` is null, it is a whole
+path from ``start``.
+"""
 
 from pyspark.sql import DataFrame
 
-from trackmill.operators.grouping import summarize
+from trackmill.operators.forest import roots
+from trackmill.operators.grouping import first_per, summarize
 from trackmill.operators.joins import join_hot
-from trackmill.storage.scratch import checkpoint_counting
+from trackmill.storage.scratch import Counted, checkpoint, checkpoint_counting
 
-# Lengths double on a loop in every step; this keeps them from overflowing.
-_ENDLESS = 2**40
+# Enough for a plain chain of 2**12 edges, or for 12 levels of junctions.
+SHORTCUT_STEPS = 12
 
+_SETTLED = "via IS NULL AND fan_in = 1"
 
-def _with_fan_in(arcs: DataFrame) -> DataFrame:
-    return join_hot(arcs, summarize(arcs, ["node"], "count(*) AS fan_in"), ["node"])
 
+def _with_fan_in(arcs: DataFrame, at_most: int | None = None) -> DataFrame:
+    return join_hot(arcs, summarize(arcs, ["node"], "count(*) AS fan_in"), ["node"], at_most=at_most)
 
-def _shortcut(arcs: DataFrame) -> DataFrame:
+
+def _shortcut(arcs: Counted) -> DataFrame:
     """Skip every node that has only one way in, and keep the best of the arcs that then run in parallel."""
-    only_ways = arcs.where("fan_in = 1").selectExpr(
-        "node AS via", "struct(via, length, start) AS way"
-    )
-    skipped = join_hot(arcs.where("via IS NOT NULL"), only_ways, ["via"], "left").selectExpr(
-        "node",
-        "IF(way IS NULL, via, way.via) AS via",
-        f"least(length + coalesce(way.length, 0), {_ENDLESS}) AS length",
-        "way.start",
-    )
-    best = summarize(
-        arcs.where("via IS NULL").drop("fan_in").unionByName(skipped),
-        ["node", "via"],
-        "min(struct(-length AS shortfall, start)) AS best",
+    only_ways = arcs.rows.where("fan_in = 1").selectExpr("node AS via", "struct(via, length, start) AS way")
+    skipping = join_hot(arcs.rows.where("via IS NOT NULL"), only_ways, ["via"], "left", at_most=arcs.size).selectExpr(
+        "node", "IF(way IS NULL, via, way.via) AS via", "length + coalesce(way.length, 0) AS length", "way.start"
     )
-    return best.selectExpr("node", "via", "-best.shortfall AS length", "best.start")
+    parallel = arcs.rows.where("via IS NULL").drop("fan_in").unionByName(skipping)
+    return _with_fan_in(first_per(parallel, ["node", "via"], ["-length", "start"]), arcs.size)
 
 
-def longest_paths(edges: DataFrame) -> DataFrame:
+def _measured(chosen: DataFrame) -> DataFrame:
+    """The path to each node along the chosen arcs; ``length`` is null if they lead back into a loop."""
+    walks = roots(chosen.withColumnRenamed("via", "parent"), "length")
+    beginnings = chosen.where("via IS NULL").selectExpr("node AS root", "length", "start")
+    return join_hot(walks, beginnings, ["root"], "left").selectExpr("node", "depth + length AS length", "start")
+
+
+def _by_policy_iteration(arcs: DataFrame) -> DataFrame:
+    chosen = checkpoint(first_per(arcs, ["node"], ["via IS NULL", "-length", "via"]))
+    while True:
+        paths = checkpoint(_measured(chosen))
+        behind = paths.selectExpr("node AS via", "length AS length_behind", "start AS start_behind")
+        offers = join_hot(arcs, behind, ["via"], "left").selectExpr(
+            *arcs.columns,
+            "length + IF(via IS NULL, 0, length_behind) AS offered",
+            "coalesce(start, start_behind) AS offered_start",
+        )
+        # A null length is endless and sorts first, so it spreads to everything behind a loop.
+        best = first_per(offers, ["node"], ["-offered", "offered_start", "via"])
+        current = paths.selectExpr("node", "struct(-length AS shortfall, start) AS current").join(
+            chosen.selectExpr("node", "struct(via, length, start) AS arc"), "node"
+        )
+        compared = best.join(current, "node").selectExpr(
+            "*", "struct(-offered AS shortfall, offered_start AS start) < current AS switches"
+        )
+        decided = checkpoint_counting(
+            compared.selectExpr("node", "IF(switches, struct(via, length, start), arc) AS arc", "switches"), "switches"
+        )
+        if not decided.matches:
+            return paths.where("length IS NOT NULL")
+        chosen = decided.rows.selectExpr("node", "arc.*")
+
+
+def longest_paths(edges: DataFrame, shortcut_steps: int = SHORTCUT_STEPS) -> DataFrame:
     """For each ``node`` that no loop leads to, the ``length`` of the longest path to it and its ``start``.
 
     ``edges`` are distinct pairs of ``source`` and ``target``. Of equally long paths, the one with the smallest
-    start counts.
+    start counts. ``shortcut_steps`` only decides when the methods change over; the result is exact for any.
     """
     ends = edges.selectExpr("stack(2, source, false, target, true) AS (node, is_target)")
     sources = summarize(ends, ["node"], "bool_or(is_target) AS is_target").where("NOT is_target")
-    arcs = edges.selectExpr("target AS node", "source AS via", "1L AS length", "NULL AS start").unionByName(
+    first_arcs = edges.selectExpr("target AS node", "source AS via", "1L AS length", "NULL AS start").unionByName(
         sources.selectExpr("node", "NULL AS via", "0L AS length", "node AS start")
     )
-    settled, done = "via IS NULL AND fan_in = 1", 0
-    while True:
-        arcs, now_done = checkpoint_counting(_with_fan_in(arcs), settled)
-        if now_done == done:
-            break
-        arcs, done = _shortcut(arcs), now_done
-    return arcs.where(settled).select("node", "length", "start")
+    arcs, settled_before = checkpoint_counting(_with_fan_in(first_arcs), _SETTLED), 0
+    # Unless all open nodes are behind loops, one has only settled nodes before it and is settled next.
+    while settled_before < arcs.matches < arcs.size:
+        if not shortcut_steps:
+            return _by_policy_iteration(arcs.rows.drop("fan_in"))
+        shortcut_steps, settled_before = shortcut_steps - 1, arcs.matches
+        arcs = checkpoint_counting(_shortcut(arcs), _SETTLED)
+    return arcs.rows.where(_SETTLED).select("node", "length", "start")

@@ -103,7 +103,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measu
     A null key is a group of its own. Rows that tie in ``order`` come in any order.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-    rows, total = checkpoint_counting(rows)
+    rows, total, _ = checkpoint_counting(rows)
     if total > limit and not summarize(rows, keys, "count(*) AS _rows").where(f"_rows > {limit}").isEmpty():
         return _in_blocks(rows, keys, order, measures)
     return _in_windows(rows, keys, order, measures)

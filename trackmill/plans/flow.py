@@ -12,7 +12,9 @@ from trackmill.sources.batch import IssueBatch
 from trackmill.sources.landing import DEFAULT_FIELDS, CustomFields, Landing
 from trackmill.storage.scratch import write_table
 
-_SPELL_COLUMNS = ("histories", "status_id")
+
+def _status_batch(landing: Landing, *columns: str) -> IssueBatch:
+    return IssueBatch.read(landing, "histories", "status_id", *columns, changes_of=["status"])
 
 
 def _spells(batch: IssueBatch) -> DataFrame:
@@ -21,35 +23,36 @@ def _spells(batch: IssueBatch) -> DataFrame:
 
 def time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell that each issue spent in a status."""
-    return _spells(IssueBatch.read(Landing(spark, data_dir), *_SPELL_COLUMNS)).drop("team_key")
+    return _spells(_status_batch(Landing(spark, data_dir))).drop("team_key")
 
 
 def cumulative_flow(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Write the daily snapshot of each team's issues by status, up to the day ``as_of``."""
-    spells = _spells(IssueBatch.read(Landing(spark, data_dir), *_SPELL_COLUMNS))
+    spells = _spells(_status_batch(Landing(spark, data_dir)))
     return write_table(flow.daily_status_counts(spells, as_of), output_dir)
 
 
 def cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly throughput per team, with the median and 85th percentile of lead time and cycle time in days."""
     landing = Landing(spark, data_dir)
-    batch = IssueBatch.read(landing, *_SPELL_COLUMNS, "resolved_at", STATUS.embedded_as)
+    batch = _status_batch(landing, "resolved_at", STATUS.embedded_as)
     statuses = overlaid(STATUS, landing.table("site_pages"), batch)
     return flow.monthly_cycle_times(batch.latest("team_key", "created_at", "resolved_at"), _spells(batch), statuses)
 
 
 def approx_status_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of how long issues stay in each status, per team and for the whole site."""
-    return flow.status_time_percentiles(_spells(IssueBatch.read(Landing(spark, data_dir), *_SPELL_COLUMNS)))
+    return flow.status_time_percentiles(_spells(_status_batch(Landing(spark, data_dir))))
 
 
 def issue_state_as_of(
     spark: SparkSession, data_dir: str, *, instant: datetime = datetime(2026, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
     """The key, status, assignee and priority that every issue had at a past instant."""
-    batch = IssueBatch.read(Landing(spark, data_dir), "histories", "status_id", "assignee_id", "priority_id")
+    columns, fields = ("status_id", "assignee_id", "priority_id"), [field for field, _ in flow.REPLAYED.values()]
+    batch = IssueBatch.read(Landing(spark, data_dir), "histories", *columns, changes_of=fields)
     return flow.state_at(batch.latest("created_at", *flow.REPLAYED), field_changes(batch), instant)
 
 

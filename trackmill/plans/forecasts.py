@@ -36,7 +36,8 @@ def predict_sprint_spillover(
     fields: CustomFields = DEFAULT_FIELDS,
 ) -> DataFrame:
     """For each issue of a recently closed sprint, the risk at its entry that it would not be finished in it."""
-    history = SprintHistory(Landing(spark, data_dir, fields), "resolved_at", *forecasts.SPILLOVER_FEATURES)
+    landing = Landing(spark, data_dir, fields)
+    history = SprintHistory(landing, "resolved_at", *forecasts.SPILLOVER_FEATURES, changes_of=())
     batch, windows, intervals = history.batch, history.closed_windows, checkpoint(history.intervals)
     entries = forecasts.sprint_entries(flagged_intervals(intervals, windows, batch.latest("resolved_at")))
     issues = batch.latest("team_key", "created_at", *forecasts.SPILLOVER_FEATURES)

@@ -9,7 +9,7 @@ from trackmill.entities import children, dimensions, tables
 from trackmill.entities.changes import field_changes
 from trackmill.entities.directory import listed_sprint_ids
 from trackmill.entities.issues import ISSUE_COLUMNS, POINTER_COLUMNS, issue_pointers, issue_rows, known_issues
-from trackmill.entities.membership import MEMBERSHIP_COLUMNS, sprint_intervals
+from trackmill.entities.membership import MEMBERSHIP_COLUMNS, SPRINT_FIELD, sprint_intervals
 from trackmill.entities.users import USER_COLUMNS, mentioned_users
 from trackmill.entities.worklog_feed import deletion_patches
 from trackmill.operators.joins import join_hot
@@ -37,7 +37,7 @@ def sprint_membership(
 ) -> DataFrame:
     """Which issue was in which sprint, from when to when; ``removed_at`` is null while it still is."""
     landing = Landing(spark, data_dir, fields)
-    batch = IssueBatch.read(landing, *MEMBERSHIP_COLUMNS)
+    batch = IssueBatch.read(landing, *MEMBERSHIP_COLUMNS, changes_of=[SPRINT_FIELD])
     intervals = sprint_intervals(batch, listed_sprint_ids(landing.table("sprint_pages")))
     return _load(Warehouse(spark, warehouse_dir), tables.SPRINT_INTERVALS, intervals)
 

@@ -6,7 +6,7 @@ from trackmill.entities.changes import field_changes
 from trackmill.entities.children import CHILD_KINDS
 from trackmill.entities.directory import listed_sprint_ids, sprint_issues
 from trackmill.entities.issues import POINTER_COLUMNS, known_issues
-from trackmill.entities.membership import MEMBERSHIP_COLUMNS, sprint_intervals
+from trackmill.entities.membership import MEMBERSHIP_COLUMNS, SPRINT_FIELD, sprint_intervals
 from trackmill.reports import quality
 from trackmill.sources.batch import IssueBatch
 from trackmill.sources.documents import sound_copies_untyped
@@ -37,15 +37,16 @@ def reconcile_sprint_membership(
 ) -> DataFrame:
     """The sprint membership rebuilt from histories, compared with the tracker's own sprint lists."""
     landing = Landing(spark, data_dir, fields)
-    batch = IssueBatch.read(landing, *MEMBERSHIP_COLUMNS)
+    batch = IssueBatch.read(landing, *MEMBERSHIP_COLUMNS, changes_of=[SPRINT_FIELD])
     intervals = sprint_intervals(batch, listed_sprint_ids(landing.table("sprint_pages")))
     return quality.membership_verdicts(intervals, sprint_issues(landing.table("sprint_listings")), batch.copies)
 
 
 def changelog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost history: changes of status, assignee or priority that the next value does not follow from."""
-    batch = IssueBatch.read(Landing(spark, data_dir), "histories", *quality.CHAINED_FIELDS.values())
-    return quality.history_gaps(field_changes(batch), batch.latest(*quality.CHAINED_FIELDS.values()))
+    fields, columns = list(quality.CHAINED_FIELDS), quality.CHAINED_FIELDS.values()
+    batch = IssueBatch.read(Landing(spark, data_dir), "histories", *columns, changes_of=fields)
+    return quality.history_gaps(field_changes(batch), batch.latest(*columns))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

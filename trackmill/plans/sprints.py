@@ -1,11 +1,13 @@
 """Sprint reports, straight from the landed documents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.entities.changes import field_changes
 from trackmill.entities.children import worklogs
 from trackmill.entities.directory import listed_sprints
-from trackmill.entities.membership import MEMBERSHIP_COLUMNS, sprint_intervals
+from trackmill.entities.membership import MEMBERSHIP_COLUMNS, SPRINT_FIELD, sprint_intervals
 from trackmill.functions.text import is_word
 from trackmill.operators.periods import always
 from trackmill.reports import sprints
@@ -20,9 +22,9 @@ _PROGRESS = ("story_points", "resolved_at")
 class SprintHistory:
     """What all sprint reports start from: the parsed copies, the sprints' windows and the intervals."""
 
-    def __init__(self, landing: Landing, *columns: str):
+    def __init__(self, landing: Landing, *columns: str, changes_of: Sequence[str] = (SPRINT_FIELD,)):
         reads = {
-            "batch": lambda: IssueBatch.read(landing, *MEMBERSHIP_COLUMNS, *columns),
+            "batch": lambda: IssueBatch.read(landing, *MEMBERSHIP_COLUMNS, *columns, changes_of=changes_of),
             "sprints": lambda: checkpoint(listed_sprints(landing.table("sprint_pages"))),
         }
         read = run_together(landing.spark, reads)
@@ -34,7 +36,8 @@ class SprintHistory:
 
 def sprint_commitment(spark: SparkSession, data_dir: str, *, fields: CustomFields = DEFAULT_FIELDS) -> DataFrame:
     """Each stay in a sprint: whether it was committed, added late or completed, and its points at both ends."""
-    history = SprintHistory(Landing(spark, data_dir, fields), *_PROGRESS)
+    landing = Landing(spark, data_dir, fields)
+    history = SprintHistory(landing, *_PROGRESS, changes_of=[SPRINT_FIELD, sprints.POINTS_FIELD])
     flagged = sprints.flagged_intervals(history.intervals, history.windows, history.batch.latest(*_PROGRESS))
     return sprints.with_point_snapshots(flagged, field_changes(history.batch))
 

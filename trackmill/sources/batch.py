@@ -5,14 +5,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from trackmill.functions.text import is_word
 from trackmill.operators.grouping import first_per, last_per, union_all
 from trackmill.operators.joins import join_hot
 from trackmill.operators.ordering import in_order, running_sum
 from trackmill.session import run_together
 from trackmill.sources.documents import FETCH_ORDER, sound_copies
 from trackmill.sources.landing import Landing
-from trackmill.sources.pages import PAGED_LISTS, PagedList, read_detail_pages
+from trackmill.sources.pages import HISTORY_LIST, PAGED_LISTS, PagedList, read_detail_pages
 from trackmill.storage.scratch import Staging
 
 # An entry's place in its copy's full list, and among all entries. Embedded entries are all on page 0.
@@ -47,24 +49,41 @@ class IssueBatch:
     pages: DataFrame | None = None
 
     @classmethod
-    def scan(cls, landing: Landing, *columns: str) -> "IssueBatch":
-        """The landed documents with the given columns. Every use parses them again."""
+    def scan(cls, landing: Landing, *columns: str, changes_of: Sequence[str] = ()) -> "IssueBatch":
+        """The landed documents with the given columns. Every use parses them again.
+
+        Histories are most of a document. With ``changes_of``, they keep only the changes of these fields, in
+        any letter case, and lose their authors.
+        """
         lists = [paged for paged in PAGED_LISTS if paged.column in columns]
         totals = [paged.total for paged in lists]
         copies = sound_copies(landing.table("issue_docs"), [*columns, *totals], landing.fields)
-        return cls(copies, read_detail_pages(landing.table("detail_pages"), lists) if lists else None)
+        batch = cls(copies, read_detail_pages(landing.table("detail_pages"), lists) if lists else None)
+        return batch._only_changes_of(changes_of) if changes_of else batch
 
     @classmethod
-    def read(cls, landing: Landing, *columns: str) -> "IssueBatch":
-        """The landed documents with the given columns, parsed once for any number of uses."""
-        return cls.scan(landing, *columns).kept(Staging(landing.spark, small=landing.is_small("issue_docs")))
+    def read(cls, landing: Landing, *columns: str, changes_of: Sequence[str] = ()) -> "IssueBatch":
+        """Like ``scan``, but parsed once for any number of uses."""
+        staging = Staging(landing.spark, small=landing.is_small("issue_docs"))
+        return cls.scan(landing, *columns, changes_of=changes_of).kept(staging)
 
     @classmethod
     @contextmanager
-    def staged(cls, landing: Landing, *columns: str) -> Iterator["IssueBatch"]:
+    def staged(cls, landing: Landing, *columns: str, changes_of: Sequence[str] = ()) -> Iterator["IssueBatch"]:
         """Like ``read``, for a long-running job: what was written is removed at the end of the block."""
         with Staging(landing.spark, small=landing.is_small("issue_docs")) as staging:
-            yield cls.scan(landing, *columns).kept(staging)
+            yield cls.scan(landing, *columns, changes_of=changes_of).kept(staging)
+
+    def _only_changes_of(self, fields: Sequence[str]) -> "IssueBatch":
+        items = f"filter(past.items, item -> {is_word('item.field', *fields)}) AS items"
+        narrow = f"transform(histories, past -> struct(past.id, past.created, string(NULL) AS author, {items}))"
+        histories = F.expr(f"filter({narrow}, past -> array_size(past.items) > 0)")
+        # A whole list must not look truncated for being shorter now.
+        total = F.expr(f"IF({HISTORY_LIST.truncated}, {HISTORY_LIST.total}, NULL)")
+        return IssueBatch(
+            self.copies.withColumns({"histories": histories, HISTORY_LIST.total: total}),
+            self.pages.withColumn("histories", histories),
+        )
 
     def kept(self, staging: Staging) -> "IssueBatch":
         """The same batch, computed now."""

@@ -4,6 +4,7 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 """
 
 import tempfile
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -50,11 +51,19 @@ def write_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Compute ``rows`` once and, in the same job, count those that meet ``condition``."""
+class Counted(NamedTuple):
+    """Computed ``rows``, their number, and how many of them met a condition."""
+
+    rows: DataFrame
+    size: int
+    matches: int
+
+
+def checkpoint_counting(rows: DataFrame, condition: str = "true") -> Counted:
+    """Compute ``rows`` once and count them in the same job."""
     seen = Observation()
-    kept = checkpoint(rows.observe(seen, F.expr(f"count_if({condition}) AS matches")))
-    return kept, seen.get["matches"]
+    kept = checkpoint(rows.observe(seen, F.expr("count(*) AS size"), F.expr(f"count_if({condition}) AS matches")))
+    return Counted(kept, **seen.get)
 
 
 class Staging:

@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.operators import merge
 from trackmill.operators.grouping import last_per
+from trackmill.operators.joins import possible_matches
 from trackmill.operators.ordering import number_rows
 from trackmill.storage.files import Location
-from trackmill.storage.scratch import new_folder, write_table
+from trackmill.storage.scratch import checkpoint, new_folder, write_table
 from trackmill.storage.table import Table
 
+# The session setting for the size above which a merge filters the stored table first, and its default.
+PREFILTER_BYTES = "spark.trackmill.prefilterBytes"
+_DEFAULT_PREFILTER_BYTES = 2**30
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published to the warehouse first. Nothing of this job is visible; run it again."""
@@ -71,19 +76,36 @@ class Warehouse:
         rows = reader.parquet(*((self.root / table.name / folder).path for folder in folders))
         return rows.where(f"{merge.SUPERSEDED} IS NOT TRUE")
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows. The result stays the same whatever is written later."""
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table's current rows. The result stays the same whatever is written later.
+
+        With ``near``, only the rows with its keys are sure to be there.
+        """
         folders = self._folders.get(table.name)
         if not folders:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items())
             return self.spark.sql(f"SELECT {nulls} WHERE false")
+
+        def scan(some: Sequence[str]) -> DataFrame:
+            rows = self._scan(table, some)
+            return rows if near is None else possible_matches(rows, near, table.key)
+
         if table.insert_only or len(folders) == 1:
-            return self._scan(table, folders).selectExpr(*table.columns)
+            return scan(folders).selectExpr(*table.columns)
         # The first folder is the bulk of the table. It is only filtered by the later ones, never grouped.
-        bulk, changes = self._scan(table, folders[:1]), self._scan(table, folders[1:])
+        bulk, changes = scan(folders[:1]), scan(folders[1:])
         latest = changes if len(folders) == 2 else last_per(changes, table.key, ["_write_no"])
         return merge.absent_from(changes, bulk, table).unionByName(latest).selectExpr(*table.columns)
 
+    def _merge_sides(self, table: Table, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows to compare, and the incoming ones. Of a large table, little enters the shuffle."""
+        limit = int(self.spark.conf.get(PREFILTER_BYTES, str(_DEFAULT_PREFILTER_BYTES)))
+        if not self.holds(table) or (self.root / table.name).size() <= limit:
+            return self.read(table), incoming
+        incoming = checkpoint(incoming)
+        keys = incoming.selectExpr(*(f"CAST({column} AS {table.types[column]})" for column in table.key))
+        return self.read(table, near=keys), incoming
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store whole rows without comparing them; each replaces the stored row with its key.
 
@@ -122,17 +144,23 @@ class Warehouse:
         on_match: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Insert or upsert ``incoming``, as the table demands. Returns the rows written, with ``action``."""
-        stored = self.read(table)
+        stored, incoming = self._merge_sides(table, incoming)
         if table.insert_only:
             return self.apply(table, merge.insert_new(stored, incoming, table))
         return self.apply(table, merge.upsert(stored, incoming, table, steps=steps, on_match=on_match), steps)
 
-    def patch(self, table: Table, patches: DataFrame) -> DataFrame:
-        """Set only the columns that ``patches`` supplies. Returns the rows written, with ``action``."""
-        return self.apply(table, merge.patch(self.read(table), patches, table))
+    def patch(self, table: Table, patches: DataFrame, *, create: bool = False) -> DataFrame:
+        """Set only the columns that ``patches`` supplies, ignoring new keys unless they are to be created.
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder, which makes reading it a plain scan again."""
-        if len(self._folders.get(table.name, ())) > 1:
+        Returns the rows written, with ``action``.
+        """
+        outcome = merge.patch(*self._merge_sides(table, patches), table)
+        if create:
+            return self.apply(table, outcome)
+        return self.append(table, merge.rows_to_write(outcome.where("action != 'created'"), table))
+
+    def compact(self, table: Table, max_folders: int = 1) -> None:
+        """Rewrite a table that has more than ``max_folders`` as one, so that reading it is a plain scan again."""
+        if len(self._folders.get(table.name, ())) > max_folders:
             self.append(table, self.read(table))
             self._folders[table.name] = self._folders[table.name][-1:]

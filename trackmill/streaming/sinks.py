@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from trackmill.entities.changes import field_changes
 from trackmill.entities.directory import listed_sprint_ids
-from trackmill.entities.membership import MEMBERSHIP_COLUMNS, sprint_intervals
+from trackmill.entities.membership import MEMBERSHIP_COLUMNS, SPRINT_FIELD, sprint_intervals
 from trackmill.entities.tables import FIELD_CHANGES
 from trackmill.entities.worklog_feed import standings
 from trackmill.functions.times import seconds_between, utc_date
@@ -73,7 +73,7 @@ def upsert_sprint_intervals(landing: Landing, warehouse: Warehouse, docs: DataFr
         column: f"IF(struct({incoming}) >= struct({stored}), {column}, stored.{column})"
         for column in ("removed_at", *FETCH_ORDER)
     }
-    with IssueBatch.staged(_with_docs(landing, docs), *MEMBERSHIP_COLUMNS) as batch, warehouse.transaction():
+    with IssueBatch.staged(_with_docs(landing, docs), *MEMBERSHIP_COLUMNS, changes_of=[SPRINT_FIELD]) as batch, warehouse.transaction():
         intervals = sprint_intervals(batch, listed_sprint_ids(landing.table("sprint_pages")))
         warehouse.merge(STREAMED_INTERVALS, intervals, on_match=newer_wins)
 

@@ -1,4 +1,7 @@
-"""Keeping issue keys unique, although issues move between teams and keys are given out again."""
+"""Keeping issue keys unique, although issues move between teams and keys are given out again.
+
+``at_most`` is a bound on the issues involved, if the caller has counted them.
+"""
 
 from collections.abc import Sequence
 
@@ -12,7 +15,9 @@ from trackmill.storage.scratch import checkpoint
 _COPY = f"struct({', '.join(FETCH_ORDER)})"
 
 
-def key_claims(copies: DataFrame, stored: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def key_claims(
+    copies: DataFrame, stored: DataFrame, scope: Sequence[str] = (), *, at_most: int | None = None
+) -> DataFrame:
     """The key that each issue claims within a ``scope``: that of its last copy there.
 
     ``clashes_with`` is set for a stored issue that claims the key of another stored issue.
@@ -26,16 +31,17 @@ def key_claims(copies: DataFrame, stored: DataFrame, scope: Sequence[str] = ())
         "count(*) AS copies",
         "max(updated_at) AS updated_at",
     )
+    stored_ids = stored.selectExpr("issue_id", "true AS _is_stored")
+    flagged = join_hot(claims, stored_ids, ["issue_id"], "left", at_most=at_most)
     # If a key is stored twice, its smallest or its largest holder is not the claimant.
     holders = summarize(stored, ["issue_key"], "min(issue_id) AS _smallest", "max(issue_id) AS _largest")
-    flagged = claims.join(stored.selectExpr("issue_id", "true AS _is_stored"), "issue_id", "left")
-    return join_hot(flagged, holders, ["issue_key"], "left").selectExpr(
-        *claims.columns,
-        "IF(_is_stored, coalesce(nullif(_smallest, issue_id), nullif(_largest, issue_id)), NULL) AS clashes_with",
+    other_holder = "coalesce(nullif(_smallest, issue_id), nullif(_largest, issue_id))"
+    return join_hot(flagged, holders, ["issue_key"], "left", at_most=at_most).selectExpr(
+        *claims.columns, f"IF(_is_stored, {other_holder}, NULL) AS clashes_with"
     )
 
 
-def settle_keys(claims: DataFrame, stored: DataFrame) -> DataFrame:
+def settle_keys(claims: DataFrame, stored: DataFrame, *, at_most: int | None = None) -> DataFrame:
     """The key of every stored or claiming issue once the claims are granted; none of them may clash.
 
     A key that a stored issue gives up is free. ``rejected_for`` is set for a new issue whose key goes to a
@@ -48,7 +54,7 @@ def settle_keys(claims: DataFrame, stored: DataFrame) -> DataFrame:
         "IF(bool_or(is_stored), NULL, min(first_copy)) AS new_since",
     )
     owners = summarize(holdings, ["issue_key"], "min(struct(new_since, issue_id)).issue_id AS owner")
-    return join_hot(holdings, owners, ["issue_key"]).selectExpr(
+    return join_hot(holdings, owners, ["issue_key"], "left", at_most=at_most).selectExpr(
         "issue_id", "issue_key", "IF(new_since IS NOT NULL AND owner != issue_id, owner, NULL) AS rejected_for"
     )
 

@@ -16,13 +16,13 @@ from trackmill.sources.batch import IssueBatch
 from trackmill.sources.documents import ALL_COLUMNS, read_copies
 from trackmill.sources.landing import Landing
 from trackmill.sources.pages import PAGED_LISTS, read_detail_pages
-from trackmill.storage.scratch import Staging, checkpoint
+from trackmill.storage.scratch import Staging, checkpoint, checkpoint_counting
 from trackmill.storage.warehouse import Warehouse
 from trackmill.sync import boards, bookkeeping, lists, loading
 from trackmill.sync.faults import checked_copies
 from trackmill.sync.loading import BY_POLL, Merge, Written
 from trackmill.sync.options import SyncOptions
-from trackmill.sync.screening import Screening, screen
+from trackmill.sync.screening import screen
 from trackmill.sync.teams import with_marks
 
 _OUTCOME_SCHEMA = {
@@ -114,16 +114,12 @@ class SyncPass:
         scopes = self._scopes.where("entity_type = 'ISSUES'")
         copies = read_copies(self._landed("issue_docs"), ALL_COLUMNS, self._landing.fields).drop("doc")
         parsed = IssueBatch(copies, read_detail_pages(self._landed("detail_pages"), PAGED_LISTS)).kept(staging)
-        checked = checkpoint(checked_copies(parsed.copies, parsed.pages))
+        checked = checkpoint_counting(checked_copies(parsed.copies, parsed.pages))
         marked = with_marks(scopes, warehouse.read(tables.SYNC_STATE))
         verdicts = screen(checked, marked, warehouse.read(tables.ISSUES), self._polls, self._options)
-
-        # Once staged, the verdicts have a known size, and Spark broadcasts them instead of moving the copies.
-        parts = {"outcomes": lambda: staging.keep(verdicts.outcomes), "rejected": lambda: staging.keep(verdicts.rejected)}
-        staged = Screening(**run_together(spark, parts))
-        accepted = staging.keep(staged.accepted(parsed.copies.where("verdict = 'SOUND'")))
-        self._outcomes.append(verdicts.outcomes)
-        return parsed.with_copies(accepted), staged.refused(checked)
+        self._outcomes.append(verdicts.outcomes.rows)
+        accepted = staging.keep(verdicts.accepted(parsed.copies.where("verdict = 'SOUND'")))
+        return parsed.with_copies(accepted), verdicts.refused(checked.rows)
 
     def _issue_merges(self, batch: IssueBatch, refused: DataFrame, sprints: DataFrame | None) -> list[Merge]:
         warehouse = self._warehouse
@@ -157,7 +153,7 @@ class SyncPass:
 
         writes = {"audit": lambda: warehouse.append(tables.SYNC_RUNS, runs.selectExpr(*tables.SYNC_RUNS.columns))}
         if "ISSUES" in self._entity_types:
-            writes["state"] = lambda: warehouse.patch(tables.SYNC_STATE, bookkeeping.state_patches(runs))
+            writes["state"] = lambda: warehouse.patch(tables.SYNC_STATE, bookkeeping.state_patches(runs), create=True)
         return run_together(warehouse.spark, writes)["audit"]
 
     def _numbered_runs(self) -> DataFrame:

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from trackmill.operators.grouping import summarize, union_all
-from trackmill.operators.joins import join_hot
+from trackmill.operators.joins import join_hot, possible_matches
 from trackmill.session import run_together
-from trackmill.storage.scratch import checkpoint
+from trackmill.storage.scratch import Counted, checkpoint, checkpoint_counting
 from trackmill.sync.conflicts import key_claims, settle_keys
 from trackmill.sync.faults import scope_faults
 from trackmill.sync.options import Mode, SyncOptions
@@ -31,66 +31,49 @@ class Screening:
         The new issues, with ``poll_no``, that were refused because their key is taken.
     """
 
-    outcomes: DataFrame
-    rejected: DataFrame
+    outcomes: Counted
+    rejected: Counted
 
-    def _fetched(self, copies: DataFrame) -> DataFrame:
-        return within_bounds(copies, self.outcomes.where("error_message IS NULL"), _SCOPE)
+    def _fetched(self, copies: DataFrame, against_rejected: str) -> DataFrame:
+        succeeded = self.outcomes.rows.where("error_message IS NULL")
+        fetched = within_bounds(copies, succeeded, _SCOPE, at_most=self.outcomes.size)
+        issue = ["poll_no", "issue_id"]
+        return join_hot(fetched, self.rejected.rows, issue, against_rejected, at_most=self.rejected.size)
 
     def accepted(self, copies: DataFrame) -> DataFrame:
         """Those of the sound copies that are to be loaded."""
-        return join_hot(self._fetched(copies), self.rejected, ["poll_no", "issue_id"], "left_anti")
+        return self._fetched(copies, "left_anti")
 
     def refused(self, checked: DataFrame) -> DataFrame:
         """The faulty and the rejected among the ``checked_copies`` of the screened teams, with the ``reason``."""
-        faulty = join_hot(checked.where("fault IS NOT NULL"), self.outcomes, _SCOPE, "left_semi")
-        rejected = join_hot(self._fetched(checked), self.rejected, ["poll_no", "issue_id"], "left_semi")
-        return faulty.unionByName(rejected).selectExpr(
+        faulty = checked.where("fault IS NOT NULL").join(self.outcomes.rows, _SCOPE, "left_semi")
+        return faulty.unionByName(self._fetched(checked, "left_semi")).selectExpr(
             "fetch_id", "issue_id", "coalesce(fault, 'KEY_TAKEN') AS reason"
         )
 
 
 def _stored_keys_in_play(stored_issues: DataFrame, checked: DataFrame) -> DataFrame:
-    """The stored issues that a copy updates or whose key it claims. No other can affect a verdict."""
+    """The stored issues that a copy updates or whose key it claims, and a few more. No other affects a verdict."""
     names = "explode(array(issue_id, issue_key)) AS name"
-    mentioned = checked.selectExpr(names).distinct()
     stored = stored_issues.selectExpr("issue_id", "issue_key", names)
-    return stored.join(mentioned, "name", "left_semi").drop("name").distinct()
+    return possible_matches(stored, checked.selectExpr(names), ["name"]).drop("name").distinct()
 
 
-def _outcomes(bounds: DataFrame, claims: DataFrame, settled: DataFrame) -> DataFrame:
-    rejected = settled.where("rejected_for IS NOT NULL").selectExpr("issue_id", "rejected_for")
-    totals = summarize(
-        claims.join(rejected, "issue_id", "left"),
+def _outcomes(bounds: DataFrame, judged_claims: DataFrame) -> DataFrame:
+    clash = "concat('issue ', issue_id, ' claims the key ', issue_key, ' of issue ', clashes_with)"
+    return summarize(
+        union_all([bounds, judged_claims]),
         _SCOPE,
+        *(f"max({column}) AS {column}" for column in ("team_id", "entity_type", "mark", "bound")),
         "sum(copies) AS fetched",
         "sum(copies) FILTER (WHERE rejected_for IS NOT NULL) AS rejected",
-        "max(updated_at) FILTER (WHERE rejected_for IS NULL) AS highest",
-        "min(concat('issue ', issue_id, ' claims the key ', issue_key, ' of issue ', clashes_with)) AS clash",
-    )
-    return bounds.join(totals, _SCOPE, "left").selectExpr(
-        *_SCOPE,
-        "team_id",
-        "entity_type",
-        "bound",
-        "fetched",
-        "rejected",
-        "IF(clash IS NULL, highest, NULL) AS new_mark",
-        "coalesce(fault_message, clash) AS error_message",
-    )
-
-
-def _with_current_marks(scopes: DataFrame, earlier: list[DataFrame]) -> DataFrame:
-    moved = summarize(
-        union_all(earlier).where("new_mark IS NOT NULL"), ["team_key"], "max_by(new_mark, poll_no) AS moved"
-    )
-    return scopes.join(moved, "team_key", "left").selectExpr(
-        "* EXCEPT (mark, moved)", "coalesce(moved, mark) AS mark"
+        "IF(count(clashes_with) = 0, max(updated_at) FILTER (WHERE rejected_for IS NULL), NULL) AS new_mark",
+        f"coalesce(max(fault_message), min({clash})) AS error_message",
     )
 
 
 def screen(
-    checked: DataFrame, scopes: DataFrame, stored_issues: DataFrame, polls: Sequence[int], options: SyncOptions
+    checked: Counted, scopes: DataFrame, stored_issues: DataFrame, polls: Sequence[int], options: SyncOptions
 ) -> Screening:
     """Judge the ``checked_copies`` for the ISSUES ``scopes``, which carry each team's stored ``mark``.
 
@@ -98,29 +81,42 @@ def screen(
     stored issue's key. The copies of the other teams are accepted from their bound on, except those of new
     issues whose key is taken.
     """
-    faults = scope_faults(checked).selectExpr(
+    faults = scope_faults(checked.rows).selectExpr(
         *_SCOPE,
         "concat(faulty_copies, ' faulty copies; fetch ', first_fetch_id, ' is ', first_fault) AS fault_message",
     )
-    prepared = run_together(
-        checked.sparkSession,
-        {
-            "scopes": lambda: checkpoint(scopes.join(faults, _SCOPE, "left")),
-            "keys": lambda: checkpoint(_stored_keys_in_play(stored_issues, checked)),
-        },
-    )
-    keys, outcomes, rejected = prepared["keys"], [], []
+    preparations = {
+        "scopes": lambda: checkpoint_counting(scopes.join(faults, _SCOPE, "left")),
+        "keys": lambda: checkpoint_counting(_stored_keys_in_play(stored_issues, checked.rows)),
+    }
+    all_due, in_play = run_together(scopes.sparkSession, preparations).values()
+    teams, issues = all_due.size, checked.size + in_play.size
+
+    keys, outcomes, rejections = in_play.rows, [], []
     for poll_no in polls:
-        due = prepared["scopes"].where(f"poll_no = {poll_no}")
+        due = all_due.rows.where(f"poll_no = {poll_no}")
         if outcomes and options.mode is Mode.INCREMENTAL:
-            due = _with_current_marks(due, outcomes)
+            outcomes[-1] = checkpoint(outcomes[-1])
+            moved = outcomes[-1].selectExpr("team_key", "coalesce(new_mark, mark) AS moved")
+            due = join_hot(due, moved, ["team_key"], "left", at_most=teams).selectExpr(
+                "* EXCEPT (mark, moved)", "coalesce(moved, mark) AS mark"
+            )
         bounds = with_bounds(due, options.mode, options.default_start)
-        fetched = within_bounds(checked.where(f"poll_no = {poll_no}"), bounds.where("fault_message IS NULL"))
-        claims = checkpoint(key_claims(fetched, keys, _SCOPE))
-        clashing_teams = claims.where("clashes_with IS NOT NULL").select("team_key").distinct()
-        settled = checkpoint(settle_keys(join_hot(claims, clashing_teams, ["team_key"], "left_anti"), keys))
-
-        outcomes.append(checkpoint(_outcomes(bounds, claims, settled)))
-        rejected.append(settled.where("rejected_for IS NOT NULL").selectExpr(f"{poll_no} AS poll_no", "issue_id"))
-        keys = settled.where("rejected_for IS NULL")
-    return Screening(union_all(outcomes), union_all(rejected))
+        copies = checked.rows.where(f"poll_no = {poll_no}")
+        fetched = within_bounds(copies, bounds.where("fault_message IS NULL"), at_most=teams)
+        claims = checkpoint(key_claims(fetched, keys, _SCOPE, at_most=issues))
+
+        clashing = claims.where("clashes_with IS NOT NULL").select("team_key").distinct()
+        batch = join_hot(claims, clashing, ["team_key"], "left_anti", at_most=teams)
+        settled = checkpoint(settle_keys(batch, keys, at_most=issues))
+        keys, rejected = settled.where("rejected_for IS NULL"), settled.where("rejected_for IS NOT NULL")
+
+        judged = join_hot(claims, rejected.drop("issue_key"), ["issue_id"], "left", at_most=issues)
+        outcomes.append(_outcomes(bounds, judged))
+        rejections.append(rejected.selectExpr(f"{poll_no} AS poll_no", "issue_id"))
+
+    verdicts = {
+        "outcomes": lambda: checkpoint_counting(union_all(outcomes)),
+        "rejected": lambda: checkpoint_counting(union_all(rejections)),
+    }
+    return Screening(**run_together(scopes.sparkSession, verdicts))

@@ -64,9 +64,11 @@ def with_bounds(marked_teams: DataFrame, mode: Mode, default_start: date | None
     )
 
 
-def within_bounds(copies: DataFrame, bounds: DataFrame, scope: Sequence[str] = ("team_key",)) -> DataFrame:
+def within_bounds(
+    copies: DataFrame, bounds: DataFrame, scope: Sequence[str] = ("team_key",), *, at_most: int | None = None
+) -> DataFrame:
     """The copies whose ``scope`` is in ``bounds`` and that were updated at or after its bound."""
-    bounded = join_hot(copies, bounds.selectExpr(*scope, "bound"), scope)
+    bounded = join_hot(copies, bounds.selectExpr(*scope, "bound"), scope, at_most=at_most)
     return bounded.where("bound IS NULL OR updated_at >= bound").drop("bound")
 
 
