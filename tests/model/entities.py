@@ -233,3 +233,23 @@ def dimension_values(entity_type, entry):
         (at(entry, "statusCategory", "key") or "") if is_status else None,
         at(entry, "statusCategory", "name") if is_status else None,
     )
+
+
+def profile(user):
+    avatars = user.get("avatarUrls") or {}
+    avatar = avatars.get("48x48") or next(iter(avatars.values()), None)
+    active = bool(user.get("active", True))
+    return user.get("displayName"), user.get("emailAddress"), active, user.get("timeZone"), avatar
+
+
+def _enum(value, names, otherwise):
+    return (value or "").upper() if (value or "").upper() in names else otherwise
+
+
+def board_type(row):
+    return _enum(row["board_type"], ("SCRUM", "KANBAN"), "SIMPLE")
+
+
+def sprint_values(entry):
+    times = (instant(entry.get(name)) for name in ("startDate", "endDate", "completeDate"))
+    return entry.get("name") or "", _enum(entry.get("state"), ("ACTIVE", "CLOSED"), "FUTURE"), entry.get("goal"), *times

@@ -101,11 +101,7 @@ def load_issue_links(site):
 
 
 def user_dimension(site):
-    for key, user in entities.users(site.sound).items():
-        avatars = user.get("avatarUrls") or {}
-        avatar = avatars.get("48x48") or next(iter(avatars.values()), None)
-        active = bool(user.get("active", True))
-        yield key, user.get("displayName"), user.get("emailAddress"), active, user.get("timeZone"), avatar, user
+    return [(key, *entities.profile(user), user) for key, user in entities.users(site.sound).items()]
 
 
 def overlay_embedded_dimensions(site):
@@ -266,3 +262,53 @@ def stream_team_activity(site):
         updates = grouped(copies, lambda copy: (copy.id, copy.updated))
         lags = [min(copy.fetched_at - copy.updated for copy in same).total_seconds() for same in updates.values()]
         yield team, day, len(updates), len({copy.id for copy in copies}), max(lags)
+
+
+def scan_boards(site):
+    boards = {row["board_id"]: row for row in site.board_listings if row["board_id"] is not None}
+    return [(key, row["board_name"], entities.board_type(row)) for key, row in boards.items()]
+
+
+def scan_sprints(site):
+    for key, sprint in site.sprints.items():
+        name, state, _, *times = entities.sprint_values(sprint)
+        yield key, sprint["board_id"], name, state, *times
+
+
+def scan_projects(site):
+    entries = [entry for page in site.pages_of("projects") for entry in page_values(page) if text_id(entry)]
+    last = {text_id(entry): entry for entry in entries}
+    ordered = [entry for entry in entries if last[text_id(entry)] is entry]
+    return [(text_id(entry), *(entry.get(key) for key in ("key", "name", "type_key", "status"))) for entry in ordered]
+
+
+def scan_users(site):
+    return [(key, *entities.profile(user)) for key, user in site.directory().items()]
+
+
+def scan_reference_lists(site):
+    entries = {
+        (page["poll_no"], entity_type, text_id(entry)): entry
+        for entity_type in EMBEDDED_AS
+        for page in site.pages_of(entity_type.lower())
+        for entry in page_body(page, list) or []
+    }
+    return [(*key, *entities.dimension_values(key[1], entry)) for key, entry in entries.items() if key[2] is not None]
+
+
+def lookup_named_records(site):
+    projects = {key: ("KEY", project_id, name) for project_id, key, name, _, _ in scan_projects(site)}
+    records = {
+        "project": projects | {row[0]: ("ID", row[0], row[2]) for row in scan_projects(site)},
+        "user": {row[0]: ("ID", *row[:2]) for row in scan_users(site)},
+        "sprint": {str(row[0]): ("ID", str(row[0]), row[2]) for row in scan_sprints(site)},
+        "worklog": {key: ("ID", key, log.comment) for key, log in entities.worklogs(site.sound).items()},
+    }
+    references = {
+        "project": set(site.team_ids),
+        "user": {row[f"{role}_id"] for row in site.stored.values() for role in ("assignee", "reporter", "creator")},
+        "sprint": {row["sprint_id"] for row in site.sprint_listings},
+        "worklog": {event[1] for event in site.feed()},
+    }
+    for kind, names in references.items():
+        yield from ((kind, name, *records[kind].get(name, ("NONE", None, None))) for name in names - {None})

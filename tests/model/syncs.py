@@ -60,10 +60,6 @@ def conflicts(copies, stored_keys):
     return found
 
 
-def _enum(value, names, otherwise):
-    return (value or "").upper() if (value or "").upper() in names else otherwise
-
-
 class Warehouse:
     """Tables, marks, audit rows and counters that runs change in place."""
 
@@ -73,7 +69,7 @@ class Warehouse:
         self.pointers = defaultdict(lambda: [None, None])
         self.pointers.update({key: [row["parent_id"], row["epic_id"]] for key, row in site.stored.items()})
         self.marks, self.audit, self.counts = dict(site.marks), [], Counter()
-        self.accepted, self.stored_after = [], {}
+        self.accepted, self.stored_after, self.bounds = [], {}, {}
 
     def put(self, table, key, values, scope, insert_only=False):
         rows = self.tables[table]
@@ -116,8 +112,7 @@ class Warehouse:
             for row in rows or []:
                 if row["board_id"] not in claimed:
                     claimed.add(row["board_id"])
-                    kind = _enum(row["board_type"], ("SCRUM", "KANBAN"), "SIMPLE")
-                    values = (team["team_id"], row["board_name"] or "", kind)
+                    values = (team["team_id"], row["board_name"] or "", entities.board_type(row))
                     self.put("boards", row["board_id"], values, (poll_no, key, "BOARDS"))
         return turns
 
@@ -135,9 +130,7 @@ class Warehouse:
             for sprint, page, entry in entries or []:
                 if sprint not in claimed:
                     claimed.add(sprint)
-                    state = _enum(entry.get("state"), ("ACTIVE", "CLOSED"), "FUTURE")
-                    times = (instant(entry.get(name)) for name in ("startDate", "endDate", "completeDate"))
-                    values = (page["board_id"], team["team_id"], entry.get("name") or "", state, entry.get("goal"), *times)
+                    values = (page["board_id"], team["team_id"], *entities.sprint_values(entry))
                     self.put("sprints", sprint, values, (poll_no, key, "SPRINTS"))
 
     def run_issues(self, poll_no, sprints):
@@ -147,7 +140,7 @@ class Warehouse:
         for team in self.teams:
             share = shares[team["team_key"]]
             mark = minute(self.marks.get(team["team_id"])) if self.use_marks else None
-            bound = mark or midnight(team["tracking_start_date"])
+            bound = self.bounds[poll_no, team["team_key"]] = mark or midnight(team["tracking_start_date"])
             if not any(map(fault, share)):
                 copies = [copy for copy in share if bound is None or copy.updated >= bound]
                 if not any(verdict == "CLASH" for _, verdict, _ in conflicts(copies, keys).values()):
@@ -209,6 +202,22 @@ class Warehouse:
             self.run_sprints(poll_no, self.run_boards(poll_no))
         return self
 
+    def decisions(self):
+        statuses = {run[:2]: run.status for run in self.audit if run.entity_type == "ISSUES"}
+        accepted = {copy.fetch_id for copy in self.accepted}
+        for copy in self.site.copies:
+            scope = (copy.poll_no, copy.team_key)
+            bound = self.bounds.get(scope)
+            if scope not in statuses:
+                decision = "TEAM_NOT_RUN"
+            elif statuses[scope] == "FAILED":
+                decision = fault(copy) or "TEAM_FAILED"
+            elif copy.fetch_id in accepted:
+                decision = "ACCEPTED"
+            else:
+                decision = "BEFORE_BOUND" if bound and copy.updated < bound else "KEY_TAKEN"
+            yield copy.fetch_id, *scope, copy.id, bound, decision
+
     def rows(self, table):
         return [(key, *values) for key, values in self.tables[table].items()]
 
@@ -259,6 +268,10 @@ def sync_issues_incremental(site):
     return Warehouse(site).issues().issue_rows()
 
 
+def sync_dry_run(site):
+    return Warehouse(site).issues().decisions()
+
+
 def sync_team_issues(site):
     warehouse = Warehouse(site, [team for team in site.teams if team["team_key"] == "ORVA"]).issues()
     sizes = {table: len(warehouse.tables[table]) for table in FACT_TABLES}

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from trackmill.functions.text import digits_as_number
+from trackmill.functions.text import digits_as_number, enum_name
 from trackmill.functions.times import instant
 from trackmill.operators.grouping import last_per
 from trackmill.operators.periods import always
 from trackmill.sources import shapes
 from trackmill.sources.pages import PAGE_ORDER, page_entries, read_value_pages, site_resource, sprint_entries
 
+# SQL for the board types and sprint states that the warehouse allows, with the one that stands for all others.
+BOARD_TYPE = enum_name("board_type", ("SCRUM", "KANBAN"), otherwise="SIMPLE")
+SPRINT_STATE = enum_name("given_state", ("ACTIVE", "CLOSED"), otherwise="FUTURE")
+
 
 def listed_projects(site_pages: DataFrame) -> DataFrame:
     """Every project of the site's directory, as last listed."""

@@ -7,19 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from trackmill.entities.tables import SYNC_STATE
 from trackmill.functions.times import moment
 from trackmill.operators.grouping import summarize, union_all
-from trackmill.plans import DEFAULT_AS_OF
+from trackmill.plans import DEFAULT_AS_OF, DEFAULT_OPTIONS
 from trackmill.reports import runs
 from trackmill.sources.batch import IssueBatch
 from trackmill.sources.documents import read_copies
 from trackmill.sources.landing import Landing
 from trackmill.sources.pages import PAGED_LISTS, read_detail_pages
-from trackmill.storage.scratch import checkpoint
+from trackmill.storage.scratch import checkpoint, checkpoint_counting
 from trackmill.sync import teams
-from trackmill.sync.bookkeeping import state_patches
+from trackmill.sync.bookkeeping import all_scopes, state_patches
 from trackmill.sync.conflicts import key_conflicts
 from trackmill.sync.faults import FAULT_COLUMNS, checked_copies, scope_faults
 from trackmill.sync.jobs import open_warehouse
-from trackmill.sync.options import Mode
+from trackmill.sync.options import Mode, SyncOptions
+from trackmill.sync.screening import screen
 
 
 def team_listing(
@@ -81,11 +82,28 @@ def advance_watermark(
     return state.join(run.selectExpr(*SYNC_STATE.key, "fetched"), SYNC_STATE.key, "left")
 
 
+def _checked(landing: Landing) -> DataFrame:
+    copies = read_copies(landing.table("issue_docs"), FAULT_COLUMNS, landing.fields)
+    return checked_copies(copies, read_detail_pages(landing.table("detail_pages"), PAGED_LISTS))
+
+
 def isolate_failed_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's share of each poll, and whether a faulty document fails it."""
+    return scope_faults(_checked(Landing(spark, data_dir)))
+
+
+def sync_dry_run(spark: SparkSession, data_dir: str, *, options: SyncOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """What an issue sync from the landed state would do with each copy, and why; no table is written.
+
+    ``decision`` is ACCEPTED, BEFORE_BOUND, KEY_TAKEN, TEAM_FAILED, TEAM_NOT_RUN or the copy's own fault.
+    """
     landing = Landing(spark, data_dir)
-    copies = read_copies(landing.table("issue_docs"), FAULT_COLUMNS, landing.fields)
-    return scope_faults(checked_copies(copies, read_detail_pages(landing.table("detail_pages"), PAGED_LISTS)))
+    polls = landing.polls("issue_docs") or [0]
+    eligible = teams.eligible_teams(landing.table("teams"), options.as_of, options.team_keys)
+    scopes = teams.with_marks(all_scopes(eligible, ["ISSUES"], polls), landing.table("sync_state"))
+    checked = checkpoint_counting(_checked(landing))
+    decisions = screen(checked, scopes, landing.table("stored_issues"), polls, options).decisions(checked.rows)
+    return decisions.selectExpr("fetch_id", "poll_no", "team_key", "issue_id", "bound", "decision")
 
 
 def reject_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

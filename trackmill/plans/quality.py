@@ -11,6 +11,7 @@ from trackmill.reports import quality
 from trackmill.sources.batch import IssueBatch
 from trackmill.sources.documents import sound_copies_untyped
 from trackmill.sources.landing import DEFAULT_FIELDS, CustomFields, Landing
+from trackmill.sources.pages import PAGED_LISTS
 
 
 def dropped_children(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,12 @@ def dropped_children(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.child_outcomes(IssueBatch.read(Landing(spark, data_dir), *(kind.column for kind in CHILD_KINDS)))
 
 
+def incomplete_child_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paged histories, comments and worklogs that came short of their reported length, as a list to refetch."""
+    batch = IssueBatch.read(Landing(spark, data_dir), *(paged.column for paged in PAGED_LISTS))
+    return quality.paging_shortfalls(batch)
+
+
 def dangling_references(spark: SparkSession, data_dir: str, *, fields: CustomFields = DEFAULT_FIELDS) -> DataFrame:
     """The parents, epics, linked issues and sprints that issues name but that have not landed yet."""
     landing = Landing(spark, data_dir, fields)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmill.entities.directory import listed_sprint_ids, listed_sprints, sprint_issues
+from trackmill.entities import dimensions, directory
 from trackmill.entities.membership import sprint_events
 from trackmill.entities.tables import QUARANTINE
+from trackmill.entities.users import user_directory
 from trackmill.entities.worklog_feed import feed_events
 from trackmill.functions.times import instant
 from trackmill.operators.grouping import union_all
@@ -12,7 +13,7 @@ from trackmill.operators.joins import join_hot
 from trackmill.sources.batch import IssueBatch, every_copy, last_copy
 from trackmill.sources.documents import ALL_COLUMNS, read_copies
 from trackmill.sources.landing import DEFAULT_FIELDS, CustomFields, Landing, land_as_json
-from trackmill.sources.pages import HISTORY_LIST, PAGED_LISTS, feed_entries
+from trackmill.sources.pages import HISTORY_LIST, PAGE_ORDER, PAGED_LISTS, feed_entries
 from trackmill.storage.scratch import checkpoint, new_folder
 from trackmill.storage.warehouse import Warehouse
 
@@ -82,7 +83,7 @@ def current_sprint_ids(spark: SparkSession, data_dir: str, *, fields: CustomFiel
     landing = Landing(spark, data_dir, fields)
     latest = IssueBatch.scan(landing, "current_sprints").latest("current_sprints")
     current = latest.selectExpr("issue_id", "explode(current_sprints) AS sprint_id")
-    listed = listed_sprint_ids(landing.table("sprint_pages")).selectExpr("sprint_id", "true AS is_listed")
+    listed = directory.listed_sprint_ids(landing.table("sprint_pages")).selectExpr("sprint_id", "true AS is_listed")
     return join_hot(current, listed, ["sprint_id"], "left").selectExpr(
         "issue_id", "sprint_id", "is_listed IS NOT NULL AS is_listed"
     )
@@ -91,10 +92,40 @@ def current_sprint_ids(spark: SparkSession, data_dir: str, *, fields: CustomFiel
 def scan_sprint_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracker's own list of the issues under each sprint; ``sprint_name`` is null if no board has it."""
     landing = Landing(spark, data_dir)
-    names = listed_sprints(landing.table("sprint_pages")).selectExpr("sprint_id", "name AS sprint_name")
-    return join_hot(sprint_issues(landing.table("sprint_listings")), names, ["sprint_id"], "left")
+    names = directory.listed_sprints(landing.table("sprint_pages")).selectExpr("sprint_id", "name AS sprint_name")
+    return join_hot(directory.sprint_issues(landing.table("sprint_listings")), names, ["sprint_id"], "left")
 
 
 def scan_worklog_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct events of the feeds of updated and deleted worklogs."""
     return feed_events(feed_entries(Landing(spark, data_dir).table("worklog_feed")))
+
+
+def scan_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every board as last listed, for any team, with its type as the warehouse would store it."""
+    boards = directory.listed_boards(Landing(spark, data_dir).table("board_listings"))
+    return boards.selectExpr("board_id", "board_name", f"{directory.BOARD_TYPE} AS board_type")
+
+
+def scan_sprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sprint as last listed, by any board, with its state as the warehouse would store it."""
+    return directory.listed_sprints(Landing(spark, data_dir).table("sprint_pages")).selectExpr(
+        "sprint_id", "board_id", "name", f"{directory.SPRINT_STATE} AS state", "start_at", "end_at", "complete_at"
+    )
+
+
+def scan_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site's project directory, each project as last listed."""
+    return directory.listed_projects(Landing(spark, data_dir).table("site_pages")).drop(*PAGE_ORDER)
+
+
+def scan_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site's user directory, each user as last listed."""
+    return user_directory(Landing(spark, data_dir).table("site_pages")).drop("raw_payload")
+
+
+def scan_reference_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issue types, statuses and priorities that each poll listed, which shows when one was renamed."""
+    site_pages = Landing(spark, data_dir).table("site_pages")
+    listed = dimensions.stacked(each.listed(each.pages(site_pages)) for each in dimensions.DIMENSIONS)
+    return listed.selectExpr("poll_no", *dimensions.LISTING_COLUMNS)

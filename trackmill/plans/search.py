@@ -11,7 +11,7 @@ from trackmill.entities.children import worklogs
 from trackmill.entities.users import user_directory
 from trackmill.entities.worklog_feed import updated_since
 from trackmill.functions.text import ascii_upper
-from trackmill.operators.grouping import summarize
+from trackmill.operators.grouping import summarize, union_all
 from trackmill.operators.joins import join_hot
 from trackmill.operators.lookup import look_up
 from trackmill.operators.ordering import number_rows
@@ -30,7 +30,7 @@ from trackmill.operators.predicates import (
 from trackmill.sources.batch import IssueBatch
 from trackmill.sources.documents import FETCH_ORDER
 from trackmill.sources.landing import Landing
-from trackmill.sources.pages import feed_entries
+from trackmill.sources.pages import PAGE_ORDER, feed_entries
 from trackmill.storage.scratch import write_table
 
 # The columns that a clause of ``find_issues`` may test, beyond an issue's id, key, team and times.
@@ -161,16 +161,54 @@ def search_users(
     return matching(users, wanted).selectExpr("account_id", "display_name", "email", "time_zone", "is_active")
 
 
+def find_records(landing: Landing, kind: str, references: DataFrame) -> DataFrame:
+    """Look up each ``reference`` as an issue or project, by id or key, or as a user, sprint or worklog, by id."""
+    match kind:
+        case "issue":
+            issues = IssueBatch.scan(landing, "status_id").latest("given_key", "status_id", *FETCH_ORDER)
+            return look_up(references, issues, "issue_id", "given_key", FETCH_ORDER)
+        case "project":
+            projects = directory.listed_projects(landing.table("site_pages"))
+            return look_up(references, projects, "project_id", "project_key", PAGE_ORDER)
+        case "user":
+            return look_up(references, user_directory(landing.table("site_pages")), "account_id")
+        case "sprint":
+            return look_up(references, directory.listed_sprints(landing.table("sprint_pages")), "sprint_id")
+        case "worklog":
+            return look_up(references, _worklogs(landing), "worklog_id")
+    raise ValueError(f"there are no records of the kind {kind!r}")
+
+
 def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every issue id and key that the tracker's sprint lists name, looked up among the current issues."""
     landing = Landing(spark, data_dir)
     references = landing.table("sprint_listings").selectExpr("explode(array(issue.id, issue.key)) AS reference")
-    issues = IssueBatch.scan(landing, "status_id").latest("given_key", "status_id", *FETCH_ORDER)
-    return look_up(references, issues, "issue_id", "given_key", FETCH_ORDER).selectExpr(
+    return find_records(landing, "issue", references).selectExpr(
         "reference", "matched_by", "issue_id", "given_key AS issue_key", "team_key", "status_id"
     )
 
 
+def lookup_named_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The teams' projects, stored issues' people, listed sprints and fed worklogs, each found or not.
+
+    ``record_id`` is the tracker's id, and ``title`` a name or, for a worklog, its comment.
+    """
+    landing = Landing(spark, data_dir)
+    people = "explode(array(assignee_id, reporter_id, creator_id))"
+    lookups = [
+        ("project", landing.table("teams").select("team_key"), "project_id", "name"),
+        ("user", landing.table("stored_issues").selectExpr(people), "account_id", "display_name"),
+        ("sprint", landing.table("sprint_listings").select("sprint_id"), "sprint_id", "name"),
+        ("worklog", feed_entries(landing.table("worklog_feed")).select("worklog_id"), "worklog_id", "comment"),
+    ]
+    return union_all(
+        find_records(landing, kind, references.toDF("reference")).selectExpr(
+            f"'{kind}' AS kind", "reference", "matched_by", f"string({record_id}) AS record_id", f"{title} AS title"
+        )
+        for kind, references, record_id, title in lookups
+    )
+
+
 def issues_oldest_first(
     spark: SparkSession,
     data_dir: str,

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.entities.tables import FIELD_CHANGES
-from trackmill.plans.syncs import DEFAULT_OPTIONS, stored_issue_values
+from trackmill.plans import DEFAULT_OPTIONS
+from trackmill.plans.syncs import stored_issue_values
 from trackmill.sources.landing import DEFAULT_FIELDS, CustomFields, Landing
 from trackmill.storage.warehouse import Warehouse
 from trackmill.streaming import sinks

@@ -12,7 +12,7 @@ from trackmill.entities.directory import listed_sprint_ids
 from trackmill.entities.issues import issue_rows, known_issues
 from trackmill.operators.grouping import summarize, union_all
 from trackmill.operators.joins import join_hot
-from trackmill.plans import DEFAULT_AS_OF
+from trackmill.plans import DEFAULT_OPTIONS
 from trackmill.sources.batch import IssueBatch
 from trackmill.sources.landing import DEFAULT_FIELDS, CustomFields, Landing
 from trackmill.storage.table import Table
@@ -25,8 +25,6 @@ from trackmill.sync.teams import UnknownTeamError, named_team, with_marks
 
 log = logging.getLogger(__name__)
 
-DEFAULT_OPTIONS = SyncOptions(as_of=DEFAULT_AS_OF)
-
 _ISSUES_AND_STATE = (tables.ISSUES, tables.SYNC_STATE)
 
 

@@ -20,6 +20,7 @@ from trackmill.operators.joins import join_hot
 from trackmill.operators.ordering import following, in_order, position
 from trackmill.sources.batch import PAGE_OWNER, IssueBatch
 from trackmill.sources.documents import FETCH_ORDER
+from trackmill.sources.pages import PAGED_LISTS
 from trackmill.storage.scratch import checkpoint
 
 _PAGED_KINDS = (COMMENT, WORKLOG)
@@ -73,6 +74,28 @@ def child_outcomes(batch: IssueBatch) -> DataFrame:
     )
 
 
+def paging_shortfalls(batch: IssueBatch) -> DataFrame:
+    """The truncated lists whose pages hold fewer distinct entries than the issue reports.
+
+    Such a list loads without any fault if the pages that did land are readable, and its other entries are lost.
+    """
+    owner = [*PAGE_OWNER, "resource"]
+    reported, landed = [], []
+    for paged in PAGED_LISTS:
+        about_list = [*PAGE_OWNER, f"'{paged.resource}' AS resource"]
+        reported.append(batch.copies.where(paged.truncated).selectExpr(*about_list, f"{paged.total} AS total"))
+        entries = batch.pages_of(paged).selectExpr(*about_list, "page_id", "explode_outer(entries) AS entry")
+        landed.append(entries.selectExpr(*owner, "page_id", f"{paged.member('entry', 'id')} AS entry_id"))
+    lists = summarize(
+        union_all([*reported, *landed]),
+        owner,
+        "max(total) AS reported",
+        "count(DISTINCT page_id) AS pages",
+        "count(DISTINCT entry_id) AS entries",
+    )
+    return lists.where("entries < reported")
+
+
 def unresolved_references(batch: IssueBatch, known: DataFrame, sprints: DataFrame) -> DataFrame:
     """The parent, epic, link and sprint ``target``s that an issue's last copy names and that are not there."""
     targets = {

@@ -30,6 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Run independent Spark jobs at the same time, so that small ones fill the gaps that large ones leave.
 

@@ -39,8 +39,10 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 # The tables that are costly to parse, with the column by which their rows are spread over the cores.
 _SPREAD_BY = {"issue_docs": "fetch_id", "detail_pages": "page_id"}
 
-# Spark does not split a scan into pieces smaller than this.
-_MIN_SPLIT_BYTES = 4 * 2**20
+# The session setting for the bytes per core below which a table counts as small, and its default: Spark does
+# not split a scan into smaller pieces than that.
+SMALL_BYTES_PER_CORE = "spark.trackmill.smallBytesPerCore"
+_DEFAULT_SMALL_BYTES_PER_CORE = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,9 @@ class Landing:
 
     def is_small(self, name: str) -> bool:
         """Whether a scan of the table would leave cores idle."""
-        return self._location(name).size() < _MIN_SPLIT_BYTES * self.spark.sparkContext.defaultParallelism
+        location, cores = self._location(name), self.spark.sparkContext.defaultParallelism
+        per_core = int(self.spark.conf.get(SMALL_BYTES_PER_CORE, str(_DEFAULT_SMALL_BYTES_PER_CORE)))
+        return location.exists() and location.size() < per_core * cores
 
     def _scan(self, name: str) -> DataFrame:
         if name in self._replaced:

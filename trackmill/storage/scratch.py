@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trackmill.session import is_local
 from trackmill.storage.files import Location
 
 _MAX_ESTIMATE_BITS = 2_000
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="trackmill-"))
     return Location(spark, configured or context.getCheckpointDir())

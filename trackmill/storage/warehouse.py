@@ -1,6 +1,6 @@
 """Warehouse tables as plain Parquet folders.
 
-A merge writes only the rows that it created or changed, to a new folder of the table; nothing is rewritten
+A merge writes only the rows that it created or changed, to a new folder of the table; no file is changed
 or deleted. A small manifest lists the finished folders of all tables and is published last, so readers see a
 whole sync or none of it, and the folders of a job that died are never read.
 """
@@ -32,11 +32,13 @@ class ConcurrentWriteError(RuntimeError):
 class Warehouse:
     """The tables under ``root``, or in a fresh part of the shared scratch folder if there is no root.
 
-    Writes belong inside ``transaction()``. Different tables may be written from different threads.
+    Writes belong inside ``transaction()``. Different tables may be written from different threads. A table
+    that has grown to ``max_folders`` is tidied before the next write.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, *, max_folders: int = 48):
         self.spark = spark
+        self._max_folders = max_folders
         self.root = Location(spark, root) if root else new_folder(spark, "warehouse")
         self._manifests = self.root / "_manifests"
         self._load_manifest()
@@ -100,23 +102,28 @@ class Warehouse:
     def _merge_sides(self, table: Table, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows to compare, and the incoming ones. Of a large table, little enters the shuffle."""
         limit = int(self.spark.conf.get(PREFILTER_BYTES, str(_DEFAULT_PREFILTER_BYTES)))
-        if not self.holds(table) or (self.root / table.name).size() <= limit:
+        if self._size(table, self._folders.get(table.name, ())) <= limit:
             return self.read(table), incoming
         incoming = checkpoint(incoming)
         keys = incoming.selectExpr(*(f"CAST({column} AS {table.types[column]})" for column in table.key))
         return self.read(table, near=keys), incoming
 
+    def _write(self, table: Table, rows: DataFrame, after: Sequence[str]) -> DataFrame:
+        """Write a new folder, and make the table consist of the folders ``after`` which it comes, and itself."""
+        folder = f"{self._generation + 1:010d}-{uuid4().hex}"
+        numbered = rows.selectExpr("*", f"{len(after)} AS _write_no")
+        written = write_table(numbered, (self.root / table.name / folder).path)
+        self._folders[table.name] = [*after, folder]
+        return written.drop("_write_no")
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store whole rows without comparing them; each replaces the stored row with its key.
 
         Returns the rows as written, with any further columns that they carry.
         """
-        folders = self._folders.get(table.name, [])
-        folder = f"{self._generation + 1:010d}-{uuid4().hex}"
-        numbered = rows.selectExpr("*", f"{len(folders)} AS _write_no")
-        written = write_table(numbered, (self.root / table.name / folder).path)
-        self._folders[table.name] = [*folders, folder]
-        return written.drop("_write_no")
+        if len(self._folders.get(table.name, ())) >= self._max_folders:
+            self._fold_changes(table)
+        return self._write(table, rows, self._folders.get(table.name, []))
 
     def highest(self, table: Table, *columns: str) -> list[int]:
         """The highest number that each of the columns has held, or 0."""
@@ -159,8 +166,33 @@ class Warehouse:
             return self.apply(table, outcome)
         return self.append(table, merge.rows_to_write(outcome.where("action != 'created'"), table))
 
-    def compact(self, table: Table, max_folders: int = 1) -> None:
-        """Rewrite a table that has more than ``max_folders`` as one, so that reading it is a plain scan again."""
-        if len(self._folders.get(table.name, ())) > max_folders:
-            self.append(table, self.read(table))
-            self._folders[table.name] = self._folders[table.name][-1:]
+    def compact(self, table: Table) -> None:
+        """Rewrite the table as one folder, so that reading it is a plain scan again."""
+        if len(self._folders.get(table.name, ())) > 1:
+            self._write(table, self.read(table), after=[])
+
+    def _fold_changes(self, table: Table) -> None:
+        """Rewrite the folders after the first as one, or the whole table once they outweigh the first."""
+        bulk, *changes = self._folders[table.name]
+        if self._size(table, changes) > self._size(table, [bulk]):
+            self.compact(table)
+            return
+        rows = self._scan(table, changes)
+        latest = rows if table.insert_only else last_per(rows, table.key, ["_write_no"])
+        self._write(table, latest.selectExpr(*table.columns), after=[bulk])
+
+    def _size(self, table: Table, folders: Sequence[str]) -> int:
+        return sum((self.root / table.name / folder).size() for folder in folders)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that were compacted away or left by a job that died. None is ever removed from here.
+
+        A running job's folders are not listed, but a job that started earlier may still be reading these.
+        """
+        unpublished = f"{self._generation + 1:010d}"
+        return [
+            (self.root / name / folder).path
+            for name, live in sorted(self._folders.items())
+            for folder in (self.root / name).names()
+            if folder < unpublished and folder not in live
+        ]

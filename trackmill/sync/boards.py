@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from trackmill.entities.directory import BOARD_TYPE, SPRINT_STATE
 from trackmill.entities.tables import BOARDS, SPRINTS
-from trackmill.functions.text import digits_as_number, enum_name
+from trackmill.functions.text import digits_as_number
 from trackmill.operators.grouping import first_per, summarize, union_all
 from trackmill.operators.periods import HELD_AFTER_POLL, HELD_BEFORE_POLL
 from trackmill.sources import shapes
@@ -13,10 +14,6 @@ from trackmill.sources.pages import PAGE_ORDER, read_value_pages, sprint_entries
 from trackmill.storage.scratch import checkpoint
 from trackmill.sync.lists import page_problem
 
-# The values that the tables allow; any other board type is SIMPLE, any other sprint state FUTURE.
-BOARD_TYPES = ("SCRUM", "KANBAN", "SIMPLE")
-SPRINT_STATES = ("ACTIVE", "CLOSED", "FUTURE")
-
 _SCOPE = ["poll_no", "team_id", "team_key"]
 
 
@@ -65,7 +62,7 @@ def board_rows(boards: Fetch) -> DataFrame:
         "board_id",
         "fetch_id",
         "coalesce(board_name, '') AS board_name",
-        f"{enum_name('board_type', BOARD_TYPES, 'SIMPLE')} AS board_type",
+        f"{BOARD_TYPE} AS board_type",
     )
     return first_per(rows, ["board_id", "poll_no"], ["team_key", "fetch_id"], [*BOARDS.values, "team_key"])
 
@@ -97,8 +94,6 @@ def fetch_sprints(sprint_pages: DataFrame, scopes: DataFrame, boards: Fetch, sto
 
 def sprint_rows(sprints: Fetch) -> DataFrame:
     """One row per sprint and poll, from the first team and board that list it."""
-    entries = sprint_entries(sprints.responses).selectExpr(
-        "*", f"{enum_name('given_state', SPRINT_STATES, 'FUTURE')} AS state"
-    )
+    entries = sprint_entries(sprints.responses).selectExpr("*", f"{SPRINT_STATE} AS state")
     order = ["team_key", "turn", *PAGE_ORDER]
     return first_per(entries, ["sprint_id", "poll_no"], order, [*SPRINTS.values, "team_key"])

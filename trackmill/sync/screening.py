@@ -46,9 +46,22 @@ class Screening:
 
     def refused(self, checked: DataFrame) -> DataFrame:
         """The faulty and the rejected among the ``checked_copies`` of the screened teams, with the ``reason``."""
-        faulty = checked.where("fault IS NOT NULL").join(self.outcomes.rows, _SCOPE, "left_semi")
-        return faulty.unionByName(self._fetched(checked, "left_semi")).selectExpr(
-            "fetch_id", "issue_id", "coalesce(fault, 'KEY_TAKEN') AS reason"
+        refused = self.decisions(checked).where("decision IN (fault, 'KEY_TAKEN')")
+        return refused.selectExpr("fetch_id", "issue_id", "decision AS reason")
+
+    def decisions(self, checked: DataFrame) -> DataFrame:
+        """Each of the ``checked_copies`` with the ``decision`` on it, and its team's ``bound`` in that poll."""
+        scopes = self.outcomes.rows.selectExpr(*_SCOPE, "bound", "error_message IS NULL AS succeeded")
+        rejected = self.rejected.rows.selectExpr("*", "true AS is_rejected")
+        scoped = join_hot(checked, scopes, _SCOPE, "left", at_most=self.outcomes.size)
+        return join_hot(scoped, rejected, ["poll_no", "issue_id"], "left", at_most=self.rejected.size).selectExpr(
+            *checked.columns,
+            "bound",
+            """CASE WHEN succeeded IS NULL THEN 'TEAM_NOT_RUN'
+                    WHEN fault IS NOT NULL THEN fault
+                    WHEN NOT succeeded THEN 'TEAM_FAILED'
+                    WHEN updated_at < bound THEN 'BEFORE_BOUND'
+                    WHEN is_rejected THEN 'KEY_TAKEN' ELSE 'ACCEPTED' END AS decision""",
         )
 
 
