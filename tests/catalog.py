@@ -11,7 +11,9 @@ from trackmill.plans.catalog import JOBS
 _COMPARED = {
     "merge_issues": ["* EXCEPT (row_id)"],
     "load_labels": ["* EXCEPT (label_id)"],
-    "resolve_dimension_keys": ["* EXCEPT (type_ref, status_ref, priority_ref, assignee_ref, reporter_ref, creator_ref)"],
+    "resolve_dimension_keys": [
+        "* EXCEPT (type_ref, status_ref, priority_ref, assignee_ref, reporter_ref, creator_ref)"
+    ],
     "sync_all": ["* EXCEPT (error_message)", "error_message IS NOT NULL"],
 }
 

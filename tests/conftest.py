@@ -18,8 +18,7 @@ def spark():
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
-        # Thousands of tiny jobs finish sooner without the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.ui.explainMode": "simple",
     }
@@ -57,4 +56,4 @@ def sample_site():
 
 @pytest.fixture(scope="session")
 def odd_site(tmp_path_factory):
-    return Site(OddSite(3).write(tmp_path_factory.mktemp("odd")))
+    return Site(OddSite(6).write(tmp_path_factory.mktemp("odd")))

@@ -4,7 +4,18 @@ from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 
 from tests.model import entities
-from tests.model.site import EPOCH, at, from_millis, grouped, instant, nulls_first, number, page_body, page_values, text_id
+from tests.model.site import (
+    EPOCH,
+    at,
+    from_millis,
+    grouped,
+    instant,
+    nulls_first,
+    number,
+    page_body,
+    page_values,
+    text_id,
+)
 
 EMBEDDED_AS = {"ISSUE_TYPES": "issuetype", "STATUSES": "status", "PRIORITIES": "priority"}
 

@@ -42,6 +42,16 @@ def dropped_children(site):
     return [(*key, len(ids), len(set(ids))) for key, ids in found.items()]
 
 
+def incomplete_child_lists(site):
+    for resource in ("changelog", "comment", "worklog"):
+        truncated = (copy for copy in site.sound if copy.truncated(resource))
+        for owner, copies in grouped(truncated, lambda copy: (copy.id, copy.poll_no)).items():
+            reported = max(copy.total(resource) for copy in copies)
+            entries = len({text_id(entry) for entry in copies[0].full(resource)} - {None})
+            if entries < reported:
+                yield *owner, resource, reported, len(copies[0].pages(resource)), entries
+
+
 def dangling_references(site):
     keys = set(loads.current_keys(site).values())
     for issue_id, copy in site.latest.items():
@@ -78,7 +88,8 @@ def reconcile_sprint_membership(site):
         if since:
             yield *pair, "AGREE" if pair in listed else "ONLY_REBUILT", since
         elif pair in listed:
-            yield *pair, "NOT_FETCHED" if pair[1] not in site.latest else "CLOSED" if pair in stays else "ONLY_TRACKER", None
+            if_fetched = "CLOSED" if pair in stays else "ONLY_TRACKER"
+            yield *pair, if_fetched if pair[1] in site.latest else "NOT_FETCHED", None
 
 
 def changelog_gaps(site):
@@ -138,7 +149,8 @@ def sprint_commitment(site):
             start, end = windows[sprint]
             completed = bool(resolved) and start <= resolved <= end and added <= resolved <= (removed or resolved)
             flags = (_covers(added, removed, start), start < added <= end, completed)
-        yield issue_id, sprint, added, removed, *flags, points_at(issue_id, added), removed and points_at(issue_id, removed)
+        snapshots = (points_at(issue_id, added), removed and points_at(issue_id, removed))
+        yield issue_id, sprint, added, removed, *flags, *snapshots
 
 
 def sprint_velocity(site):
@@ -228,7 +240,9 @@ def issue_state_as_of(site):
 
     for key, issue in _issues(site).items():
         if issue.created_at <= NEW_YEAR:
-            ids = (value(key, field, "id", getattr(issue, f"{field}_id")) for field in ("status", "assignee", "priority"))
+            ids = (
+                value(key, field, "id", getattr(issue, f"{field}_id")) for field in ("status", "assignee", "priority")
+            )
             yield key, value(key, "Key", "value", issue.issue_key), *ids
 
 
@@ -258,7 +272,9 @@ def issue_activity_mart(site):
     comments = grouped(entities.comments(site.sound).values(), lambda comment: comment.issue_id)
     for key, issue in _issues(site).items():
         totals["comments", key] = len(comments[key])
-        measures = (totals[m, key] for m in ("changes", "comments", "labels", "seconds", "bytes", "sprints", "out", "in"))
+        measures = (
+            totals[m, key] for m in ("changes", "comments", "labels", "seconds", "bytes", "sprints", "out", "in")
+        )
         responses = [c.created_at for c in comments[key] if c.author_id not in (None, issue.reporter_id)]
         yield key, site.latest[key].team_key, *measures, min(responses, default=None)
 

@@ -240,7 +240,9 @@ sync_stream = sync_backfill
 
 
 def sync_selected_teams(site):
-    teams = [team for team in site.eligible if team["team_key"] in ("ORVA", "DIBIQ", "PAKIQ", "LUVAX", "neviq", "NOSUCH")]
+    teams = [
+        team for team in site.eligible if team["team_key"] in ("ORVA", "DIBIQ", "PAKIQ", "LUVAX", "neviq", "NOSUCH")
+    ]
     for poll_no, runs in grouped(Warehouse(site, teams).everything().audit, lambda run: run.poll_no).items():
         failed = sorted((run for run in runs if run.status == "FAILED"), key=lambda run: run.team_key or "")
         names = ", ".join(f"{run.team_key or '(global)'}/{run.entity_type.lower()}" for run in failed)
@@ -288,7 +290,8 @@ def sync_resume_after_stop(site):
     changes = Counter(issues[key[0]].team_id for key in warehouse.tables["field_changes"])
     for key, team_id in site.team_ids.items():
         runs = [run.status for run in warehouse.audit if run.team_key == key]
-        yield team_id, key, warehouse.marks.get(team_id), stored[team_id], changes[team_id], len(runs), runs.count("FAILED")
+        counts = (stored[team_id], changes[team_id], len(runs), runs.count("FAILED"))
+        yield team_id, key, warehouse.marks.get(team_id), *counts
 
 
 def sync_replay_unchanged(site):
@@ -336,7 +339,14 @@ def advance_watermark(site):
         mark, _, _, cursor, _, _ = state.get(key, [None] * 6)
         bound = minute(mark) or midnight(team["tracking_start_date"])
         times = [c.updated for c in site.sound if c.team_key == team["team_key"] and c.updated >= (bound or c.updated)]
-        state[key] = (max(times, default=mark), datetime(2026, 3, 2, 6, tzinfo=UTC), "SUCCESS", cursor, None, len(times))
+        state[key] = (
+            max(times, default=mark),
+            datetime(2026, 3, 2, 6, tzinfo=UTC),
+            "SUCCESS",
+            cursor,
+            None,
+            len(times),
+        )
     return [(*key, *values) for key, values in state.items()]
 
 
@@ -388,11 +398,14 @@ def run_summary(site):
 
 
 def sync_outages(site):
-    finished = sorted((r for r in site.sync_runs if r["status"] != "RUNNING"), key=lambda r: (r["started_at"], r["run_id"]))
+    finished = sorted(
+        (r for r in site.sync_runs if r["status"] != "RUNNING"), key=lambda r: (r["started_at"], r["run_id"])
+    )
     for scope, runs in grouped(finished, lambda run: (run["team_id"], run["entity_type"])).items():
         stretches = [list(stretch) for _, stretch in groupby(runs, lambda run: run["status"] == "FAILED")]
         for stretch, after in zip(stretches, [*stretches[1:], None], strict=True):
             first, last = stretch[0], stretch[-1]
             if first["status"] == "FAILED":
                 times = (first["started_at"], last["started_at"])
-                yield first["run_id"], *scope, *times, len(stretch), last["error_message"], after and after[0]["started_at"]
+                recovered_at = after and after[0]["started_at"]
+                yield first["run_id"], *scope, *times, len(stretch), last["error_message"], recovered_at

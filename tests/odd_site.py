@@ -16,12 +16,14 @@ import pyarrow.parquet as pq
 from trackmill.sources.landing import SCHEMAS
 
 TEAMS = ["ORVA", "DIBIQ", "PAKIQ", "FELUQ", "neviq", "ÉTÉ", "LUVAX", "LATER"]
-POLLS = [1, 2, 4, 7, 8]
+POLLS = [1, 2, 4, 7]
 ISSUE_IDS = [*range(24), 100, "007", "x y"]
 HOT_ISSUE = 7
 ZONE_NAMES = ["Asia/Kolkata", "America/St_Johns", "Pacific/Apia", "EST", "PST", "+02:00", "utc", "Mars/Base", "", None]
 BAD_TIMES = [None, "", "2026", "2026-1-1", "10:00:00", "2026-02-30T00:00:00Z", "2026-01-01T24:00", "2026-01-01Z"]
 BAD_BODIES = [None, "<html>503</html>", '{"errorMessages": ["busy"]}', '{"total": 1, "val', '"text"', "{} x"]
+POINT_VALUES = [3, 0.5, 8, "\t-2.", "1e1", ".5", "1d", "NaN", "0x1", True, False, {}, [1], ""]
+SPRINT_MENTIONS = [{"id": 1}, {"id": "02"}, "S[viewId=9,id=,id=3]", "S[ID=4]", {"id": 99}, {"id": 2**63}, {}, 7, None]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -67,7 +69,11 @@ class OddSite(Random):
             **landed,
             teams=[self.team(team_id, key) for team_id, key in enumerate(TEAMS)],
             stored_issues=[self.stored_issue(issue_id) for issue_id in [*range(0, 24, 3), 50, 51]],
-            sync_state=[self.state(team_id, kind) for team_id in range(1, 9) for kind in self.sample(["ISSUES", "ISSUES", "BOARDS"], 1)],
+            sync_state=[
+                self.state(team_id, kind)
+                for team_id in range(1, 9)
+                for kind in self.sample(["ISSUES", "ISSUES", "BOARDS"], 1)
+            ],
             sync_runs=[self.past_run(run_id) for run_id in self.sample(range(500), 90)],
         )
 
@@ -131,10 +137,16 @@ class OddSite(Random):
             leaf = {"type": "text", "text": self.text(3)}
             return self.one(leaf, leaf, leaf, hidden, " plain ", json.dumps(leaf), "", 5, None, {}, [])
         below = [self.rich_text(depth - 1) for _ in self.some(3)]
-        return self.one(below, {"type": "doc", "content": below}, {"type": "text", "text": "\tup", "content": self.rich_text(depth - 1)})
+        return self.one(
+            below,
+            {"type": "doc", "content": below},
+            {"type": "text", "text": "\tup", "content": self.rich_text(depth - 1)},
+        )
 
     def change(self):
-        field = self.one("Sprint", "Sprint", "SPRINT", "status", "status", "Status", "assignee", "priority", "Key", "Story Points")
+        field = self.one(
+            "Sprint", "Sprint", "SPRINT", "status", "status", "Status", "assignee", "priority", "Key", "Story Points"
+        )
 
         def value():
             if field.lower() == "sprint":
@@ -142,21 +154,35 @@ class OddSite(Random):
             return self.one("103", "104", "1", "", None)
 
         texts = {side: self.one("3", " 2.5 ", "1d", "", None, "K-1") for side in ("fromString", "toString")}
-        return self.shuffled({"field": field, "fieldId": self.text(), "fieldtype": "x", "from": value(), "to": value(), **texts})
+        return self.shuffled(
+            {"field": field, "fieldId": self.text(), "fieldtype": "x", "from": value(), "to": value(), **texts}
+        )
 
     def entry(self, resource):
         if self.chance(0.02):
             return None
-        common = {"id": self.any_id(150), "created": self.time_text(), "updated": self.time_text(0.3), "author": self.user()}
+        common = {
+            "id": self.any_id(150),
+            "created": self.time_text(),
+            "updated": self.time_text(0.3),
+            "author": self.user(),
+        }
         if resource == "changelog":
             items = [self.change() for _ in self.some(3)]
-            history = {**common, "id": self.any_id(11), "created": self.time_text(0.004 if items else 0.3), "items": items}
+            history = {
+                **common,
+                "id": self.any_id(11),
+                "created": self.time_text(0.004 if items else 0.3),
+                "items": items,
+            }
             return self.shuffled(history, keep=["created"])
         if resource == "comment":
             return self.shuffled({**common, "body": self.rich_text()})
         if resource == "worklog":
             seconds = self.one(0, 60, "900", 2**33)
-            return self.shuffled({**common, "started": self.time_text(), "timeSpentSeconds": seconds, "comment": self.rich_text(2)})
+            return self.shuffled(
+                {**common, "started": self.time_text(), "timeSpentSeconds": seconds, "comment": self.rich_text(2)}
+            )
         return self.shuffled({**common, "filename": self.text(500), "size": self.one(0, 2**40), "mimeType": "a/b"})
 
     def page(self, body, bad, **columns):
@@ -168,7 +194,10 @@ class OddSite(Random):
         total = self.one(len(entries), len(entries), len(entries), None, 0, len(entries) + 1)
         if (poll, issue_id, resource) not in self.detail_pages:
             page_key = "values" if resource == "changelog" else key
-            bodies = [{page_key: [self.entry(resource) for _ in self.some(3)]} for _ in range(6 if issue_id == HOT_ISSUE else 2)]
+            bodies = [
+                {page_key: [self.entry(resource) for _ in self.some(3)]}
+                for _ in range(6 if issue_id == HOT_ISSUE else 2)
+            ]
             self.detail_pages[poll, issue_id, resource] = [
                 self.page(body, 0.008, poll_no=poll, resource=resource, issue_id=str(issue_id))
                 for body in ([] if self.chance(0.02) else bodies)
@@ -179,7 +208,9 @@ class OddSite(Random):
         return f"K-{self.choice(ISSUE_IDS)}"
 
     def link(self):
-        ends = {side: {"id": self.any_id(28)} for side in self.sample(["outwardIssue", "inwardIssue"], self.one(1, 1, 1, 2))}
+        ends = {
+            side: {"id": self.any_id(28)} for side in self.sample(["outwardIssue", "inwardIssue"], self.one(1, 1, 1, 2))
+        }
         kind = self.one("Blocks", "BLOCKS") if self.chance(0.3) else self.one("relates", "x" * 130)
         return self.shuffled({"id": self.any_id(70), "type": {"name": kind}, **ends})
 
@@ -195,7 +226,8 @@ class OddSite(Random):
         if self.chance(0.25):
             issue_id = self.one(issue_id, self.randint(24, 40))
             key = self.one(self.issue_key(), self.issue_key(), "MOVED-1", "MOVED-2", "3", None)
-        sprints = [{"id": 1}, {"id": "02"}, "S[rapidViewId=9,id=,id=3]", "S[ID=4]", {"id": 99}, {"id": 2**63}, {}, 7, None]
+        sprints = self.sample(SPRINT_MENTIONS, 3) if self.chance(0.8) else self.one("id=1", {"id": 1}, '[{"id":1}]')
+        epic = self.issue_key() if self.chance(0.1) else self.one("", 5)
         fields = {
             "summary": self.text(500),
             "created": self.time_text(0.004, self.moment(-20, 8)),
@@ -209,18 +241,25 @@ class OddSite(Random):
             **{role: self.user() for role in ("assignee", "reporter", "creator")},
             "parent": {"id": self.any_id(28)} if self.chance(0.1) else self.one({}, None),
             "labels": [self.one("backend", "Backend", "", None, "é" * 129, "é" * 130, " a") for _ in self.some(3)],
-            "components": [self.shuffled({"id": self.any_id(12), "name": self.text(255), "description": self.text()}) for _ in self.some(2)],
+            "components": [
+                self.shuffled({"id": self.any_id(12), "name": self.text(255), "description": self.text()})
+                for _ in self.some(2)
+            ],
             "attachment": [self.entry("attachment") for _ in self.some(2)],
             "issuelinks": [self.link() for _ in self.some(1)],
             "comment": self.child_list(poll, issue_id, "comment", "comments"),
             "worklog": self.child_list(poll, issue_id, "worklog", "worklogs"),
-            "customfield_10038": self.one(3, 0.5, 8, "\t-2.", "1e1", ".5", "1d", "NaN", "0x1", True, False, {}, [1], ""),
-            "customfield_10020": self.sample(sprints, 3) if self.chance(0.8) else self.one("id=1", {"id": 1}, '[{"id":1}]'),
-            "epic_link": self.one(self.issue_key(), {"key": self.issue_key()}) if self.chance(0.1) else self.one("", 5, {"key": 5}),
+            "customfield_10038": self.choice(POINT_VALUES),
+            "customfield_10020": sprints,
+            "epic_link": self.one(epic, {"key": epic}),
             "Odd.`name": self.one(1, "1", None),
         }
         changelog = self.child_list(poll, issue_id, "changelog", "histories")
-        doc = {"id": self.one(issue_id, str(issue_id)), "key": key, "fields": self.shuffled(fields, ["created", "updated"])}
+        doc = {
+            "id": self.one(issue_id, str(issue_id)),
+            "key": key,
+            "fields": self.shuffled(fields, ["created", "updated"]),
+        }
         text = json.dumps(self.shuffled({**doc, "changelog": changelog}, ["id", "key", "fields"]))
         return {
             "fetch_id": next(self.serials) - self.one(0, 100_000),
@@ -232,12 +271,20 @@ class OddSite(Random):
 
     def feed_page(self):
         def entry():
-            return self.shuffled({"worklogId": self.any_id(160), "updatedTime": int(self.moment(-40).timestamp() * 1000)})
+            return self.shuffled(
+                {"worklogId": self.any_id(160), "updatedTime": int(self.moment(-40).timestamp() * 1000)}
+            )
 
-        return self.page({"values": [entry() for _ in self.some(25)]}, 0.1, feed=self.one("updated", "deleted", "other"))
+        return self.page(
+            {"values": [entry() for _ in self.some(25)]}, 0.1, feed=self.one("updated", "deleted", "other")
+        )
 
     def sprint_listing(self):
-        issue = {"id": self.one(None, *map(str, range(28))), "key": self.one(self.issue_key(), "MOVED-1", "", None), "updated": self.time_text(0.3)}
+        issue = {
+            "id": self.one(None, *map(str, range(28))),
+            "key": self.one(self.issue_key(), "MOVED-1", "", None),
+            "updated": self.time_text(0.3),
+        }
         sprint = self.one("1", "01", "2", "55", "x", " 3", "9" * 20)
         return {"sprint_id": sprint, "fetched_at": self.moment(0, 1), "issue": issue if self.chance(0.95) else None}
 
@@ -272,7 +319,10 @@ class OddSite(Random):
 
     def site_pages(self, poll):
         def project():
-            kinds = {"type_key": self.one("software", "software", "Software"), "status": self.one("live", "live", "gone")}
+            kinds = {
+                "type_key": self.one("software", "software", "Software"),
+                "status": self.one("live", "live", "gone"),
+            }
             names = {"key": self.one("PLATFORM1", "A"), "name": self.one("My Platform", "platform", "Other", None)}
             return self.shuffled({"id": self.any_id(14), **kinds, **names})
 
@@ -290,7 +340,14 @@ class OddSite(Random):
     def team(self, team_id, key):
         start = date(2026, 3, 3) if key == "LATER" else self.one(None, date(2025, 6, 1), date(2026, 1, 9))
         pin = self.randint(0, 6) if key in ("PAKIQ", "ÉTÉ") else None
-        return {"team_id": team_id, "team_key": key, "team_name": key.title(), "board_id": pin, "is_active": key != "LUVAX", "tracking_start_date": start}
+        return {
+            "team_id": team_id,
+            "team_key": key,
+            "team_name": key.title(),
+            "board_id": pin,
+            "is_active": key != "LUVAX",
+            "tracking_start_date": start,
+        }
 
     def stored_issue(self, issue_id):
         return {
@@ -332,6 +389,8 @@ class OddSite(Random):
             "triggered_by": "SCHEDULED",
             "started_at": started,
             "finished_at": started + timedelta(seconds=1.25) if self.chance(0.95) else None,
-            **{f"records_{what}": self.randint(0, 9) for what in ("fetched", "created", "updated", "deleted", "failed")},
+            **{
+                f"records_{what}": self.randint(0, 9) for what in ("fetched", "created", "updated", "deleted", "failed")
+            },
             "error_message": self.one(None, "timeout", "refused"),
         }

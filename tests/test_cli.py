@@ -23,7 +23,10 @@ def site(tmp_path):
     mark = datetime(2026, 2, 1, 10, 0, 45, tzinfo=UTC)
     return write_site(
         tmp_path / "site",
-        teams=[{"team_id": n, "team_key": key, "team_name": f"Team {key}", "is_active": not n} for n, key in enumerate("AB")],
+        teams=[
+            {"team_id": n, "team_key": key, "team_name": f"Team {key}", "is_active": not n}
+            for n, key in enumerate("AB")
+        ],
         sync_state=[{"state_id": 1, "team_id": 0, "entity_type": "ISSUES", "last_entity_updated_at": mark}],
         issue_docs=[doc(1, "2026-02-01T09:59:59Z"), doc(2, "2026-02-01T10:00:10Z")],
     )
@@ -61,7 +64,11 @@ def test_crashes_and_mistakes_exit_with_1(site, tmp_path):
 
 
 def test_listing_teams_and_running_a_job(site, capsys):
-    for arguments, shows_inactive in [(["list-teams"], False), (["list-teams", "--all"], True), (["run", "team_listing"], True)]:
+    for arguments, shows_inactive in [
+        (["list-teams"], False),
+        (["list-teams", "--all"], True),
+        (["run", "team_listing"], True),
+    ]:
         assert main([*arguments, "--data", site]) == 0
         shown = capsys.readouterr().out
         assert "Team A" in shown and ("Team B" in shown) == shows_inactive

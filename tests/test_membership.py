@@ -45,14 +45,22 @@ def intervals(request, spark, tmp_path_factory):
         for poll_no, (events, current) in enumerate(copies):
             histories = [history(event) for event in events.split()]
             changelog = {"total": len(histories), "histories": histories if request.param == "embedded" else []}
-            fields = {"created": "2026-01-01", "updated": "2026-03-01", "customfield_10020": [{"id": s} for s in current]}
+            fields = {
+                "created": "2026-01-01",
+                "updated": "2026-03-01",
+                "customfield_10020": [{"id": s} for s in current],
+            }
             doc = json.dumps({"id": name, "fields": fields, "changelog": changelog})
             docs.append({"fetch_id": len(docs), "poll_no": poll_no, "team_key": "A", "fetched_at": CREATED, "doc": doc})
             for page_no, entry in enumerate(histories):
                 owner = {"poll_no": poll_no, "resource": "changelog", "issue_id": name}
-                pages.append({**owner, "page_id": -len(pages), "page_no": page_no, "body": json.dumps({"values": [entry]})})
+                pages.append(
+                    {**owner, "page_id": -len(pages), "page_no": page_no, "body": json.dumps({"values": [entry]})}
+                )
     sprints = {"page_id": 0, "poll_no": 0, "board_id": 1, "page_no": 0, "body": '{"values": [{"id": 1}, {"id": "2"}]}'}
-    site = write_site(tmp_path_factory.mktemp("site"), issue_docs=docs * 2, detail_pages=pages * 2, sprint_pages=[sprints])
+    site = write_site(
+        tmp_path_factory.mktemp("site"), issue_docs=docs * 2, detail_pages=pages * 2, sprint_pages=[sprints]
+    )
     return collected(sprint_membership(spark, site))
 
 

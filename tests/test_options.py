@@ -15,7 +15,11 @@ from trackmill.sources.landing import CustomFields
 
 def test_custom_field_names(spark, tmp_path):
     def doc(issue_id, **fields):
-        body = {"id": issue_id, "key": f"A-{issue_id}", "fields": {"created": "2026-01-01", "updated": "2026-01-01", **fields}}
+        body = {
+            "id": issue_id,
+            "key": f"A-{issue_id}",
+            "fields": {"created": "2026-01-01", "updated": "2026-01-01", **fields},
+        }
         return {"fetch_id": issue_id, "poll_no": 1, "team_key": "A", "doc": json.dumps(body)}
 
     named = {"size.in `points`": "3", "Epic Link": "A-1", "customfield_10038": 9, "epic_link": "A-2"}
@@ -51,7 +55,9 @@ def test_dimension_keys_are_one_to_one_with_ids(spark, odd_site):
 
 def test_colliding_and_dangling_keys_are_refused(spark):
     with pytest.raises(dimensions.BrokenKeyError, match="2 rows of labels"):
-        dimensions.require_distinct_keys({tables.LABELS: spark.createDataFrame([("a", 1), ("b", 1)], tables.LABELS.schema)})
+        dimensions.require_distinct_keys(
+            {tables.LABELS: spark.createDataFrame([("a", 1), ("b", 1)], tables.LABELS.schema)}
+        )
     ids = (f"'x' AS {role}_id, IF('{role}' = 'status', NULL, 1) AS {role}_ref" for role in dimensions.ROLES)
     with pytest.raises(dimensions.BrokenKeyError, match="issue 7"):
         dimensions.require_resolved(spark.sql(f"SELECT '7' AS issue_id, {', '.join(ids)}"))

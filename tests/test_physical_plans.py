@@ -27,7 +27,9 @@ def plan(capsys):
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(0, 90_000, numPartitions=12).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS load")
+    return spark.range(0, 90_000, numPartitions=12).selectExpr(
+        "id", "IF(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS load"
+    )
 
 
 def test_a_pick_is_reduced_before_its_shuffle(plan, skewed):

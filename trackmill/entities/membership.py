@@ -13,13 +13,14 @@ from trackmill.entities.tables import SPRINT_INTERVALS
 from trackmill.functions.payloads import sprint_id_set
 from trackmill.functions.text import is_word
 from trackmill.functions.times import instant
-from trackmill.operators.grouping import last_per, union_all
+from trackmill.operators.grouping import last_per, summarize, union_all
 from trackmill.operators.joins import join_hot
-from trackmill.operators.ordering import following, in_order, previous
+from trackmill.operators.ordering import following, group_sum, in_order, previous
 from trackmill.operators.periods import ARRIVED
-from trackmill.sources.batch import LIST_ORDER, PAGE_OWNER, IssueBatch, last_copy
+from trackmill.sources.batch import LIST_ORDER, PAGE_OWNER, IssueBatch
 from trackmill.sources.documents import FETCH_ORDER
 from trackmill.sources.pages import HISTORY_LIST
+from trackmill.storage.scratch import Counted, checkpoint_counting
 
 # The columns that a batch needs for ``sprint_intervals``, and the field whose changes it needs.
 MEMBERSHIP_COLUMNS = ("histories", "current_sprints")
@@ -48,52 +49,60 @@ def sprint_events(histories: DataFrame) -> DataFrame:
     return changes.selectExpr("* EXCEPT (_before, _after)", f"inline(IF(changed_at IS NULL, NULL, {events}))")
 
 
-def _spans(batch: IssueBatch) -> DataFrame:
-    """The intervals that each history list tells of. ``opened_at`` is null if nothing opened the interval.
+def _last_sharing_copy(truncated: DataFrame) -> DataFrame:
+    """The last of the copies that share a paged list, and whether they disagree on when the issue was created."""
+    last = "max(struct(team_key, fetch_id, created_at)) AS last"
+    sharing = summarize(truncated, PAGE_OWNER, last, "min(created_at) != max(created_at) AS creation_varies")
+    return sharing.selectExpr(*PAGE_OWNER, "last.*", "creation_varies")
 
-    A removal ends an interval, and an addition that no event follows leaves one open. An addition that
-    another follows is void. A paged list is read once, for the last of the copies that share it.
+
+def _mentions(batch: IssueBatch) -> DataFrame:
+    """The events of each history list, and with a null ``action`` the current sprints of the copies that have it.
+
+    A paged list is read once, however many copies share it. An embedded one is told apart by ``embedded_in``.
+    """
+    events = sprint_events(batch.full_list(HISTORY_LIST, _last_sharing_copy, carry=["created_at"]))
+    current = batch.copies.selectExpr(
+        "issue_id",
+        *FETCH_ORDER,
+        "created_at",
+        f"{HISTORY_LIST.truncated} AS is_paged",
+        "explode(current_sprints) AS sprint_id",
+    )
+    return union_all([events, current]).selectExpr("*", "IF(is_paged, NULL, fetch_id) AS embedded_in")
+
+
+def _spans(mentions: Counted) -> DataFrame:
+    """The intervals that the mentions tell of. ``opened_at`` is null if no addition opened the interval.
+
+    A removal ends an interval. An addition leaves one open if no event follows it, and is void if another
+    addition does. A current sprint without any event is open as well: the issue was created in it.
     """
-    events = sprint_events(batch.full_list(HISTORY_LIST, last_copy, carry=["created_at"])).distinct()
-    neighbours = in_order(
-        events,
-        ["fetch_id", "sprint_id"],
+    ordered = in_order(
+        mentions,
+        [*PAGE_OWNER, "embedded_in", "sprint_id"],
         _EVENT_ORDER,
-        earlier=previous("action", "changed_at"),
+        events=group_sum("int(action IS NOT NULL)"),
+        earlier=previous("action", *_EVENT_ORDER),
         later=following("action"),
     )
-    return neighbours.where("action = 'REMOVE' OR later IS NULL").selectExpr(
-        "* EXCEPT (action, earlier, later)",
+    landed_twice = f"earlier <=> struct(action, {', '.join(_EVENT_ORDER)})"
+    return ordered.where(
+        f"CASE action WHEN 'REMOVE' THEN NOT ({landed_twice}) WHEN 'ADD' THEN later IS NULL ELSE events = 0 END"
+    ).selectExpr(
+        "* EXCEPT (action, events, earlier, later)",
         "CASE 'ADD' WHEN action THEN changed_at WHEN earlier.action THEN earlier.changed_at END AS opened_at",
         "IF(action = 'REMOVE', changed_at, NULL) AS removed_at",
     )
 
 
 def _from_each_creation_time(batch: IssueBatch, spans: DataFrame) -> DataFrame:
-    """A paged list's intervals that start at creation, for each creation time that its copies report."""
-    unopened = last_per(
-        spans.where("is_paged AND opened_at IS NULL"),
-        [*PAGE_OWNER, "sprint_id"],
-        _EVENT_ORDER,
-        ["removed_at", *_EVENT_ORDER],
-    )
+    """A paged list's intervals that start at creation, once for each creation time that its copies report."""
+    unopened = spans.where("creation_varies AND opened_at IS NULL")
+    last_unopened = last_per(unopened, [*PAGE_OWNER, "sprint_id"], _EVENT_ORDER, ["removed_at", *_EVENT_ORDER])
     truncated = batch.copies.where(HISTORY_LIST.truncated)
-    return join_hot(last_per(truncated, [*PAGE_OWNER, "created_at"], FETCH_ORDER, FETCH_ORDER), unopened, PAGE_OWNER)
-
-
-def _unexplained_sprints(batch: IssueBatch, spans: DataFrame) -> DataFrame:
-    """The current sprints that a copy's history never mentions: the issue was created in them."""
-    history = [*PAGE_OWNER, "is_paged", "embedded_in", "sprint_id"]
-    embedded_in = "IF(is_paged, 0, fetch_id) AS embedded_in"
-    current = batch.copies.selectExpr(
-        "issue_id",
-        *FETCH_ORDER,
-        "created_at",
-        f"{HISTORY_LIST.truncated} AS is_paged",
-        "explode(current_sprints) AS sprint_id",
-    )
-    mentioned = spans.selectExpr("*", embedded_in).selectExpr(*history)
-    return current.selectExpr("*", embedded_in).join(mentioned.distinct(), history, "left_anti")
+    creations = last_per(truncated, [*PAGE_OWNER, "created_at"], FETCH_ORDER, FETCH_ORDER)
+    return join_hot(creations, last_unopened, PAGE_OWNER)
 
 
 def sprint_intervals(batch: IssueBatch, sprints: DataFrame, steps: Sequence[str] = ()) -> DataFrame:
@@ -102,12 +111,11 @@ def sprint_intervals(batch: IssueBatch, sprints: DataFrame, steps: Sequence[str]
     Each copy tells the issue's whole story. An interval that no addition opened starts when the issue was
     created. Only ``sprints`` count, each from its ``since_poll``.
     """
-    spans = _spans(batch)
-    intervals = union_all([spans, _from_each_creation_time(batch, spans), _unexplained_sprints(batch, spans)])
-    known = join_hot(
-        intervals.selectExpr("*", "coalesce(opened_at, created_at) AS added_at"),
-        sprints.select("sprint_id", "since_poll"),
-        ["sprint_id"],
-    ).where(ARRIVED)
+    mentions = checkpoint_counting(_mentions(batch), "creation_varies")
+    spans = _spans(mentions)
+    if mentions.matches:
+        spans = union_all([spans, _from_each_creation_time(batch, spans)])
+    intervals = spans.selectExpr("*", "coalesce(opened_at, created_at) AS added_at")
+    known = join_hot(intervals, sprints.select("sprint_id", "since_poll"), ["sprint_id"]).where(ARRIVED)
     key = [*SPRINT_INTERVALS.key, *steps]
     return last_per(known, key, [*FETCH_ORDER, *_EVENT_ORDER], ["removed_at", *FETCH_ORDER])

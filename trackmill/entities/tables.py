@@ -144,7 +144,7 @@ SYNC_STATE = Table(
     values="""last_entity_updated_at timestamp, last_synced_at timestamp, last_run_status string,
         last_run_id bigint, last_cursor string, error_message string""",
     kept="state_id bigint",
-    serial="state_id",
+    defaults={"state_id": surrogate_key("team_id", "entity_type")},
 )
 
 SYNC_RUNS = Table(

@@ -28,8 +28,10 @@ def deletion_patches(worklogs: DataFrame, entries: DataFrame) -> DataFrame:
     """
     deletions = entries.where("feed = 'deleted' AND changed_at IS NOT NULL")
     stored = worklogs.selectExpr("worklog_id", "updated_at", "deleted_at AS stored_deletion")
-    valid = "least(IF(changed_at >= updated_at, changed_at, NULL), IF(stored_deletion >= updated_at, stored_deletion, NULL))"
-    earliest = summarize(join_hot(deletions, stored, ["worklog_id"]), ["worklog_id"], f"min({valid}) AS deleted_at")
+    # A deletion that is already stored stays, even if its page has since left the feed.
+    valid = ", ".join(f"IF({time} >= updated_at, {time}, NULL)" for time in ("changed_at", "stored_deletion"))
+    named = join_hot(deletions, stored, ["worklog_id"])
+    earliest = summarize(named, ["worklog_id"], f"min(least({valid})) AS deleted_at")
     return earliest.selectExpr("*", "deleted_at IS NOT NULL AS is_deleted")
 
 

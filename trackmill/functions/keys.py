@@ -1,9 +1,9 @@
 """Surrogate keys for dimensions."""
 
 
-def surrogate_key(natural_key: str) -> str:
+def surrogate_key(*natural_key: str) -> str:
     """A bigint that depends only on the natural key, so that reruns and row order never change it.
 
     Two keys may share a hash, if very rarely; jobs check for that before they publish a dimension.
     """
-    return f"xxhash64({natural_key})"
+    return f"xxhash64({', '.join(natural_key)})"

@@ -40,6 +40,11 @@ def calendar_date(text: str) -> str:
     return f"try_cast(regexp_extract({text}, r'^{SPACE}*({_DATE})', 1) AS DATE)"
 
 
+def from_epoch_millis(millis: str) -> str:
+    """Epoch milliseconds as a timestamp; null for a number too large to be one."""
+    return f"timestamp_micros(try_multiply({millis}, 1000L))"
+
+
 def moment(value: datetime | int) -> str:
     """A constant timestamp from a datetime (UTC if it has no zone) or from epoch milliseconds."""
     if isinstance(value, int):

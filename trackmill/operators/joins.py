@@ -12,9 +12,15 @@ MAX_BROADCAST_ROWS = 100_000
 _FILTER_WORDS = 2**22
 
 
-def _may_broadcast(spark: SparkSession, rows: int) -> bool:
-    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return rows <= MAX_BROADCAST_ROWS and not switched_off
+def _may_broadcast(spark: SparkSession, rows: int | None) -> bool:
+    if rows is None or rows > MAX_BROADCAST_ROWS:
+        return False
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def broadcast_if_few(rows: DataFrame, at_most: int | None) -> DataFrame:
+    """The rows, marked for broadcast if a counted bound on their number allows it."""
+    return F.broadcast(rows) if _may_broadcast(rows.sparkSession, at_most) else rows
 
 
 def join_hot(
@@ -29,7 +35,7 @@ def join_hot(
 
     A caller that has counted passes ``at_most``, a bound on the rows of ``few``. A small one spares both shuffles.
     """
-    if at_most is not None and _may_broadcast(many.sparkSession, at_most):
+    if _may_broadcast(many.sparkSession, at_most):
         return many.join(F.broadcast(few), list(keys), how)
     route = f"hash({', '.join(keys)}) AS _route"
     return many.selectExpr("*", route).join(few.selectExpr("*", route), [*keys, "_route"], how).drop("_route")

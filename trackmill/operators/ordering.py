@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from trackmill.operators.grouping import summarize
 from trackmill.operators.joins import join_null_safe
-from trackmill.storage.scratch import checkpoint, checkpoint_counting, write_table
+from trackmill.storage.scratch import Counted, checkpoint, checkpoint_counting, write_table
 
 # The session setting for the most rows of one key that a single task may sort, and its default.
 MAX_GROUP_ROWS = "spark.trackmill.maxGroupRows"
@@ -97,13 +97,13 @@ def following(*columns: str) -> Measure:
     return _neighbour(columns, "lead", "min_by")
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def in_order(rows: DataFrame | Counted, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add a column per measure, taking each key's rows by the ``order`` columns, ascending, nulls first.
 
     A null key is a group of its own. Rows that tie in ``order`` come in any order.
     """
+    rows, total, _ = rows if isinstance(rows, Counted) else checkpoint_counting(rows)
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-    rows, total, _ = checkpoint_counting(rows)
     if total > limit and not summarize(rows, keys, "count(*) AS _rows").where(f"_rows > {limit}").isEmpty():
         return _in_blocks(rows, keys, order, measures)
     return _in_windows(rows, keys, order, measures)

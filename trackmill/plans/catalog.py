@@ -21,7 +21,21 @@ from trackmill.plans import (
     syncs,
 )
 
-_MODULES = (scans, loads, operations, syncs, streams, publish, search, quality, sprints, flow, activity, graphs, forecasts)
+_MODULES = (
+    scans,
+    loads,
+    operations,
+    syncs,
+    streams,
+    publish,
+    search,
+    quality,
+    sprints,
+    flow,
+    activity,
+    graphs,
+    forecasts,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

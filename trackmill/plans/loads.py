@@ -178,7 +178,10 @@ def resolve_dimension_keys(
         run_merges(warehouse, [users, *_overlay_merges(warehouse, landing, batch)])
         stored = {table: warehouse.read(table) for table in set(dimensions.ROLES.values())}
         keyed = dimensions.keyed_fact(issue_rows(batch, landing.table("teams")), stored)
-        jobs = {"fact": lambda: write_table(keyed, output_dir), "keys": lambda: dimensions.require_distinct_keys(stored)}
+        jobs = {
+            "fact": lambda: write_table(keyed, output_dir),
+            "keys": lambda: dimensions.require_distinct_keys(stored),
+        }
         fact = run_together(spark, jobs)["fact"]
         dimensions.require_resolved(fact)
     return dimensions.described_keys(fact, stored)

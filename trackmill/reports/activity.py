@@ -97,10 +97,15 @@ def issue_summaries(
 
 def contributor_sketches(batch: IssueBatch) -> DataFrame:
     """Per team and month, HyperLogLog sketches of the people who changed issues and of those issues."""
-    histories = batch.full_list(
-        HISTORY_LIST, lambda truncated: last_per(truncated, [*PAGE_OWNER, "team_key"], ["fetch_id"])
-    ).selectExpr(
-        "team_key", "issue_id", f"{instant('entry.created')} AS changed_at", f"{account_id('entry.author')} AS author_id"
+
+    def one_copy_per_team(truncated: DataFrame) -> DataFrame:
+        return last_per(truncated, [*PAGE_OWNER, "team_key"], ["fetch_id"])
+
+    histories = batch.full_list(HISTORY_LIST, one_copy_per_team).selectExpr(
+        "team_key",
+        "issue_id",
+        f"{instant('entry.created')} AS changed_at",
+        f"{account_id('entry.author')} AS author_id",
     )
     return summarize(
         histories.where("changed_at IS NOT NULL"),

@@ -147,7 +147,9 @@ def state_at(issues: DataFrame, changes: DataFrame, instant: datetime) -> DataFr
         values.append(f"IF(past_{column} IS NULL, {column}, past_{column}.value) AS {column}")
     relevant = changes.where(f"field_name IN {tuple(field for field, _ in REPLAYED.values())}")
     existing = issues.where(f"created_at <= {then}")
-    return existing.join(summarize(relevant, ["issue_id"], *evidence), "issue_id", "left").selectExpr("issue_id", *values)
+    return existing.join(summarize(relevant, ["issue_id"], *evidence), "issue_id", "left").selectExpr(
+        "issue_id", *values
+    )
 
 
 def issue_versions(copies: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def suggest_points(issues: DataFrame, train_before: datetime, vocabulary_size: i
             f"{_TOKENS} AS tokens",
         )
     )
-    training = examples.where("is_training AND actual_points < double('inf')").selectExpr("*", "ln(actual_points) AS label")
+    training = examples.where("is_training AND actual_points < double('inf')").selectExpr(
+        "*", "ln(actual_points) AS label"
+    )
     scored = examples.where("NOT is_training")
     size, lowest, highest, typical = training.selectExpr(
         "count(*)", "min(actual_points)", "max(actual_points)", "avg(label)"
@@ -126,7 +128,9 @@ def spillover_risk(entries: DataFrame, issues: DataFrame, windows: DataFrame, tr
         "churn": "ln(1 + changes_so_far)",
     }
     categories = ["type_id", "priority_id", "team_key", "status_at_entry"]
-    sprints = windows.selectExpr("sprint_id", "start_at", "end_at", f"closed_at < {moment(train_before)} AS is_training")
+    sprints = windows.selectExpr(
+        "sprint_id", "start_at", "end_at", f"closed_at < {moment(train_before)} AS is_training"
+    )
     examples = checkpoint(
         join_hot(join_hot(entries, issues, ["issue_id"]), sprints, ["sprint_id"]).selectExpr(
             "issue_id",

@@ -56,9 +56,8 @@ def child_outcomes(batch: IssueBatch) -> DataFrame:
         batch.pages_of(kind.paged).selectExpr(*PAGE_OWNER, "page_id", f"{_judged(kind, 'entries')} AS judged")
         for kind in _PAGED_KINDS
     )
-    on_pages = summarize(
-        pages.distinct().selectExpr(*PAGE_OWNER, "inline(judged)"), [*PAGE_OWNER, "kind", "outcome"], "count(*) AS found"
-    )
+    paged_entries = pages.distinct().selectExpr(*PAGE_OWNER, "inline(judged)")
+    on_pages = summarize(paged_entries, [*PAGE_OWNER, "kind", "outcome"], "count(*) AS found")
     truncated = union_all(
         batch.copies.where(kind.paged.truncated).selectExpr("issue_id", *FETCH_ORDER, f"'{kind.name}' AS kind")
         for kind in _PAGED_KINDS
@@ -98,14 +97,16 @@ def paging_shortfalls(batch: IssueBatch) -> DataFrame:
 
 def unresolved_references(batch: IssueBatch, known: DataFrame, sprints: DataFrame) -> DataFrame:
     """The parent, epic, link and sprint ``target``s that an issue's last copy names and that are not there."""
+    other_end = "coalesce(link.outwardIssue.id, link.inwardIssue.id)"
     targets = {
         "parent": "array(named_parent)",
         "epic": "array(named_epic)",
-        "link": "transform(links, link -> IF(link.id IS NULL, NULL, coalesce(link.outwardIssue.id, link.inwardIssue.id)))",
+        "link": f"transform(coalesce(links, array()), link -> IF(link.id IS NULL, NULL, {other_end}))",
         "sprint": "CAST(current_sprints AS ARRAY<STRING>)",
     }
     named = ", ".join(
-        f"transform(array_compact(coalesce({ids}, array())), id -> struct('{kind}' AS kind, id AS target))" for kind, ids in targets.items()
+        f"transform(array_compact({ids}), id -> struct('{kind}' AS kind, id AS target))"
+        for kind, ids in targets.items()
     )
     copies = batch.copies.selectExpr("issue_id", *FETCH_ORDER, f"array_distinct(concat({named})) AS named")
     references = batch.with_copies(copies).latest("named").selectExpr("issue_id", "inline(named)")
@@ -202,7 +203,8 @@ def field_census(untyped_copies: DataFrame) -> DataFrame:
 
     Copies come in few distinct shapes, so they are counted by shape before the shapes are taken apart.
     """
-    shape = f"transform(map_entries(fields), field -> struct(field.key AS field_name, {json_type('field.value')} AS json_type))"
+    described = f"struct(field.key AS field_name, {json_type('field.value')} AS json_type)"
+    shape = f"transform(map_entries(fields), field -> {described})"
     shapes = checkpoint(
         summarize(
             untyped_copies.selectExpr(*FETCH_ORDER, f"{shape} AS shape"),

@@ -72,7 +72,9 @@ def with_point_snapshots(flagged: DataFrame, changes: DataFrame) -> DataFrame:
         "IF(changed_at IS NULL, story_points, points_before) AS initial_points",
         "stack(2, true, added_at, false, removed_at) AS (is_addition, at)",
     )
-    dated = as_of(moments.where("at IS NOT NULL"), estimates, ["issue_id"], at="at", order=CHANGE_ORDER, name="estimate")
+    dated = as_of(
+        moments.where("at IS NOT NULL"), estimates, ["issue_id"], at="at", order=CHANGE_ORDER, name="estimate"
+    )
     points = "IF(estimate IS NULL, initial_points, estimate.points_after)"
     return summarize(
         dated,
@@ -124,7 +126,8 @@ def burndown(intervals: DataFrame, windows: DataFrame, issues: DataFrame) -> Dat
     words = stays.where("first_day <= last_day").selectExpr(
         "*", f"explode(sequence(first_day - first_day % {_WORD_DAYS}, last_day, {_WORD_DAYS})) AS word_day"
     )
-    bits = f"shiftleft(1L, least(last_day - word_day + 1, {_WORD_DAYS})) - shiftleft(1L, greatest(first_day - word_day, 0))"
+    low_bit, end_bit = "greatest(first_day - word_day, 0)", f"least(last_day - word_day + 1, {_WORD_DAYS})"
+    bits = f"shiftleft(1L, {end_bit}) - shiftleft(1L, {low_bit})"
     presence = summarize(
         words, ["issue_id", "sprint_id", "date_add(first_date, word_day) AS word_date"], f"bit_or({bits}) AS days"
     )

@@ -25,7 +25,12 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Without ``master``, spark-submit decides where it runs."""
+    """The running session, or else a new one with the recommended settings and the given ones.
+
+    Without ``master``, spark-submit decides where it runs.
+    """
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("trackmill").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -137,7 +137,9 @@ class IssueBatch:
         lengths = self.pages.selectExpr(
             *PAGE_OWNER, "resource", "page_no", "page_id", f"coalesce(CASE resource {sizes} END, 0) AS length"
         )
-        ends = in_order(lengths.distinct(), [*PAGE_OWNER, "resource"], ["page_no", "page_id"], end=running_sum("length"))
+        ends = in_order(
+            lengths.distinct(), [*PAGE_OWNER, "resource"], ["page_no", "page_id"], end=running_sum("length")
+        )
         placed = replace(self, pages=self.pages.join(ends.selectExpr("page_id", "end - length AS start"), "page_id"))
         return {
             paged: placed.full_list(paged, paged_for).selectExpr(

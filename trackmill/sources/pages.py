@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from trackmill.functions.text import digits_as_number
-from trackmill.functions.times import instant
+from trackmill.functions.times import from_epoch_millis, instant
 from trackmill.sources import shapes
 
 PAGE_ORDER = ["poll_no", "page_no", "page_id", "pos"]
@@ -111,7 +111,7 @@ def feed_entries(worklog_feed: DataFrame) -> DataFrame:
             "feed",
             "entry.worklogId AS worklog_id",
             "entry.updatedTime AS epoch_millis",
-            "timestamp_millis(entry.updatedTime) AS changed_at",
+            f"{from_epoch_millis('entry.updatedTime')} AS changed_at",
             "page_id",
             "pos",
         )

@@ -78,35 +78,42 @@ class Warehouse:
         rows = reader.parquet(*((self.root / table.name / folder).path for folder in folders))
         return rows.where(f"{merge.SUPERSEDED} IS NOT TRUE")
 
+    def _is_large(self, table: Table) -> bool:
+        limit = int(self.spark.conf.get(PREFILTER_BYTES, str(_DEFAULT_PREFILTER_BYTES)))
+        return self._size(table, self._folders.get(table.name, ())) > limit
+
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The table's current rows. The result stays the same whatever is written later.
 
-        With ``near``, only the rows with its keys are sure to be there.
+        ``near`` has some of the table's columns, and only the rows that match one of its rows are sure to come
+        back. Most others are dropped as a large table is scanned, so they never enter a shuffle.
         """
         folders = self._folders.get(table.name)
         if not folders:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items())
             return self.spark.sql(f"SELECT {nulls} WHERE false")
+        filtered_by = near.columns if near is not None and self._is_large(table) else []
 
-        def scan(some: Sequence[str]) -> DataFrame:
-            rows = self._scan(table, some)
-            return rows if near is None else possible_matches(rows, near, table.key)
+        def nearby(rows: DataFrame) -> DataFrame:
+            typed = (f"CAST({column} AS {table.types[column]})" for column in filtered_by)
+            return possible_matches(rows, near.selectExpr(*typed), filtered_by) if filtered_by else rows
 
         if table.insert_only or len(folders) == 1:
-            return scan(folders).selectExpr(*table.columns)
+            return nearby(self._scan(table, folders)).selectExpr(*table.columns)
         # The first folder is the bulk of the table. It is only filtered by the later ones, never grouped.
-        bulk, changes = scan(folders[:1]), scan(folders[1:])
+        bulk, changes = nearby(self._scan(table, folders[:1])), self._scan(table, folders[1:])
+        if filtered_by == table.key:
+            # A filter on any other column could drop a row's latest version and let an older one through.
+            changes = nearby(changes)
         latest = changes if len(folders) == 2 else last_per(changes, table.key, ["_write_no"])
         return merge.absent_from(changes, bulk, table).unionByName(latest).selectExpr(*table.columns)
 
     def _merge_sides(self, table: Table, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored rows to compare, and the incoming ones. Of a large table, little enters the shuffle."""
-        limit = int(self.spark.conf.get(PREFILTER_BYTES, str(_DEFAULT_PREFILTER_BYTES)))
-        if self._size(table, self._folders.get(table.name, ())) <= limit:
+        """The stored rows to compare, and the incoming ones."""
+        if not self._is_large(table):
             return self.read(table), incoming
         incoming = checkpoint(incoming)
-        keys = incoming.selectExpr(*(f"CAST({column} AS {table.types[column]})" for column in table.key))
-        return self.read(table, near=keys), incoming
+        return self.read(table, near=incoming.selectExpr(*table.key)), incoming
 
     def _write(self, table: Table, rows: DataFrame, after: Sequence[str]) -> DataFrame:
         """Write a new folder, and make the table consist of the folders ``after`` which it comes, and itself."""

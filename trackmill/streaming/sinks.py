@@ -16,6 +16,7 @@ from trackmill.sources.batch import IssueBatch
 from trackmill.sources.documents import FETCH_ORDER
 from trackmill.sources.landing import Landing, poll_numbers
 from trackmill.sources.pages import feed_entries
+from trackmill.storage.scratch import checkpoint_counting
 from trackmill.storage.table import Table
 from trackmill.storage.warehouse import Warehouse
 from trackmill.sync.jobs import Sync
@@ -73,7 +74,8 @@ def upsert_sprint_intervals(landing: Landing, warehouse: Warehouse, docs: DataFr
         column: f"IF(struct({incoming}) >= struct({stored}), {column}, stored.{column})"
         for column in ("removed_at", *FETCH_ORDER)
     }
-    with IssueBatch.staged(_with_docs(landing, docs), *MEMBERSHIP_COLUMNS, changes_of=[SPRINT_FIELD]) as batch, warehouse.transaction():
+    staged = IssueBatch.staged(_with_docs(landing, docs), *MEMBERSHIP_COLUMNS, changes_of=[SPRINT_FIELD])
+    with staged as batch, warehouse.transaction():
         intervals = sprint_intervals(batch, listed_sprint_ids(landing.table("sprint_pages")))
         warehouse.merge(STREAMED_INTERVALS, intervals, on_match=newer_wins)
 
@@ -97,10 +99,11 @@ def track_team_activity(landing: Landing, warehouse: Warehouse, docs: DataFrame)
     day = f"{utc_date('updated_at')} AS updated_date"
     with warehouse.transaction():
         earliest = {"first_fetched_at": "least(first_fetched_at, stored.first_fetched_at)"}
-        changed_days = warehouse.merge(TEAM_UPDATES, updates, on_match=earliest).selectExpr("team_key", day).distinct()
+        changed = warehouse.merge(TEAM_UPDATES, updates, on_match=earliest)
+        days = checkpoint_counting(changed.selectExpr("team_key", day).distinct())
         stored = warehouse.read(TEAM_UPDATES).selectExpr("*", day)
         figures = summarize(
-            join_hot(stored, changed_days, TEAM_ACTIVITY.key, "left_semi"),
+            join_hot(stored, days.rows, TEAM_ACTIVITY.key, "left_semi", at_most=days.size),
             TEAM_ACTIVITY.key,
             "count(*) AS updates",
             "count(DISTINCT issue_id) AS issues",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from trackmill.entities import children, tables
 from trackmill.entities.changes import field_changes
-from trackmill.entities.issues import ISSUE_COLUMNS, issue_rows, pointer_patches, resolved_pointers
+from trackmill.entities.issues import ISSUE_COLUMNS, POINTER_COLUMNS, issue_rows, pointer_patches, resolved_pointers
 from trackmill.entities.links import distinct_links, links_by_id
 from trackmill.entities.membership import MEMBERSHIP_COLUMNS, sprint_intervals
 from trackmill.entities.users import mentioned_users
@@ -25,8 +25,8 @@ Merge = Callable[[], Written]
 
 BY_POLL = ("poll_no",)
 
-# The columns that a batch needs for the fact tables, apart from parent and epic pointers.
-FACT_COLUMNS = (*ISSUE_COLUMNS, *MEMBERSHIP_COLUMNS, *(kind.column for kind in children.CHILD_KINDS))
+# The columns that a batch needs for the fact tables.
+FACT_COLUMNS = (*ISSUE_COLUMNS, *POINTER_COLUMNS, *MEMBERSHIP_COLUMNS, *(kind.column for kind in children.CHILD_KINDS))
 
 
 def run_merges(warehouse: Warehouse, merges: Sequence[Merge]) -> Written:
@@ -81,12 +81,15 @@ def issue_merge(warehouse: Warehouse, batch: IssueBatch, teams: DataFrame, *, po
     """
 
     def merge() -> Written:
-        before = warehouse.read(tables.ISSUES)
+        linked = "coalesce(concat(links.outwardIssue.id, links.inwardIssue.id), array())"
+        named_ids = batch.copies.selectExpr(f"explode(array_append({linked}, named_parent)) AS issue_id")
+        stored_by_id = warehouse.read(tables.ISSUES, near=named_ids)
+        stored_by_key = warehouse.read(tables.ISSUES, near=batch.copies.selectExpr("named_epic AS issue_key"))
         written = warehouse.merge(tables.ISSUES, issue_rows(batch, teams, BY_POLL), steps=BY_POLL)
-        known = arrivals(before, written, "issue_id")
+        known = arrivals(stored_by_id, written, "issue_id")
 
         def patch_pointers() -> Written:
-            holders = periods(before, written, "issue_id", ["issue_key"]).selectExpr("*", "true AS is_stored")
+            holders = periods(stored_by_key, written, "issue_id", ["issue_key"]).selectExpr("*", "true AS is_stored")
             warehouse.patch(tables.ISSUES, pointer_patches(resolved_pointers(batch, known, holders)))
             return {}
 

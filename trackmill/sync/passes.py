@@ -110,13 +110,14 @@ class SyncPass:
 
     def _screen_issues(self, staging: Staging) -> tuple[IssueBatch, DataFrame]:
         """Parse the teams' documents once. Returns the accepted copies, and the refused ones with reasons."""
-        spark, warehouse = self._landing.spark, self._warehouse
+        warehouse = self._warehouse
         scopes = self._scopes.where("entity_type = 'ISSUES'")
         copies = read_copies(self._landed("issue_docs"), ALL_COLUMNS, self._landing.fields).drop("doc")
         parsed = IssueBatch(copies, read_detail_pages(self._landed("detail_pages"), PAGED_LISTS)).kept(staging)
         checked = checkpoint_counting(checked_copies(parsed.copies, parsed.pages))
         marked = with_marks(scopes, warehouse.read(tables.SYNC_STATE))
-        verdicts = screen(checked, marked, warehouse.read(tables.ISSUES), self._polls, self._options)
+        in_play = (warehouse.read(tables.ISSUES, near=checked.rows.select(name)) for name in ("issue_id", "issue_key"))
+        verdicts = screen(checked, marked, union_all(in_play), self._polls, self._options)
         self._outcomes.append(verdicts.outcomes.rows)
         accepted = staging.keep(verdicts.accepted(parsed.copies.where("verdict = 'SOUND'")))
         return parsed.with_copies(accepted), verdicts.refused(checked.rows)
@@ -133,7 +134,9 @@ class SyncPass:
             loading.merge_of(warehouse, tables.QUARANTINE, lambda: quarantined),
         ]
 
-    def _dimension_merge(self, dimension: Dimension, list_outcomes: DataFrame | None, batch: IssueBatch | None) -> Merge:
+    def _dimension_merge(
+        self, dimension: Dimension, list_outcomes: DataFrame | None, batch: IssueBatch | None
+    ) -> Merge:
         def entries() -> DataFrame:
             sources = [dimension.embedded(batch)] if batch else []
             if list_outcomes is not None:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from trackmill.operators.grouping import summarize, union_all
-from trackmill.operators.joins import join_hot, possible_matches
+from trackmill.operators.joins import join_hot
 from trackmill.session import run_together
 from trackmill.storage.scratch import Counted, checkpoint, checkpoint_counting
 from trackmill.sync.conflicts import key_claims, settle_keys
@@ -34,15 +34,11 @@ class Screening:
     outcomes: Counted
     rejected: Counted
 
-    def _fetched(self, copies: DataFrame, against_rejected: str) -> DataFrame:
+    def accepted(self, copies: DataFrame) -> DataFrame:
+        """Those of the sound copies that are to be loaded. As long as few are rejected, none is shuffled."""
         succeeded = self.outcomes.rows.where("error_message IS NULL")
         fetched = within_bounds(copies, succeeded, _SCOPE, at_most=self.outcomes.size)
-        issue = ["poll_no", "issue_id"]
-        return join_hot(fetched, self.rejected.rows, issue, against_rejected, at_most=self.rejected.size)
-
-    def accepted(self, copies: DataFrame) -> DataFrame:
-        """Those of the sound copies that are to be loaded."""
-        return self._fetched(copies, "left_anti")
+        return join_hot(fetched, self.rejected.rows, ["poll_no", "issue_id"], "left_anti", at_most=self.rejected.size)
 
     def refused(self, checked: DataFrame) -> DataFrame:
         """The faulty and the rejected among the ``checked_copies`` of the screened teams, with the ``reason``."""
@@ -65,13 +61,6 @@ class Screening:
         )
 
 
-def _stored_keys_in_play(stored_issues: DataFrame, checked: DataFrame) -> DataFrame:
-    """The stored issues that a copy updates or whose key it claims, and a few more. No other affects a verdict."""
-    names = "explode(array(issue_id, issue_key)) AS name"
-    stored = stored_issues.selectExpr("issue_id", "issue_key", names)
-    return possible_matches(stored, checked.selectExpr(names), ["name"]).drop("name").distinct()
-
-
 def _outcomes(bounds: DataFrame, judged_claims: DataFrame) -> DataFrame:
     clash = "concat('issue ', issue_id, ' claims the key ', issue_key, ' of issue ', clashes_with)"
     return summarize(
@@ -92,7 +81,7 @@ def screen(
 
     A team fails a poll if one of its copies has a fault, or if one of its stored issues claims another
     stored issue's key. The copies of the other teams are accepted from their bound on, except those of new
-    issues whose key is taken.
+    issues whose key is taken. ``stored_issues`` needs only the issues whose id or key a copy has.
     """
     faults = scope_faults(checked.rows).selectExpr(
         *_SCOPE,
@@ -100,7 +89,7 @@ def screen(
     )
     preparations = {
         "scopes": lambda: checkpoint_counting(scopes.join(faults, _SCOPE, "left")),
-        "keys": lambda: checkpoint_counting(_stored_keys_in_play(stored_issues, checked.rows)),
+        "keys": lambda: checkpoint_counting(stored_issues.select("issue_id", "issue_key").distinct()),
     }
     all_due, in_play = run_together(scopes.sparkSession, preparations).values()
     teams, issues = all_due.size, checked.size + in_play.size

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.times import floor_minute, known_zone, utc_midnight, wall_clock
-from trackmill.operators.joins import join_hot
+from trackmill.operators.joins import broadcast_if_few
 from trackmill.sources.pages import read_object_pages, site_resource
 from trackmill.sync.options import Mode
 
@@ -68,8 +68,9 @@ def within_bounds(
     copies: DataFrame, bounds: DataFrame, scope: Sequence[str] = ("team_key",), *, at_most: int | None = None
 ) -> DataFrame:
     """The copies whose ``scope`` is in ``bounds`` and that were updated at or after its bound."""
-    bounded = join_hot(copies, bounds.selectExpr(*scope, "bound"), scope, at_most=at_most)
-    return bounded.where("bound IS NULL OR updated_at >= bound").drop("bound")
+    limits = bounds.selectExpr(*(f"{column} AS _{column}" for column in (*scope, "bound")))
+    conditions = [*(f"{column} = _{column}" for column in scope), "(_bound IS NULL OR updated_at >= _bound)"]
+    return copies.join(broadcast_if_few(limits, at_most), F.expr(" AND ".join(conditions)), "left_semi")
 
 
 def with_local_bound(bounds: DataFrame, site_pages: DataFrame) -> DataFrame:
