@@ -1,11 +1,15 @@
-"""Every job, with the check that holds it against the brute-force model."""
+"""Every job, with the check that holds it against the brute-force model and, if it has any, its SQL."""
 
 from math import ceil, floor, isfinite
 from statistics import mean, median
 
+import duckdb
+
 from tests.model import loads, reports, syncs
-from tests.rows import assert_rows, collected
+from tests.rows import assert_same, collected
+from trackmill.plans import sql
 from trackmill.plans.catalog import JOBS
+from trackmill.sources.landing import SCHEMAS
 
 # Columns whose values are open. Their own tests check what must hold for them.
 _COMPARED = {
@@ -69,14 +73,25 @@ _ESTIMATES = {
 }
 
 
-def check_result(name, result, site) -> None:
-    """Assert that a job's result for a site is what the model says, or within its stated error."""
-    if name in _ESTIMATES:
-        _ESTIMATES[name](collected(result), site)
-        return
-    [model] = [getattr(module, name) for module in (loads, syncs, reports) if name in vars(module)][:1]
-    assert_rows(result.selectExpr(*_COMPARED.get(name, ["*"])), model(site))
+def sql_result(statement, folder) -> tuple[list[str], list[tuple]]:
+    """The column names and rows that DuckDB gives for a statement over a folder of landed tables."""
+    with duckdb.connect(config={"threads": 2}) as database:
+        for table in SCHEMAS:
+            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        cursor = database.execute(statement)
+        return [column[0] for column in cursor.description], cursor.fetchall()
 
 
 def check_job(spark, name, site) -> None:
-    check_result(name, JOBS[name](spark, site.folder), site)
+    """Assert that a job returns what the model says, or is within its stated error, and what its SQL says."""
+    result = JOBS[name](spark, site.folder)
+    rows = collected(result.selectExpr(*_COMPARED.get(name, ["*"])))
+    if name in _ESTIMATES:
+        _ESTIMATES[name](rows, site)
+    else:
+        model = next(getattr(module, name) for module in (loads, syncs, reports) if hasattr(module, name))
+        assert_same(rows, model(site))
+    if name in sql.stated():
+        columns, stated_rows = sql_result(sql.statement(name), site.folder)
+        assert result.columns == columns
+        assert_same(rows, stated_rows)

@@ -21,10 +21,15 @@ def _comparable(value):
     return json.dumps(value, sort_keys=True) if isinstance(value, dict | list) else value
 
 
-def assert_rows(frame, expected) -> None:
-    """The DataFrame has exactly the expected rows, in any order."""
-    got, wanted = (Counter(tuple(map(_comparable, row)) for row in rows) for rows in (collected(frame), expected))
+def assert_same(rows, expected) -> None:
+    """Two collections hold the same rows, in any order."""
+    got, wanted = (Counter(tuple(map(_comparable, row)) for row in side) for side in (rows, expected))
     surplus, missing = sorted(got - wanted, key=repr), sorted(wanted - got, key=repr)
     assert not surplus and not missing, (
         f"{len(surplus)} unexpected rows, such as {surplus[:2]}; {len(missing)} missing, such as {missing[:2]}"
     )
+
+
+def assert_rows(frame, expected) -> None:
+    """The DataFrame has exactly the expected rows, in any order."""
+    assert_same(collected(frame), expected)
