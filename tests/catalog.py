@@ -65,7 +65,7 @@ def _risk_ranks_spills_higher(rows, site):
         assert area_under_curve(rows) >= 0.6
 
 
-_ESTIMATES = {
+ESTIMATES = {
     "approx_active_contributors": _contributors_are_close,
     "approx_status_time_quantiles": _percentiles_are_within_one_rank_percent,
     "predict_story_points": _points_beat_the_median,
@@ -86,8 +86,8 @@ def check_job(spark, name, site) -> None:
     """Assert that a job returns what the model says, or is within its stated error, and what its SQL says."""
     result = JOBS[name](spark, site.folder)
     rows = collected(result.selectExpr(*_COMPARED.get(name, ["*"])))
-    if name in _ESTIMATES:
-        _ESTIMATES[name](rows, site)
+    if name in ESTIMATES:
+        ESTIMATES[name](rows, site)
     else:
         model = next(getattr(module, name) for module in (loads, syncs, reports) if hasattr(module, name))
         assert_same(rows, model(site))

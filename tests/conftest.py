@@ -9,6 +9,10 @@ from tests.odd_site import OddSite
 from trackmill.session import build_session
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", help="check every job, not just some, on this folder of TEST_DATA_DIR")
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -20,7 +24,7 @@ def spark():
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -50,8 +54,8 @@ def settings(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_site():
-    return Site(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_site(request):
+    return Site(Path(os.environ["TEST_DATA_DIR"]) / (request.config.getoption("sample", None) or "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -154,7 +154,6 @@ SYNC_RUNS = Table(
         status string, triggered_by string, started_at timestamp, finished_at timestamp,
         records_fetched bigint, records_created bigint, records_updated bigint, records_deleted bigint,
         records_failed bigint, error_message string""",
-    insert_only=True,
 )
 
 # The tables with a hashed surrogate key, ``ref``.

@@ -3,7 +3,7 @@ WITH lists AS (
     SELECT
         c.* EXCLUDE (issue, fields), resource, on_page,
         json_extract(issue -> (holder || embedded), '$[*]') AS entries,
-        coalesce((issue ->> (holder || 'total'))::BIGINT > len(entries), false) AS is_cut
+        coalesce((issue ->> (holder || 'total'))::BIGINT > coalesce(len(entries), 0), false) AS is_cut
     FROM sound_copies c,
         LATERAL (VALUES
             ('changelog', '$.changelog.', 'histories', 'values'),

@@ -177,6 +177,7 @@ def sync_resume_after_stop(spark: SparkSession, data_dir: str, *, options: SyncO
     sync = _sync(landing, None, options, _ISSUES_AND_STATE)
     sync.issues(polls[:-1])
     for last_pass in sync.passes(["ISSUES"], polls[-1:]):
+        last_pass.begin()
         with suppress(_RehearsedStop), sync.warehouse.transaction():
             last_pass.load_entities()
             raise _RehearsedStop

@@ -124,7 +124,7 @@ class Warehouse:
         return written.drop("_write_no")
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store whole rows without comparing them; each replaces the stored row with its key.
+        """Store rows without comparing them; each replaces the stored row with its key. Missing columns are null.
 
         Returns the rows as written, with any further columns that they carry.
         """

@@ -24,6 +24,9 @@ EXIT_SCOPES_FAILED = 2
 _SCOPE = ["poll_no", "team_key", "entity_type"]
 _RUN_ORDER = f"team_key, array_position(array{ALL_ENTITIES}, entity_type)"
 
+# Each counter of an audit row, and the column that it sums.
+_COUNTERS = {name: name for name in ("fetched", "created", "updated", "deleted")} | {"failed": "rejected"}
+
 
 def all_scopes(teams: DataFrame, entity_types: Sequence[str], polls: Sequence[int]) -> DataFrame:
     """One row per poll, team and entity type, with the team's columns; those of a site-wide list are null."""
@@ -40,9 +43,9 @@ def all_scopes(teams: DataFrame, entity_types: Sequence[str], polls: Sequence[in
 
 
 def unfinished(scopes: DataFrame, sync_runs: DataFrame) -> DataFrame:
-    """The scopes that have no audit row for their poll or a later one."""
+    """The scopes that have no finished audit row for their poll or a later one."""
     scope = ["team_id", "entity_type"]
-    progress = summarize(sync_runs.where("poll_no IS NOT NULL"), scope, "max(poll_no) AS finished_poll")
+    progress = summarize(sync_runs.where("status != 'RUNNING'"), scope, "max(poll_no) AS finished_poll")
     due = join_null_safe(scopes, progress, scope, "left").where("finished_poll IS NULL OR finished_poll < poll_no")
     return due.drop("finished_poll")
 
@@ -69,38 +72,39 @@ def change_counts(written: Written) -> DataFrame:
     )
 
 
-def audit_rows(
-    outcomes: DataFrame,
-    counts: DataFrame,
-    *,
-    polls: Sequence[int],
-    mode: Mode,
-    started_at: datetime,
-    finished_at: datetime,
-    last_launch_id: int,
+def started_runs(
+    scopes: DataFrame, polls: Sequence[int], mode: Mode, started_at: datetime, last_launch_id: int
 ) -> DataFrame:
-    """An audit row, without ``run_id`` but with ``new_mark``, for each outcome. Each poll is one launch."""
-
-    def counter(value: str) -> str:
-        return f"IF(error_message IS NULL, coalesce({value}, 0L), 0L)"
-
+    """A RUNNING audit row, without ``run_id``, for each scope. Each poll is one launch."""
     backfilled = f"entity_type = 'ISSUES' AND {mode is Mode.BACKFILL}"
-    return join_null_safe(outcomes, counts, _SCOPE, "left").selectExpr(
+    return scopes.selectExpr(
         f"{last_launch_id}L + array_position(array({', '.join(map(str, polls))}), poll_no) AS launch_id",
         *_SCOPE,
         "team_id",
-        """CASE WHEN error_message IS NOT NULL THEN 'FAILED' WHEN rejected > 0 THEN 'PARTIAL'
-                ELSE 'SUCCESS' END AS status""",
         f"IF({backfilled}, 'BACKFILL', 'SCHEDULED') AS triggered_by",
         f"{moment(started_at)} AS started_at",
+        "'RUNNING' AS status",
+        *(f"0L AS records_{counter}" for counter in _COUNTERS),
+    )
+
+
+def finished_runs(
+    runs: DataFrame, outcomes: Sequence[DataFrame], counts: DataFrame, finished_at: datetime
+) -> DataFrame:
+    """The audit rows once their scopes have ended, with ``new_mark``. A failed scope counts nothing.
+
+    An outcome has its scope, ``fetched`` and ``error_message``, and may have ``rejected`` and ``new_mark``.
+    """
+    settled = ["run_id", "launch_id", "team_id", "triggered_by", "started_at"]
+    blank = runs.selectExpr(*_SCOPE, *settled, "0L AS rejected", "0L AS deleted", "timestamp(NULL) AS new_mark")
+    failed = "count(error_message) > 0"
+    return summarize(
+        union_all([blank, *outcomes, counts]),
+        _SCOPE,
+        *(f"max({column}) AS {column}" for column in (*settled, "error_message", "new_mark")),
+        f"CASE WHEN {failed} THEN 'FAILED' WHEN sum(rejected) > 0 THEN 'PARTIAL' ELSE 'SUCCESS' END AS status",
         f"{moment(finished_at)} AS finished_at",
-        f"{counter('fetched')} AS records_fetched",
-        f"{counter('created')} AS records_created",
-        f"{counter('updated')} AS records_updated",
-        "0L AS records_deleted",
-        f"{counter('rejected')} AS records_failed",
-        "error_message",
-        "new_mark",
+        *(f"IF({failed}, 0L, coalesce(sum({source}), 0L)) AS records_{name}" for name, source in _COUNTERS.items()),
     )
 
 

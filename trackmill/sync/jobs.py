@@ -31,8 +31,7 @@ def open_warehouse(landing: Landing, root: str | None, inherit: Sequence[Table]
     warehouse = Warehouse(landing.spark, root)
 
     def copy(table: Table) -> None:
-        rows = union_all([warehouse.read(table), landing.table(INHERITED[table])])
-        warehouse.append(table, rows)
+        warehouse.append(table, landing.table(INHERITED[table]))
 
     lacking = [table for table in inherit if not warehouse.holds(table) and landing.has(INHERITED[table])]
     if lacking:
@@ -119,7 +118,8 @@ class Sync:
     def _run(self, passes: Iterator[SyncPass]) -> SyncResult:
         audit = [self.warehouse.read(SYNC_RUNS).limit(0)]
         for sync_pass in passes:
+            sync_pass.begin()
             with self.warehouse.transaction():
                 sync_pass.load_entities()
-                audit.append(sync_pass.record())
+                audit.append(sync_pass.finish())
         return SyncResult(union_all(audit))

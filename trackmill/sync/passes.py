@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +11,7 @@ from trackmill.entities import tables
 from trackmill.entities.dimensions import DIMENSION_STEPS, DIMENSIONS, Dimension, require_distinct_keys
 from trackmill.entities.directory import listed_sprint_ids
 from trackmill.operators.grouping import union_all
+from trackmill.operators.joins import join_hot
 from trackmill.operators.ordering import number_rows
 from trackmill.operators.periods import arrivals, periods
 from trackmill.session import run_together
@@ -25,22 +28,16 @@ from trackmill.sync.options import SyncOptions
 from trackmill.sync.screening import screen
 from trackmill.sync.teams import with_marks
 
-_OUTCOME_SCHEMA = {
-    "poll_no": "int",
-    "team_id": "bigint",
-    "team_key": "string",
-    "entity_type": "string",
-    "fetched": "bigint",
-    "rejected": "bigint",
-    "new_mark": "timestamp",
-    "error_message": "string",
-}
+
+class _ScreenedIssues(NamedTuple):
+    accepted: IssueBatch
+    refused: DataFrame
 
 
 class SyncPass:
-    """Runs the ``scopes`` of the given entity types and polls, inside a transaction of the warehouse.
+    """Runs the ``scopes`` of the given entity types and polls.
 
-    Call ``load_entities`` and then ``record``.
+    Call ``begin``, and then, inside one transaction of the warehouse, ``load_entities`` and ``finish``.
     """
 
     def __init__(
@@ -59,37 +56,49 @@ class SyncPass:
         self._polls = polls
         self._in_pass = f"poll_no IN ({', '.join(map(str, polls))})"
         self._scopes = scopes.where(self._in_pass)
-        self._started_at = datetime.now(UTC)
+        self._runs: DataFrame | None = None
         self._outcomes: list[DataFrame] = []
         self._written: Written = {}
 
     def _landed(self, name: str) -> DataFrame:
         return self._landing.table(name).where(self._in_pass)
 
+    @property
+    def _only_lists(self) -> bool:
+        return set(self._entity_types) == set(lists.LIST_ENTITIES)
+
+    @cached_property
+    def _list_outcomes(self) -> DataFrame:
+        # On their own the lists stop at the first failure; in a whole run no scope stops another.
+        pages = self._landed("site_pages")
+        return checkpoint(lists.list_outcomes(pages, self._scopes, stop_at_failure=self._only_lists))
+
+    def begin(self) -> None:
+        """Publish a RUNNING audit row for each scope. If the pass dies, these are all that it leaves."""
+        warehouse, scopes = self._warehouse, self._scopes
+        if self._only_lists:
+            scopes = scopes.join(self._list_outcomes, ["poll_no", "entity_type"], "left_semi")
+        last_run_id, last_launch_id = warehouse.highest(tables.SYNC_RUNS, "run_id", "launch_id")
+        runs = bookkeeping.started_runs(scopes, self._polls, self._options.mode, datetime.now(UTC), last_launch_id)
+        with warehouse.transaction():
+            self._runs = warehouse.append(tables.SYNC_RUNS, number_rows(runs, "run_id", start=last_run_id + 1))
+
     def load_entities(self) -> None:
         """Judge every scope, and merge what the successful ones fetched."""
-        wanted = self._entity_types
-        small = "ISSUES" not in wanted or self._landing.is_small("issue_docs")
-        with Staging(self._landing.spark, small=small) as staging:
+        spark = self._landing.spark
+        with Staging(spark, small=self._landing.is_small("issue_docs")) as staging:
             steps = {
-                "ISSUE_TYPES": self._check_lists,
+                "ISSUE_TYPES": lambda: self._outcomes.append(self._list_outcomes),
                 "BOARDS": self._load_boards_and_sprints,
                 "ISSUES": lambda: self._screen_issues(staging),
             }
-            done = run_together(self._landing.spark, {name: steps[name] for name in steps if name in wanted})
-            batch, refused = done.get("ISSUES", (None, None))
-            merges = self._issue_merges(batch, refused, done.get("BOARDS")) if batch else []
-            if batch or "ISSUE_TYPES" in done:
-                merges += [self._dimension_merge(each, done.get("ISSUE_TYPES"), batch) for each in DIMENSIONS]
+            done = run_together(spark, {name: step for name, step in steps.items() if name in self._entity_types})
+            issues, has_lists = done.get("ISSUES"), "ISSUE_TYPES" in done
+            merges = self._issue_merges(issues, sprints=done.get("BOARDS")) if issues else []
+            if issues or has_lists:
+                merges += [self._dimension_merge(dimension, issues, has_lists) for dimension in DIMENSIONS]
             self._written |= loading.run_merges(self._warehouse, merges)
 
-    def _check_lists(self) -> DataFrame:
-        # On their own the lists stop at the first failure; in a whole run no scope stops another.
-        alone = set(self._entity_types) == set(lists.LIST_ENTITIES)
-        outcomes = checkpoint(lists.list_outcomes(self._landed("site_pages"), self._scopes, stop_at_failure=alone))
-        self._outcomes.append(outcomes)
-        return outcomes
-
     def _load_boards_and_sprints(self) -> DataFrame | None:
         """Returns the stored sprints, each with the poll that brought it, if sprints are part of the pass."""
         warehouse = self._warehouse
@@ -108,8 +117,8 @@ class SyncPass:
         self._written[tables.SPRINTS] = new_sprints
         return arrivals(sprints_before, new_sprints, "sprint_id")
 
-    def _screen_issues(self, staging: Staging) -> tuple[IssueBatch, DataFrame]:
-        """Parse the teams' documents once. Returns the accepted copies, and the refused ones with reasons."""
+    def _screen_issues(self, staging: Staging) -> _ScreenedIssues:
+        """Parse the teams' documents once, and decide which copies are loaded and which are quarantined."""
         warehouse = self._warehouse
         scopes = self._scopes.where("entity_type = 'ISSUES'")
         copies = read_copies(self._landed("issue_docs"), ALL_COLUMNS, self._landing.fields).drop("doc")
@@ -120,59 +129,42 @@ class SyncPass:
         verdicts = screen(checked, marked, union_all(in_play), self._polls, self._options)
         self._outcomes.append(verdicts.outcomes.rows)
         accepted = staging.keep(verdicts.accepted(parsed.copies.where("verdict = 'SOUND'")))
-        return parsed.with_copies(accepted), verdicts.refused(checked.rows)
+        return _ScreenedIssues(parsed.with_copies(accepted), verdicts.refused(checked.rows))
 
-    def _issue_merges(self, batch: IssueBatch, refused: DataFrame, sprints: DataFrame | None) -> list[Merge]:
-        warehouse = self._warehouse
+    def _issue_merges(self, issues: _ScreenedIssues, sprints: DataFrame | None) -> list[Merge]:
+        """Intervals are kept for the ``sprints`` stored so far or, in a pass that loads none, for all listed."""
+        warehouse, batch = self._warehouse, issues.accepted
         if sprints is None:
             sprints = listed_sprint_ids(self._landing.table("sprint_pages"))
-        quarantined = self._landed("issue_docs").join(refused, "fetch_id").distinct()
         return [
             loading.issue_merge(warehouse, batch, self._landing.table("teams")),
             *loading.child_merges(warehouse, batch, sprints, BY_POLL),
             *loading.mention_merges(warehouse, batch),
-            loading.merge_of(warehouse, tables.QUARANTINE, lambda: quarantined),
+            loading.merge_of(warehouse, tables.QUARANTINE, lambda: self._with_text(issues.refused)),
         ]
 
-    def _dimension_merge(
-        self, dimension: Dimension, list_outcomes: DataFrame | None, batch: IssueBatch | None
-    ) -> Merge:
+    def _with_text(self, refused: DataFrame) -> DataFrame:
+        few = checkpoint_counting(refused)
+        return join_hot(self._landed("issue_docs"), few.rows, ["fetch_id"], at_most=few.size).distinct()
+
+    def _dimension_merge(self, dimension: Dimension, issues: _ScreenedIssues | None, has_lists: bool) -> Merge:
         def entries() -> DataFrame:
-            sources = [dimension.embedded(batch)] if batch else []
-            if list_outcomes is not None:
-                sources.append(lists.accepted_entries(dimension, self._landed("site_pages"), list_outcomes))
+            sources = [dimension.embedded(issues.accepted)] if issues else []
+            if has_lists:
+                sources.append(lists.accepted_entries(dimension, self._landed("site_pages"), self._list_outcomes))
             return union_all(sources)
 
         return loading.merge_of(self._warehouse, dimension.table, entries, DIMENSION_STEPS)
 
-    def record(self) -> DataFrame:
-        """Check the surrogate keys, then write the teams' state and the audit rows, which are returned."""
+    def finish(self) -> DataFrame:
+        """Check the surrogate keys and write the finished audit rows, which are returned, and the teams' state."""
         warehouse = self._warehouse
-        dimensions = {table: warehouse.read(table) for table in tables.DIMENSION_TABLES if table in self._written}
-        checks = {"runs": self._numbered_runs}
-        if dimensions:
-            checks["keys"] = lambda: require_distinct_keys(dimensions)
-        runs = run_together(warehouse.spark, checks)["runs"]
-
-        writes = {"audit": lambda: warehouse.append(tables.SYNC_RUNS, runs.selectExpr(*tables.SYNC_RUNS.columns))}
+        counts = bookkeeping.change_counts(self._written)
+        runs = bookkeeping.finished_runs(self._runs, self._outcomes, counts, datetime.now(UTC))
+        jobs = {"audit": lambda: warehouse.append(tables.SYNC_RUNS, runs)}
+        if dimensions := {table: warehouse.read(table) for table in tables.DIMENSION_TABLES if table in self._written}:
+            jobs["keys"] = lambda: require_distinct_keys(dimensions)
+        audit = run_together(warehouse.spark, jobs)["audit"]
         if "ISSUES" in self._entity_types:
-            writes["state"] = lambda: warehouse.patch(tables.SYNC_STATE, bookkeeping.state_patches(runs), create=True)
-        return run_together(warehouse.spark, writes)["audit"]
-
-    def _numbered_runs(self) -> DataFrame:
-        outcomes = union_all(self._outcomes)
-        given = outcomes.columns
-        complete = outcomes.selectExpr(
-            *(column if column in given else f"{kind}(NULL) AS {column}" for column, kind in _OUTCOME_SCHEMA.items())
-        )
-        last_run_id, last_launch_id = self._warehouse.highest(tables.SYNC_RUNS, "run_id", "launch_id")
-        runs = bookkeeping.audit_rows(
-            complete,
-            bookkeeping.change_counts(self._written),
-            polls=self._polls,
-            mode=self._options.mode,
-            started_at=self._started_at,
-            finished_at=datetime.now(UTC),
-            last_launch_id=last_launch_id,
-        )
-        return number_rows(runs, "run_id", start=last_run_id + 1)
+            warehouse.patch(tables.SYNC_STATE, bookkeeping.state_patches(audit), create=True)
+        return audit.selectExpr(*tables.SYNC_RUNS.columns)

@@ -66,7 +66,7 @@ def _outcomes(bounds: DataFrame, judged_claims: DataFrame) -> DataFrame:
     return summarize(
         union_all([bounds, judged_claims]),
         _SCOPE,
-        *(f"max({column}) AS {column}" for column in ("team_id", "entity_type", "mark", "bound")),
+        *(f"max({column}) AS {column}" for column in ("entity_type", "mark", "bound")),
         "sum(copies) AS fetched",
         "sum(copies) FILTER (WHERE rejected_for IS NOT NULL) AS rejected",
         "IF(count(clashes_with) = 0, max(updated_at) FILTER (WHERE rejected_for IS NULL), NULL) AS new_mark",
