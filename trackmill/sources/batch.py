@@ -124,7 +124,12 @@ class IssueBatch:
             *about_copy, *_EMBEDDED, f"{paged.column} AS entries"
         )
         truncated = paged_for(self.copies.where(paged.truncated).selectExpr(*about_copy))
-        completed = join_hot(self.pages_of(paged), truncated, PAGE_OWNER).selectExpr("*", "true AS is_paged")
+        # As the left side of an outer join the pages are never broadcast, so the many entries that they hold stay
+        # spread over the tasks. With every copy either side may be the long one, which needs an inner join.
+        how = "inner" if paged_for is every_copy else "left"
+        completed = join_hot(self.pages_of(paged), truncated, PAGE_OWNER, how).selectExpr(
+            "* EXCEPT (entries)", "true AS is_paged", "IF(fetch_id IS NULL, NULL, entries) AS entries"
+        )
         return union_all([embedded, completed]).selectExpr(
             "* EXCEPT (entries)", "posexplode(entries) AS (pos, entry)"
         )
