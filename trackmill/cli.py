@@ -11,9 +11,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from trackmill.entities.tables import ALL_TABLES, ISSUES
+from trackmill.entities.tables import ALL_TABLES
 from trackmill.plans.catalog import JOBS
-from trackmill.plans.publish import publish_issues
+from trackmill.plans.publish import PUBLISHED_TABLES, publish_warehouse
 from trackmill.reports.marts import REPORTS, Marts
 from trackmill.session import build_session
 from trackmill.sources.landing import DEFAULT_FIELDS, CustomFields, Landing
@@ -120,11 +120,12 @@ def enrich(args: argparse.Namespace) -> None:
 
 
 def publish(args: argparse.Namespace) -> None:
-    """Send the warehouse's new and changed issues to a table of a SQL database."""
+    """Send the warehouse's new and changed rows to the tables of a SQL database."""
     settings = json.loads(Path(args.connection).read_text())
     database = Database(args.spark, settings.pop("url"), settings)
-    sent = publish_issues(database, args.table, Warehouse(args.spark, args.warehouse).read(ISSUES))
-    print(f"{sent} issues sent")
+    chosen = [table for table in PUBLISHED_TABLES if not args.tables or table.name in args.tables]
+    for name, sent in publish_warehouse(Warehouse(args.spark, args.warehouse), database, chosen, args.prefix).items():
+        print(f"{name}: {sent} rows sent")
 
 
 def compact(args: argparse.Namespace) -> None:
@@ -189,7 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     command(enrich, data, warehouse)
     publishing = command(publish, warehouse)
     publishing.add_argument("--connection", required=True, help="JSON file with the JDBC url and properties")
-    publishing.add_argument("--table", default="issues")
+    names = [table.name for table in PUBLISHED_TABLES]
+    publishing.add_argument("--table", dest="tables", action="append", choices=names, help="default: all")
+    publishing.add_argument("--prefix", default="", help="schema or prefix of the database's table names")
     command(compact, warehouse)
     command(run, data, output).add_argument("name", choices=sorted(JOBS), metavar="job")
     return parser

@@ -24,7 +24,7 @@ _MIN_ISSUES_PER_TOKEN = 5
 # The ridge penalties, as the number of examples that a weight needs before it counts by half. Being
 # absolute, they fade as the training set grows.
 _POINTS_PENALTY = 3.0
-_SPILLOVER_PENALTY = 20.0
+_SPILLOVER_PENALTY = 5.0
 
 _CATEGORY_BUCKETS = 2**9
 

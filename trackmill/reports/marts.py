@@ -65,33 +65,42 @@ class Marts:
             self.warehouse.patch(tables.USERS, spans.select("account_id", "first_seen_at", "last_seen_at"))
 
     def velocity(self) -> DataFrame:
+        """Committed, added and completed work per closed sprint."""
         return sprints.velocity(self._flagged(), self._windows().where("state = 'CLOSED'"))
 
     def burndown(self) -> DataFrame:
+        """Each sprint's scope and remaining work per day."""
         progress = self._issues("story_points", "resolved_at")
         return sprints.burndown(self._read(tables.SPRINT_INTERVALS), self._windows(), progress)
 
     def sprint_time(self) -> DataFrame:
+        """Logged time per team and sprint."""
         intervals = self._read(tables.SPRINT_INTERVALS)
         return sprints.logged_time(self._read(tables.WORKLOGS), intervals, self._issues("team_key"))
 
     def status_spells(self) -> DataFrame:
+        """Every stay of an issue in a status."""
         return flow.status_spells(self._issues("team_key", "status_id", "created_at"), self._read(tables.FIELD_CHANGES))
 
     def status_percentiles(self) -> DataFrame:
+        """How long issues stay in each status, per team and overall."""
         return flow.status_time_percentiles(self.status_spells().where("team_key IS NOT NULL"))
 
     def cumulative_flow(self) -> DataFrame:
+        """Each team's issues by status per day."""
         return flow.daily_status_counts(self.status_spells(), self.as_of)
 
     def cycle_time(self) -> DataFrame:
+        """Monthly throughput, lead time and cycle time per team."""
         issues = self._issues("team_key", "created_at", "resolved_at")
         return flow.monthly_cycle_times(issues, self.status_spells(), self._read(tables.STATUSES))
 
     def timesheet(self) -> DataFrame:
+        """Logged time per person, team and week."""
         return activity.timesheet(self._read(tables.WORKLOGS), self._issues("team_key"), self._read(tables.USERS))
 
     def issue_activity(self) -> DataFrame:
+        """One row per issue that sums up its child tables."""
         return activity.issue_summaries(
             self._issues("team_key", "reporter_id"),
             changes=self._read(tables.FIELD_CHANGES),
@@ -104,23 +113,30 @@ class Marts:
         )
 
     def history_gaps(self) -> DataFrame:
+        """The changes that the next value does not follow from."""
         return quality.history_gaps(self._read(tables.FIELD_CHANGES), self._read(tables.ISSUES))
 
     def hierarchy_roots(self) -> DataFrame:
+        """Each issue's top ancestor."""
         return graphs.top_ancestors(checkpoint(self._issues("parent_id", "epic_id")))
 
     def hierarchy_rollup(self) -> DataFrame:
+        """Counts, points and time below each parent and epic."""
         issues = checkpoint(self._issues("parent_id", "epic_id", "story_points", "resolved_at"))
         return graphs.descendant_totals(issues, self._read(tables.WORKLOGS))
 
     def link_clusters(self) -> DataFrame:
+        """The groups of issues that links tie together."""
         return graphs.clusters(self._read(tables.LINKS))
 
     def blocker_chains(self) -> DataFrame:
+        """Each issue's longest chain of blockers."""
         return graphs.blocking_levels(self._read(tables.LINKS))
 
     def launches(self) -> DataFrame:
+        """Each launch's outcome, volume and duration."""
         return runs.launch_summaries(self._read(tables.SYNC_RUNS))
 
     def outages(self) -> DataFrame:
+        """The stretches in which a scope kept failing."""
         return runs.outages(self._read(tables.SYNC_RUNS))

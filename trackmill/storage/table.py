@@ -1,6 +1,6 @@
 """How a warehouse table is declared."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 
 def _types(ddl: str) -> dict[str, str]:
@@ -53,9 +53,25 @@ class Table:
     def __repr__(self) -> str:
         return f"Table({self.name!r})"
 
+    def _ddl(self, columns: Sequence[str]) -> str:
+        return ", ".join(f"{column} {self.types[column]}" for column in columns)
+
     @property
     def schema(self) -> str:
-        return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
+        return self._ddl(self.columns)
+
+    def exported(self, name: str, also_values: Sequence[str] = ()) -> "Table":
+        """A copy for another system: without the stamps, and with some kept columns treated as values."""
+        return Table(
+            name,
+            key=self._ddl(self.key),
+            values=self._ddl([*self.values, *also_values]),
+            kept=self._ddl([column for column in self.kept if column not in also_values]),
+            defaults=self._defaults,
+            serial=self.serial,
+            insert_only=self.insert_only,
+            nullable_key=self.nullable_key,
+        )
 
     def default(self, column: str) -> str:
         """The SQL for a column's value in a created row that does not bring one."""
