@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, FeatureHasher, RegexTokenizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,13 @@ _TOKENS = """array_distinct(array_compact(concat(
     array(concat('type:', type_id), concat('priority:', priority_id), concat('team:', team_key)))))"""
 
 
+def _vocabulary(training: DataFrame, size: int) -> list[str]:
+    """The commonest tokens. Unlike Spark ML's own choice this breaks ties, so that a rerun gives the same model."""
+    counts = summarize(training.selectExpr("explode(tokens) AS token"), ["token"], "count(*) AS issues")
+    common = counts.where(f"issues >= {_MIN_ISSUES_PER_TOKEN}").orderBy(F.desc("issues"), "token")
+    return [row.token for row in common.take(size)]
+
+
 def suggest_points(issues: DataFrame, train_before: datetime, vocabulary_size: int = 1_000) -> DataFrame:
     """Points for each issue that is not trained on, learnt from the estimated ones created before an instant.
 
@@ -60,14 +67,11 @@ def suggest_points(issues: DataFrame, train_before: datetime, vocabulary_size: i
     ).first()
 
     prediction = F.lit(typical)
-    if lowest != highest:
-        vocabulary = CountVectorizer(
-            inputCol="tokens", outputCol="features", minDF=_MIN_ISSUES_PER_TOKEN, vocabSize=vocabulary_size
-        ).fit(training)
-        if vocabulary.vocabulary:
-            regression = LinearRegression(regParam=_POINTS_PENALTY / size, standardization=False)
-            scored = regression.fit(vocabulary.transform(training)).transform(vocabulary.transform(scored))
-            prediction = F.col("prediction")
+    if lowest != highest and (vocabulary := _vocabulary(training, vocabulary_size)):
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
+        regression = LinearRegression(regParam=_POINTS_PENALTY / size, standardization=False)
+        scored = regression.fit(encoder.transform(training)).transform(encoder.transform(scored))
+        prediction = F.col("prediction")
     points = F.least(F.greatest(F.exp(prediction), F.lit(lowest)), F.lit(highest))
     return scored.select("issue_id", "actual_points", points.alias("predicted_points"))
 

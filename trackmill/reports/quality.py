@@ -29,7 +29,7 @@ _PAGED_KINDS = (COMMENT, WORKLOG)
 CHAINED_FIELDS = {"status": "status_id", "assignee": "assignee_id", "priority": "priority_id"}
 
 
-def _judged(kind: ChildKind, entries: str) -> str:
+def _outcomes_of(kind: ChildKind, entries: str) -> str:
     """SQL for the (kind, outcome) of each of a list's entries."""
     children = f"transform({entries}, entry -> {kind.typed('entry')})"
     outcome = f"struct('{kind.name}' AS kind, coalesce({kind.defect}, 'KEPT') AS outcome)"
@@ -39,24 +39,24 @@ def _judged(kind: ChildKind, entries: str) -> str:
 def child_outcomes(batch: IssueBatch) -> DataFrame:
     """Per team and kind of child, how many entries are kept, and how many are dropped for which reason.
 
-    An entry counts each time that it comes. A paged list is judged once, and weighted by its copies.
+    An entry counts each time that it comes. A paged list is read once, and weighted by its copies.
     """
     group = ["team_key", "issue_id", "kind", "outcome"]
     embedded_lists = (
-        _judged(kind, f"IF({kind.paged.truncated}, NULL, {kind.column})" if kind.paged else kind.column)
+        _outcomes_of(kind, f"IF({kind.paged.truncated}, NULL, {kind.column})" if kind.paged else kind.column)
         for kind in CHILD_KINDS
     )
     embedded = (
-        batch.copies.selectExpr("fetch_id", "team_key", "issue_id", f"concat({', '.join(embedded_lists)}) AS judged")
+        batch.copies.selectExpr("fetch_id", "team_key", "issue_id", f"concat({', '.join(embedded_lists)}) AS outcomes")
         .distinct()
-        .selectExpr("team_key", "issue_id", "inline(judged)", "1L AS entries")
+        .selectExpr("team_key", "issue_id", "inline(outcomes)", "1L AS entries")
     )
 
     pages = union_all(
-        batch.pages_of(kind.paged).selectExpr(*PAGE_OWNER, "page_id", f"{_judged(kind, 'entries')} AS judged")
+        batch.pages_of(kind.paged).selectExpr(*PAGE_OWNER, "page_id", f"{_outcomes_of(kind, 'entries')} AS outcomes")
         for kind in _PAGED_KINDS
     )
-    paged_entries = pages.distinct().selectExpr(*PAGE_OWNER, "inline(judged)")
+    paged_entries = pages.distinct().selectExpr(*PAGE_OWNER, "inline(outcomes)")
     on_pages = summarize(paged_entries, [*PAGE_OWNER, "kind", "outcome"], "count(*) AS found")
     truncated = union_all(
         batch.copies.where(kind.paged.truncated).selectExpr("issue_id", *FETCH_ORDER, f"'{kind.name}' AS kind")

@@ -25,7 +25,7 @@ class Fetch:
     responses: DataFrame
 
 
-def _judged(responses: DataFrame, entity_type: str) -> Fetch:
+def _as_fetch(responses: DataFrame, entity_type: str) -> Fetch:
     """Fail each scope of which a response has a ``problem``; a response has ``size`` entries."""
     responses = checkpoint(responses)
     outcomes = summarize(responses, _SCOPE, "sum(size) AS fetched", "min(problem) AS error_message")
@@ -52,7 +52,7 @@ def fetch_boards(board_listings: DataFrame, scopes: DataFrame) -> Fetch:
         """IF(board_id IS NULL AND (pinned_id IS NOT NULL OR fetch_id IS NOT NULL),
               concat('the request for ', request, ' failed'), NULL) AS problem""",
     )
-    return _judged(responses, "BOARDS")
+    return _as_fetch(responses, "BOARDS")
 
 
 def board_rows(boards: Fetch) -> DataFrame:
@@ -89,7 +89,7 @@ def fetch_sprints(sprint_pages: DataFrame, scopes: DataFrame, boards: Fetch, sto
     problem = f"concat('board ', board_id, ': ', {page_problem(digits_as_number('entry.id'))})"
     checked = responses.selectExpr("*", "array_size(entries) AS size", f"{problem} AS problem")
     # The bare teams are added so that one without any Scrum board has an outcome too.
-    return _judged(union_all([checked, teams]), "SPRINTS")
+    return _as_fetch(union_all([checked, teams]), "SPRINTS")
 
 
 def sprint_rows(sprints: Fetch) -> DataFrame:

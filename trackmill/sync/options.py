@@ -20,7 +20,8 @@ class Mode(Enum):
 
 @dataclass(frozen=True)
 class SyncOptions:
-    """
+    """How a sync runs.
+
     as_of:
         Teams whose tracking starts after this date are left out.
     team_keys:

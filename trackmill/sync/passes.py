@@ -84,7 +84,7 @@ class SyncPass:
             self._runs = warehouse.append(tables.SYNC_RUNS, number_rows(runs, "run_id", start=last_run_id + 1))
 
     def load_entities(self) -> None:
-        """Judge every scope, and merge what the successful ones fetched."""
+        """Check every scope, and merge what the successful ones fetched."""
         spark = self._landing.spark
         with Staging(spark, small=self._landing.is_small("issue_docs")) as staging:
             steps = {

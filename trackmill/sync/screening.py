@@ -1,7 +1,7 @@
 """Deciding, poll by poll, which issue copies a sync accepts.
 
 This is the only part of a sync that must take the polls in turn, because each one moves the marks and the
-issue keys by which the next is judged. It works on a few narrow columns; the documents are not touched.
+issue keys against which the next is checked. It works on a few narrow columns; the documents are not touched.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,8 @@ _SCOPE = ["poll_no", "team_key"]
 
 @dataclass(frozen=True)
 class Screening:
-    """
+    """What screening decided.
+
     outcomes:
         Per scope: its ``bound``, the copies ``fetched`` and ``rejected``, the ``new_mark`` if it accepted
         any, and an ``error_message`` if it failed.
@@ -61,10 +62,11 @@ class Screening:
         )
 
 
-def _outcomes(bounds: DataFrame, judged_claims: DataFrame) -> DataFrame:
+def _outcomes(bounds: DataFrame, settled_claims: DataFrame) -> DataFrame:
+    """One row per scope of ``bounds``, also for a team that fetched nothing."""
     clash = "concat('issue ', issue_id, ' claims the key ', issue_key, ' of issue ', clashes_with)"
     return summarize(
-        union_all([bounds, judged_claims]),
+        union_all([bounds, settled_claims]),
         _SCOPE,
         *(f"max({column}) AS {column}" for column in ("entity_type", "mark", "bound")),
         "sum(copies) AS fetched",
@@ -74,10 +76,17 @@ def _outcomes(bounds: DataFrame, judged_claims: DataFrame) -> DataFrame:
     )
 
 
+def _with_moved_marks(scopes: DataFrame, last_outcomes: DataFrame, most_teams: int) -> DataFrame:
+    moved = last_outcomes.selectExpr("team_key", "coalesce(new_mark, mark) AS moved")
+    return join_hot(scopes, moved, ["team_key"], "left", at_most=most_teams).selectExpr(
+        "* EXCEPT (mark, moved)", "coalesce(moved, mark) AS mark"
+    )
+
+
 def screen(
     checked: Counted, scopes: DataFrame, stored_issues: DataFrame, polls: Sequence[int], options: SyncOptions
 ) -> Screening:
-    """Judge the ``checked_copies`` for the ISSUES ``scopes``, which carry each team's stored ``mark``.
+    """Screen the ``checked_copies`` for the ISSUES ``scopes``, which carry each team's stored ``mark``.
 
     A team fails a poll if one of its copies has a fault, or if one of its stored issues claims another
     stored issue's key. The copies of the other teams are accepted from their bound on, except those of new
@@ -92,29 +101,26 @@ def screen(
         "keys": lambda: checkpoint_counting(stored_issues.select("issue_id", "issue_key").distinct()),
     }
     all_due, in_play = run_together(scopes.sparkSession, preparations).values()
-    teams, issues = all_due.size, checked.size + in_play.size
+    most_teams, most_issues = all_due.size, checked.size + in_play.size
 
     keys, outcomes, rejections = in_play.rows, [], []
     for poll_no in polls:
         due = all_due.rows.where(f"poll_no = {poll_no}")
         if outcomes and options.mode is Mode.INCREMENTAL:
             outcomes[-1] = checkpoint(outcomes[-1])
-            moved = outcomes[-1].selectExpr("team_key", "coalesce(new_mark, mark) AS moved")
-            due = join_hot(due, moved, ["team_key"], "left", at_most=teams).selectExpr(
-                "* EXCEPT (mark, moved)", "coalesce(moved, mark) AS mark"
-            )
+            due = _with_moved_marks(due, outcomes[-1], most_teams)
         bounds = with_bounds(due, options.mode, options.default_start)
         copies = checked.rows.where(f"poll_no = {poll_no}")
-        fetched = within_bounds(copies, bounds.where("fault_message IS NULL"), at_most=teams)
-        claims = checkpoint(key_claims(fetched, keys, _SCOPE, at_most=issues))
+        fetched = within_bounds(copies, bounds.where("fault_message IS NULL"), at_most=most_teams)
+        claims = checkpoint(key_claims(fetched, keys, _SCOPE, at_most=most_issues))
 
         clashing = claims.where("clashes_with IS NOT NULL").select("team_key").distinct()
-        batch = join_hot(claims, clashing, ["team_key"], "left_anti", at_most=teams)
-        settled = checkpoint(settle_keys(batch, keys, at_most=issues))
+        batch = join_hot(claims, clashing, ["team_key"], "left_anti", at_most=most_teams)
+        settled = checkpoint(settle_keys(batch, keys, at_most=most_issues))
         keys, rejected = settled.where("rejected_for IS NULL"), settled.where("rejected_for IS NOT NULL")
 
-        judged = join_hot(claims, rejected.drop("issue_key"), ["issue_id"], "left", at_most=issues)
-        outcomes.append(_outcomes(bounds, judged))
+        settled_claims = join_hot(claims, rejected.drop("issue_key"), ["issue_id"], "left", at_most=most_issues)
+        outcomes.append(_outcomes(bounds, settled_claims))
         rejections.append(rejected.selectExpr(f"{poll_no} AS poll_no", "issue_id"))
 
     verdicts = {
