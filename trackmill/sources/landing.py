@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackmill.sources.pages import split_search_pages
 from trackmill.storage.files import Location
 
 SCHEMAS = {
@@ -33,6 +34,10 @@ SCHEMAS = {
         error_message string""",
 }
 
+# A poller may land whole search responses in place of single issue documents.
+_SEARCH_PAGES = "search_pages"
+_SEARCH_PAGES_SCHEMA = "page_id bigint, poll_no int, team_key string, fetched_at timestamp, body string"
+
 # Spark's default for JSON keeps milliseconds only.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 
@@ -77,8 +82,9 @@ class Landing:
         return other
 
     def _location(self, name: str) -> Location:
-        parquet = self.folder / f"{name}.parquet"
-        return parquet if parquet.exists() else self.folder / name
+        forms = [name, _SEARCH_PAGES] if name == "issue_docs" else [name]
+        places = [self.folder / f"{form}{suffix}" for form in forms for suffix in (".parquet", "")]
+        return next((place for place in places if place.exists()), places[0])
 
     def has(self, name: str) -> bool:
         """Whether the table has landed."""
@@ -94,8 +100,10 @@ class Landing:
         if name in self._replaced:
             return self._replaced[name]
         path = self._location(name).path
-        reader = self.spark.read.schema(SCHEMAS[name])
-        return reader.parquet(path) if path.endswith(".parquet") else reader.options(**JSON_OPTIONS).json(path)
+        is_paged = path.removesuffix(".parquet").endswith(_SEARCH_PAGES)
+        reader = self.spark.read.schema(_SEARCH_PAGES_SCHEMA if is_paged else SCHEMAS[name])
+        rows = reader.parquet(path) if path.endswith(".parquet") else reader.options(**JSON_OPTIONS).json(path)
+        return split_search_pages(rows) if is_paged else rows
 
     def table(self, name: str) -> DataFrame:
         """All rows of a landed table."""

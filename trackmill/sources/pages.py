@@ -1,4 +1,4 @@
-"""Paged responses: an issue's child lists, a board's sprints, the site's lists and the worklog feeds.
+"""Paged responses: searches, an issue's child lists, a board's sprints, the site's lists and the worklog feeds.
 
 A page is *readable* if its body is valid JSON of the expected kind and is not an error message. An
 unreadable page has no entries. Paging flags are ignored: every page that landed counts.
@@ -15,6 +15,9 @@ from trackmill.sources import shapes
 
 PAGE_ORDER = ["poll_no", "page_no", "page_id", "pos"]
 
+# Far more issues than the tracker puts on one page of search results.
+_FETCH_IDS_PER_PAGE = 1_000_000
+
 
 @dataclass(frozen=True)
 class PagedList:
@@ -87,6 +90,17 @@ def read_detail_pages(detail_pages: DataFrame, lists: Iterable[PagedList]) -> Da
     return read_object_pages(detail_pages.where(f"resource IN ({resources})"), members)
 
 
+def split_search_pages(search_pages: DataFrame) -> DataFrame:
+    """Whole search responses, {issues: [...]}, as one row per issue document, in the order of ``page_id``.
+
+    An unreadable page gives one row without a document, so that it fails its team's poll instead of hiding issues.
+    """
+    pages = read_object_pages(search_pages, {"docs": ("issues", f"array<{shapes.RAW_JSON}>")})
+    return pages.selectExpr("*", "posexplode(IF(readable, docs, array(NULL))) AS (pos, doc)").selectExpr(
+        f"page_id * {_FETCH_IDS_PER_PAGE} + pos AS fetch_id", "poll_no", "team_key", "fetched_at", "doc"
+    )
+
+
 def sprint_entries(pages: DataFrame) -> DataFrame:
     """The sprints on pages read with ``read_value_pages``. ``sprint_id`` is null for an entry without id."""
     return page_entries(pages).selectExpr(
