@@ -18,6 +18,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The full address, with the scheme of the default file system if the path has none."""
+        system, path = self.hadoop()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self.hadoop()
         return system.exists(path)
@@ -47,11 +52,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file; an existing one is never replaced."""
         system, path = self.hadoop()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

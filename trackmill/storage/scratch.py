@@ -3,27 +3,31 @@
 Everything goes to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
-import tempfile
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trackmill.session import is_local
 from trackmill.storage.files import Location
 
 _MAX_ESTIMATE_BITS = 2_000
 
 
+def _fallback_folder(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None) or "file:"
+    if warehouse.startswith("file:") and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return f"{warehouse}/trackmill-scratch"
+
+
 def shared_folder(spark: SparkSession) -> Location:
-    """The session's checkpoint folder. Only a local session may do without the setting."""
+    """The session's checkpoint folder, or else one under Spark's warehouse, if all executors can reach that."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="trackmill-"))
+        folder = configured or _fallback_folder(spark)
+        context.setCheckpointDir(folder)
     return Location(spark, configured or context.getCheckpointDir())
 
 
