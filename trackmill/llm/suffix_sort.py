@@ -99,8 +99,10 @@ def _merge_sort(
             before = text.compare(extension, suffixes[own], suffixes[left_run[undecided] + middle], limits[own]) < 0
             high[undecided[before]] = middle[before]
             low[undecided[~before]] = middle[~before] + 1
+        # Only after a collision can a later member rank lower, and even then each must get a slot of its own.
+        ranks = np.maximum.accumulate(left_run + low) - left_run
         merged = np.full_like(order, -1)
-        merged[right - width + low] = order[right]
+        merged[right - width + ranks] = order[right]
         merged[merged < 0] = order[~in_right_run]
         order = merged
     return order
