@@ -2,13 +2,16 @@
 
 import json
 from datetime import UTC, datetime
+from zlib import crc32
 
 from tests.model import loads as model
 from tests.model.site import grouped
+from tests.odd_site import write_site
 from tests.rows import assert_rows, collected
 from trackmill.plans import loads
 from trackmill.sources.documents import read_copies
 from trackmill.sources.landing import DEFAULT_FIELDS, Landing, land_as_json
+from trackmill.sources.pages import read_value_pages
 
 PAGE_COLUMNS = "page_id bigint, poll_no int, team_key string, fetched_at timestamp, body string"
 FETCHED_AT = datetime(2026, 1, 1, tzinfo=UTC)
@@ -43,8 +46,39 @@ def test_a_broken_search_response_is_an_unreadable_copy_and_an_empty_one_is_none
 def test_only_a_text_that_is_one_valid_object_is_readable(spark):
     sound = '{"id": 1, "fields": {"created": "2026-01-01", "updated": "2026-01-01", "labels": "no list"}}'
     broken = [sound[:-1], sound + "}", sound + " x", sound * 2, f"[{sound}]", sound.replace('"', "'"), "null", ""]
-    broken.append(sound.replace('"no list"', "NaN"))
+    broken += [sound.replace('"no list"', "NaN"), f"{sound},{sound}", f'{sound}],"x":[1', f'{sound}]}}}} x']
+    broken += [f'{sound},"x":1', f'{sound},"complete":true}}garbage', f'{sound},"value":{sound}']
+    broken.append(sound.replace('"no list"', "[" * 1200 + "1,,2" + "]" * 1200))
     expected = [(f" {sound}\n", "SOUND"), ("{}", "NO_ID"), *((doc, "UNREADABLE") for doc in broken)]
     docs = spark.createDataFrame([(doc,) for doc, _ in expected], "doc string")
     for columns in ([], ["labels"]):
         assert_rows(read_copies(docs, columns, DEFAULT_FIELDS).select("doc", "verdict"), expected)
+    pages = read_value_pages(docs.selectExpr("doc", "doc AS body"), "string")
+    assert_rows(pages.select("doc", "readable"), [(doc, verdict != "UNREADABLE") for doc, verdict in expected])
+
+
+def nested_text(levels, deepest):
+    """Rich text as JSON text, which Python's own encoder could not nest so deep."""
+    opening, leaf = '{"content":[', json.dumps({"text": deepest, "type": "text"}, separators=(",", ":"))
+    return f'[{{"text":"a","type":"text"}},{opening * levels}{leaf}{"]}" * levels},{{"text":"z","type":"text"}}]'
+
+
+def test_rich_text_of_any_depth_and_length_loads_embedded_and_paged(spark, tmp_path):
+    texts = [(600, 'de}ep "]\\'), (5000, "deeper"), (1, "x" * 21_000_000)]
+    docs, pages, expected = [], [], []
+    for number, (levels, deepest) in enumerate(texts * 2):
+        tree, day = nested_text(levels, deepest), '"2026-01-01"'
+        comment = f'{{"id":{number},"created":{day},"body":{tree}}}'
+        worklog = f'{{"comment":{tree},"created":{day},"id":{number},"started":{day},"timeSpentSeconds":1}}'
+        lists = {"comment": f'{{"comments":[{comment}]}}', "worklog": f'{{"worklogs":[{worklog}]}}'}
+        if number >= len(texts):
+            owner = {"poll_no": 1, "issue_id": str(number), "page_no": 0}
+            for resource, body in lists.items():
+                pages.append({"page_id": len(pages), "resource": resource, "body": body, **owner})
+            lists = dict.fromkeys(lists, '{"total":1}')
+        fields = f'"created":{day},"updated":{day},"comment":{lists["comment"]},"worklog":{lists["worklog"]}'
+        docs.append({"fetch_id": number, "poll_no": 1, "team_key": "A", "doc": f'{{"id":{number},"fields":{{{fields}}}}}'})
+        expected.append([crc32(text.encode()) for text in (f"a {deepest} z", worklog)])
+    site = write_site(tmp_path, issue_docs=docs, detail_pages=pages)
+    assert_rows(loads.load_comments(spark, site).selectExpr("crc32(body)"), [row[:1] for row in expected])
+    assert_rows(loads.load_worklogs(spark, site).selectExpr("crc32(comment)", "crc32(raw_payload)"), expected)

@@ -71,7 +71,8 @@ def test_no_task_gets_a_whole_long_sequence(skewed, settings):
 
 def test_documents_are_parsed_once_and_only_for_the_fields_in_use(spark, plan, sample_site):
     text = plan(loads.project_issues(spark, sample_site.folder))
-    assert text.count("from_json") == 1
+    syntax_checks_of_refused_texts = text.count("maxNestingDepth")
+    assert text.count("from_json") - syntax_checks_of_refused_texts == syntax_checks_of_refused_texts == 1
     assert "changelog" not in text and "Python" not in text
 
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from trackmill.entities.tables import ATTACHMENTS, COMMENTS, COMPONENTS, ISSUE_COMPONENTS, ISSUE_LABELS, WORKLOGS
+from trackmill.functions.json_text import typed_json
 from trackmill.functions.payloads import account_id, canonical_json
 from trackmill.functions.rich_text import plain_text
 from trackmill.functions.text import cut
@@ -44,7 +45,7 @@ class ChildKind:
 
     def typed(self, entry: str) -> str:
         """SQL for an entry as a typed value."""
-        return f"from_json({entry}, '{self.raw_shape}')" if self.raw_shape else entry
+        return typed_json(entry, self.raw_shape) if self.raw_shape else entry
 
     @property
     def defect(self) -> str:

@@ -1,5 +1,6 @@
 """Reading the payload fields whose JSON type varies from site to site, or from issue to issue."""
 
+from trackmill.functions.json_text import typed_json, unfolded
 from trackmill.functions.text import decimal_number, digits_as_number, trimmed
 
 
@@ -22,7 +23,7 @@ def json_type(variant: str) -> str:
 
 def canonical_json(json_text: str) -> str:
     """JSON text with sorted keys and uniform spacing and escapes, so that equal values are equal texts."""
-    return f"to_json(try_parse_json({json_text}))"
+    return unfolded(f"to_json({typed_json(json_text, 'variant')})")
 
 
 def account_id(user_json: str) -> str:

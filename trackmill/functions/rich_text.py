@@ -1,18 +1,22 @@
 """Flattening rich text, a tree of {type, text, content} nodes, to plain text."""
 
+from trackmill.functions.json_text import FOLDED, opened_fold
 from trackmill.functions.payloads import is_json_string
 from trackmill.functions.text import trimmed
 
 # SQL has no loop with an exit, so levels are opened in growing bursts and a finished tree skips the rest.
-# Together the bursts exceed the 1,000 levels that Spark's JSON reader accepts.
-_LEVEL_BURSTS = (3, 5, 24, 96, 896)
+# A level takes two bytes at least, so the last burst is enough for any text that a row can hold.
+_LEVEL_BURSTS = (3, 2**5, 2**10, 2**14, 2**18, 2**22, 2**26, 2**30)
+_UNFINISHED = "exists({0}, part -> part.unread IS NOT NULL)"
 
 
 def _opened_one_level(parts: str) -> str:
     """Replace each part's unread subtree, in place, by its nodes. A part is a text and what follows it."""
     text = """IF(try_variant_get(node, '$.type', 'string') = 'text',
                  try_variant_get(node, '$.text', 'string'), NULL)"""
-    unread = "IF(try_variant_get(node, '$[0]') IS NULL, try_variant_get(node, '$.content'), node)"
+    fold = f"try_variant_get(node, '$.{FOLDED}', 'string')"
+    content = f"coalesce(try_variant_get(node, '$.content'), IF({fold} IS NULL, NULL, {opened_fold(fold)}))"
+    unread = f"IF(try_variant_get(node, '$[0]') IS NULL, {content}, node)"
     nodes = "coalesce(try_cast(part.unread AS ARRAY<VARIANT>), array(part.unread))"
     return f"""flatten(transform({parts}, part -> concat(
         IF(part.text != '', array(struct(part.text AS text, CAST(NULL AS VARIANT) AS unread)), array()),
@@ -30,8 +34,9 @@ def plain_text(variant: str) -> str:
         array{_LEVEL_BURSTS},
         array(struct(CAST(NULL AS STRING) AS text, {variant} AS unread)),
         (parts, levels) -> IF(
-            exists(parts, part -> part.unread IS NOT NULL),
-            aggregate(sequence(1, levels), parts, (so_far, level) -> {_opened_one_level("so_far")}),
+            {_UNFINISHED.format("parts")},
+            aggregate(sequence(1, levels), parts, (so_far, level) ->
+                IF({_UNFINISHED.format("so_far")}, {_opened_one_level("so_far")}, so_far)),
             parts),
         parts -> nullif({joined}, ''))"""
     from_string = f"IF({is_json_string(variant)}, nullif(CAST({variant} AS STRING), ''), NULL)"

@@ -15,6 +15,11 @@ def quoted_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quoted_text(value: str) -> str:
+    """``value`` as a string literal, whatever characters it holds."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def trimmed(text: str) -> str:
     """The text without outer white space of any kind; Spark's ``trim`` removes blanks only."""
     return f"btrim({text}, '{_SPACE_CHARACTERS}')"

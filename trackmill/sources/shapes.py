@@ -5,7 +5,8 @@ JSON text, which keeps their unknown keys and their key order, and are taken apa
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from trackmill.functions.json_text import strict_json
 
 RAW_JSON = "string"
 
@@ -55,18 +56,8 @@ FIXED_FIELDS = {
     "worklog": f"struct<total: bigint, worklogs: array<{RAW_JSON}>>",
 }
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def with_parsed(rows: DataFrame, column: str, shape: str) -> DataFrame:
-    """Add ``parsed``: the JSON text in ``column`` as ``shape``, or null if it is no valid JSON of that kind.
-
-    Spark's reader returns what it got before a syntax error and ignores what follows a value. So the text
-    is read inside an envelope whose last key is reached only if all of the text was one valid value.
-    """
-    envelope = F.expr(f"""concat('{{"value":', {column}, ',"complete":true}}')""")
-    read = F.from_json(envelope, f"value {shape}, complete boolean", _STRICT)
+    """Add ``parsed``: the JSON text in ``column`` as ``shape``, or null if it is no valid JSON of that kind."""
     # Filters cannot be pushed through a generator, so no later filter parses the text a second time.
-    return rows.select("*", F.explode(F.array(read)).alias("_read")).selectExpr(
-        "* EXCEPT (_read)", "IF(_read.complete, _read.value, NULL) AS parsed"
-    )
+    return rows.selectExpr("*", f"explode(array({strict_json(column, shape)})) AS parsed")
