@@ -14,9 +14,9 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _SECONDS = r"(?::\d\d(?:\.\d{1,6})?)"
-_OFFSET = r"(?:Z|[+-]\d\d:?\d\d)"
-_COMPLETE_TIME = rf"^{_DATE}T\d\d:\d\d{_SECONDS}{_OFFSET}\z"
-_READABLE_TIME = rf"^{SPACE}*({_DATE}(?:[T ]\d\d:\d\d{_SECONDS}?{_OFFSET}?)?){SPACE}*\z"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):?[0-5]\d"
+_CASTABLE_TIME = rf"^{_DATE}T\d\d:\d\d{_SECONDS}(?:Z|[+-](?:0\d|1[0-7]):?\d\d)\z"
+_READABLE_TIME = rf"^{SPACE}*({_DATE}(?:[T ]\d\d:\d\d{_SECONDS}?|(?![Z+-])))(?:Z|({_OFFSET}))?{SPACE}*\z"
 
 # IANA zone names that Java does not list, with the zone that each stands for.
 _ZONE_ALIASES = {"EST": "Etc/GMT+5", "HST": "Etc/GMT+10", "MST": "Etc/GMT+7", "ROC": "Asia/Taipei"}
@@ -25,14 +25,16 @@ _ZONE_ALIASES = {"EST": "Etc/GMT+5", "HST": "Etc/GMT+10", "MST": "Etc/GMT+7", "R
 def instant(text: str) -> str:
     """An ISO 8601 time text as a timestamp; no offset means UTC, no time midnight, anything else is null.
 
-    A plain cast would also accept '2026' or '10:00:00', and would read a missing offset in the session's
-    zone. So the text is matched first, and the parts it leaves out are filled in.
+    A plain cast would also accept '2026' or '10:00:00', would read a missing offset in the session's zone, and
+    knows no offset beyond 18 hours. So the text is matched first, the parts it leaves out are filled in, and its
+    offset is subtracted.
     """
-    matched = f"regexp_extract({text}, r'{_READABLE_TIME}', 1)"
-    with_time = f"regexp_replace({matched}, '^.{{10}}$', '$0T00:00')"
-    with_seconds = f"regexp_replace({with_time}, '^.{{16}}(?!:)', '$0:00')"
-    with_offset = f"regexp_replace({with_seconds}, '^.{{19}}[.0-9]*$', '$0Z')"
-    return f"try_cast(IF({text} RLIKE r'{_COMPLETE_TIME}', {text}, {with_offset}) AS TIMESTAMP)"
+    clock, offset = (f"regexp_extract({text}, r'{_READABLE_TIME}', {group})" for group in (1, 2))
+    with_time = f"regexp_replace({clock}, '^.{{10}}$', '$0T00:00')"
+    with_seconds = f"regexp_replace({with_time}, '^.{{16}}$', '$0:00')"
+    ahead = f"regexp_replace(rpad(replace({offset}, ':', ''), 5, '0'), '..$', ':$0')"
+    return f"""IF({text} RLIKE r'{_CASTABLE_TIME}', try_cast({text} AS TIMESTAMP),
+        try_cast(concat({with_seconds}, 'Z') AS TIMESTAMP) - try_cast({ahead} AS INTERVAL HOUR TO MINUTE))"""
 
 
 def calendar_date(text: str) -> str:
