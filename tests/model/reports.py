@@ -47,7 +47,8 @@ def incomplete_child_lists(site):
         truncated = (copy for copy in site.sound if copy.truncated(resource))
         for owner, copies in grouped(truncated, lambda copy: (copy.id, copy.poll_no)).items():
             reported = max(copy.total(resource) for copy in copies)
-            entries = len({text_id(entry) for entry in copies[0].full(resource)} - {None})
+            ids = [text_id(entry) for entry in copies[0].full(resource)]
+            entries = len(set(ids) - {None}) + ids.count(None)
             if entries < reported:
                 yield *owner, resource, reported, len(copies[0].pages(resource)), entries
 

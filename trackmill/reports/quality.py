@@ -77,14 +77,16 @@ def paging_shortfalls(batch: IssueBatch) -> DataFrame:
     """The truncated lists whose pages hold fewer distinct entries than the issue reports.
 
     Such a list loads without any fault if the pages that did land are readable, and its other entries are lost.
+    An entry is known by its id or, if it has none, by its place on its page.
     """
     owner = [*PAGE_OWNER, "resource"]
     reported, landed = [], []
     for paged in PAGED_LISTS:
         about_list = [*PAGE_OWNER, f"'{paged.resource}' AS resource"]
         reported.append(batch.copies.where(paged.truncated).selectExpr(*about_list, f"{paged.total} AS total"))
-        entries = batch.pages_of(paged).selectExpr(*about_list, "page_id", "explode_outer(entries) AS entry")
-        landed.append(entries.selectExpr(*owner, "page_id", f"{paged.member('entry', 'id')} AS entry_id"))
+        entries = batch.pages_of(paged).selectExpr(*about_list, "page_id", "posexplode_outer(entries) AS (pos, entry)")
+        identity = f"coalesce(concat('id ', {paged.member('entry', 'id')}), concat(page_id, ' at ', pos))"
+        landed.append(entries.selectExpr(*owner, "page_id", f"{identity} AS entry_id"))
     lists = summarize(
         union_all([*reported, *landed]),
         owner,
