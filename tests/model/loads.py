@@ -322,4 +322,6 @@ def lookup_named_records(site):
         "worklog": {event[1] for event in site.feed()},
     }
     for kind, names in references.items():
-        yield from ((kind, name, *records[kind].get(name, ("NONE", None, None))) for name in names - {None})
+        for name in names - {None}:
+            wanted = str(number(name)) if kind == "sprint" else name
+            yield kind, name, *records[kind].get(wanted, ("NONE", None, None))

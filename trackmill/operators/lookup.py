@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from trackmill.functions.text import digits_as_number
 from trackmill.operators.grouping import last_per
 
 
@@ -13,14 +14,19 @@ def look_up(
     id_column: str,
     key_column: str | None = None,
     recency: Sequence[str] = (),
+    *,
+    numeric: bool = False,
 ) -> DataFrame:
     """One row per distinct, non-null ``reference`` with its record, and ``matched_by``: ID, KEY or NONE.
 
-    An id beats a key. Of several records with one key, the last by ``recency`` wins.
+    An id beats a key. Of several records with one key, the last by ``recency`` wins. ``numeric`` ids compare as
+    numbers, so that '007' finds 7.
     """
     names = f"""stack(2, 'ID', string({id_column}), 'KEY', string({key_column or "NULL"}))
-        AS (matched_by, reference)"""
-    named = records.selectExpr(names, "*").where("reference IS NOT NULL")
-    best = last_per(named, ["reference"], ["matched_by = 'ID'", *recency])
+        AS (matched_by, _name)"""
+    named = records.selectExpr(names, "*").where("_name IS NOT NULL")
+    best = last_per(named, ["_name"], ["matched_by = 'ID'", *recency])
     wanted = references.select("reference").where("reference IS NOT NULL").distinct()
-    return wanted.join(best, "reference", "left").fillna({"matched_by": "NONE"})
+    name = f"coalesce(string({digits_as_number('reference')}), reference)" if numeric else "reference"
+    found = wanted.selectExpr("*", f"{name} AS _name").join(best, "_name", "left")
+    return found.drop("_name").fillna({"matched_by": "NONE"})

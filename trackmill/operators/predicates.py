@@ -43,8 +43,8 @@ def one_of(column: str, values: Collection | None) -> Clause:
 
 
 def one_of_any_case(column: str, values: Collection[str] | None) -> Clause:
-    """The column equals one of the values in any letter case."""
-    return F.col(column).rlike(rf"(?iu)^(?:{'|'.join(map(re.escape, values))})\z") if values else None
+    """The column equals one of some fixed words. As for all such words, only the letters A to Z have two cases."""
+    return F.col(column).rlike(rf"(?i)^(?:{'|'.join(map(re.escape, values))})\z") if values else None
 
 
 def has_any(column: str, values: Collection | None) -> Clause:
@@ -56,8 +56,9 @@ def contains_text(columns: Collection[str], text: str | None, *, ascii_only: boo
     """One of the columns contains the text in any letter case, or in any case of its ASCII letters only."""
     if not text:
         return None
-    pattern = ("(?i)" if ascii_only else "(?iu)") + re.escape(text)
-    return any_of(*(F.col(column).rlike(pattern) for column in columns))
+    if ascii_only:
+        return any_of(*(F.col(column).rlike(f"(?i){re.escape(text)}") for column in columns))
+    return any_of(*(F.lower(column).contains(text.lower()) for column in columns))
 
 
 def in_period(column: str, start: datetime | int | None = None, end: datetime | int | None = None) -> Clause:

@@ -173,7 +173,8 @@ def find_records(landing: Landing, kind: str, references: DataFrame) -> DataFram
         case "user":
             return look_up(references, user_directory(landing.table("site_pages")), "account_id")
         case "sprint":
-            return look_up(references, directory.listed_sprints(landing.table("sprint_pages")), "sprint_id")
+            sprints = directory.listed_sprints(landing.table("sprint_pages"))
+            return look_up(references, sprints, "sprint_id", numeric=True)
         case "worklog":
             return look_up(references, _worklogs(landing), "worklog_id")
     raise ValueError(f"there are no records of the kind {kind!r}")
