@@ -144,7 +144,7 @@ class _Page:
             self._pop()
         parent, (name, claim) = self._open[-1], _read_tag(tag, attributes)
         role = kin = _role(parent, f"{tag}.{name}")
-        if not name and tag not in _RUNNING:
+        if not name and (tag not in _RUNNING or tag in ("table", "tr")):
             self._places[parent, tag] += 1
             role = _role(parent, f"{tag}#{min(self._places[parent, tag], _LAST_PLACE)}")
         if claim == Claim.ARTICLE and self._open_tags["article"]:

@@ -44,7 +44,7 @@ WITH payloads AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
     array_to_string(list_transform(range(32),
-        place -> 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || substr(bits, 5 * place + 1, 5))::INTEGER]), '')
+        lambda place: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || substr(bits, 5 * place + 1, 5))::INTEGER]), '')
         AS payload_digest,
     CASE WHEN page_id = response_id THEN 'response' ELSE 'revisit' END AS record_type,
     nullif(response_id, page_id) AS refers_to
