@@ -1,32 +1,35 @@
 """Two small models, trained with Spark ML: story points from an issue's text, and the risk of spilling over."""
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.ml.feature import CountVectorizerModel, FeatureHasher, RegexTokenizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.entities.changes import CHANGE_ORDER
-from trackmill.functions.times import days_between, moment
+from trackmill.functions.times import days_between, moment, utc_date
 from trackmill.operators.grouping import summarize, union_all
 from trackmill.operators.joins import join_hot
 from trackmill.operators.ordering import highest_before, in_order, running_sum
+from trackmill.session import run_together
 from trackmill.storage.scratch import checkpoint
 
 # The issue columns that each model may see. Nothing here tells how the work ended.
 POINTS_FEATURES = ("summary", "type_id", "priority_id", "labels", "components")
 SPILLOVER_FEATURES = ("type_id", "priority_id", "story_points")
 
-# A token must be in this many training issues to get a weight; rarer ones would only be memorised.
-_MIN_ISSUES_PER_TOKEN = 5
-
 # The ridge penalties, as the number of examples that a weight needs before it counts by half. Being
 # absolute, they fade as the training set grows.
 _POINTS_PENALTY = 3.0
-_SPILLOVER_PENALTY = 5.0
+_SPILLOVER_PENALTIES = (5.0, 20.0, 80.0)
 
-_CATEGORY_BUCKETS = 2**9
+# The share of the training examples, oldest first, on which each penalty is tried; the rest judges it.
+_TRIAL_SHARE = 0.75
 
 # An issue's summary words and categories, each marked with where it comes from.
 _TOKENS = """array_distinct(array_compact(concat(
@@ -36,18 +39,12 @@ _TOKENS = """array_distinct(array_compact(concat(
     array(concat('type:', type_id), concat('priority:', priority_id), concat('team:', team_key)))))"""
 
 
-def _vocabulary(training: DataFrame, size: int) -> list[str]:
-    """The commonest tokens. Unlike Spark ML's own choice this breaks ties, so that a rerun gives the same model."""
-    counts = summarize(training.selectExpr("explode(tokens) AS token"), ["token"], "count(*) AS issues")
-    common = counts.where(f"issues >= {_MIN_ISSUES_PER_TOKEN}").orderBy(F.desc("issues"), "token")
-    return [row.token for row in common.take(size)]
-
-
-def suggest_points(issues: DataFrame, train_before: datetime, vocabulary_size: int = 1_000) -> DataFrame:
+def suggest_points(issues: DataFrame, train_before: datetime, hash_buckets: int = 2**18) -> DataFrame:
     """Points for each issue that is not trained on, learnt from the estimated ones created before an instant.
 
     Estimates grow by factors, so this is a ridge regression on their logarithm, which also aims it at the
-    median. Suggestions stay within the range of the training estimates, and are null if there are none.
+    median. Every token takes part, and the penalty keeps rare ones from being memorised. Suggestions stay
+    within the range of the training estimates, and are null if there are none.
     """
     words = RegexTokenizer(inputCol="summary", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False)
     examples = checkpoint(
@@ -67,9 +64,9 @@ def suggest_points(issues: DataFrame, train_before: datetime, vocabulary_size: i
     ).first()
 
     prediction = F.lit(typical)
-    if lowest != highest and (vocabulary := _vocabulary(training, vocabulary_size)):
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-        regression = LinearRegression(regParam=_POINTS_PENALTY / size, standardization=False)
+    if lowest != highest:
+        encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=hash_buckets)
+        regression = LinearRegression(regParam=_POINTS_PENALTY / size, standardization=False, tol=1e-3)
         scored = regression.fit(encoder.transform(training)).transform(encoder.transform(scored))
         prediction = F.col("prediction")
     points = F.least(F.greatest(F.exp(prediction), F.lit(lowest)), F.lit(highest))
@@ -116,6 +113,26 @@ def with_past(entries: DataFrame, intervals: DataFrame, changes: DataFrame) -> D
     )
 
 
+def _with_risk(training: DataFrame, scored: DataFrame, penalty: float) -> DataFrame:
+    size, spills = training.selectExpr("count(*)", "count_if(spilled)").first()
+    if not 0 < spills < size:
+        return scored.withColumn("risk", F.lit((spills + 1) / (size + 2)))
+    model = LogisticRegression(regParam=penalty / size, standardization=False, tol=1e-3).fit(training)
+    return model.transform(scored).withColumn("risk", vector_to_array("probability")[1])
+
+
+def _best_penalty(training: DataFrame) -> float:
+    """The penalty with which the earlier training sprints best predict the later ones."""
+    [cut] = training.selectExpr(f"percentile_disc({_TRIAL_SHARE}) WITHIN GROUP (ORDER BY closed_day)").first()
+    earlier, later = training.where(F.col("closed_day") <= cut), training.where(F.col("closed_day") > cut)
+
+    def squared_error(penalty: float) -> float:
+        return _with_risk(earlier, later, penalty).selectExpr("sum(pow(risk - label, 2))").first()[0] or 0
+
+    errors = run_together(training.sparkSession, {each: partial(squared_error, each) for each in _SPILLOVER_PENALTIES})
+    return min(errors, key=errors.get)
+
+
 def spillover_risk(entries: DataFrame, issues: DataFrame, windows: DataFrame, train_before: datetime) -> DataFrame:
     """The ``risk`` of spilling over for the entries of later sprints, learnt from those closed before an instant.
 
@@ -123,7 +140,7 @@ def spillover_risk(entries: DataFrame, issues: DataFrame, windows: DataFrame, tr
     """
     planned_days = days_between("start_at", "end_at")
     measures = {
-        "size": "ln(1 + least(greatest(story_points, 0), 100))",
+        "size": "ln(1 + greatest(nullif(story_points, double('inf')), 0))",
         "unestimated": "story_points IS NULL",
         "came_late": "entered_at > start_at",
         "time_gone": f"least(greatest(try_divide({days_between('start_at', 'entered_at')}, {planned_days}), 0), 1)",
@@ -132,27 +149,29 @@ def spillover_risk(entries: DataFrame, issues: DataFrame, windows: DataFrame, tr
         "churn": "ln(1 + changes_so_far)",
     }
     categories = ["type_id", "priority_id", "team_key", "status_at_entry"]
-    sprints = windows.selectExpr(
-        "sprint_id", "start_at", "end_at", f"closed_at < {moment(train_before)} AS is_training"
-    )
+    sprints = windows.select("sprint_id", "start_at", "end_at", "closed_at")
     examples = checkpoint(
         join_hot(join_hot(entries, issues, ["issue_id"]), sprints, ["sprint_id"]).selectExpr(
             "issue_id",
             "sprint_id",
             "spilled",
             "double(spilled) AS label",
-            "is_training",
-            *categories,
+            f"closed_at < {moment(train_before)} AS is_training",
+            f"unix_date({utc_date('closed_at')}) AS closed_day",
+            *(f"concat_ws(':', 'is', {name}) AS {name}" for name in categories),
             *(f"double({value}) AS {name}" for name, value in measures.items()),
         )
     )
-    size, spills = examples.where("is_training").selectExpr("count(*)", "count_if(spilled)").first()
-    scored, risk = examples.where("NOT is_training"), F.lit((spills + 1) / (size + 2))
-    if 0 < spills < size:
-        hashed = FeatureHasher(inputCols=categories, outputCol="categories", numFeatures=_CATEGORY_BUCKETS)
-        assembled = VectorAssembler(inputCols=[*measures, "categories"], outputCol="features")
-        vectors = assembled.transform(hashed.transform(examples))
-        regression = GeneralizedLinearRegression(family="binomial", regParam=_SPILLOVER_PENALTY / size, tol=1e-3)
-        scored = regression.fit(vectors.where("is_training")).transform(vectors.where("NOT is_training"))
-        risk = F.col("prediction")
-    return scored.select("issue_id", "sprint_id", "spilled", risk.alias("risk"))
+    training, penalty = examples.where("is_training"), _SPILLOVER_PENALTIES[0]
+    if not training.isEmpty():
+        indices, flags = ([f"{name}_{form}" for name in categories] for form in ("index", "flags"))
+        stages = [
+            StringIndexer(inputCols=categories, outputCols=indices, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indices, outputCols=flags),
+            VectorAssembler(inputCols=[*measures, *flags], outputCol="features"),
+        ]
+        examples = checkpoint(Pipeline(stages=stages).fit(training).transform(examples))
+        training = examples.where("is_training")
+        penalty = _best_penalty(training)
+    scored = _with_risk(training, examples.where("NOT is_training"), penalty)
+    return scored.select("issue_id", "sprint_id", "spilled", "risk")
