@@ -41,7 +41,9 @@ def odd_rows() -> list[tuple]:
 
 
 # Names that operators use inside, and names that need quoting.
-_CLASHING = ("key", "value", "row", "owner", "content", "rank", "host", "count", "_route", "_salt", "a.b", "we`ird name")
+_CLASHING = (
+    "key", "value", "row", "owner", "content", "rank", "host", "count", "_route", "_salt", "a.b", "we`ird name"
+)
 
 
 def with_clashes(frame, *outputs):

@@ -17,8 +17,12 @@ from trackmill.llm import bpe, queries
 from trackmill.llm.tables import default_tokenizer
 
 BOTH_FILES = pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-PARTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "Σ", "İ"]
-PARTS += ["\N{NO-BREAK SPACE}", "\N{EM QUAD}", "\N{COMBINING ACUTE ACCENT}", "\N{COMBINING LONG SOLIDUS OVERLAY}", "e", "12"]
+PARTS = [
+    "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "Σ", "İ"
+]
+PARTS += [
+    "\N{NO-BREAK SPACE}", "\N{EM QUAD}", "\N{COMBINING ACUTE ACCENT}", "\N{COMBINING LONG SOLIDUS OVERLAY}", "e", "12"
+]
 
 
 @cache
@@ -37,7 +41,9 @@ def assert_like_the_library(name, texts):
     codec = loaded(name)[0]
     ids = codec.encode(pa.array(texts, pa.string()))
     results = zip(ids.to_pylist(), codec.decode(ids).to_pylist())
-    assert not [text[:80] for text, got, wanted in zip(texts, results, library_round_trips(texts, name)) if got != wanted]
+    assert not [
+        text[:80] for text, got, wanted in zip(texts, results, library_round_trips(texts, name)) if got != wanted
+    ]
 
 
 @BOTH_FILES
@@ -72,7 +78,9 @@ def test_odd_rows_and_clashing_columns(documents):
     docs = with_clashes(documents(odd_rows()), "token_ids", "decoded")
     result = bpe.decode(bpe.encode(docs, default_tokenizer()), default_tokenizer())
     ids, texts = zip(*odd_rows())
-    assert_rows(result.select("doc_id", "token_ids", "decoded"), [(n, *r) for n, r in zip(ids, library_round_trips(texts))])
+    assert_rows(
+        result.select("doc_id", "token_ids", "decoded"), [(n, *r) for n, r in zip(ids, library_round_trips(texts))]
+    )
     assert_clashes_kept(result)
 
 

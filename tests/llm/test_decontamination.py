@@ -40,11 +40,15 @@ def test_shifts_never_skip_an_occurrence(words, sources, length):
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 20_000], ids=["one shard", "several shards"])
 def test_odd_rows_and_items(documents, benchmark_items, shard_bytes):
-    rows = [*odd_rows(), (20, f"So: {QUESTION.title().replace(' ', ' -_')}?"), (21, "short\nITEM, short items; has no id")]
+    rows = [
+        *odd_rows(), (20, f"So: {QUESTION.title().replace(' ', ' -_')}?"), (21, "short\nITEM, short items; has no id")
+    ]
     rows += [(22, " ".join(QUESTION.split()[:9])), (23, " ".join(QUESTION.split()[1:11]))]
     found = find_contamination(with_clashes(documents(rows), "n_words"), benchmark_items, shard_bytes=shard_bytes)
     expected = brute.contamination([text for _, text in rows], ITEMS, 10)
-    assert_rows(found.select("doc_id", "n_words", "hit_spans", "item_ids"), [(r[0], *e) for r, e in zip(rows, expected)])
+    assert_rows(
+        found.select("doc_id", "n_words", "hit_spans", "item_ids"), [(r[0], *e) for r, e in zip(rows, expected)]
+    )
     assert_clashes_kept(found)
 
 

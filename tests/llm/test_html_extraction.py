@@ -41,7 +41,9 @@ def site_page(layout, seed):
         lines="".join(f"<div>{text}</div>" for text in paragraphs),
         menu=f"<ul>{''.join(f'<li><a href=/>{prose(random.random(), 4)}</a>' for _ in range(seed % 3 + 3))}</ul>",
         advert=prose(random.random(), 30),
-        comments="".join(comment.format(prose(random.random(), 2), prose(random.random(), 30)) for _ in range(seed % 7)),
+        comments="".join(
+            comment.format(prose(random.random(), 2), prose(random.random(), 30)) for _ in range(seed % 7)
+        ),
         legal=LEGAL,
     )
     return html, " ".join(" ".join([title, *paragraphs]).split())

@@ -43,7 +43,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder):
 
     library = Tokenizer.from_file(default_tokenizer())
     left = [texts[doc_id].replace(passage, "") for doc_id in survivors[-1]]
-    assert_rows(docs.select("text", "n_chars", "token_ids"), [(text, len(text), library.encode(text).ids) for text in left])
+    assert_rows(
+        docs.select("text", "n_chars", "token_ids"), [(text, len(text), library.encode(text).ids) for text in left]
+    )
 
 
 def test_odd_rows_and_clashing_columns(spark, folder):

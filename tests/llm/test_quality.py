@@ -87,7 +87,9 @@ def test_the_classifier_learns_the_prior_and_the_bad_class_from_trusted_rows_alo
 def test_the_classifier_on_odd_rows_with_and_without_trusted_ones(documents):
     signals = with_signals(with_clashes(documents(odd_rows()), "score"))
     untrained = fit_quality_model(signals, F.lit(False)).score(signals)
-    assert_rows(untrained.select("doc_id", "score"), [(n, 0.5 if (text or "").strip() else 0.0) for n, text in odd_rows()])
+    assert_rows(
+        untrained.select("doc_id", "score"), [(n, 0.5 if (text or "").strip() else 0.0) for n, text in odd_rows()]
+    )
     trained = fit_quality_model(signals, F.col("doc_id") == 5).score(signals)
     assert all(0 <= score <= 1 for (score,) in collected(trained.select("score")))
     assert_clashes_kept(trained)
@@ -95,7 +97,9 @@ def test_the_classifier_on_odd_rows_with_and_without_trusted_ones(documents):
 
 def test_the_classifier_job_is_accurate_on_held_out_rows_and_never_reads_their_labels(spark, corpus_dir, tmp_path):
     labels, scores = spark.read.parquet(f"{corpus_dir}/labels.parquet"), queries.quality_scores(spark, corpus_dir)
-    recalls = scores.where("held_out").join(labels, "doc_id").groupBy("quality").agg(F.expr("avg(int(predicted = quality))"))
+    recalls = scores.where("held_out").join(labels, "doc_id").groupBy("quality").agg(
+        F.expr("avg(int(predicted = quality))")
+    )
     assert [recall > 0.9 for _, recall in collected(recalls)] == [True, True]
 
     (tmp_path / "documents.parquet").symlink_to(f"{corpus_dir}/documents.parquet")

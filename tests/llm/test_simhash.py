@@ -14,7 +14,9 @@ def signed(value):
 
 
 def grouped(prints, distance=4):
-    return [(doc_id, signed(value), first) for (doc_id, value), first in zip(prints, brute.components(prints, distance))]
+    return [
+        (doc_id, signed(value), first) for (doc_id, value), first in zip(prints, brute.components(prints, distance))
+    ]
 
 
 @pytest.mark.parametrize("size", [1, 4])
@@ -51,7 +53,9 @@ def test_groups_of_odd_rows_with_clashing_columns(documents):
 
 def test_exactly_one_row_of_each_group_stays(documents):
     first, second, third = (prose(seed, 3000) for seed in range(3))
-    rows = [(None, first), (9, first), (4, first + " more"), (5, second), (5, second), (None, third), (2, ""), (1, None)]
+    rows = [
+        (None, first), (9, first), (4, first + " more"), (5, second), (5, second), (None, third), (2, ""), (1, None)
+    ]
     kept = drop_near_duplicates(with_clashes(documents(rows), "identity", "fingerprint"))
     assert_rows(kept.select("doc_id", "text"), [(4, first + " more"), (5, second), (None, third), (1, None)])
     assert_clashes_kept(kept)

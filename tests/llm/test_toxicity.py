@@ -53,7 +53,11 @@ def test_odd_rows_and_clashing_columns(model, documents):
 
 @pytest.mark.parametrize(
     ("labels", "max_examples", "expected"),
-    [([], 9, 1 / 2), ([(None, 1), (4, None), (5, 0), (6, 0), (7, 0), (7, 1), (99, 1), (1, 0)], 9, 2 / 5), ([(4, 1), (7, 1)], 1, 2 / 3)],
+    [
+        ([], 9, 1 / 2),
+        ([(None, 1), (4, None), (5, 0), (6, 0), (7, 0), (7, 1), (99, 1), (1, 0)], 9, 2 / 5),
+        ([(4, 1), (7, 1)], 1, 2 / 3),
+    ],
     ids=["no labels", "odd labels", "a sample of one"],
 )
 def test_too_few_examples_give_their_smoothed_share(spark, documents, labels, max_examples, expected):
@@ -73,5 +77,7 @@ def test_the_job_is_accurate_on_held_out_rows(spark, corpus_dir):
 def test_the_job_never_reads_held_out_labels(spark, corpus_dir, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{corpus_dir}/documents.parquet")
     flipped = "IF(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic) AS toxic"
-    spark.read.parquet(f"{corpus_dir}/labels.parquet").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    spark.read.parquet(
+        f"{corpus_dir}/labels.parquet"
+    ).selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert_rows(queries.toxicity_scores(spark, str(tmp_path)), collected(queries.toxicity_scores(spark, corpus_dir)))

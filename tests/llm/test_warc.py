@@ -27,11 +27,14 @@ def test_archives_inside_payloads_are_no_records(spark, tmp_path, level, block_b
     payloads = [inner, inner[:-4], b"WARC/1.1\r\nContent-Length: 999999999999\r\n\r\n\x1f\x8b\x08", b"", b"x" * 3000]
     (tmp_path / "one.warc").write_bytes(b"".join(record(n, payload, level) for n, payload in enumerate(payloads)))
     (tmp_path / "empty.warc").touch()
-    assert_rows(read_warc(spark, str(tmp_path), block_bytes=block_bytes).select("page_id", "payload"), enumerate(payloads))
+    assert_rows(
+        read_warc(spark, str(tmp_path), block_bytes=block_bytes).select("page_id", "payload"), enumerate(payloads)
+    )
 
 
 def test_records_of_other_writers(spark, tmp_path):
-    info = b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: folded\r\n  value\r\ncontent-length: 6\r\n\r\na\r\n\r\nb\r\n\r\n"
+    info = b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: folded\r\n  value\r\n"
+    info += b"content-length: 6\r\n\r\na\r\n\r\nb\r\n\r\n"
     (tmp_path / "info.warc.gz").write_bytes(gzip.compress(info) * 2)
     result = read_warc(spark, str(tmp_path)).selectExpr("record_type", "page_id", "headers['x-note']", "payload")
     assert_rows(result, [("warcinfo", None, "folded value", b"a\r\n\r\nb")] * 2)
@@ -55,7 +58,9 @@ def test_odd_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path,
     assert_rows(files.selectExpr("sum(records)"), [(len(rows),)])
     records = resolve_revisits(read_warc(spark, f"{tmp_path}/out", block_bytes=400_000), ["page_id", "payload"])
     assert_rows(
-        records.selectExpr("page_id", "url", "string(coalesce(original.payload, payload))", "original.page_id AS first"),
+        records.selectExpr(
+            "page_id", "url", "string(coalesce(original.payload, payload))", "original.page_id AS first"
+        ),
         [
             (1, None, "", None if min_bytes else 2),
             (2, None, "", None),

@@ -46,10 +46,10 @@ _ENDS["tr"] = {"td", "th", "tr"}
 _SIDE_TAGS = frozenset("aside button dialog footer header menu nav select".split())
 _SIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _SIDE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
+    cookies foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 # Unnamed siblings are told apart by their place, up to this one.
 _LAST_PLACE = 8

@@ -81,7 +81,9 @@ class LabelModel:
         return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= threshold))
 
 
-def estimate_accuracies(rules: Sequence[Rule], votes: np.ndarray, counts: np.ndarray, max_steps: int = 500) -> LabelModel:
+def estimate_accuracies(
+    rules: Sequence[Rule], votes: np.ndarray, counts: np.ndarray, max_steps: int = 500
+) -> LabelModel:
     """Expectation-maximisation over patterns of ``votes`` (1, -1 or 0 per rule) that occur ``counts`` times."""
     in_favour, against = (votes > 0).astype(float), (votes < 0).astype(float)
     voted, each = in_favour + against, np.ones(len(rules))

@@ -96,7 +96,9 @@ def _spanning_forest(
 def _probe_blocks(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[Columns]:
     for batch in batches:
         for probes, table, lookup in zip(batch["probes"], batch["entries"], batch["lookup"].to_pylist()):
-            yield _spanning_forest(probes.values.to_numpy(), table.values.to_numpy(), **lookup, max_distance=max_distance)
+            yield _spanning_forest(
+                probes.values.to_numpy(), table.values.to_numpy(), **lookup, max_distance=max_distance
+            )
 
 
 def _table_entries(fingerprints: DataFrame, max_distance: int, segments: int, cell_bits: int) -> DataFrame:

@@ -137,7 +137,9 @@ def _counterfactuals(examples: DataFrame, known: pa.Array, groups: Sequence[Sequ
     def compute(original: pa.Array, rewritten: pa.Array) -> Columns:
         return {"before": _term_lists(original, known), "after": _term_lists(rewritten, known)}
 
-    terms = with_computed(pairs, [F.col("original"), F.col("rewritten")], compute, "before array<int>, after array<int>")
+    terms = with_computed(
+        pairs, [F.col("original"), F.col("rewritten")], compute, "before array<int>, after array<int>"
+    )
     changes = terms.selectExpr("array_except(before, after) AS lost", "array_except(after, before) AS gained")
     return changes.groupBy("lost", "gained").count()
 
@@ -207,7 +209,9 @@ def fit_toxicity_model(
     examples = materialize(summarize(one_per_id, ["text"], "max(toxic) AS toxic"))
 
     known = _telling_terms(examples, *examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first())
-    described = with_computed(examples, [F.col("text")], lambda own: {"terms": _term_lists(own, known)}, "terms array<int>")
+    described = with_computed(
+        examples, [F.col("text")], lambda own: {"terms": _term_lists(own, known)}, "terms array<int>"
+    )
     rows = summarize(described, ["terms"], "count_if(toxic) AS toxic", "count(*) AS total").orderBy("terms")
     swaps = _counterfactuals(examples, known, identity_terms).orderBy("lost", "gained")
     return _fit(known, rows.toArrow(), swaps.toArrow(), fairness, sparsity)
