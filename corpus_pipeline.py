@@ -44,8 +44,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids`` and ``n_tokens``."""
-    return bpe.encode(docs, default_tokenizer()).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Add ``token_ids``, ``n_tokens`` and ``decoded_sha256``, by which a loader can check its decoder."""
+    encoded = bpe.round_trip(docs, default_tokenizer())
+    summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return encoded.withColumns(summary).drop("decoded")
 
 
 STAGES = [
