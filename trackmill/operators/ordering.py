@@ -1,7 +1,7 @@
 """Row numbers, neighbours and running totals for sequences of any length.
 
-A window sends all rows of a key to one task. ``in_order`` measures the groups first, and if one is too long
-it cuts the rows into sorted blocks, runs the window inside each block and carries a one-row summary from
+A window sends all rows of a key to one task. ``in_order`` measures the groups first, and cuts those that are too
+long into sorted blocks, runs the window inside each block and carries a one-row summary from
 block to block. The result is the same either way.
 """
 
@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from trackmill.operators.grouping import summarize
-from trackmill.operators.joins import join_null_safe
+from trackmill.operators.joins import broadcast_if_few, join_null_safe
 from trackmill.storage.scratch import Counted, checkpoint, checkpoint_counting, write_table
 
 # The session setting for the most rows of one key that a single task may sort, and its default.
@@ -24,6 +24,8 @@ _EARLIER = "{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "{window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _WHOLE = "{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+_SPLIT = ("left_semi", "left_anti")
+
 # monotonically_increasing_id() holds the row's position in its partition in this many low bits.
 _POSITION_BITS = 33
 
@@ -104,8 +106,11 @@ def in_order(rows: DataFrame | Counted, keys: Sequence[str], order: Sequence[str
     """
     rows, total, _ = rows if isinstance(rows, Counted) else checkpoint_counting(rows)
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-    if total > limit and not summarize(rows, keys, "count(*) AS _rows").where(f"_rows > {limit}").isEmpty():
-        return _in_blocks(rows, keys, order, measures)
+    if total > limit:
+        long_keys, count, _ = checkpoint_counting(summarize(rows, keys, "count(*) AS _rows").where(f"_rows > {limit}"))
+        if count:
+            long, short = (join_null_safe(rows, broadcast_if_few(long_keys, count), keys, how) for how in _SPLIT)
+            return _in_blocks(long, keys, order, measures).unionByName(_in_windows(short, keys, order, measures))
     return _in_windows(rows, keys, order, measures)
 
 
@@ -140,7 +145,7 @@ def _in_blocks(
     return join_null_safe(within, carried, [*keys, "_block"], "left").selectExpr(*rows.columns, *results)
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str] = (), *, start: int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, order: Sequence[str | Column] = (), *, start: int = 0) -> DataFrame:
     """Number all rows from ``start`` without gaps, by the ``order`` columns or else as they lie.
 
     Each partition numbers its own rows; only the partitions' sizes are collected, to offset them.
