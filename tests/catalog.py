@@ -1,16 +1,22 @@
 """Every job, with the check that holds it against the brute-force model and, if it has any, its SQL."""
 
 from math import ceil, floor, isfinite
+from pathlib import Path
 from statistics import mean, median
 
 import duckdb
 
-from tests.model import loads, reports, syncs
+from tests.model import loads, relational, reports, syncs
 from tests.rows import assert_same, collected
 from trackmill.plans import sql
 from trackmill.plans.catalog import JOBS
 from trackmill.sources.landing import SCHEMAS
 
+_MODELS = (loads, syncs, relational, reports)
+
+_SHAPE_LINES = Path(__file__).with_name("result_shapes.txt").read_text().splitlines()[1:]
+_SHAPES = {name: (key, columns) for name, key, columns in (line.split(" | ") for line in _SHAPE_LINES)}
+
 # Columns whose values are open. Their own tests check what must hold for them.
 _COMPARED = {
     "merge_issues": ["* EXCEPT (row_id)"],
@@ -19,6 +25,8 @@ _COMPARED = {
         "* EXCEPT (type_ref, status_ref, priority_ref, assignee_ref, reporter_ref, creator_ref)"
     ],
     "sync_all": ["* EXCEPT (error_message)", "error_message IS NOT NULL"],
+    "sync_foreign_keys": ["* EXCEPT (target_ref)"],
+    "sync_run_provenance": ["* EXCEPT (source_run_id)", "dense_rank() OVER (ORDER BY source_run_id) AS run_order"],
 }
 
 
@@ -85,11 +93,17 @@ def sql_result(statement, folder) -> tuple[list[str], list[tuple]]:
 def check_job(spark, name, site) -> None:
     """Assert that a job returns what the model says, or is within its stated error, and what its SQL says."""
     result = JOBS[name](spark, site.folder)
-    rows = collected(result.selectExpr(*_COMPARED.get(name, ["*"])))
+    compared = result.selectExpr(*_COMPARED.get(name, ["*"]))
+    rows = collected(compared)
+    if name in _SHAPES:
+        key, columns = _SHAPES[name]
+        assert ", ".join(map(" ".join, result.dtypes)) == columns, result.dtypes
+        places = list(map(compared.columns.index, key.split(", ")))
+        assert len({tuple(row[place] for place in places) for row in rows}) == len(rows)
     if name in ESTIMATES:
         ESTIMATES[name](rows, site)
     else:
-        model = next(getattr(module, name) for module in (loads, syncs, reports) if hasattr(module, name))
+        model = next(getattr(module, name) for module in _MODELS if hasattr(module, name))
         assert_same(rows, model(site))
     if name in sql.stated():
         columns, stated_rows = sql_result(sql.statement(name), site.folder)

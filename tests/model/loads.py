@@ -230,6 +230,19 @@ def search_projects(site):
     return [(*row, pos) for pos, row in enumerate(sorted(found, key=lambda row: nulls_first(row[2], row[0])), 1)]
 
 
+def browse_project_sprints(site):
+    projects = sorted(sorted(row[:2] for row in scan_projects(site)), key=lambda row: nulls_first(row[1]), reverse=True)
+    found, pairs = {row[0]: row for row in search_issues(site)}, grouped(scan_sprint_issues(site), lambda row: row[0])
+    for pos, (project_id, key) in enumerate(projects, 1):
+        rows = [row for row in site.board_listings if row["project_key"] == key and None not in (key, row["board_id"])]
+        for board in {row["board_id"] for row in rows if row["poll_no"] == rows[-1]["poll_no"]}:
+            pages = [page for page in site.sprint_pages if page["board_id"] == board]
+            for sprint in {number(at(entry, "id")) for page in pages for entry in page_values(page)}:
+                for _, issue_id, *_, name in pairs[sprint]:
+                    if issue := found.get(issue_id):
+                        yield project_id, board, sprint, issue_id, key, pos, name, issue[1], issue[3]
+
+
 def search_users(site):
     for key, user in site.directory().items():
         name, email = user.get("displayName"), user.get("emailAddress")

@@ -166,6 +166,21 @@ def sprint_velocity(site):
         yield sprint, board, start, *counts, planned, done, sum(history[board][-3:]) / len(history[board][-3:])
 
 
+def sprint_carryover(site):
+    issues, closings = _issues(site), {key: end for key, (_, end) in _windows(site, closed_only=True).items()}
+    for issue_id, stays in grouped(loads.sprint_membership(site), lambda stay: stay[0]).items():
+        issue = issues[issue_id]
+        left_over = {
+            (end, sprint)
+            for _, sprint, added, removed in stays
+            if (end := closings.get(sprint)) and added < end <= (removed or end)
+            if _covers(added, issue.resolved_at, end)
+        }
+        for number, (end, sprint) in enumerate(sorted(left_over), 1):
+            later = ((added, other) for _, other, added, _ in stays if other != sprint and added >= end)
+            yield sprint, issue_id, end, issue.story_points, *reversed(min(later, default=(None, None))), number
+
+
 def sprint_burndown(site):
     issues, intervals = _issues(site), grouped(loads.sprint_membership(site), lambda interval: interval[1])
     for sprint, (start, end) in _windows(site).items():
@@ -229,6 +244,21 @@ def cycle_time(site):
         yield *key, *map(len, both), *ranked
 
 
+def aging_work_in_progress(site):
+    working = {row[1] for row in loads.overlay_embedded_dimensions(site) if row[5] == "indeterminate"}
+    spells = grouped((spell for spell in time_in_status(site) if spell[2] in working), lambda spell: spell[0])
+    cycles, aging = defaultdict(list), []
+    for issue_id, issue in _issues(site).items():
+        team, started = site.latest[issue_id].team_key, min((spell[3] for spell in spells[issue_id]), default=None)
+        if not issue.resolved_at and issue.status_id in working:
+            aging.append((issue_id, team, issue.status_id, started or issue.created_at))
+        elif issue.resolved_at and started and max(started, issue.created_at) <= issue.resolved_at:
+            cycles[team].append(issue.resolved_at - started)
+    for row in aging:
+        age, peers = midnight(AS_OF) - row[3], cycles[row[1]]
+        yield *row, age / DAY, len(peers), sum(cycle < age for cycle in peers) / len(peers) if peers else None
+
+
 def issue_state_as_of(site):
     histories = _histories(site)
 

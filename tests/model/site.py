@@ -98,7 +98,7 @@ class Copy:
 
     def __init__(self, row, detail_pages):
         self.fetch_id, self.poll_no, self.team_key = row["fetch_id"], row["poll_no"], row["team_key"]
-        self.fetched_at = row["fetched_at"]
+        self.fetched_at, self.text = row["fetched_at"], row["doc"]
         self.doc = _json(row["doc"], dict)
         self.id, self.given_key = text_id(self.doc), at(self.doc, "key")
         self.key = self.given_key or ""

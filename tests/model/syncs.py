@@ -44,15 +44,17 @@ def fault(copy):
     return None
 
 
-def conflicts(copies, stored_keys):
-    """Issue id to (claimed key, verdict, holder)."""
-    claims, found = {copy.id: copy.key for copy in copies}, {}
+def conflicts(copies, stored_keys, moved=None):
+    """Issue id to (claimed key, verdict, holder). ``moved`` collects who first claimed each unused key."""
+    claims, found, moved = {copy.id: copy.key for copy in copies}, {}, {} if moved is None else moved
     owners, held = grouped(sorted(stored_keys), stored_keys.get), dict(stored_keys)
-    for issue_id in claims.keys() & stored_keys.keys():
-        if others := [owner for owner in owners[claims[issue_id]] if owner != issue_id]:
-            found[issue_id] = (claims[issue_id], "CLASH", others[0])
+    for issue_id, key in claims.items():
+        if issue_id not in stored_keys:
+            continue
+        if others := [owner for owner in owners[key] or [moved.setdefault(key, issue_id)] if owner != issue_id]:
+            found[issue_id] = (key, "CLASH", others[0])
         else:
-            held[issue_id] = claims[issue_id]
+            held[issue_id] = key
     holders = {held[issue_id]: issue_id for issue_id in sorted(held, reverse=True)}
     for issue_id, key in claims.items():
         if issue_id not in stored_keys and holders.setdefault(key, issue_id) != issue_id:
@@ -69,7 +71,7 @@ class Warehouse:
         self.pointers = defaultdict(lambda: [None, None])
         self.pointers.update({key: [row["parent_id"], row["epic_id"]] for key, row in site.stored.items()})
         self.marks, self.audit, self.counts = dict(site.marks), [], Counter()
-        self.accepted, self.stored_after, self.bounds = [], {}, {}
+        self.accepted, self.stored_after, self.bounds, self.quarantine = [], {}, {}, {}
 
     def put(self, table, key, values, scope, insert_only=False):
         rows = self.tables[table]
@@ -136,17 +138,21 @@ class Warehouse:
     def run_issues(self, poll_no, sprints):
         keys = {key: issue.issue_key for key, issue in self.tables["issues"].items()}
         shares = grouped((copy for copy in self.site.copies if copy.poll_no == poll_no), lambda copy: copy.team_key)
-        fetched = {}
+        fetched, moved = {}, {}
         for team in self.teams:
             share = shares[team["team_key"]]
             mark = minute(self.marks.get(team["team_id"])) if self.use_marks else None
             bound = self.bounds[poll_no, team["team_key"]] = mark or midnight(team["tracking_start_date"])
-            if not any(map(fault, share)):
-                copies = [copy for copy in share if bound is None or copy.updated >= bound]
-                if not any(verdict == "CLASH" for _, verdict, _ in conflicts(copies, keys).values()):
-                    fetched[team["team_key"]] = copies
+            copies = [copy for copy in share if copy.verdict == "SOUND" and (bound is None or copy.updated >= bound)]
+            found = conflicts(copies, keys, moves := dict(moved))
+            refused = {copy: found[copy.id][1:] for copy in copies if "CLASH" in found.get(copy.id, ())[1:2]}
+            refused |= {copy: (fault(copy), None) for copy in share if fault(copy)}
+            self.quarantine |= refused
+            if not refused:
+                fetched[team["team_key"]], moved = copies, moves
         batch = [copy for copies in fetched.values() for copy in copies]
         rejected = conflicts(batch, keys)
+        self.quarantine |= {copy: rejected[copy.id][1:] for copy in batch if copy.id in rejected}
         for team in self.teams:
             copies = fetched.get(team["team_key"])
             self.record(poll_no, team["team_key"], "ISSUES", copies, sum(c.id in rejected for c in copies or []))
@@ -185,8 +191,8 @@ class Warehouse:
                 if (key := text_id(copy.fields, field)) is not None:
                     self.tables[entity_type.lower()][key] = entities.dimension_values(entity_type, copy.fields[field])
 
-    def everything(self):
-        for poll_no in self.site.polls:
+    def everything(self, polls=None):
+        for poll_no in polls or self.site.polls:
             self.run_lists(poll_no)
             self.run_sprints(poll_no, self.run_boards(poll_no))
             self.run_issues(poll_no, self.tables["sprints"])
@@ -218,6 +224,10 @@ class Warehouse:
                 decision = "BEFORE_BOUND" if bound and copy.updated < bound else "KEY_TAKEN"
             yield copy.fetch_id, *scope, copy.id, bound, decision
 
+    def quarantine_rows(self):
+        for copy, verdict in self.quarantine.items():
+            yield copy.fetch_id, copy.poll_no, copy.team_key, copy.id, copy.given_key, *verdict, copy.text
+
     def rows(self, table):
         return [(key, *values) for key, values in self.tables[table].items()]
 
@@ -232,6 +242,36 @@ def sync_all(site):
     return [(*run[:4], "SCHEDULED", run.fetched, run.failed, run.status == "FAILED") for run in audit]
 
 
+def sync_audit_counters(site):
+    warehouse = Warehouse(site).everything()
+    for run in warehouse.audit:
+        yield *run[:5], *(warehouse.counts[*run[:3], what] for what in ("created", "updated")), 0, run.failed
+
+
+def sync_run_provenance(site):
+    """``source_run_id`` is reduced to its place among the runs that stored a change."""
+    warehouse, sources = Warehouse(site), {}
+    for launch, trigger in enumerate(("MANUAL", "BACKFILL")):
+        warehouse.use_marks, accepted_before = not launch, len(warehouse.accepted)
+        statuses = {run[:2]: run.status for run in warehouse.everything().audit if run.entity_type == "ISSUES"}
+        for copy in warehouse.accepted[accepted_before:]:
+            scope = (copy.poll_no, copy.team_key)
+            for key in entities.field_changes([copy]):
+                sources.setdefault(key, (launch, *scope, trigger, statuses[scope]))
+    runs = sorted(set(sources.values()))
+    for key, change in warehouse.tables["field_changes"].items():
+        yield *key, change.changed_at, change.to_value, *sources[key][1:], runs.index(sources[key]) + 1
+
+
+def sync_pointers(site):
+    warehouse = Warehouse(site).issues()
+    return [(key, issue.issue_key, *warehouse.pointers[key]) for key, issue in warehouse.tables["issues"].items()]
+
+
+def sync_quarantine(site):
+    return Warehouse(site).issues().quarantine_rows()
+
+
 def sync_backfill(site):
     return Warehouse(site, use_marks=False).everything().issue_rows()
 

@@ -43,7 +43,8 @@ def test_incremental_sync_then_backfill_report_and_compact(spark, site, tmp_path
     backfilled = Warehouse(spark, root).read(tables.SYNC_RUNS).where("triggered_by = 'BACKFILL'")
     assert_rows(backfilled.select("entity_type", "records_created", "records_updated"), [("ISSUES", 1, 0)])
 
-    assert main(["compact", "--warehouse", root]) == 0
+    assert main(["compact", "--warehouse", root, "--output", f"{root}2"]) == 0
+    places[-1] = f"{root}2"
     assert main(["report", "hierarchy_roots", *places, "--output", f"{tmp_path}/roots"]) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/roots"), [("1", "1", 0, False), ("2", "2", 0, False)])
 

@@ -27,7 +27,9 @@ def test_instant_reads_iso_times_and_nothing_else(gives):
     ten = datetime(2026, 1, 1, 10, tzinfo=UTC)
     readable = ["2026-01-01T10:00:00.000Z", "2026-01-01T10:00Z", "2026-01-01 10:00", "  2026-01-01T10:00:00\t"]
     readable += ["2026-01-01T15:30:00.000+0530", "2026-01-01T05:00-05:00"]
-    readable += ["2026-01-02T05:00+19:00", "2026-01-02T09:59:00+2359", "2025-12-31 10:01-23:59", "2026-01-01 09:30-0030"]
+    readable += [
+        "2026-01-02T05:00+19:00", "2026-01-02T09:59:00+2359", "2025-12-31 10:01-23:59", "2026-01-01 09:30-0030"
+    ]
     unreadable = [None, "", "2026", "2026-1-1", "10:00:00", "2026-02-30T00:00:00Z", "2026-01-01T10", "0000-01-01"]
     unreadable += ["2026-01-01T10:00:00.Z", "2026-01-01T10:00:00.1234567Z", "2026-01-01T10:00:60Z", "２０２６-01-01"]
     unreadable += ["2026-01-01T10:00+24:00", "2026-01-01T10:00:00+05:60", "2026-01-01Z", "2026-01-01+01:00"]

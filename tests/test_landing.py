@@ -77,7 +77,9 @@ def test_rich_text_of_any_depth_and_length_loads_embedded_and_paged(spark, tmp_p
                 pages.append({"page_id": len(pages), "resource": resource, "body": body, **owner})
             lists = dict.fromkeys(lists, '{"total":1}')
         fields = f'"created":{day},"updated":{day},"comment":{lists["comment"]},"worklog":{lists["worklog"]}'
-        docs.append({"fetch_id": number, "poll_no": 1, "team_key": "A", "doc": f'{{"id":{number},"fields":{{{fields}}}}}'})
+        docs.append(
+            {"fetch_id": number, "poll_no": 1, "team_key": "A", "doc": f'{{"id":{number},"fields":{{{fields}}}}}'}
+        )
         expected.append([crc32(text.encode()) for text in (f"a {deepest} z", worklog)])
     site = write_site(tmp_path, issue_docs=docs, detail_pages=pages)
     assert_rows(loads.load_comments(spark, site).selectExpr("crc32(body)"), [row[:1] for row in expected])

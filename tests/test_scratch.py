@@ -25,7 +25,17 @@ def test_staging_removes_its_own_folder_and_no_other(spark):
     assert all(file.exists() for file in other)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def cluster(settings):
+    folders = [None]
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.warehouse.dir": "file:/home/someone"}])
+def test_a_cluster_must_name_its_shared_folder(settings):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(cluster(settings))
+
+
+def test_a_shared_warehouse_stands_in_for_the_checkpoint_folder():
+    assert shared_folder(cluster({"spark.sql.warehouse.dir": "hdfs://a/b"})).path == "hdfs://a/b/trackmill-scratch"

@@ -1,5 +1,6 @@
 """Streams that crash after writing a micro-batch, and rows that are delivered again much later."""
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.model import loads, syncs
 from tests.rows import assert_rows
-from trackmill.entities.tables import FIELD_CHANGES, SYNC_RUNS
+from trackmill.entities.tables import FIELD_CHANGES, SPRINT_INTERVALS, SYNC_RUNS
 from trackmill.plans import DEFAULT_OPTIONS
 from trackmill.plans.syncs import stored_issue_values
 from trackmill.sources.landing import JSON_OPTIONS, Landing
@@ -29,7 +30,7 @@ def inbox(spark, tmp_path):
 
 
 def deliver(landing, inbox, name, condition):
-    landing.table("issue_docs").where(condition).write.options(**JSON_OPTIONS).json((inbox.folder / name).path)
+    landing.table(inbox.table).where(condition).write.options(**JSON_OPTIONS).json((inbox.folder / name).path)
 
 
 def crash_after(sink, inbox):
@@ -60,13 +61,40 @@ def test_changes_are_stored_once_through_a_crash_and_a_redelivery(spark, landing
     crash_after(sink, inbox)
     deliver(landing, inbox, "second", "true")
     inbox.drain(sink)
-    assert_rows(warehouse.read(FIELD_CHANGES), loads.load_field_changes(odd_site))
+    assert_rows(warehouse.read(FIELD_CHANGES).drop("source_run_id"), loads.load_field_changes(odd_site))
 
 
 def test_old_copies_that_arrive_last_overwrite_no_interval(spark, landing, inbox, odd_site):
     warehouse = Warehouse(spark)
     for name, condition in [("new", "poll_no > 2"), ("old", "poll_no <= 4")]:
         deliver(landing, inbox, name, condition)
+        if name == "new":
+            crash_after(partial(sinks.upsert_sprint_intervals, landing, warehouse), inbox)
         inbox.drain(partial(sinks.upsert_sprint_intervals, landing, warehouse))
     stored = warehouse.read(sinks.STREAMED_INTERVALS).drop(*sinks.STREAMED_INTERVALS.stamps)
     assert_rows(stored, loads.sprint_membership(odd_site))
+    assert_rows(warehouse.read(SPRINT_INTERVALS).select(stored.columns), loads.sprint_membership(odd_site))
+
+
+@pytest.mark.parametrize("table", ["worklog_feed", "issue_docs"])
+def test_summaries_survive_a_crash_a_redelivery_and_a_backlog_taken_in_parts(spark, landing, inbox, odd_site, table):
+    warehouse, inbox = Warehouse(spark), replace(inbox, table=table, max_batch_bytes=1)
+    sink, result, model = {
+        "worklog_feed": (sinks.track_worklogs, sinks.WORKLOG_STANDINGS, loads.stream_worklog_feed),
+        "issue_docs": (partial(sinks.track_team_activity, landing), sinks.TEAM_ACTIVITY, loads.stream_team_activity),
+    }[table]
+    deliver(landing, inbox, "some", "hash(*) > 0")
+    crash_after(partial(sink, warehouse), inbox)
+    deliver(landing, inbox, "all", "true")
+    restarted = Warehouse(spark, warehouse.root.path)
+    inbox.drain(partial(sink, restarted))
+    assert_rows(restarted.read(result), model(odd_site))
+
+
+def test_team_activity_reads_only_the_days_of_a_batch(spark, landing, capsys):
+    warehouse = Warehouse(spark)
+    sinks.track_team_activity(landing, warehouse, landing.table("issue_docs"))
+    one_day = sinks.on_days_of(spark.sql("SELECT DATE'2026-01-11' AS updated_date"))
+    warehouse.read(sinks.TEAM_UPDATES).where(one_day).explain("formatted")
+    filters = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines() if "Filters: " in line)
+    assert "2026-01-01" in filters["PartitionFilters"] and "2026-01-11" in filters["PushedFilters"]

@@ -2,8 +2,9 @@ import pytest
 
 from tests.rows import assert_rows, collected
 from trackmill.operators.merge import upsert
+from trackmill.storage import warehouse as warehouse_module
 from trackmill.storage.table import Table
-from trackmill.storage.warehouse import PREFILTER_BYTES, ConcurrentWriteError, Warehouse
+from trackmill.storage.warehouse import PREFILTER_BYTES, Warehouse, copy_current_rows
 
 THINGS = Table("things", key="key string", values="size int, note string", kept="origin string, id bigint", serial="id")
 EVENTS = Table("events", key="key string", values="size int", kept="origin string", insert_only=True, nullable_key=True)
@@ -20,7 +21,7 @@ def things(spark):
 
 @pytest.fixture
 def warehouse(spark, tmp_path, things):
-    with Warehouse(spark, str(tmp_path)).transaction() as opened:
+    with Warehouse(spark, str(tmp_path)).new_pass() as opened:
         opened.merge(THINGS, things({"a": 1, "b": 2, "c": 3}))
     return opened
 
@@ -38,7 +39,7 @@ def sizes(warehouse, table=THINGS):
 @pytest.mark.parametrize("prefilter_bytes", ["0", "1000000"])
 def test_upsert_writes_only_changes_and_keeps_provenance(warehouse, things, settings, prefilter_bytes):
     ids = dict(collected(warehouse.read(THINGS).select("key", "id")))
-    with settings({PREFILTER_BYTES: prefilter_bytes}), warehouse.transaction():
+    with settings({PREFILTER_BYTES: prefilter_bytes}), warehouse.new_pass():
         written = warehouse.merge(THINGS, things({"a": 1, "b": None, "d": 4}, "second"))
     assert_rows(written.select("key", "origin", "action"), [("b", "first", "updated"), ("d", "second", "created")])
     assert sizes(warehouse) == {"a": 1, "b": None, "c": 3, "d": 4}
@@ -52,14 +53,15 @@ def test_steps_are_compared_in_turn(spark, warehouse):
     outcome = upsert(warehouse.read(THINGS), incoming, THINGS, steps=["step"])
     actions = [action for _, _, action in sorted(collected(outcome.select("key", "step", "action")))]
     assert actions == ["unchanged", "updated", "updated", "unchanged", "created", "unchanged"]
-    with warehouse.transaction():
+    with warehouse.new_pass():
         warehouse.apply(THINGS, outcome, ["step"])
     assert sizes(warehouse) == {"a": 1, "b": 2, "c": 3, "d": 4}
 
 
 def test_an_insert_only_row_never_changes_even_with_a_null_key(warehouse, things):
-    with warehouse.transaction():
+    with warehouse.new_pass():
         warehouse.merge(EVENTS, things({"a": 1, None: 2}))
+    with warehouse.new_pass():
         warehouse.merge(EVENTS, things({"a": 8, None: 9, "b": 3}, "second"))
     assert_rows(warehouse.read(EVENTS), [("a", 1, "first"), (None, 2, "first"), ("b", 3, "second")])
 
@@ -67,43 +69,41 @@ def test_an_insert_only_row_never_changes_even_with_a_null_key(warehouse, things
 def test_a_patch_clears_supplied_nulls_and_keeps_what_it_omits(spark, warehouse):
     rows = [("a", None, []), ("b", None, ["size"]), ("new", 7, [])]
     patches = spark.createDataFrame(rows, "key string, size int, omitted array<string>")
-    with warehouse.transaction():
+    with warehouse.new_pass():
         assert_rows(warehouse.patch(THINGS, patches).select("key", "size", "note"), [("a", None, "note")])
+    with warehouse.new_pass():
         assert_rows(warehouse.patch(THINGS, patches, create=True).select("key", "note"), [("new", None)])
     assert sizes(warehouse) == {"a": None, "b": 2, "c": 3, "new": 7}
 
 
-def test_a_failed_transaction_leaves_no_trace_in_any_table(warehouse, things):
-    with pytest.raises(KeyboardInterrupt), warehouse.transaction():
+def test_a_failed_pass_leaves_no_trace_in_any_table(warehouse, things):
+    with pytest.raises(KeyboardInterrupt), warehouse.new_pass():
         warehouse.merge(THINGS, things({"a": 9}))
         warehouse.merge(EVENTS, things({"a": 9}))
         assert sizes(warehouse)["a"] == 1
         raise KeyboardInterrupt
-    with warehouse.transaction():
+    with warehouse.new_pass():
         warehouse.merge(THINGS, things({"b": 5}))
     assert sizes(warehouse) == {"a": 1, "b": 5, "c": 3} and sizes(warehouse, EVENTS) == {}
 
 
-def test_of_two_overlapping_jobs_the_second_to_finish_fails_and_can_run_again(warehouse, things):
-    with pytest.raises(ConcurrentWriteError), warehouse.transaction():
-        warehouse.merge(THINGS, things({"a": 8}))
-        with reopened(warehouse).transaction() as rival:
-            rival.merge(THINGS, things({"b": 9}))
-    assert sizes(warehouse) == {"a": 1, "b": 9, "c": 3}
-    with warehouse.transaction():
-        warehouse.merge(THINGS, things({"a": 8}))
-    assert sizes(warehouse) == {"a": 8, "b": 9, "c": 3}
-
-
-@pytest.mark.parametrize("bulk_rows", [1, 20_000])
-def test_folding_and_compacting_keep_the_latest_rows(spark, tmp_path, things, bulk_rows):
-    warehouse, expected = Warehouse(spark, str(tmp_path), max_folders=3), {}
-    for changes in [{f"k{n}": n for n in range(bulk_rows)}, *({"k0": -n, f"new{n % 3}": n} for n in range(1, 6))]:
-        with warehouse.transaction():
-            warehouse.append(THINGS, things(changes).coalesce(1))
-        expected |= changes
-    assert sizes(warehouse) == expected
-    with warehouse.transaction():
-        warehouse.compact(THINGS)
-    assert sizes(warehouse) == expected
-    assert len(warehouse.unused_folders()) == len((warehouse.root / THINGS.name).names()) - 1
+def test_the_documented_plain_query_gives_the_current_rows(spark, warehouse, things):
+    steps = spark.createDataFrame([("a", 5, "", 1), ("a", 6, "", 2)], "key string, size int, note string, step int")
+    with warehouse.new_pass():
+        warehouse.merge(THINGS, steps, steps=["step"])
+    with pytest.raises(KeyboardInterrupt), warehouse.new_pass():
+        warehouse.merge(THINGS, things({"a": 9, "z": 9}))
+        raise KeyboardInterrupt
+    query = warehouse_module.__doc__.split("\n\n")[2].replace("/issues", "/things").replace("issue_id", "key")
+    current = spark.sql(query.replace("/warehouse", warehouse.root.path))
+    assert_rows(current.select("key", "size"), [("a", 6), ("b", 2), ("c", 3)])
+
+
+def test_a_copy_holds_only_the_current_rows_and_goes_on_numbering(spark, warehouse, tmp_path, things):
+    for size in (7, 8):
+        with warehouse.new_pass():
+            warehouse.merge(THINGS, things({"a": size}))
+    copy_current_rows(warehouse, [THINGS, EVENTS], f"{tmp_path}/copy")
+    assert_rows(spark.read.parquet(f"{tmp_path}/copy/things").select(THINGS.columns), collected(warehouse.read(THINGS)))
+    with Warehouse(spark, f"{tmp_path}/copy").new_pass() as copy:
+        assert_rows(copy.merge(THINGS, things({"d": 4})).select("id"), [(4,)])

@@ -13,24 +13,26 @@ from pyspark.sql import DataFrame
 
 from trackmill.entities.tables import ALL_TABLES
 from trackmill.plans.catalog import JOBS
-from trackmill.plans.publish import PUBLISHED_TABLES, publish_warehouse
+from trackmill.plans.publish import PUBLISHED_TABLES, publish_keyed, publish_warehouse
 from trackmill.reports.marts import REPORTS, Marts
 from trackmill.session import build_session
 from trackmill.sources.landing import DEFAULT_FIELDS, CustomFields, Landing
 from trackmill.storage.database import Database
 from trackmill.storage.files import Location
-from trackmill.storage.warehouse import Warehouse
+from trackmill.storage.warehouse import Warehouse, copy_current_rows
 from trackmill.streaming import sinks
 from trackmill.streaming.inbox import Inbox
 from trackmill.sync.bookkeeping import EXIT_CLEAN, EXIT_CRASHED
 from trackmill.sync.jobs import Sync, SyncResult, open_warehouse
-from trackmill.sync.options import Mode, SyncOptions
+from trackmill.sync.options import Mode, SyncOptions, Trigger
+from trackmill.sync.relational import KEYED, KeyedTables
 from trackmill.sync.teams import UnknownTeamError, named_team, team_preview
 
 log = logging.getLogger("trackmill")
 
 _PREVIEW_ROWS = 200
-_STREAMS = ("issues", "field-changes", "sprint-membership", "team-activity", "worklog-feed")
+_ORDERED_STREAMS = ("issues", "field-changes")
+_STREAMS = (*_ORDERED_STREAMS, "sprint-membership", "team-activity", "worklog-feed")
 
 
 def _landing(args: argparse.Namespace) -> Landing:
@@ -45,6 +47,7 @@ def _options(args: argparse.Namespace) -> SyncOptions:
         team_keys=args.teams and tuple(args.teams),
         default_start=args.default_start,
         polls_per_pass=args.polls_per_pass,
+        trigger=Trigger.MANUAL if args.manual else Trigger.SCHEDULED,
     )
 
 
@@ -91,6 +94,8 @@ def list_teams(args: argparse.Namespace) -> None:
 
 def stream(args: argparse.Namespace) -> None:
     """Load deliveries from an inbox folder as a stream, resuming from its saved progress."""
+    if args.max_batch_bytes and args.name in _ORDERED_STREAMS:
+        raise ValueError(f"the stream {args.name} needs whole polls in order, so its batches cannot be cut")
     landing = _landing(args)
     warehouse = open_warehouse(landing, args.warehouse)
     sink = {
@@ -101,7 +106,8 @@ def stream(args: argparse.Namespace) -> None:
         "worklog-feed": partial(sinks.track_worklogs, warehouse),
     }[args.name]
     table = "worklog_feed" if args.name == "worklog-feed" else "issue_docs"
-    inbox = Inbox(table, Location(args.spark, args.inbox), warehouse.root / "_streams" / args.name, args.format)
+    progress = warehouse.root / "_streams" / args.name
+    inbox = Inbox(table, Location(args.spark, args.inbox), progress, args.format, args.max_batch_bytes)
     inbox.follow(sink, args.every).awaitTermination()
 
 
@@ -119,21 +125,32 @@ def enrich(args: argparse.Namespace) -> None:
     _marts(args).fill_derived_columns()
 
 
+def _database(args: argparse.Namespace) -> Database:
+    settings = json.loads(Path(args.connection).read_text())
+    return Database(args.spark, settings.pop("url"), settings)
+
+
+def assign_keys(args: argparse.Namespace) -> None:
+    """Update the tables with integer keys and, given a connection, send their changes to a SQL database."""
+    keyed = KeyedTables(Warehouse(args.spark, args.warehouse), _landing(args).table("teams"))
+    keyed.update()
+    if args.connection:
+        for name, sent in publish_keyed(keyed, _database(args), args.prefix).items():
+            print(f"{name}: {sent.inserted} inserted, {sent.updated} updated, {sent.row_count} in all")
+
+
 def publish(args: argparse.Namespace) -> None:
     """Send the warehouse's new and changed rows to the tables of a SQL database."""
-    settings = json.loads(Path(args.connection).read_text())
-    database = Database(args.spark, settings.pop("url"), settings)
+    database = _database(args)
     chosen = [table for table in PUBLISHED_TABLES if not args.tables or table.name in args.tables]
     for name, sent in publish_warehouse(Warehouse(args.spark, args.warehouse), database, chosen, args.prefix).items():
         print(f"{name}: {sent} rows sent")
 
 
 def compact(args: argparse.Namespace) -> None:
-    """Rewrite each table as one folder, and list the folders that are no longer needed."""
-    with Warehouse(args.spark, args.warehouse).transaction() as warehouse:
-        for table in (*ALL_TABLES, *sinks.STREAM_TABLES):
-            warehouse.compact(table)
-    print(*warehouse.unused_folders(), sep="\n")
+    """Copy the current rows of all tables into a new warehouse, which can then take the old one's place."""
+    known = (*ALL_TABLES, *KEYED.values(), *sinks.STREAM_TABLES)
+    copy_current_rows(Warehouse(args.spark, args.warehouse), known, args.output)
 
 
 def run(args: argparse.Namespace) -> None:
@@ -162,13 +179,16 @@ def _parser() -> argparse.ArgumentParser:
     syncing = _Parser(add_help=False, parents=[data, warehouse])
     syncing.add_argument("--default-start", type=date.fromisoformat, help="for teams without a start date")
     syncing.add_argument("--polls-per-pass", type=int, default=SyncOptions.polls_per_pass)
+    syncing.add_argument("--manual", action="store_true", help="audit the run as MANUAL, not as SCHEDULED")
     backfill = _Parser(add_help=False)
     backfill.add_argument("--backfill", action="store_true", help="ignore the marks and reload all polls")
     output = _Parser(add_help=False)
     output.add_argument("--output", help="new folder for the result as Parquet; without it, a preview is shown")
 
     parser = _Parser(prog="trackmill", description=__doc__)
-    parser.set_defaults(backfill=False, teams=None, default_start=None, polls_per_pass=SyncOptions.polls_per_pass)
+    parser.set_defaults(
+        backfill=False, manual=False, teams=None, default_start=None, polls_per_pass=SyncOptions.polls_per_pass
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -186,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--inbox", required=True, help="folder that receives the deliveries")
     streaming.add_argument("--format", choices=("parquet", "json"), default="parquet")
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    streaming.add_argument("--max-batch-bytes", type=int, help="take a backlog in parts of about this size")
     command(report, data, warehouse, output).add_argument("name", choices=REPORTS)
     command(enrich, data, warehouse)
     publishing = command(publish, warehouse)
@@ -193,7 +214,10 @@ def _parser() -> argparse.ArgumentParser:
     names = [table.name for table in PUBLISHED_TABLES]
     publishing.add_argument("--table", dest="tables", action="append", choices=names, help="default: all")
     publishing.add_argument("--prefix", default="", help="schema or prefix of the database's table names")
-    command(compact, warehouse)
+    keying = command(assign_keys, data, warehouse)
+    keying.add_argument("--connection", help="JSON file with the JDBC url and properties")
+    keying.add_argument("--prefix", default="", help="schema or prefix of the database's table names")
+    command(compact, warehouse).add_argument("--output", required=True, help="new folder for the copy")
     command(run, data, output).add_argument("name", choices=sorted(JOBS), metavar="job")
     return parser
 

@@ -133,9 +133,11 @@ def described_keys(fact: DataFrame, dimensions: Mapping[Table, DataFrame]) -> Da
 
 
 def require_distinct_keys(dimensions: Mapping[Table, DataFrame]) -> None:
-    """Raise if two rows of one dimension have the same surrogate key."""
-    keys = union_all(rows.selectExpr(f"'{table.name}' AS name", "ref") for table, rows in dimensions.items())
-    shared = summarize(keys, ["name", "ref"], "count(*) AS holders").where("holders > 1").first()
+    """Raise if two rows of one dimension have the same surrogate key. A row may come in several versions."""
+    keys = union_all(
+        rows.selectExpr(f"'{table.name}' AS name", "ref", f"{table.key[0]} AS id") for table, rows in dimensions.items()
+    )
+    shared = summarize(keys, ["name", "ref"], "count(DISTINCT id) AS holders").where("holders > 1").first()
     if shared:
         raise BrokenKeyError(f"{shared.holders} rows of {shared.name} have the surrogate key {shared.ref}")
 

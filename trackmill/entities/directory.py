@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from trackmill.functions.text import digits_as_number, enum_name
 from trackmill.functions.times import instant
-from trackmill.operators.grouping import last_per
+from trackmill.operators.grouping import last_per, summarize
 from trackmill.operators.periods import always
 from trackmill.sources import shapes
 from trackmill.sources.pages import PAGE_ORDER, page_entries, read_value_pages, site_resource, sprint_entries
@@ -29,6 +29,13 @@ def listed_boards(board_listings: DataFrame) -> DataFrame:
     return last_per(boards, ["board_id"], ["poll_no", "fetch_id"], ["board_name", "board_type"])
 
 
+def project_boards(board_listings: DataFrame) -> DataFrame:
+    """Each ``project_key`` with the boards of the last poll that listed any under it."""
+    listed = board_listings.select("project_key", "poll_no", "board_id").dropna()
+    last_polls = summarize(listed, ["project_key"], "max(poll_no) AS poll_no")
+    return listed.join(last_polls, ["project_key", "poll_no"]).drop("poll_no").distinct()
+
+
 def _sprint_entries(sprint_pages: DataFrame) -> DataFrame:
     return sprint_entries(read_value_pages(sprint_pages, shapes.SPRINT)).where("sprint_id IS NOT NULL")
 

@@ -85,12 +85,6 @@ def resolved_pointers(batch: IssueBatch, known: DataFrame, key_holders: DataFram
     )
 
 
-def pointer_patches(pointers: DataFrame) -> DataFrame:
-    """``resolved_pointers`` as patches of the issue table that never clear a stored pointer."""
-    omitted = "array(IF(parent_id IS NULL, 'parent_id', NULL), IF(epic_id IS NULL, 'epic_id', NULL))"
-    return pointers.selectExpr("*", f"array_compact({omitted}) AS omitted")
-
-
 def issue_pointers(batch: IssueBatch, known: DataFrame, stored_issues: DataFrame) -> DataFrame:
     """``known_issues`` with ``issue_key``, and with each one's pointers: the resolved ones, else the stored."""
     resolved = resolved_pointers(batch, known, known)

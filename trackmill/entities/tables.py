@@ -54,7 +54,7 @@ SPRINTS = Table(
     **_SOFT_DELETE,
 )
 
-# The pointers are set in a second pass. Another application owns description and is_deleted.
+# The pointers are set only when they resolve. Another application owns description and is_deleted.
 ISSUES = Table(
     "issues",
     key="issue_id string",
@@ -73,7 +73,7 @@ FIELD_CHANGES = Table(
     key="issue_id string, changelog_id string, field_name string",
     values="""field_id string, field_type string, from_id string, from_value string, to_id string,
         to_value string, changed_at timestamp, author_id string""",
-    kept="source_poll int",
+    kept="source_poll int, source_run_id bigint",
     insert_only=True,
     nullable_key=True,
 )
@@ -133,8 +133,9 @@ LINK_IDS = Table("link_ids", key="link_id string", insert_only=True)
 
 QUARANTINE = Table(
     "quarantine",
-    key="fetch_id bigint, reason string",
-    values="poll_no int, team_key string, issue_id string, doc string",
+    key="fetch_id bigint",
+    values="""poll_no int, team_key string, issue_id string, issue_key string, reason string, holder_id string,
+        doc string""",
     insert_only=True,
 )
 

@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackmill.functions.text import quoted_text
+
 # The most rows, of a few ids and numbers each, that are broadcast on the strength of a count.
 MAX_BROADCAST_ROWS = 100_000
 
-# A key filter has at most this many words of 64 bits, whatever the number of keys: 32 MiB.
+# A key filter has at most this many words of 64 bits, whatever the number of keys: 64 MiB with their numbers.
 _FILTER_WORDS = 2**22
 
+# Up to this many keys are written into the scan's own filter instead, so that it can skip files and pages.
+_PUSHED_KEYS = 2_000
+
 
 def _may_broadcast(spark: SparkSession, rows: int | None) -> bool:
     if rows is None or rows > MAX_BROADCAST_ROWS:
@@ -55,6 +60,10 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     one bit of a filter of fixed size, so more keys make it less selective but never larger; ten million let
     about four percent of the other rows through. The key types must be equal.
     """
+    if len(keys) == 1 and wanted.select(*keys).dtypes[0][1] == "string":
+        few = [key for (key,) in wanted.select(*keys).distinct().take(_PUSHED_KEYS + 1)]
+        if len(few) <= _PUSHED_KEYS and None not in few:
+            return rows.where(f"{keys[0]} IN ({', '.join(map(quoted_text, few))})" if few else "false")
     hashed = f"xxhash64({', '.join(keys)})"
     word = f"pmod(shiftright({hashed}, 6), {_FILTER_WORDS}) AS _word"
     bit = f"shiftleft(1L, int({hashed} & 63))"

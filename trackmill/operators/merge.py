@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trackmill.operators.joins import join_null_safe
 from trackmill.storage.table import Table
 
-SUPERSEDED = "_superseded"
+SUPERSEDED = "superseded"
 _DIFFERS = "_differs"
 
 
@@ -117,6 +117,16 @@ def patch(stored: DataFrame, patches: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def filled_in(outcome: DataFrame, values: DataFrame, table: Table) -> DataFrame:
+    """The outcome with some kept columns set from ``values``, one row per key. Null keeps; no action changes."""
+    filled = [column for column in values.columns if column not in table.key]
+    joined = _join_on_key(outcome, values.selectExpr(*table.key, f"{_row(filled)} AS _new"), table, "left")
+    merged = {column: f"coalesce(_new.{column}, {column})" for column in filled}
+    changed = " OR ".join(f"NOT ({value} <=> {column})" for column, value in merged.items())
+    columns = merged | {_DIFFERS: f"{_DIFFERS} OR {changed}"}
+    return joined.selectExpr(*(f"{columns.get(column, column)} AS {column}" for column in outcome.columns))
+
+
 def rows_to_write(outcome: DataFrame, table: Table, steps: Sequence[str] = ()) -> DataFrame:
     """The rows of an outcome that change the table. With ``steps``, all but a key's last are superseded."""
     rows = outcome.where(_DIFFERS).drop(_DIFFERS)

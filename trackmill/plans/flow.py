@@ -1,6 +1,6 @@
 """Reports on how issues move and change, straight from the landed documents."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from trackmill.plans import DEFAULT_AS_OF
 from trackmill.reports import flow
 from trackmill.sources.batch import IssueBatch
 from trackmill.sources.landing import DEFAULT_FIELDS, CustomFields, Landing
-from trackmill.storage.scratch import write_table
+from trackmill.storage.scratch import checkpoint, write_table
 
 
 def _status_batch(landing: Landing, *columns: str) -> IssueBatch:
@@ -42,6 +42,15 @@ def cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.monthly_cycle_times(batch.latest("team_key", "created_at", "resolved_at"), _spells(batch), statuses)
 
 
+def aging_work_in_progress(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How old each issue in progress is when the day ``as_of`` begins, ranked against its team's cycle times."""
+    landing = Landing(spark, data_dir)
+    batch = _status_batch(landing, "resolved_at", STATUS.embedded_as)
+    statuses = checkpoint(overlaid(STATUS, landing.table("site_pages"), batch))
+    issues = batch.latest("team_key", "status_id", "created_at", "resolved_at")
+    return flow.aging_work(issues, _spells(batch), statuses, datetime.combine(as_of, time.min))
+
+
 def approx_status_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of how long issues stay in each status, per team and for the whole site."""
     return flow.status_time_percentiles(_spells(_status_batch(Landing(spark, data_dir))))

@@ -27,7 +27,7 @@ from trackmill.sync.loading import Merge, link_merge, merge_of, run_merges
 
 def _load(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Merge the rows and return the table's key and values as they are then stored."""
-    with warehouse.transaction():
+    with warehouse.new_pass():
         warehouse.merge(table, rows)
     return warehouse.read(table).selectExpr(*table.key, *table.values)
 
@@ -60,7 +60,7 @@ def merge_issues(
     warehouse = open_warehouse(landing, warehouse_dir, [tables.ISSUES])
     fetched = issue_rows(IssueBatch.scan(landing, *ISSUE_COLUMNS), landing.table("teams"))
     outcome = checkpoint(upsert(warehouse.read(tables.ISSUES), fetched.where("team_id IS NOT NULL"), tables.ISSUES))
-    with warehouse.transaction():
+    with warehouse.new_pass():
         warehouse.apply(tables.ISSUES, outcome)
     merged = warehouse.read(tables.ISSUES).join(outcome.select("issue_id", "action"), "issue_id", "left")
     return merged.selectExpr("* EXCEPT (last_poll, action)", "coalesce(action, 'kept') AS action")
@@ -69,9 +69,9 @@ def merge_issues(
 def load_field_changes(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Every change of an issue's field, stored once with the poll that first brought it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    with warehouse.transaction():
+    with warehouse.new_pass():
         warehouse.merge(tables.FIELD_CHANGES, field_changes(IssueBatch.read(Landing(spark, data_dir), "histories")))
-    return warehouse.read(tables.FIELD_CHANGES)
+    return warehouse.read(tables.FIELD_CHANGES).drop("source_run_id")
 
 
 def load_comments(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -89,8 +89,9 @@ def load_worklogs(spark: SparkSession, data_dir: str, *, warehouse_dir: str | No
 def apply_worklog_deletions(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """The worklogs, with those marked as deleted that the deletion feed names after their last update."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
-    with warehouse.transaction():
+    with warehouse.new_pass():
         warehouse.merge(tables.WORKLOGS, children.worklogs(IssueBatch.read(landing, "worklogs")))
+    with warehouse.new_pass():
         patches = deletion_patches(warehouse.read(tables.WORKLOGS), feed_entries(landing.table("worklog_feed")))
         warehouse.patch(tables.WORKLOGS, patches)
     return warehouse.read(tables.WORKLOGS).selectExpr(
@@ -107,7 +108,7 @@ def load_attachments(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
 def load_labels(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Load the label dimension and its bridge to issues; returns the bridge, with each label's key."""
     batch, warehouse = IssueBatch.read(Landing(spark, data_dir), "labels"), Warehouse(spark, warehouse_dir)
-    with warehouse.transaction():
+    with warehouse.new_pass():
         dimension = merge_of(warehouse, tables.LABELS, lambda: children.labels(batch))
         bridge = merge_of(warehouse, tables.ISSUE_LABELS, lambda: children.issue_labels(batch))
         run_merges(warehouse, [dimension, bridge])
@@ -118,7 +119,7 @@ def load_labels(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None
 def load_components(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Load the component dimension and its bridge to issues; returns the bridge joined to the dimension."""
     batch, warehouse = IssueBatch.read(Landing(spark, data_dir), "components"), Warehouse(spark, warehouse_dir)
-    with warehouse.transaction():
+    with warehouse.new_pass():
         dimension = merge_of(warehouse, tables.COMPONENTS, lambda: children.components(batch))
         bridge = merge_of(warehouse, tables.ISSUE_COMPONENTS, lambda: children.issue_components(batch))
         run_merges(warehouse, [dimension, bridge])
@@ -130,14 +131,14 @@ def load_issue_links(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
     """One directed edge per link between known issues, whichever end reported it."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
     batch = IssueBatch.read(landing, "links")
-    with warehouse.transaction():
+    with warehouse.new_pass():
         link_merge(warehouse, batch, known_issues(batch, landing.table("stored_issues")))()
     return warehouse.read(tables.LINKS).selectExpr("link_id", *tables.LINKS.key, "direction")
 
 
 def user_dimension(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Everyone who is an issue's assignee, reporter or creator, or wrote a change, file, comment or worklog."""
-    batch = IssueBatch.read(Landing(spark, data_dir), *USER_COLUMNS)
+    batch = IssueBatch.read(Landing(spark, data_dir), *USER_COLUMNS, with_content=False)
     return _load(Warehouse(spark, warehouse_dir), tables.USERS, mentioned_users(batch))
 
 
@@ -153,7 +154,7 @@ def overlay_embedded_dimensions(spark: SparkSession, data_dir: str, *, warehouse
     """Issue types, statuses and priorities from the site's lists and from issues, so that no id dangles."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
     batch = IssueBatch.read(landing, *dimensions.DIMENSION_COLUMNS)
-    with warehouse.transaction():
+    with warehouse.new_pass():
         run_merges(warehouse, _overlay_merges(warehouse, landing, batch))
     stored = dimensions.stacked(warehouse.read(each.table) for each in dimensions.DIMENSIONS)
     return stored.selectExpr(*dimensions.LISTING_COLUMNS, "source", "source_poll AS poll_no")
@@ -172,8 +173,8 @@ def resolve_dimension_keys(
     Returns each issue's keys and the names to which they lead.
     """
     landing, warehouse = Landing(spark, data_dir, fields), Warehouse(spark, warehouse_dir)
-    batch = IssueBatch.read(landing, *ISSUE_COLUMNS, *dimensions.DIMENSION_COLUMNS, *USER_COLUMNS)
-    with warehouse.transaction():
+    batch = IssueBatch.read(landing, *ISSUE_COLUMNS, *dimensions.DIMENSION_COLUMNS, *USER_COLUMNS, with_content=False)
+    with warehouse.new_pass():
         users = merge_of(warehouse, tables.USERS, lambda: mentioned_users(batch))
         run_merges(warehouse, [users, *_overlay_merges(warehouse, landing, batch)])
         stored = {table: warehouse.read(table) for table in set(dimensions.ROLES.values())}

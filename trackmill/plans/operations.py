@@ -76,7 +76,7 @@ def advance_watermark(
             "coalesce(fetched, 0) AS fetched",
         )
     )
-    with warehouse.transaction():
+    with warehouse.new_pass():
         warehouse.patch(SYNC_STATE, state_patches(run).drop("last_run_id"), create=True)
     state = warehouse.read(SYNC_STATE).drop("state_id", "last_run_id")
     return state.join(run.selectExpr(*SYNC_STATE.key, "fetched"), SYNC_STATE.key, "left")

@@ -44,9 +44,9 @@ def scan_issues(
         "IF(verdict = 'SOUND', NULL, doc) AS doc",
     )
     verdicts = checkpoint(verdicts.distinct())
-    with Warehouse(spark, warehouse_dir).transaction() as warehouse:
+    with Warehouse(spark, warehouse_dir).new_pass() as warehouse:
         unsound = verdicts.where("verdict != 'SOUND'").withColumnRenamed("verdict", "reason")
-        warehouse.merge(QUARANTINE, unsound.selectExpr(*QUARANTINE.columns))
+        warehouse.merge(QUARANTINE, unsound.selectExpr("*", "NULL AS holder_id").select(QUARANTINE.columns))
     return verdicts.drop("doc")
 
 

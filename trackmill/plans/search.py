@@ -1,7 +1,8 @@
 """Searches and lookups over the landed data. An argument that is None or empty does not narrow a search."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import UTC, date, datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +38,12 @@ from trackmill.storage.scratch import write_table
 SEARCHABLE = ("type_id", "status_id", "priority_id", "summary", "assignee_id", "reporter_id", "resolved_at", "labels")
 
 
-def find_issues(landing: Landing, clause: Clause) -> DataFrame:
-    """The issues whose last copy meets a clause; a match in an older copy does not count."""
-    batch = IssueBatch.scan(landing, *SEARCHABLE)
+def find_issues(landing: Landing, clause: Clause, tested: Collection[str] = SEARCHABLE) -> DataFrame:
+    """The issues whose last copy meets a clause on the ``tested`` columns; a match in an older copy does not count."""
+    batch = IssueBatch.scan(landing, "status_id", "priority_id", *tested)
     # Testing each copy before the shuffle leaves the tested columns behind.
-    tested = batch.with_copies(batch.copies.withColumn("matches", F.lit(True) if clause is None else clause))
-    latest = tested.latest("issue_key", "team_key", "status_id", "priority_id", "updated_at", "matches")
+    judged = batch.with_copies(batch.copies.withColumn("matches", F.lit(True) if clause is None else clause))
+    latest = judged.latest("issue_key", "team_key", "status_id", "priority_id", "updated_at", "matches")
     return latest.where("matches").drop("matches")
 
 
@@ -62,7 +63,7 @@ def search_issues(
         one_of("priority_id", priority_ids),
         has_any("labels", labels),
     )
-    return find_issues(Landing(spark, data_dir), all_of(in_period("updated_at", since), watched))
+    return find_issues(Landing(spark, data_dir), all_of(in_period("updated_at", since), watched), ["labels"])
 
 
 def _worklogs(landing: Landing) -> DataFrame:
@@ -152,6 +153,39 @@ def search_projects(
     )
 
 
+def browse_project_sprints(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    order_by: Literal["key", "name"] = "key",
+    descending: bool = True,
+    projects: Collection[str] = (),
+    search: Callable[[SparkSession, str], DataFrame] | None = search_issues,
+) -> DataFrame:
+    """From each project through its boards and their sprints to the sprints' issues that a ``search`` job finds.
+
+    ``projects`` narrows the walk to some keys or ids; ``project_pos`` still counts the whole directory, in the
+    chosen order with nulls last. Without a search, every fetched issue counts. A shared board or sprint comes under
+    each of its holders.
+    """
+    landing, sorted_by = Landing(spark, data_dir), {"key": "project_key", "name": "name"}[order_by]
+    order = [(F.desc_nulls_last if descending else F.asc_nulls_last)(sorted_by), "project_id"]
+    numbered = number_rows(directory.listed_projects(landing.table("site_pages")), "project_pos", order, start=1)
+    chosen = matching(numbered, any_of(one_of("project_key", projects), one_of("project_id", projects)))
+    pages = landing.table("sprint_pages")
+    paths = (
+        chosen.selectExpr("project_id", "project_key", "int(project_pos) AS project_pos")
+        .join(directory.project_boards(landing.table("board_listings")), "project_key")
+        .join(directory.board_sprints(pages).select("board_id", "sprint_id"), "board_id")
+        .join(directory.listed_sprints(pages).selectExpr("sprint_id", "name AS sprint_name"), "sprint_id")
+    )
+    found = search(spark, data_dir) if search else find_issues(landing, None, ())
+    pairs = directory.sprint_issues(landing.table("sprint_listings")).select("sprint_id", "issue_id")
+    walked = join_hot(join_hot(pairs, found, ["issue_id"]), paths, ["sprint_id"])
+    described = "project_key", "project_pos", "sprint_name", "issue_key", "status_id"
+    return walked.select("project_id", "board_id", "sprint_id", "issue_id", *described)
+
+
 def search_users(
     spark: SparkSession, data_dir: str, *, text: str | None = "lo", account_ids: Collection[str] = ("bot-0001",)
 ) -> DataFrame:

@@ -49,6 +49,12 @@ def sprint_velocity(spark: SparkSession, data_dir: str, *, fields: CustomFields
     return sprints.velocity(flagged, history.closed_windows)
 
 
+def sprint_carryover(spark: SparkSession, data_dir: str, *, fields: CustomFields = DEFAULT_FIELDS) -> DataFrame:
+    """The unfinished issues of each closed sprint, the sprint that took each over, and how often it was left over."""
+    history = SprintHistory(Landing(spark, data_dir, fields), *_PROGRESS)
+    return sprints.carryover(checkpoint(history.intervals), history.closed_windows, history.batch.latest(*_PROGRESS))
+
+
 def sprint_burndown(spark: SparkSession, data_dir: str, *, fields: CustomFields = DEFAULT_FIELDS) -> DataFrame:
     """Each sprint's scope and remaining work, in issues and points, for every day that it ran."""
     history = SprintHistory(Landing(spark, data_dir, fields), *_PROGRESS)

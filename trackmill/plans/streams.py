@@ -39,7 +39,7 @@ def stream_field_changes(
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
     in_order = by_poll(landing.polls("issue_docs"), deliveries)
     replay(landing, "issue_docs", in_order, partial(sinks.append_field_changes, landing, warehouse))
-    return warehouse.read(FIELD_CHANGES)
+    return warehouse.read(FIELD_CHANGES).drop("source_run_id")
 
 
 def stream_sprint_membership(

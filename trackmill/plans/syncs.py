@@ -20,7 +20,8 @@ from trackmill.storage.warehouse import Warehouse
 from trackmill.sync import loading
 from trackmill.sync.bookkeeping import change_counts
 from trackmill.sync.jobs import INHERITED, Sync, open_warehouse
-from trackmill.sync.options import Mode, SyncOptions
+from trackmill.sync.options import Mode, SyncOptions, Trigger
+from trackmill.sync.relational import KeyedTables
 from trackmill.sync.teams import UnknownTeamError, named_team, with_marks
 
 log = logging.getLogger(__name__)
@@ -63,6 +64,55 @@ def sync_all(
     )
 
 
+def sync_audit_counters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    options: SyncOptions = DEFAULT_OPTIONS,
+    fields: CustomFields = DEFAULT_FIELDS,
+) -> DataFrame:
+    """The scheduled run. Returns what each scope fetched, really created, really changed and rejected."""
+    result = _sync(Landing(spark, data_dir, fields), warehouse_dir, options).everything()
+    counters = (f"records_{what}" for what in ("fetched", "created", "updated", "deleted", "failed"))
+    return result.audit.select("poll_no", "team_key", "entity_type", "status", *counters)
+
+
+def sync_foreign_keys(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    options: SyncOptions = DEFAULT_OPTIONS,
+    fields: CustomFields = DEFAULT_FIELDS,
+) -> DataFrame:
+    """The scheduled run, carried on into tables with integer keys. Returns how many rows refer to each key."""
+    sync = _sync(Landing(spark, data_dir, fields), warehouse_dir, options)
+    sync.everything()
+    keyed = KeyedTables(sync.warehouse, sync.landing.table("teams"))
+    keyed.update()
+    return keyed.reference_counts()
+
+
+def sync_run_provenance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trigger: Trigger = Trigger.MANUAL,
+    warehouse_dir: str | None = None,
+    options: SyncOptions = DEFAULT_OPTIONS,
+    fields: CustomFields = DEFAULT_FIELDS,
+) -> DataFrame:
+    """A run and then a backfill. Returns each field change with the run that stored it, which shows the missed ones."""
+    sync = _sync(Landing(spark, data_dir, fields), warehouse_dir, replace(options, trigger=trigger))
+    sync.everything()
+    replace(sync, options=replace(sync.options, mode=Mode.BACKFILL)).everything()
+    about_run = ["poll_no", "team_key", "triggered_by", "status"]
+    runs = sync.warehouse.read(tables.SYNC_RUNS).selectExpr("run_id AS source_run_id", *about_run)
+    traced = join_hot(sync.warehouse.read(tables.FIELD_CHANGES), runs, ["source_run_id"], "left")
+    return traced.select(*tables.FIELD_CHANGES.key, "changed_at", "to_value", "source_run_id", *about_run)
+
+
 def sync_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -131,6 +181,34 @@ def sync_issues_incremental(
     return stored_issue_values(sync.warehouse)
 
 
+def sync_pointers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    options: SyncOptions = DEFAULT_OPTIONS,
+    fields: CustomFields = DEFAULT_FIELDS,
+) -> DataFrame:
+    """The issue sync. Returns each issue's parent and epic, as looked up among the issues stored by each poll."""
+    sync = _sync(Landing(spark, data_dir, fields), warehouse_dir, options, _ISSUES_AND_STATE)
+    sync.issues()
+    return sync.warehouse.read(tables.ISSUES).select("issue_id", "issue_key", "parent_id", "epic_id")
+
+
+def sync_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    options: SyncOptions = DEFAULT_OPTIONS,
+    fields: CustomFields = DEFAULT_FIELDS,
+) -> DataFrame:
+    """The issue sync. Returns its quarantine: every faulty, clashing or rejected copy, with its reason and text."""
+    sync = _sync(Landing(spark, data_dir, fields), warehouse_dir, options, _ISSUES_AND_STATE)
+    sync.issues()
+    return sync.warehouse.read(tables.QUARANTINE)
+
+
 def _row_counts(warehouse: Warehouse, counted: Sequence[Table]) -> DataFrame:
     return union_all(
         warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count") for table in counted
@@ -178,7 +256,7 @@ def sync_resume_after_stop(spark: SparkSession, data_dir: str, *, options: SyncO
     sync.issues(polls[:-1])
     for last_pass in sync.passes(["ISSUES"], polls[-1:]):
         last_pass.begin()
-        with suppress(_RehearsedStop), sync.warehouse.transaction():
+        with suppress(_RehearsedStop), sync.warehouse.new_pass():
             last_pass.load_entities()
             raise _RehearsedStop
 
@@ -226,7 +304,7 @@ def sync_replay_unchanged(spark: SparkSession, data_dir: str, *, fields: CustomF
     ]
     tallies = []
     for pass_no in (1, 2):
-        with warehouse.transaction():
+        with warehouse.new_pass():
             written = loading.run_merges(warehouse, merges)
         for table in tables.FACT_TABLES:
             rows = union_all([written[table].select("action"), warehouse.read(table).selectExpr("'stored' AS action")])
@@ -250,10 +328,10 @@ def run_counters(spark: SparkSession, data_dir: str, *, fields: CustomFields = D
     batch = IssueBatch.read(landing.replacing("issue_docs", docs), *loading.FACT_COLUMNS)
     warehouse = open_warehouse(landing, None, [tables.ISSUES])
     merges = [
-        loading.issue_merge(warehouse, batch, teams, pointers=False),
+        loading.issue_merge(warehouse, batch, teams, loading.issues_in_play(warehouse, batch.copies).rows),
         *loading.child_merges(warehouse, batch, listed_sprint_ids(landing.table("sprint_pages")), loading.BY_POLL),
     ]
-    with warehouse.transaction():
+    with warehouse.new_pass():
         written = loading.run_merges(warehouse, merges)
     scope = ["poll_no", "team_key"]
     fetched = summarize(batch.copies, scope, "count(DISTINCT fetch_id) AS fetched")

@@ -9,9 +9,18 @@ from trackmill.entities.changes import CHANGE_ORDER
 from trackmill.functions.times import days_between, first_midnight, moment, seconds_between, utc_month
 from trackmill.operators.grouping import summarize, union_all
 from trackmill.operators.joins import join_hot
-from trackmill.operators.ordering import following, group_sum, highest_before, in_order, position, previous
+from trackmill.operators.ordering import (
+    following,
+    group_sum,
+    highest_before,
+    in_order,
+    position,
+    previous,
+    running_sum,
+)
 from trackmill.operators.percentiles import nearest_rank
 from trackmill.sources.documents import FETCH_ORDER
+from trackmill.storage.scratch import checkpoint
 
 # The status category of work that has started and is not finished.
 IN_PROGRESS = "indeterminate"
@@ -85,21 +94,52 @@ def daily_status_counts(spells: DataFrame, last_date: date) -> DataFrame:
     )
 
 
+def _in_progress(rows: DataFrame, statuses: DataFrame) -> DataFrame:
+    working = statuses.where(f"category_key = '{IN_PROGRESS}'").selectExpr("id AS status_id")
+    return join_hot(rows, working, ["status_id"], "left_semi")
+
+
+def _work_starts(spells: DataFrame, statuses: DataFrame) -> DataFrame:
+    return summarize(_in_progress(spells, statuses), ["issue_id"], "min(entered_at) AS started_at")
+
+
+def aging_work(issues: DataFrame, spells: DataFrame, statuses: DataFrame, now: datetime) -> DataFrame:
+    """The age of each unresolved issue in progress, and the share of its team's cycle times that are shorter.
+
+    Ages and cycle times are sorted together, so no issue is paired with its peers.
+    """
+    started = checkpoint(issues.join(_work_starts(spells, statuses), "issue_id", "left"))
+    finished = started.where("resolved_at >= created_at AND started_at <= resolved_at").selectExpr(
+        "team_key", "unix_micros(resolved_at) - unix_micros(started_at) AS micros", "1 AS is_peer"
+    )
+    aging = _in_progress(started.where("resolved_at IS NULL"), statuses).selectExpr(
+        "issue_id", "team_key", "status_id", "coalesce(started_at, created_at) AS started_at"
+    )
+    ages = aging.selectExpr("*", f"unix_micros({moment(now)}) - unix_micros(started_at) AS micros", "0 AS is_peer")
+    ranked = in_order(
+        union_all([ages, finished]),
+        ["team_key"],
+        ["micros", "is_peer"],
+        faster=running_sum("is_peer"),
+        peers=group_sum("is_peer"),
+    )
+    age = f"{days_between('started_at', moment(now))} AS age_days"
+    return ranked.where("is_peer = 0").selectExpr(
+        *aging.columns, age, "peers", "try_divide(faster, peers) AS faster_share"
+    )
+
+
 def monthly_cycle_times(issues: DataFrame, spells: DataFrame, statuses: DataFrame) -> DataFrame:
     """Per team and month of resolution, the throughput and the 50th and 85th percentile of two times in days.
 
     Lead time runs from creation, cycle time from when work first started; both end at the resolution.
     """
-    working = statuses.where(f"category_key = '{IN_PROGRESS}'").selectExpr("id AS status_id")
-    starts = summarize(
-        join_hot(spells, working, ["status_id"], "left_semi"), ["issue_id"], "min(entered_at) AS started_at"
-    )
     lead = days_between("created_at", "resolved_at")
     cycle = f"IF(started_at <= resolved_at, {days_between('started_at', 'resolved_at')}, NULL)"
     group = ["team_key", "resolved_month"]
     times = (
         issues.where("resolved_at >= created_at")
-        .join(starts, "issue_id", "left")
+        .join(_work_starts(spells, statuses), "issue_id", "left")
         .selectExpr(
             "team_key",
             f"{utc_month('resolved_at')} AS resolved_month",

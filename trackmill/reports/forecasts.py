@@ -118,7 +118,10 @@ def _with_risk(training: DataFrame, scored: DataFrame, penalty: float) -> DataFr
     if not 0 < spills < size:
         return scored.withColumn("risk", F.lit((spills + 1) / (size + 2)))
     model = LogisticRegression(regParam=penalty / size, standardization=False, tol=1e-3).fit(training)
-    return model.transform(scored).withColumn("risk", vector_to_array("probability")[1])
+    # The fitted model holds on to its session, and so cannot be sent to the executors itself.
+    terms = F.zip_with(vector_to_array("features"), F.lit(model.coefficients.toArray()), lambda x, weight: x * weight)
+    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return scored.withColumn("risk", 1 / (1 + F.exp(-margin)))
 
 
 def _best_penalty(training: DataFrame) -> float:

@@ -1,7 +1,7 @@
 """The reports over a synced warehouse. They read its typed tables, so no document is parsed again."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
@@ -14,12 +14,14 @@ from trackmill.storage.warehouse import Warehouse
 
 REPORTS = (
     "velocity",
+    "carryover",
     "burndown",
     "sprint_time",
     "status_spells",
     "status_percentiles",
     "cumulative_flow",
     "cycle_time",
+    "aging_work",
     "timesheet",
     "issue_activity",
     "history_gaps",
@@ -60,7 +62,7 @@ class Marts:
         additions = map(self._read, (tables.COMMENTS, tables.WORKLOGS, tables.ATTACHMENTS))
         spans = activity.activity_spans(self._issues("creator_id", "created_at"), changes, *additions)
         snapshots = sprints.with_point_snapshots(self._flagged(), changes)
-        with self.warehouse.transaction():
+        with self.warehouse.new_pass():
             self.warehouse.patch(tables.SPRINT_INTERVALS, snapshots.drop("removed_at"))
             self.warehouse.patch(tables.USERS, spans.select("account_id", "first_seen_at", "last_seen_at"))
 
@@ -68,6 +70,11 @@ class Marts:
         """Committed, added and completed work per closed sprint."""
         return sprints.velocity(self._flagged(), self._windows().where("state = 'CLOSED'"))
 
+    def carryover(self) -> DataFrame:
+        """The unfinished issues of each closed sprint, and the sprint that took each over."""
+        closed, progress = self._windows().where("state = 'CLOSED'"), self._issues("story_points", "resolved_at")
+        return sprints.carryover(self._read(tables.SPRINT_INTERVALS), closed, progress)
+
     def burndown(self) -> DataFrame:
         """Each sprint's scope and remaining work per day."""
         progress = self._issues("story_points", "resolved_at")
@@ -95,6 +102,12 @@ class Marts:
         issues = self._issues("team_key", "created_at", "resolved_at")
         return flow.monthly_cycle_times(issues, self.status_spells(), self._read(tables.STATUSES))
 
+    def aging_work(self) -> DataFrame:
+        """The age of each issue in progress, against its team's cycle times."""
+        issues = self._issues("team_key", "status_id", "created_at", "resolved_at")
+        now = datetime.combine(self.as_of, time.min)
+        return flow.aging_work(issues, self.status_spells(), self._read(tables.STATUSES), now)
+
     def timesheet(self) -> DataFrame:
         """Logged time per person, team and week."""
         return activity.timesheet(self._read(tables.WORKLOGS), self._issues("team_key"), self._read(tables.USERS))

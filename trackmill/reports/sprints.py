@@ -6,8 +6,9 @@ from trackmill.entities.changes import CHANGE_ORDER
 from trackmill.entities.tables import SPRINT_INTERVALS
 from trackmill.functions.text import decimal_number
 from trackmill.functions.times import first_midnight, utc_date
-from trackmill.operators.grouping import first_per, summarize
+from trackmill.operators.grouping import first_per, summarize, union_all
 from trackmill.operators.joins import join_hot
+from trackmill.operators.ordering import following, highest_before, in_order, position
 from trackmill.operators.temporal import as_of, best_covering
 from trackmill.storage.scratch import checkpoint
 
@@ -107,6 +108,45 @@ def velocity(flagged: DataFrame, windows: DataFrame) -> DataFrame:
     return sprints.selectExpr("*", f"avg(completed_points) OVER ({recent}) AS rolling_velocity")
 
 
+def carryover(intervals: DataFrame, windows: DataFrame, issues: DataFrame) -> DataFrame:
+    """The issues that each of the ``windows`` closed unfinished, with the other sprint that they entered next.
+
+    Each issue's timeline is read backwards, so a closing sees the next entry without being paired with all. That
+    entry may be into the same sprint again; then the one that follows its run of such entries counts.
+    """
+    stays = join_hot(intervals, windows.select("sprint_id", "closed_at"), ["sprint_id"]).where(
+        "added_at < closed_at AND (removed_at IS NULL OR removed_at >= closed_at)"
+    )
+    unfinished = join_hot(stays, issues, ["issue_id"]).where("resolved_at IS NULL OR resolved_at > closed_at")
+    left_over = unfinished.select("sprint_id", "issue_id", "closed_at", "story_points").distinct()
+
+    entry, backwards = ["added_at", "sprint_id"], ["earliness", "is_closing", "lowness"]
+    entries = in_order(intervals.select("issue_id", *entry), ["issue_id"], entry, next=following(*entry)).selectExpr(
+        "issue_id",
+        "~unix_micros(added_at) AS earliness",
+        "~sprint_id AS lowness",
+        "struct(earliness, lowness, struct(added_at, sprint_id) AS entry) AS own",
+        "IF(next.sprint_id = sprint_id, NULL, struct(earliness, lowness, next AS entry)) AS after_run",
+    )
+    closings = left_over.selectExpr("*", "~unix_micros(closed_at) AS earliness", "true AS is_closing")
+    seen = in_order(
+        union_all([entries, closings]),
+        ["issue_id"],
+        backwards,
+        nearest=highest_before("own"),
+        beyond=highest_before("after_run"),
+    )
+    taken = seen.where("is_closing").selectExpr(
+        *left_over.columns, "IF(nearest.entry.sprint_id = sprint_id, beyond.entry, nearest.entry) AS taker"
+    )
+    return in_order(taken, ["issue_id"], ["closed_at", "sprint_id"], carry_no=position()).selectExpr(
+        *left_over.columns,
+        "taker.sprint_id AS next_sprint_id",
+        "taker.added_at AS taken_over_at",
+        "int(carry_no) AS carry_no",
+    )
+
+
 def burndown(intervals: DataFrame, windows: DataFrame, issues: DataFrame) -> DataFrame:
     """Each sprint's scope and remaining work at every UTC midnight after its start, up to its end.
 

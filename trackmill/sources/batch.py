@@ -15,7 +15,7 @@ from trackmill.session import run_together
 from trackmill.sources.documents import FETCH_ORDER, sound_copies
 from trackmill.sources.landing import Landing
 from trackmill.sources.pages import HISTORY_LIST, PAGED_LISTS, PagedList, read_detail_pages
-from trackmill.storage.scratch import Staging
+from trackmill.storage.scratch import Staging, checkpoint_counting
 
 # An entry's place in its copy's full list, and among all entries. Embedded entries are all on page 0.
 LIST_ORDER = ["page_no", "page_id", "pos"]
@@ -41,6 +41,16 @@ def last_copy(truncated: DataFrame) -> DataFrame:
     return last_per(truncated, PAGE_OWNER, FETCH_ORDER)
 
 
+def completing_pages(detail_pages: DataFrame, copies: DataFrame) -> DataFrame:
+    """The landed pages, still unparsed, of the lists that the copies cut short."""
+    cut = (
+        f"IF({paged.truncated}, '{paged.resource}', NULL)" for paged in PAGED_LISTS if paged.column in copies.columns
+    )
+    resources = f"explode(array_compact(array({', '.join(cut)}))) AS resource"
+    lists = checkpoint_counting(copies.selectExpr(*PAGE_OWNER, resources).distinct())
+    return join_hot(detail_pages, lists.rows, [*PAGE_OWNER, "resource"], "left_semi", at_most=lists.size)
+
+
 @dataclass(frozen=True)
 class IssueBatch:
     """Sound copies and, if they carry histories, comments or worklogs, the parsed pages of these lists."""
@@ -49,30 +59,39 @@ class IssueBatch:
     pages: DataFrame | None = None
 
     @classmethod
-    def scan(cls, landing: Landing, *columns: str, changes_of: Sequence[str] = ()) -> "IssueBatch":
+    def scan(
+        cls, landing: Landing, *columns: str, changes_of: Sequence[str] = (), with_content: bool = True
+    ) -> "IssueBatch":
         """The landed documents with the given columns. Every use parses them again.
 
         Histories are most of a document. With ``changes_of``, they keep only the changes of these fields, in
-        any letter case, and lose their authors.
+        any letter case, and lose their authors. Without content, they have no changes and comments no bodies.
         """
         lists = [paged for paged in PAGED_LISTS if paged.column in columns]
         totals = [paged.total for paged in lists]
-        copies = sound_copies(landing.table("issue_docs"), [*columns, *totals], landing.fields)
-        batch = cls(copies, read_detail_pages(landing.table("detail_pages"), lists) if lists else None)
+        copies = sound_copies(
+            landing.table("issue_docs"), [*columns, *totals], landing.fields, with_content=with_content
+        )
+        pages = read_detail_pages(landing.table("detail_pages"), lists, with_content=with_content) if lists else None
+        batch = cls(copies, pages)
         return batch._only_changes_of(changes_of) if changes_of else batch
 
     @classmethod
-    def read(cls, landing: Landing, *columns: str, changes_of: Sequence[str] = ()) -> "IssueBatch":
+    def read(cls, landing: Landing, *columns: str, **narrowing) -> "IssueBatch":
         """Like ``scan``, but parsed once for any number of uses."""
-        staging = Staging(landing.spark, small=landing.is_small("issue_docs"))
-        return cls.scan(landing, *columns, changes_of=changes_of).kept(staging)
+        return cls.scan(landing, *columns, **narrowing).kept(Staging(landing.spark))
 
     @classmethod
     @contextmanager
     def staged(cls, landing: Landing, *columns: str, changes_of: Sequence[str] = ()) -> Iterator["IssueBatch"]:
-        """Like ``read``, for a long-running job: what was written is removed at the end of the block."""
-        with Staging(landing.spark, small=landing.is_small("issue_docs")) as staging:
-            yield cls.scan(landing, *columns, changes_of=changes_of).kept(staging)
+        """Like ``read``, for a part of the documents in a long-running job.
+
+        Only the pages that complete these copies are parsed, and what was written is removed at the end of the block.
+        """
+        with Staging(landing.spark) as staging:
+            copies = staging.keep(cls.scan(landing, *columns, changes_of=changes_of).copies)
+            narrowed = landing.replacing("detail_pages", completing_pages(landing.table("detail_pages"), copies))
+            yield cls(copies, staging.keep(cls.scan(narrowed, *columns, changes_of=changes_of).pages))
 
     def _only_changes_of(self, fields: Sequence[str]) -> "IssueBatch":
         items = f"filter(past.items, item -> {is_word('item.field', *fields)}) AS items"

@@ -122,9 +122,12 @@ def read_copies(docs: DataFrame, columns: Iterable[str], custom: CustomFields) -
     return _read(docs, *_plan_read(columns, custom))
 
 
-def sound_copies(docs: DataFrame, columns: Iterable[str], custom: CustomFields) -> DataFrame:
+def sound_copies(
+    docs: DataFrame, columns: Iterable[str], custom: CustomFields, *, with_content: bool = True
+) -> DataFrame:
     """The copies that can be loaded, without their raw text."""
-    return _only_sound(read_copies(docs, columns, custom))
+    shape, expressions = _plan_read(columns, custom)
+    return _only_sound(_read(docs, shapes.narrowed(shape, with_content=with_content), expressions))
 
 
 def sound_copies_untyped(docs: DataFrame) -> DataFrame:

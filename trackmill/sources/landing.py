@@ -48,6 +48,8 @@ _SPREAD_BY = {"issue_docs": "fetch_id", "detail_pages": "page_id"}
 # not split a scan into smaller pieces than that.
 SMALL_BYTES_PER_CORE = "spark.trackmill.smallBytesPerCore"
 _DEFAULT_SMALL_BYTES_PER_CORE = 4 * 2**20
+# On a large cluster, idle cores are no reason to shuffle more raw text than this many cores' worth.
+_SPREAD_CORES = 16
 
 
 @dataclass(frozen=True)
@@ -90,11 +92,11 @@ class Landing:
         """Whether the table has landed."""
         return self._location(name).exists()
 
-    def is_small(self, name: str) -> bool:
+    def _is_small(self, name: str) -> bool:
         """Whether a scan of the table would leave cores idle."""
         location, cores = self._location(name), self.spark.sparkContext.defaultParallelism
         per_core = int(self.spark.conf.get(SMALL_BYTES_PER_CORE, str(_DEFAULT_SMALL_BYTES_PER_CORE)))
-        return location.exists() and location.size() < per_core * cores
+        return location.exists() and location.size() < per_core * min(cores, _SPREAD_CORES)
 
     def _scan(self, name: str) -> DataFrame:
         if name in self._replaced:
@@ -108,7 +110,7 @@ class Landing:
     def table(self, name: str) -> DataFrame:
         """All rows of a landed table."""
         rows = self._scan(name)
-        if name in _SPREAD_BY and self.is_small(name):
+        if name in _SPREAD_BY and self._is_small(name):
             return rows.repartition(self.spark.sparkContext.defaultParallelism, _SPREAD_BY[name])
         return rows
 

@@ -83,9 +83,12 @@ def site_resource(site_pages: DataFrame, resource: str) -> DataFrame:
     return site_pages.where(f"resource = '{resource}'").drop("resource")
 
 
-def read_detail_pages(detail_pages: DataFrame, lists: Iterable[PagedList]) -> DataFrame:
+def read_detail_pages(detail_pages: DataFrame, lists: Iterable[PagedList], *, with_content: bool = True) -> DataFrame:
     """The pages of the given child lists. A page's entries are in the column of its resource's list."""
-    members = {paged.column: (paged.page_key, f"array<{paged.entry_shape}>") for paged in lists}
+    members = {
+        paged.column: (paged.page_key, shapes.narrowed(f"array<{paged.entry_shape}>", with_content=with_content))
+        for paged in lists
+    }
     resources = ", ".join(f"'{paged.resource}'" for paged in lists)
     return read_object_pages(detail_pages.where(f"resource IN ({resources})"), members)
 

@@ -20,8 +20,9 @@ SPRINT = """struct<id: string, name: string, state: string, goal: string,
     startDate: string, endDate: string, completeDate: string>"""
 CHANGE = """struct<field: string, fieldId: string, fieldtype: string,
     `from`: string, fromString: string, `to`: string, toString: string>"""
-HISTORY = f"struct<id: string, created: string, author: {RAW_JSON}, items: array<{CHANGE}>>"
-COMMENT = f"struct<id: string, created: string, updated: string, author: {RAW_JSON}, body: variant>"
+_ITEMS, _BODY = f", items: array<{CHANGE}>", ", body: variant"
+HISTORY = f"struct<id: string, created: string, author: {RAW_JSON}{_ITEMS}>"
+COMMENT = f"struct<id: string, created: string, updated: string, author: {RAW_JSON}{_BODY}>"
 WORKLOG = f"""struct<id: string, started: string, created: string, updated: string, author: {RAW_JSON},
     timeSpentSeconds: string, comment: variant>"""
 ATTACHMENT = f"""struct<id: string, created: string, author: {RAW_JSON}, filename: string, size: bigint,
@@ -57,6 +58,11 @@ FIXED_FIELDS = {
 }
 
 
+def narrowed(shape: str, *, with_content: bool) -> str:
+    """The shape or, for a job that needs only who wrote when, the shape without history items and comment bodies."""
+    return shape if with_content else shape.replace(_ITEMS, "").replace(_BODY, "")
+
+
 def with_parsed(rows: DataFrame, column: str, shape: str) -> DataFrame:
     """Add ``parsed``: the JSON text in ``column`` as ``shape``, or null if it is no valid JSON of that kind."""
     # Filters cannot be pushed through a generator, so no later filter parses the text a second time.

@@ -43,17 +43,6 @@ class Location:
         system, path = self.hadoop()
         system.mkdirs(path)
 
-    def read_text(self) -> str:
-        system, path = self.hadoop()
-        stream = system.open(path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, text: str) -> None:
-        self.write_bytes(text.encode())
-
     def write_bytes(self, content: bytes) -> None:
         """Create the file; an existing one is never replaced."""
         system, path = self.hadoop()

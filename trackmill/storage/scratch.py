@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trackmill.session import is_local
 from trackmill.storage.files import Location
 
 _MAX_ESTIMATE_BITS = 2_000
@@ -74,16 +75,15 @@ def checkpoint_counting(rows: DataFrame, condition: str = "true") -> Counted:
 class Staging:
     """Keeps wide intermediate results that several jobs read, each for a few of their columns.
 
-    Large results are written as Parquet, so that readers skip the other columns. Small ones are not worth
-    the encoding and are checkpointed. Used in a ``with`` block, it removes its own folder at the end.
+    They are written as Parquet, so that readers skip the other columns. Used in a ``with`` block, it removes its
+    own folder at the end.
     """
 
-    def __init__(self, spark: SparkSession, *, small: bool = False):
+    def __init__(self, spark: SparkSession):
         self._folder = new_folder(spark, "staging")
-        self._small = small
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        return checkpoint(rows) if self._small else write_table(rows, (self._folder / uuid4().hex).path)
+        return write_table(rows, (self._folder / uuid4().hex).path)
 
     def __enter__(self) -> "Staging":
         return self

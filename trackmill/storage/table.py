@@ -23,6 +23,8 @@ class Table:
         The kept column, if any, in which created rows get a number above all stored ones.
     insert_only:
         A stored row never changes.
+    partitioned_by:
+        The key column, if any, by which each pass's rows are partitioned further.
     """
 
     def __init__(
@@ -37,6 +39,7 @@ class Table:
         serial: str | None = None,
         insert_only: bool = False,
         nullable_key: bool = False,
+        partitioned_by: str | None = None,
     ):
         self.name = name
         self.types = _types(",".join((key, values, stamps, kept)))
@@ -48,25 +51,26 @@ class Table:
         self.serial = serial
         self.insert_only = insert_only
         self.nullable_key = nullable_key
+        self.partitioned_by = partitioned_by
         self._defaults = dict(defaults or {})
 
     def __repr__(self) -> str:
         return f"Table({self.name!r})"
 
-    def _ddl(self, columns: Sequence[str]) -> str:
+    def ddl(self, columns: Sequence[str]) -> str:
         return ", ".join(f"{column} {self.types[column]}" for column in columns)
 
     @property
     def schema(self) -> str:
-        return self._ddl(self.columns)
+        return self.ddl(self.columns)
 
     def exported(self, name: str, also_values: Sequence[str] = ()) -> "Table":
         """A copy for another system: without the stamps, and with some kept columns treated as values."""
         return Table(
             name,
-            key=self._ddl(self.key),
-            values=self._ddl([*self.values, *also_values]),
-            kept=self._ddl([column for column in self.kept if column not in also_values]),
+            key=self.ddl(self.key),
+            values=self.ddl([*self.values, *also_values]),
+            kept=self.ddl([column for column in self.kept if column not in also_values]),
             defaults=self._defaults,
             serial=self.serial,
             insert_only=self.insert_only,

@@ -1,112 +1,120 @@
-"""Warehouse tables as plain Parquet folders.
+"""Warehouse tables as ordinary Parquet, partitioned by the pass that wrote the rows.
 
-A merge writes only the rows that it created or changed, to a new folder of the table; no file is changed
-or deleted. A small manifest lists the finished folders of all tables and is published last, so readers see a
-whole sync or none of it, and the folders of a job that died are never read.
+A pass appends only the rows that it created or changed, and then an audit row to the table ``passes``. A pass that
+died has no such row, so nothing of it counts. No library is needed to get a table's current rows::
+
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY issue_id ORDER BY pass_no DESC) AS version
+        FROM parquet.`/warehouse/issues` SEMI JOIN parquet.`/warehouse/passes` USING (pass_no)
+        WHERE NOT superseded
+    ) WHERE version = 1
+
+Run one writer at a time.
 """
 
-import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from uuid import uuid4
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from trackmill.functions.times import moment
 from trackmill.operators import merge
 from trackmill.operators.grouping import last_per
 from trackmill.operators.joins import possible_matches
 from trackmill.operators.ordering import number_rows
 from trackmill.storage.files import Location
-from trackmill.storage.scratch import checkpoint, new_folder, write_table
+from trackmill.storage.scratch import checkpoint, new_folder
 from trackmill.storage.table import Table
 
-# The session setting for the size above which a merge filters the stored table first, and its default.
+# The session setting for the size above which a table is filtered as it is scanned, and its default.
 PREFILTER_BYTES = "spark.trackmill.prefilterBytes"
 _DEFAULT_PREFILTER_BYTES = 2**30
 
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job published to the warehouse first. Nothing of this job is visible; run it again."""
+_PASSES = "pass_no bigint, started_at timestamp, finished_at timestamp, last_serials map<string, bigint>"
 
 
 class Warehouse:
     """The tables under ``root``, or in a fresh part of the shared scratch folder if there is no root.
 
-    Writes belong inside ``transaction()``. Different tables may be written from different threads. A table
-    that has grown to ``max_folders`` is tidied before the next write.
+    Writes belong inside ``new_pass()``, one per table. Different tables may be written from different threads.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, *, max_folders: int = 48):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self._max_folders = max_folders
         self.root = Location(spark, root) if root else new_folder(spark, "warehouse")
-        self._manifests = self.root / "_manifests"
-        self._load_manifest()
-
-    def _load_manifest(self) -> None:
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        self._generation = int(published[-1].removesuffix(".json")) if published else 0
-        self._folders: dict[str, list[str]] = (
-            json.loads((self._manifests / published[-1]).read_text()) if published else {}
-        )
-
-    def _publish_manifest(self) -> None:
-        draft = self._manifests / f"{uuid4().hex}.draft"
-        draft.write_text(json.dumps(self._folders, indent=1, sort_keys=True))
-        try:
-            draft.move_to(self._manifests / f"{self._generation + 1:010d}.json")
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"another job wrote to {self.root.path} in the meantime") from error
-        self._generation += 1
+        self._log = self.root / "passes"
+        finished = sorted(spark.read.schema(_PASSES).parquet(self._log.path).collect()) if self._log.exists() else []
+        self._finished = {row.pass_no for row in finished}
+        self._last_serials = dict(finished[-1].last_serials) if finished else {}
+        self._running: int | None = None
 
     @contextmanager
-    def transaction(self) -> Iterator["Warehouse"]:
-        """Publish all writes of the block together at its end, or none of them if it raises."""
+    def new_pass(self) -> Iterator["Warehouse"]:
+        """The block's writes count for other readers once it has ended without an error."""
+        started, serials = datetime.now(UTC), dict(self._last_serials)
+        # Numbered by the clock, a pass never meets the partitions of one that died.
+        self._running = max(int(started.timestamp() * 1e6), max(self._finished, default=0) + 1)
         try:
             yield self
-            self._publish_manifest()
+            entries = ", ".join(f"'{name}', {last}L" for name, last in self._last_serials.items())
+            self.spark.sql(
+                f"""SELECT {self._running}L AS pass_no, {moment(started)} AS started_at,
+                    current_timestamp() AS finished_at, CAST(map({entries}) AS MAP<STRING, BIGINT>) AS last_serials"""
+            ).write.parquet(self._log.path, mode="append")
+            self._finished.add(self._running)
         except BaseException:
-            self._load_manifest()
+            self._last_serials = serials
             raise
+        finally:
+            self._running = None
+
+    def passes_of(self, table: Table) -> list[int]:
+        """The passes that count and have written the table, ascending."""
+        names = (name.removeprefix("pass_no=") for name in (self.root / table.name).names())
+        return sorted({int(name) for name in names if name.isdigit()} & {*self._finished, self._running})
 
     def holds(self, table: Table) -> bool:
         """Whether the table has been written, even if it is empty."""
-        return table.name in self._folders
+        return bool(self.passes_of(table))
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.schema}, _write_no int, {merge.SUPERSEDED} boolean")
-        rows = reader.parquet(*((self.root / table.name / folder).path for folder in folders))
-        return rows.where(f"{merge.SUPERSEDED} IS NOT TRUE")
+    def _scan(self, table: Table, passes: Sequence[int]) -> DataFrame:
+        if not passes:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items())
+            return self.spark.sql(f"SELECT {nulls}, 0L AS pass_no WHERE false")
+        reader = self.spark.read.schema(f"{table.schema}, {merge.SUPERSEDED} boolean, pass_no bigint")
+        rows = reader.parquet((self.root / table.name).path)
+        counted = rows.where(f"pass_no IN ({', '.join(map(str, passes))}) AND NOT {merge.SUPERSEDED}")
+        return counted.drop(merge.SUPERSEDED)
 
     def _is_large(self, table: Table) -> bool:
-        limit = int(self.spark.conf.get(PREFILTER_BYTES, str(_DEFAULT_PREFILTER_BYTES)))
-        return self._size(table, self._folders.get(table.name, ())) > limit
+        folder, limit = self.root / table.name, int(self.spark.conf.get(PREFILTER_BYTES, str(_DEFAULT_PREFILTER_BYTES)))
+        return folder.exists() and folder.size() > limit
+
+    def _near(self, table: Table, rows: DataFrame, near: DataFrame | None) -> DataFrame:
+        if near is None or not self._is_large(table):
+            return rows
+        typed = near.selectExpr(*(f"CAST({column} AS {table.types[column]})" for column in near.columns))
+        return possible_matches(rows, typed, near.columns)
 
-    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """The table's current rows. The result stays the same whatever is written later.
+    def versions(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """Every version of the table's rows, with its ``pass_no``.
 
         ``near`` has some of the table's columns, and only the rows that match one of its rows are sure to come
         back. Most others are dropped as a large table is scanned, so they never enter a shuffle.
         """
-        folders = self._folders.get(table.name)
-        if not folders:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items())
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
-        filtered_by = near.columns if near is not None and self._is_large(table) else []
-
-        def nearby(rows: DataFrame) -> DataFrame:
-            typed = (f"CAST({column} AS {table.types[column]})" for column in filtered_by)
-            return possible_matches(rows, near.selectExpr(*typed), filtered_by) if filtered_by else rows
-
-        if table.insert_only or len(folders) == 1:
-            return nearby(self._scan(table, folders)).selectExpr(*table.columns)
-        # The first folder is the bulk of the table. It is only filtered by the later ones, never grouped.
-        bulk, changes = nearby(self._scan(table, folders[:1])), self._scan(table, folders[1:])
-        if filtered_by == table.key:
-            # A filter on any other column could drop a row's latest version and let an older one through.
-            changes = nearby(changes)
-        latest = changes if len(folders) == 2 else last_per(changes, table.key, ["_write_no"])
-        return merge.absent_from(changes, bulk, table).unionByName(latest).selectExpr(*table.columns)
+        return self._near(table, self._scan(table, self.passes_of(table)), near)
+
+    def read(self, table: Table, near: DataFrame | None = None, *, since_pass: int = 0) -> DataFrame:
+        """The table's current rows, or those written in or after a pass. Later writes do not alter the result.
+
+        ``near`` is as for ``versions``, but may have key columns only.
+        """
+        passes = [pass_no for pass_no in self.passes_of(table) if pass_no >= since_pass]
+        rows = self._near(table, self._scan(table, passes), near)
+        current = rows if table.insert_only or len(passes) < 2 else last_per(rows, table.key, ["pass_no"])
+        return current.selectExpr(*table.columns)
 
     def _merge_sides(self, table: Table, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows to compare, and the incoming ones."""
@@ -115,36 +123,36 @@ class Warehouse:
         incoming = checkpoint(incoming)
         return self.read(table, near=incoming.selectExpr(*table.key)), incoming
 
-    def _write(self, table: Table, rows: DataFrame, after: Sequence[str]) -> DataFrame:
-        """Write a new folder, and make the table consist of the folders ``after`` which it comes, and itself."""
-        folder = f"{self._generation + 1:010d}-{uuid4().hex}"
-        numbered = rows.selectExpr("*", f"{len(after)} AS _write_no")
-        written = write_table(numbered, (self.root / table.name / folder).path)
-        self._folders[table.name] = [*after, folder]
-        return written.drop("_write_no")
-
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store rows without comparing them; each replaces the stored row with its key. Missing columns are null.
 
-        Returns the rows as written, with any further columns that they carry.
+        Returns the rows as written, with any further columns that they carry. Files are sorted by key, so that
+        Parquet's statistics can answer a lookup of a few keys.
         """
-        if len(self._folders.get(table.name, ())) >= self._max_folders:
-            self._fold_changes(table)
-        return self._write(table, rows, self._folders.get(table.name, []))
-
-    def highest(self, table: Table, *columns: str) -> list[int]:
-        """The highest number that each of the columns has held, or 0."""
-        if not self.holds(table):
-            return [0] * len(columns)
-        stored = self._scan(table, self._folders[table.name])
-        return list(stored.selectExpr(*(f"coalesce(max({column}), 0)" for column in columns)).first())
+        if self._running is None:
+            raise RuntimeError("writes belong inside new_pass()")
+        given, seen = rows.columns, Observation()
+        rows = rows.selectExpr(
+            *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in table.types.items()),
+            *(name for name in given if name not in table.types),
+            *([] if merge.SUPERSEDED in given else [f"false AS {merge.SUPERSEDED}"]),
+        )
+        if table.partitioned_by:
+            rows = rows.hint("rebalance", table.partitioned_by)
+        rows = rows.sortWithinPartitions(*table.key)
+        if table.serial:
+            rows = rows.observe(seen, F.expr(f"max({table.serial}) AS last"))
+        folder = (self.root / table.name / f"pass_no={self._running}").path
+        rows.write.parquet(folder, partitionBy=table.partitioned_by)
+        if table.serial:
+            self._last_serials[table.name] = max(seen.get.get("last") or 0, self._last_serials.get(table.name, 0))
+        return self.spark.read.schema(rows.schema).parquet(folder).drop(merge.SUPERSEDED)
 
     def apply(self, table: Table, outcome: DataFrame, steps: Sequence[str] = ()) -> DataFrame:
         """Store the rows of a merge outcome that differ from what is stored, and return them."""
         rows = merge.rows_to_write(outcome, table, steps)
         if table.serial:
-            [last] = self.highest(table, table.serial)
-            rows = number_rows(rows, "_number", start=last + 1).selectExpr(
+            rows = number_rows(rows, "_number", start=self._last_serials.get(table.name, 0) + 1).selectExpr(
                 f"* EXCEPT ({table.serial}, _number)", f"coalesce({table.serial}, _number) AS {table.serial}"
             )
         return self.append(table, rows)
@@ -173,33 +181,11 @@ class Warehouse:
             return self.apply(table, outcome)
         return self.append(table, merge.rows_to_write(outcome.where("action != 'created'"), table))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder, so that reading it is a plain scan again."""
-        if len(self._folders.get(table.name, ())) > 1:
-            self._write(table, self.read(table), after=[])
-
-    def _fold_changes(self, table: Table) -> None:
-        """Rewrite the folders after the first as one, or the whole table once they outweigh the first."""
-        bulk, *changes = self._folders[table.name]
-        if self._size(table, changes) > self._size(table, [bulk]):
-            self.compact(table)
-            return
-        rows = self._scan(table, changes)
-        latest = rows if table.insert_only else last_per(rows, table.key, ["_write_no"])
-        self._write(table, latest.selectExpr(*table.columns), after=[bulk])
-
-    def _size(self, table: Table, folders: Sequence[str]) -> int:
-        return sum((self.root / table.name / folder).size() for folder in folders)
 
-    def unused_folders(self) -> list[str]:
-        """The folders that were compacted away or left by a job that died. None is ever removed from here.
-
-        A running job's folders are not listed, but a job that started earlier may still be reading these.
-        """
-        unpublished = f"{self._generation + 1:010d}"
-        return [
-            (self.root / name / folder).path
-            for name, live in sorted(self._folders.items())
-            for folder in (self.root / name).names()
-            if folder < unpublished and folder not in live
-        ]
+def copy_current_rows(warehouse: Warehouse, tables: Sequence[Table], root: str) -> None:
+    """Start a new warehouse from the tables' current rows, clustered by key. The old one is left as it is."""
+    if Location(warehouse.spark, root).exists():
+        raise FileExistsError(f"{root} already exists")
+    with Warehouse(warehouse.spark, root).new_pass() as copy:
+        for table in filter(warehouse.holds, tables):
+            copy.append(table, warehouse.read(table).repartitionByRange(*table.key))

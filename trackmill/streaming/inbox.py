@@ -17,17 +17,21 @@ class Inbox:
     """A ``folder`` that receives rows of the landed ``table``, and the folder with a stream's ``progress``.
 
     A delivery is a subfolder of Parquet or JSON-lines files. It must appear whole, by a rename; a
-    micro-batch then takes all deliveries that have arrived since the last one.
+    micro-batch then takes all deliveries that have arrived since the last one. With ``max_batch_bytes`` a backlog
+    is taken in parts, which may split a delivery; so set it only for a sink that accepts rows in any order.
     """
 
     table: str
     folder: Location
     progress: Location
     file_format: str = "parquet"
+    max_batch_bytes: int | None = None
 
     def follow(self, sink: Sink, every: str | None = None) -> StreamingQuery:
         """Start handing new deliveries to ``sink``: ``every`` so often ('5 minutes'), or else just once."""
         reader = self.folder.spark.readStream.format(self.file_format).schema(SCHEMAS[self.table])
+        if self.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         stream = reader.options(recursiveFileLookup="true", **JSON_OPTIONS).load(self.folder.path)
         return (
             stream.writeStream.foreachBatch(lambda rows, _: sink(rows))

@@ -7,22 +7,24 @@ from pyspark.sql import DataFrame
 from trackmill.entities.changes import field_changes
 from trackmill.entities.directory import listed_sprint_ids
 from trackmill.entities.membership import MEMBERSHIP_COLUMNS, SPRINT_FIELD, sprint_intervals
-from trackmill.entities.tables import FIELD_CHANGES
+from trackmill.entities.tables import FIELD_CHANGES, SPRINT_INTERVALS
 from trackmill.entities.worklog_feed import standings
-from trackmill.functions.times import seconds_between, utc_date
+from trackmill.functions.times import seconds_between, utc_date, utc_month
 from trackmill.operators.grouping import summarize
 from trackmill.operators.joins import join_hot
+from trackmill.operators.merge import upsert
 from trackmill.sources.batch import IssueBatch
 from trackmill.sources.documents import FETCH_ORDER
 from trackmill.sources.landing import Landing, poll_numbers
 from trackmill.sources.pages import feed_entries
-from trackmill.storage.scratch import checkpoint_counting
+from trackmill.storage.scratch import checkpoint, checkpoint_counting
 from trackmill.storage.table import Table
 from trackmill.storage.warehouse import Warehouse
 from trackmill.sync.jobs import Sync
 from trackmill.sync.options import Mode, SyncOptions
 
 # Each interval remembers which copy reported its end, so that a copy that arrives late cannot overwrite it.
+# What changes here is passed on to the interval table, which reports and publications read.
 STREAMED_INTERVALS = Table(
     "streamed_sprint_intervals",
     key="issue_id string, sprint_id bigint, added_at timestamp",
@@ -38,7 +40,10 @@ WORKLOG_STANDINGS = Table(
 
 # Distinct counts cannot be added up, so the updates themselves are kept and a day is recounted from them.
 TEAM_UPDATES = Table(
-    "team_updates", key="team_key string, issue_id string, updated_at timestamp", values="first_fetched_at timestamp"
+    "team_updates",
+    key="updated_month date, updated_date date, team_key string, issue_id string, updated_at timestamp",
+    values="first_fetched_at timestamp",
+    partitioned_by="updated_month",
 )
 TEAM_ACTIVITY = Table(
     "team_activity",
@@ -63,7 +68,7 @@ def sync_issues(landing: Landing, warehouse: Warehouse, options: SyncOptions, do
 
 def append_field_changes(landing: Landing, warehouse: Warehouse, docs: DataFrame) -> None:
     """Store the changes that are not stored yet, from documents that arrive in fetch order."""
-    with IssueBatch.staged(_with_docs(landing, docs), "histories") as batch, warehouse.transaction():
+    with IssueBatch.staged(_with_docs(landing, docs), "histories") as batch, warehouse.new_pass():
         warehouse.merge(FIELD_CHANGES, field_changes(batch))
 
 
@@ -75,9 +80,10 @@ def upsert_sprint_intervals(landing: Landing, warehouse: Warehouse, docs: DataFr
         for column in ("removed_at", *FETCH_ORDER)
     }
     staged = IssueBatch.staged(_with_docs(landing, docs), *MEMBERSHIP_COLUMNS, changes_of=[SPRINT_FIELD])
-    with staged as batch, warehouse.transaction():
+    with staged as batch, warehouse.new_pass():
         intervals = sprint_intervals(batch, listed_sprint_ids(landing.table("sprint_pages")))
-        warehouse.merge(STREAMED_INTERVALS, intervals, on_match=newer_wins)
+        winners = warehouse.merge(STREAMED_INTERVALS, intervals, on_match=newer_wins)
+        warehouse.merge(SPRINT_INTERVALS, winners.select(*SPRINT_INTERVALS.key, *SPRINT_INTERVALS.values))
 
 
 def track_worklogs(warehouse: Warehouse, feed_pages: DataFrame) -> None:
@@ -88,20 +94,29 @@ def track_worklogs(warehouse: Warehouse, feed_pages: DataFrame) -> None:
         "is_deleted": """is_deleted AND last_event_at >= stored.last_event_at
             OR stored.is_deleted AND stored.last_event_at >= last_event_at""",
     }
-    with warehouse.transaction():
+    with warehouse.new_pass():
         warehouse.merge(WORKLOG_STANDINGS, standings(feed_entries(feed_pages)), on_match=combined)
 
 
+def on_days_of(updates: DataFrame) -> str:
+    """A SQL filter for the days that have ``updates``: it picks the months' partitions, and the days within them."""
+    days = [day for (day,) in updates.selectExpr("string(updated_date)").distinct().collect()]
+    months = sorted({f"{day[:-2]}01" for day in days})
+    listed = (", ".join(f"DATE'{day}'" for day in dates) for dates in (months, days))
+    return "updated_month IN ({}) AND updated_date IN ({})".format(*listed) if days else "false"
+
+
 def track_team_activity(landing: Landing, warehouse: Warehouse, docs: DataFrame) -> None:
-    """Record the updates in documents that arrive in any order, and recount the days that they change."""
-    copies = IssueBatch.scan(landing.replacing("issue_docs", docs)).copies
-    updates = summarize(copies, TEAM_UPDATES.key, "min(fetched_at) AS first_fetched_at")
-    day = f"{utc_date('updated_at')} AS updated_date"
-    with warehouse.transaction():
-        earliest = {"first_fetched_at": "least(first_fetched_at, stored.first_fetched_at)"}
-        changed = warehouse.merge(TEAM_UPDATES, updates, on_match=earliest)
-        days = checkpoint_counting(changed.selectExpr("team_key", day).distinct())
-        stored = warehouse.read(TEAM_UPDATES).selectExpr("*", day)
+    """Record the updates in documents that arrive in any order, and recount their days. No other day is read."""
+    copies = IssueBatch.scan(landing.replacing("issue_docs", docs)).copies.selectExpr(
+        "*", f"{utc_month('updated_at')} AS updated_month", f"{utc_date('updated_at')} AS updated_date"
+    )
+    updates = checkpoint(summarize(copies, TEAM_UPDATES.key, "min(fetched_at) AS first_fetched_at"))
+    touched, earliest = on_days_of(updates), {"first_fetched_at": "least(first_fetched_at, stored.first_fetched_at)"}
+    with warehouse.new_pass():
+        outcome = upsert(warehouse.read(TEAM_UPDATES).where(touched), updates, TEAM_UPDATES, on_match=earliest)
+        days = checkpoint_counting(warehouse.apply(TEAM_UPDATES, outcome).select(TEAM_ACTIVITY.key).distinct())
+        stored = warehouse.read(TEAM_UPDATES).where(touched)
         figures = summarize(
             join_hot(stored, days.rows, TEAM_ACTIVITY.key, "left_semi", at_most=days.size),
             TEAM_ACTIVITY.key,

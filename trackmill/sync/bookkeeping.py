@@ -4,15 +4,17 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackmill.entities import tables
 from trackmill.entities.dimensions import DIMENSIONS
 from trackmill.functions.times import moment
 from trackmill.operators.grouping import summarize, union_all
 from trackmill.operators.joins import join_null_safe
+from trackmill.operators.ordering import number_rows
 from trackmill.sync.lists import LIST_ENTITIES
 from trackmill.sync.loading import Written
-from trackmill.sync.options import Mode
+from trackmill.sync.options import Mode, SyncOptions, Trigger
 
 TEAM_ENTITIES = ("BOARDS", "SPRINTS", "ISSUES")
 ALL_ENTITIES = (*LIST_ENTITIES, *TEAM_ENTITIES)
@@ -22,7 +24,7 @@ EXIT_CRASHED = 1
 EXIT_SCOPES_FAILED = 2
 
 _SCOPE = ["poll_no", "team_key", "entity_type"]
-_RUN_ORDER = f"team_key, array_position(array{ALL_ENTITIES}, entity_type)"
+_RUN_ORDER = ["team_key", f"array_position(array{ALL_ENTITIES}, entity_type)"]
 
 # Each counter of an audit row, and the column that it sums.
 _COUNTERS = {name: name for name in ("fetched", "created", "updated", "deleted")} | {"failed": "rejected"}
@@ -73,15 +75,19 @@ def change_counts(written: Written) -> DataFrame:
 
 
 def started_runs(
-    scopes: DataFrame, polls: Sequence[int], mode: Mode, started_at: datetime, last_launch_id: int
+    scopes: DataFrame, polls: Sequence[int], options: SyncOptions, started_at: datetime, earlier_runs: DataFrame
 ) -> DataFrame:
-    """A RUNNING audit row, without ``run_id``, for each scope. Each poll is one launch."""
-    backfilled = f"entity_type = 'ISSUES' AND {mode is Mode.BACKFILL}"
-    return scopes.selectExpr(
+    """A RUNNING audit row for each of a pass's scopes, numbered in run order. Each poll is one launch."""
+    last_run_id, last_launch_id = (
+        last or 0 for last in earlier_runs.selectExpr("max(run_id)", "max(launch_id)").first()
+    )
+    backfilled = f"entity_type = 'ISSUES' AND {options.mode is Mode.BACKFILL}"
+    return number_rows(scopes, "run_id", ["poll_no", *map(F.expr, _RUN_ORDER)], start=last_run_id + 1).selectExpr(
+        "run_id",
         f"{last_launch_id}L + array_position(array({', '.join(map(str, polls))}), poll_no) AS launch_id",
         *_SCOPE,
         "team_id",
-        f"IF({backfilled}, 'BACKFILL', 'SCHEDULED') AS triggered_by",
+        f"IF({backfilled}, 'BACKFILL', '{Trigger(options.trigger)}') AS triggered_by",
         f"{moment(started_at)} AS started_at",
         "'RUNNING' AS status",
         *(f"0L AS records_{counter}" for counter in _COUNTERS),
@@ -132,7 +138,7 @@ def state_patches(runs: DataFrame) -> DataFrame:
 def poll_summaries(audit: DataFrame) -> DataFrame:
     """What a scheduler needs to know about each run; ``failures`` names the failed scopes in run order."""
     failure = "concat(coalesce(team_key, '(global)'), '/', lower(entity_type)) AS name"
-    failures = f"sort_array(collect_list(struct({_RUN_ORDER}, {failure})) FILTER (WHERE status = 'FAILED'))"
+    failures = f"sort_array(collect_list(struct({', '.join(_RUN_ORDER)}, {failure})) FILTER (WHERE status = 'FAILED'))"
     return summarize(
         audit,
         ["poll_no"],

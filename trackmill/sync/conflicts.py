@@ -10,18 +10,13 @@ from pyspark.sql import DataFrame
 from trackmill.operators.grouping import summarize, union_all
 from trackmill.operators.joins import join_hot
 from trackmill.sources.documents import FETCH_ORDER
-from trackmill.storage.scratch import checkpoint
+from trackmill.storage.scratch import checkpoint, checkpoint_counting
 
 _COPY = f"struct({', '.join(FETCH_ORDER)})"
 
 
-def key_claims(
-    copies: DataFrame, stored: DataFrame, scope: Sequence[str] = (), *, at_most: int | None = None
-) -> DataFrame:
-    """The key that each issue claims within a ``scope``: that of its last copy there.
-
-    ``clashes_with`` is set for a stored issue that claims the key of another stored issue.
-    """
+def _claims_on_table(copies: DataFrame, stored: DataFrame, scope: Sequence[str], at_most: int | None) -> DataFrame:
+    """The claims, with clashes against the table, and ``is_move`` if a stored issue claims an unused key."""
     claims = summarize(
         copies,
         [*scope, "issue_id"],
@@ -37,10 +32,54 @@ def key_claims(
     holders = summarize(stored, ["issue_key"], "min(issue_id) AS _smallest", "max(issue_id) AS _largest")
     other_holder = "coalesce(nullif(_smallest, issue_id), nullif(_largest, issue_id))"
     return join_hot(flagged, holders, ["issue_key"], "left", at_most=at_most).selectExpr(
-        *claims.columns, f"IF(_is_stored, {other_holder}, NULL) AS clashes_with"
+        *claims.columns,
+        f"IF(_is_stored, {other_holder}, NULL) AS clashes_with",
+        "_is_stored AND _smallest IS NULL AS is_move",
     )
 
 
+def _lost_moves(moves: DataFrame, scope: Sequence[str], failed: DataFrame | None) -> DataFrame:
+    """The moves to a key that a ``rival`` claims earlier, in the same scope or in one that has not ``failed``."""
+    firsts = summarize(moves, [*scope, "issue_key"], "min(struct(first_copy, issue_id)) AS in_scope")
+    standing = firsts if failed is None else firsts.join(failed, list(scope), "left_anti")
+    rivals = firsts.join(summarize(standing, ["issue_key"], "min(in_scope) AS overall"), "issue_key", "left")
+    rivals = rivals.selectExpr(*scope, "issue_key", "least(in_scope, overall).issue_id AS rival")
+    return join_hot(moves, rivals, [*scope, "issue_key"]).where("rival != issue_id").select(*scope, "issue_id", "rival")
+
+
+def key_claims(
+    copies: DataFrame,
+    stored: DataFrame,
+    scope: Sequence[str] = (),
+    *,
+    faulty: DataFrame | None = None,
+    at_most: int | None = None,
+) -> DataFrame:
+    """The key that each issue claims within a ``scope``, computed now: that of its last copy there.
+
+    ``clashes_with`` is set for a stored issue that claims the key of another stored issue, or an unused key that
+    another one claims earlier. Claims count beyond their scope only if it has no clash and is not ``faulty``.
+    """
+    claims, _, move_count = checkpoint_counting(_claims_on_table(copies, stored, scope, at_most), "is_move")
+    moves = claims.where("is_move")
+    contested = summarize(moves, ["issue_key"], "min(issue_id) != max(issue_id) AS is_contested").where("is_contested")
+    if move_count < 2 or contested.isEmpty():
+        return claims
+
+    moves, failed = checkpoint(join_hot(moves, contested, ["issue_key"], "left_semi")), None
+    if scope:
+        certain = union_all([claims.where("clashes_with IS NOT NULL"), *([] if faulty is None else [faulty])])
+        # A scope's fate depends on earlier scopes only, so each step settles at least one more.
+        sizes, failed = [], certain.select(*scope)
+        while len(sizes) < 2 or sizes[-1] != sizes[-2]:
+            losers = union_all([certain, _lost_moves(moves, scope, failed)])
+            failed, size, _ = checkpoint_counting(losers.select(*scope).distinct())
+            sizes.append(size)
+    with_rivals = join_hot(claims, _lost_moves(moves, scope, failed), [*scope, "issue_id"], "left", at_most=at_most)
+    clash = "coalesce(clashes_with, rival) AS clashes_with"
+    return checkpoint(with_rivals.selectExpr("* EXCEPT (clashes_with, rival)", clash))
+
+
 def settle_keys(claims: DataFrame, stored: DataFrame, *, at_most: int | None = None) -> DataFrame:
     """The key of every stored or claiming issue once the claims are granted; none of them may clash.
 
@@ -61,7 +100,7 @@ def settle_keys(claims: DataFrame, stored: DataFrame, *, at_most: int | None = N
 
 def key_conflicts(copies: DataFrame, stored: DataFrame) -> DataFrame:
     """The issues of one batch that cannot have the key they claim: CLASH if stored, REJECTED if new."""
-    claims = checkpoint(key_claims(copies, stored))
+    claims = key_claims(copies, stored)
     settled = settle_keys(claims.where("clashes_with IS NULL"), stored)
     return union_all(
         rows.where(f"{holder} IS NOT NULL").selectExpr(

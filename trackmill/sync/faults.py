@@ -25,6 +25,7 @@ def checked_copies(copies: DataFrame, pages: DataFrame) -> DataFrame:
         *FETCH_ORDER,
         "issue_id",
         "issue_key",
+        "given_key",
         "updated_at",
         "verdict",
         f"{_UNDATED_CHANGE} AS embeds_undated",
@@ -45,7 +46,9 @@ def checked_copies(copies: DataFrame, pages: DataFrame) -> DataFrame:
         *FETCH_ORDER,
         "issue_id",
         "issue_key",
+        "given_key",
         "updated_at",
+        "verdict = 'SOUND' AS is_sound",
         f"""CASE WHEN verdict != 'SOUND' THEN verdict
                  WHEN {missing} THEN 'MISSING_PAGES'
                  WHEN {unreadable} THEN 'BAD_PAGE'

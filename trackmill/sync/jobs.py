@@ -5,7 +5,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trackmill.entities.tables import ISSUES, SYNC_RUNS, SYNC_STATE
 from trackmill.operators.grouping import union_all
@@ -35,7 +34,7 @@ def open_warehouse(landing: Landing, root: str | None, inherit: Sequence[Table]
 
     lacking = [table for table in inherit if not warehouse.holds(table) and landing.has(INHERITED[table])]
     if lacking:
-        with warehouse.transaction():
+        with warehouse.new_pass():
             run_together(landing.spark, {table: lambda table=table: copy(table) for table in lacking})
     return warehouse
 
@@ -64,9 +63,10 @@ class Sync:
     warehouse: Warehouse
     options: SyncOptions
 
-    def everything(self) -> SyncResult:
+    def everything(self, polls: Sequence[int] | None = None) -> SyncResult:
         """The scheduled run: the site's lists, then boards, sprints and issues of every eligible team."""
-        return self._run(self.passes(bookkeeping.ALL_ENTITIES, self.landing.polls("issue_docs")))
+        polls = self.landing.polls("issue_docs") if polls is None else polls
+        return self._run(self.passes(bookkeeping.ALL_ENTITIES, polls))
 
     def dimensions(self) -> SyncResult:
         """Only the site's lists. Within a poll, the first one that fails stops the others."""
@@ -87,24 +87,15 @@ class Sync:
     def team_issues(self, team_key: str) -> SyncResult:
         """One team's issues, whether it is eligible or not. Raises ``UnknownTeamError`` for an unknown key."""
         team = named_team(self.landing.table("teams"), team_key)
-        return self._run(self.passes(["ISSUES"], self.landing.polls("issue_docs"), team, [team_key]))
+        return self._run(self.passes(["ISSUES"], self.landing.polls("issue_docs"), team))
 
     def passes(
-        self,
-        entity_types: Sequence[str],
-        polls: Sequence[int],
-        teams: DataFrame | None = None,
-        team_keys: Sequence[str] | None = None,
+        self, entity_types: Sequence[str], polls: Sequence[int], teams: DataFrame | None = None
     ) -> Iterator[SyncPass]:
         """The passes that the polls still need, for the eligible teams or the given ones. Run them in order."""
         landing, options = self.landing, self.options
         if teams is None:
-            team_keys = options.team_keys
-            teams = eligible_teams(landing.table("teams"), options.as_of, team_keys)
-        if team_keys is not None and "ISSUES" in entity_types:
-            docs = landing.table("issue_docs").where(F.col("team_key").isin(list(team_keys)))
-            landing = landing.replacing("issue_docs", docs)
-
+            teams = eligible_teams(landing.table("teams"), options.as_of, options.team_keys)
         scopes = bookkeeping.all_scopes(teams, entity_types, polls)
         if options.mode is not Mode.BACKFILL:
             scopes = bookkeeping.unfinished(scopes, self.warehouse.read(SYNC_RUNS))
@@ -119,7 +110,7 @@ class Sync:
         audit = [self.warehouse.read(SYNC_RUNS).limit(0)]
         for sync_pass in passes:
             sync_pass.begin()
-            with self.warehouse.transaction():
+            with self.warehouse.new_pass():
                 sync_pass.load_entities()
                 audit.append(sync_pass.finish())
         return SyncResult(union_all(audit))

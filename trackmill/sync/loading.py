@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 
 from trackmill.entities import children, tables
 from trackmill.entities.changes import field_changes
-from trackmill.entities.issues import ISSUE_COLUMNS, POINTER_COLUMNS, issue_rows, pointer_patches, resolved_pointers
+from trackmill.entities.issues import ISSUE_COLUMNS, POINTER_COLUMNS, issue_rows, resolved_pointers
 from trackmill.entities.links import distinct_links, links_by_id
 from trackmill.entities.membership import MEMBERSHIP_COLUMNS, sprint_intervals
 from trackmill.entities.users import mentioned_users
+from trackmill.operators.joins import join_hot
+from trackmill.operators.merge import filled_in, upsert
 from trackmill.operators.periods import arrivals, periods
 from trackmill.session import run_together
 from trackmill.sources.batch import IssueBatch
+from trackmill.storage.scratch import Counted, checkpoint, checkpoint_counting
 from trackmill.storage.table import Table
 from trackmill.storage.warehouse import Warehouse
 
@@ -51,12 +54,24 @@ def link_merge(warehouse: Warehouse, batch: IssueBatch, known: DataFrame) -> Mer
 
 
 def child_merges(
-    warehouse: Warehouse, batch: IssueBatch, sprints: DataFrame, steps: Sequence[str] = ()
+    warehouse: Warehouse, batch: IssueBatch, sprints: DataFrame, steps: Sequence[
+        str
+    ] = (), runs: DataFrame | None = None
 ) -> list[Merge]:
-    """The fact tables that need no other issue: intervals, changes, comments, worklogs, files and bridges."""
+    """The fact tables that need no other issue: intervals, changes, comments, worklogs, files and bridges.
+
+    With the audit rows of the batch's ``runs``, each new change names the run that brought it.
+    """
+
+    def changes() -> DataFrame:
+        if runs is None:
+            return field_changes(batch)
+        sources = runs.where("entity_type = 'ISSUES'").selectExpr("poll_no", "team_key", "run_id AS source_run_id")
+        return join_hot(field_changes(batch), sources, ["poll_no", "team_key"], "left")
+
     return [
         merge_of(warehouse, tables.SPRINT_INTERVALS, lambda: sprint_intervals(batch, sprints, steps), steps),
-        merge_of(warehouse, tables.FIELD_CHANGES, lambda: field_changes(batch)),
+        merge_of(warehouse, tables.FIELD_CHANGES, changes),
         merge_of(warehouse, tables.COMMENTS, lambda: children.comments(batch, steps), steps),
         merge_of(warehouse, tables.WORKLOGS, lambda: children.worklogs(batch, steps), steps),
         merge_of(warehouse, tables.ATTACHMENTS, lambda: children.attachments(batch, steps), steps),
@@ -74,26 +89,40 @@ def mention_merges(warehouse: Warehouse, batch: IssueBatch) -> list[Merge]:
     ]
 
 
-def issue_merge(warehouse: Warehouse, batch: IssueBatch, teams: DataFrame, *, pointers: bool = True) -> Merge:
-    """Upsert the issues poll by poll, and then what refers to other issues: links, parents and epics.
+def issues_in_play(warehouse: Warehouse, copies: DataFrame) -> Counted:
+    """The stored issues whose id or key the copies have or refer to: all that a pass needs of the issue table.
+
+    The table is scanned twice, first for two columns to turn the keys into ids, and is shuffled only if the
+    copies are too many to filter it by.
+    """
+
+    def matching(read: Callable[[Table, DataFrame], DataFrame], wanted: Counted) -> DataFrame:
+        stored = read(tables.ISSUES, wanted.rows)
+        return join_hot(stored, wanted.rows, wanted.rows.columns, "left_semi", at_most=wanted.size)
+
+    linked = "coalesce(concat(links.outwardIssue.id, links.inwardIssue.id), array())"
+    ids = copies.selectExpr(f"explode(array_compact(concat({linked}, array(issue_id, named_parent)))) AS issue_id")
+    keys = copies.selectExpr("explode(array_compact(array(issue_key, named_epic))) AS issue_key")
+    holders = matching(warehouse.versions, checkpoint_counting(keys.distinct())).select("issue_id")
+    return checkpoint_counting(matching(warehouse.read, checkpoint_counting(ids.union(holders).distinct())))
+
 
-    A copy's reference resolves if its target is stored by the end of the copy's poll.
+def issue_merge(warehouse: Warehouse, batch: IssueBatch, teams: DataFrame, stored: DataFrame) -> Merge:
+    """Upsert the issues poll by poll, with their parents and epics, and insert their links.
+
+    ``stored`` are the ``issues_in_play``. A copy's reference resolves if its target is stored by the end of the
+    copy's poll.
     """
 
     def merge() -> Written:
-        linked = "coalesce(concat(links.outwardIssue.id, links.inwardIssue.id), array())"
-        named_ids = batch.copies.selectExpr(f"explode(array_append({linked}, named_parent)) AS issue_id")
-        stored_by_id = warehouse.read(tables.ISSUES, near=named_ids)
-        stored_by_key = warehouse.read(tables.ISSUES, near=batch.copies.selectExpr("named_epic AS issue_key"))
-        written = warehouse.merge(tables.ISSUES, issue_rows(batch, teams, BY_POLL), steps=BY_POLL)
-        known = arrivals(stored_by_id, written, "issue_id")
-
-        def patch_pointers() -> Written:
-            holders = periods(stored_by_key, written, "issue_id", ["issue_key"]).selectExpr("*", "true AS is_stored")
-            warehouse.patch(tables.ISSUES, pointer_patches(resolved_pointers(batch, known, holders)))
-            return {}
-
-        second_pass = [link_merge(warehouse, batch, known), *([patch_pointers] if pointers else [])]
-        return {tables.ISSUES: written, **run_merges(warehouse, second_pass)}
+        outcome = checkpoint(upsert(stored, issue_rows(batch, teams, BY_POLL), tables.ISSUES, steps=BY_POLL))
+        known = arrivals(stored, outcome, "issue_id")
+
+        def write_issues() -> Written:
+            holders = periods(stored, outcome, "issue_id", ["issue_key"]).selectExpr("*", "true AS is_stored")
+            pointed = filled_in(outcome, resolved_pointers(batch, known, holders), tables.ISSUES)
+            return {tables.ISSUES: warehouse.apply(tables.ISSUES, pointed, BY_POLL)}
+
+        return run_merges(warehouse, [write_issues, link_merge(warehouse, batch, known)])
 
     return merge

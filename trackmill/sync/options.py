@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
-from enum import Enum
+from enum import Enum, StrEnum
 
 
 class Mode(Enum):
@@ -18,6 +18,13 @@ class Mode(Enum):
     """Pending polls, from the team's start date: the stream knows what is new, so nothing is late."""
 
 
+class Trigger(StrEnum):
+    """Who started a sync, for its audit rows. A backfill's ISSUES rows say BACKFILL instead."""
+
+    SCHEDULED = "SCHEDULED"
+    MANUAL = "MANUAL"
+
+
 @dataclass(frozen=True)
 class SyncOptions:
     """How a sync runs.
@@ -38,3 +45,4 @@ class SyncOptions:
     team_keys: tuple[str, ...] | None = None
     default_start: date | None = None
     polls_per_pass: int = 16
+    trigger: Trigger = Trigger.SCHEDULED

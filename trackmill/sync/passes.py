@@ -12,14 +12,14 @@ from trackmill.entities.dimensions import DIMENSION_STEPS, DIMENSIONS, Dimension
 from trackmill.entities.directory import listed_sprint_ids
 from trackmill.operators.grouping import union_all
 from trackmill.operators.joins import join_hot
-from trackmill.operators.ordering import number_rows
 from trackmill.operators.periods import arrivals, periods
 from trackmill.session import run_together
-from trackmill.sources.batch import IssueBatch
+from trackmill.sources.batch import IssueBatch, completing_pages
 from trackmill.sources.documents import ALL_COLUMNS, read_copies
 from trackmill.sources.landing import Landing
 from trackmill.sources.pages import PAGED_LISTS, read_detail_pages
-from trackmill.storage.scratch import Staging, checkpoint, checkpoint_counting
+from trackmill.storage.scratch import Counted, Staging, checkpoint, checkpoint_counting
+from trackmill.storage.table import Table
 from trackmill.storage.warehouse import Warehouse
 from trackmill.sync import boards, bookkeeping, lists, loading
 from trackmill.sync.faults import checked_copies
@@ -32,12 +32,13 @@ from trackmill.sync.teams import with_marks
 class _ScreenedIssues(NamedTuple):
     accepted: IssueBatch
     refused: DataFrame
+    stored: DataFrame
 
 
 class SyncPass:
     """Runs the ``scopes`` of the given entity types and polls.
 
-    Call ``begin``, and then, inside one transaction of the warehouse, ``load_entities`` and ``finish``.
+    Call ``begin``, and then, inside one pass of the warehouse, ``load_entities`` and ``finish``.
     """
 
     def __init__(
@@ -78,15 +79,15 @@ class SyncPass:
         warehouse, scopes = self._warehouse, self._scopes
         if self._only_lists:
             scopes = scopes.join(self._list_outcomes, ["poll_no", "entity_type"], "left_semi")
-        last_run_id, last_launch_id = warehouse.highest(tables.SYNC_RUNS, "run_id", "launch_id")
-        runs = bookkeeping.started_runs(scopes, self._polls, self._options.mode, datetime.now(UTC), last_launch_id)
-        with warehouse.transaction():
-            self._runs = warehouse.append(tables.SYNC_RUNS, number_rows(runs, "run_id", start=last_run_id + 1))
+        earlier = warehouse.versions(tables.SYNC_RUNS)
+        runs = bookkeeping.started_runs(scopes, self._polls, self._options, datetime.now(UTC), earlier)
+        with warehouse.new_pass():
+            self._runs = warehouse.append(tables.SYNC_RUNS, runs)
 
     def load_entities(self) -> None:
         """Check every scope, and merge what the successful ones fetched."""
         spark = self._landing.spark
-        with Staging(spark, small=self._landing.is_small("issue_docs")) as staging:
+        with Staging(spark) as staging:
             steps = {
                 "ISSUE_TYPES": lambda: self._outcomes.append(self._list_outcomes),
                 "BOARDS": self._load_boards_and_sprints,
@@ -118,18 +119,25 @@ class SyncPass:
         return arrivals(sprints_before, new_sprints, "sprint_id")
 
     def _screen_issues(self, staging: Staging) -> _ScreenedIssues:
-        """Parse the teams' documents once, and decide which copies are loaded and which are quarantined."""
-        warehouse = self._warehouse
+        """Parse the scopes' documents once, and no others, and decide which are loaded and which are quarantined."""
+        warehouse, scope = self._warehouse, ["poll_no", "team_key"]
         scopes = self._scopes.where("entity_type = 'ISSUES'")
-        copies = read_copies(self._landed("issue_docs"), ALL_COLUMNS, self._landing.fields).drop("doc")
-        parsed = IssueBatch(copies, read_detail_pages(self._landed("detail_pages"), PAGED_LISTS)).kept(staging)
-        checked = checkpoint_counting(checked_copies(parsed.copies, parsed.pages))
-        marked = with_marks(scopes, warehouse.read(tables.SYNC_STATE))
-        in_play = (warehouse.read(tables.ISSUES, near=checked.rows.select(name)) for name in ("issue_id", "issue_key"))
-        verdicts = screen(checked, marked, union_all(in_play), self._polls, self._options)
+        marked = checkpoint_counting(with_marks(scopes, warehouse.read(tables.SYNC_STATE)))
+        docs = join_hot(self._landed("issue_docs"), marked.rows, scope, "left_semi", at_most=marked.size)
+        copies = staging.keep(read_copies(docs, ALL_COLUMNS, self._landing.fields).drop("doc"))
+
+        def check() -> tuple[DataFrame, Counted]:
+            needed = staging.keep(
+                read_detail_pages(completing_pages(self._landed("detail_pages"), copies), PAGED_LISTS)
+            )
+            return needed, checkpoint_counting(checked_copies(copies, needed))
+
+        reads = {"checks": check, "stored": lambda: loading.issues_in_play(warehouse, copies).rows}
+        (pages, checked), stored = run_together(warehouse.spark, reads).values()
+        verdicts = screen(checked, marked.rows, stored, self._polls, self._options)
         self._outcomes.append(verdicts.outcomes.rows)
-        accepted = staging.keep(verdicts.accepted(parsed.copies.where("verdict = 'SOUND'")))
-        return _ScreenedIssues(parsed.with_copies(accepted), verdicts.refused(checked.rows))
+        accepted = IssueBatch(verdicts.accepted(copies.where("verdict = 'SOUND'")), pages)
+        return _ScreenedIssues(accepted, verdicts.refused(checked.rows), stored)
 
     def _issue_merges(self, issues: _ScreenedIssues, sprints: DataFrame | None) -> list[Merge]:
         """Intervals are kept for the ``sprints`` stored so far or, in a pass that loads none, for all listed."""
@@ -137,8 +145,8 @@ class SyncPass:
         if sprints is None:
             sprints = listed_sprint_ids(self._landing.table("sprint_pages"))
         return [
-            loading.issue_merge(warehouse, batch, self._landing.table("teams")),
-            *loading.child_merges(warehouse, batch, sprints, BY_POLL),
+            loading.issue_merge(warehouse, batch, self._landing.table("teams"), issues.stored),
+            *loading.child_merges(warehouse, batch, sprints, BY_POLL, self._runs),
             *loading.mention_merges(warehouse, batch),
             loading.merge_of(warehouse, tables.QUARANTINE, lambda: self._with_text(issues.refused)),
         ]
@@ -156,14 +164,19 @@ class SyncPass:
 
         return loading.merge_of(self._warehouse, dimension.table, entries, DIMENSION_STEPS)
 
+    def _near_new_keys(self, table: Table) -> DataFrame:
+        """The rows of a dimension that could share a surrogate key with one that this pass created."""
+        new_keys = self._written[table].where("action = 'created'").select("ref")
+        return self._warehouse.versions(table, near=new_keys)
+
     def finish(self) -> DataFrame:
         """Check the surrogate keys and write the finished audit rows, which are returned, and the teams' state."""
         warehouse = self._warehouse
         counts = bookkeeping.change_counts(self._written)
         runs = bookkeeping.finished_runs(self._runs, self._outcomes, counts, datetime.now(UTC))
         jobs = {"audit": lambda: warehouse.append(tables.SYNC_RUNS, runs)}
-        if dimensions := {table: warehouse.read(table) for table in tables.DIMENSION_TABLES if table in self._written}:
-            jobs["keys"] = lambda: require_distinct_keys(dimensions)
+        if dimensions := [table for table in tables.DIMENSION_TABLES if table in self._written]:
+            jobs["keys"] = lambda: require_distinct_keys({table: self._near_new_keys(table) for table in dimensions})
         audit = run_together(warehouse.spark, jobs)["audit"]
         if "ISSUES" in self._entity_types:
             warehouse.patch(tables.SYNC_STATE, bookkeeping.state_patches(audit), create=True)

@@ -19,6 +19,7 @@ from trackmill.sync.options import Mode, SyncOptions
 from trackmill.sync.teams import with_bounds, within_bounds
 
 _SCOPE = ["poll_no", "team_key"]
+_CLAIM = [*_SCOPE, "issue_id"]
 
 
 @dataclass(frozen=True)
@@ -28,37 +29,42 @@ class Screening:
     outcomes:
         Per scope: its ``bound``, the copies ``fetched`` and ``rejected``, the ``new_mark`` if it accepted
         any, and an ``error_message`` if it failed.
-    rejected:
-        The new issues, with ``poll_no``, that were refused because their key is taken.
+    conflicts:
+        Per scope, the issues that cannot have their key, with the ``conflict`` (CLASH or REJECTED) and its
+        ``holder_id``.
     """
 
     outcomes: Counted
-    rejected: Counted
+    conflicts: Counted
 
     def accepted(self, copies: DataFrame) -> DataFrame:
         """Those of the sound copies that are to be loaded. As long as few are rejected, none is shuffled."""
         succeeded = self.outcomes.rows.where("error_message IS NULL")
         fetched = within_bounds(copies, succeeded, _SCOPE, at_most=self.outcomes.size)
-        return join_hot(fetched, self.rejected.rows, ["poll_no", "issue_id"], "left_anti", at_most=self.rejected.size)
+        return join_hot(fetched, self.conflicts.rows, _CLAIM, "left_anti", at_most=self.conflicts.size)
+
+    def _with_verdicts(self, checked: DataFrame) -> DataFrame:
+        scopes = self.outcomes.rows.selectExpr(*_SCOPE, "bound", "error_message IS NULL AS succeeded")
+        scoped = join_hot(checked, scopes, _SCOPE, "left", at_most=self.outcomes.size)
+        return join_hot(scoped, self.conflicts.rows, _CLAIM, "left", at_most=self.conflicts.size)
 
     def refused(self, checked: DataFrame) -> DataFrame:
-        """The faulty and the rejected among the ``checked_copies`` of the screened teams, with the ``reason``."""
-        refused = self.decisions(checked).where("decision IN (fault, 'KEY_TAKEN')")
-        return refused.selectExpr("fetch_id", "issue_id", "decision AS reason")
+        """The screened teams' ``checked_copies`` that have a fault, or were fetched and have a conflict."""
+        reason = "coalesce(fault, IF(updated_at < bound, NULL, conflict))"
+        refused = self._with_verdicts(checked).where(f"succeeded IS NOT NULL AND {reason} IS NOT NULL")
+        holder = "IF(fault IS NULL, holder_id, NULL) AS holder_id"
+        return refused.selectExpr("fetch_id", "issue_id", "given_key AS issue_key", f"{reason} AS reason", holder)
 
     def decisions(self, checked: DataFrame) -> DataFrame:
         """Each of the ``checked_copies`` with the ``decision`` on it, and its team's ``bound`` in that poll."""
-        scopes = self.outcomes.rows.selectExpr(*_SCOPE, "bound", "error_message IS NULL AS succeeded")
-        rejected = self.rejected.rows.selectExpr("*", "true AS is_rejected")
-        scoped = join_hot(checked, scopes, _SCOPE, "left", at_most=self.outcomes.size)
-        return join_hot(scoped, rejected, ["poll_no", "issue_id"], "left", at_most=self.rejected.size).selectExpr(
+        return self._with_verdicts(checked).selectExpr(
             *checked.columns,
             "bound",
             """CASE WHEN succeeded IS NULL THEN 'TEAM_NOT_RUN'
                     WHEN fault IS NOT NULL THEN fault
                     WHEN NOT succeeded THEN 'TEAM_FAILED'
                     WHEN updated_at < bound THEN 'BEFORE_BOUND'
-                    WHEN is_rejected THEN 'KEY_TAKEN' ELSE 'ACCEPTED' END AS decision""",
+                    WHEN conflict IS NOT NULL THEN 'KEY_TAKEN' ELSE 'ACCEPTED' END AS decision""",
         )
 
 
@@ -71,7 +77,8 @@ def _outcomes(bounds: DataFrame, settled_claims: DataFrame) -> DataFrame:
         *(f"max({column}) AS {column}" for column in ("entity_type", "mark", "bound")),
         "sum(copies) AS fetched",
         "sum(copies) FILTER (WHERE rejected_for IS NOT NULL) AS rejected",
-        "IF(count(clashes_with) = 0, max(updated_at) FILTER (WHERE rejected_for IS NULL), NULL) AS new_mark",
+        """IF(count(clashes_with) + count(fault_message) = 0, max(updated_at) FILTER (WHERE rejected_for IS NULL), NULL)
+            AS new_mark""",
         f"coalesce(max(fault_message), min({clash})) AS error_message",
     )
 
@@ -88,8 +95,8 @@ def screen(
 ) -> Screening:
     """Screen the ``checked_copies`` for the ISSUES ``scopes``, which carry each team's stored ``mark``.
 
-    A team fails a poll if one of its copies has a fault, or if one of its stored issues claims another
-    stored issue's key. The copies of the other teams are accepted from their bound on, except those of new
+    A team fails a poll if one of its copies has a fault, or if one of its stored issues clashes with
+    another over a key. The copies of the other teams are accepted from their bound on, except those of new
     issues whose key is taken. ``stored_issues`` needs only the issues whose id or key a copy has.
     """
     faults = scope_faults(checked.rows).selectExpr(
@@ -103,28 +110,36 @@ def screen(
     all_due, in_play = run_together(scopes.sparkSession, preparations).values()
     most_teams, most_issues = all_due.size, checked.size + in_play.size
 
-    keys, outcomes, rejections = in_play.rows, [], []
+    keys, outcomes, conflicts = in_play.rows, [], []
     for poll_no in polls:
         due = all_due.rows.where(f"poll_no = {poll_no}")
         if outcomes and options.mode is Mode.INCREMENTAL:
             outcomes[-1] = checkpoint(outcomes[-1])
             due = _with_moved_marks(due, outcomes[-1], most_teams)
         bounds = with_bounds(due, options.mode, options.default_start)
-        copies = checked.rows.where(f"poll_no = {poll_no}")
-        fetched = within_bounds(copies, bounds.where("fault_message IS NULL"), at_most=most_teams)
-        claims = checkpoint(key_claims(fetched, keys, _SCOPE, at_most=most_issues))
-
-        clashing = claims.where("clashes_with IS NOT NULL").select("team_key").distinct()
-        batch = join_hot(claims, clashing, ["team_key"], "left_anti", at_most=most_teams)
-        settled = checkpoint(settle_keys(batch, keys, at_most=most_issues))
+        fetched = within_bounds(checked.rows.where(f"poll_no = {poll_no} AND is_sound"), bounds, at_most=most_teams)
+        faulty = all_due.rows.where(f"poll_no = {poll_no} AND fault_message IS NOT NULL").select(*_SCOPE)
+        claims = key_claims(fetched, keys, _SCOPE, faulty=faulty, at_most=most_issues)
+
+        failed = claims.where("clashes_with IS NOT NULL").select(*_SCOPE).union(faulty).distinct()
+        claims = join_hot(claims, failed.selectExpr("*", "true AS failed"), _SCOPE, "left", at_most=most_teams)
+        claims = claims.selectExpr("* EXCEPT (failed)", "failed IS NULL AS in_batch")
+        settled = checkpoint(settle_keys(claims.where("in_batch"), keys, at_most=most_issues))
         keys, rejected = settled.where("rejected_for IS NULL"), settled.where("rejected_for IS NOT NULL")
 
-        settled_claims = join_hot(claims, rejected.drop("issue_key"), ["issue_id"], "left", at_most=most_issues)
+        refusals = rejected.selectExpr("issue_id", "true AS in_batch", "rejected_for")
+        settled_claims = join_hot(claims, refusals, ["issue_id", "in_batch"], "left", at_most=most_issues)
         outcomes.append(_outcomes(bounds, settled_claims))
-        rejections.append(rejected.selectExpr(f"{poll_no} AS poll_no", "issue_id"))
+        conflicts.append(
+            settled_claims.selectExpr(
+                *_CLAIM,
+                "IF(clashes_with IS NULL, 'REJECTED', 'CLASH') AS conflict",
+                "coalesce(clashes_with, rejected_for) AS holder_id",
+            ).where("holder_id IS NOT NULL")
+        )
 
     verdicts = {
         "outcomes": lambda: checkpoint_counting(union_all(outcomes)),
-        "rejected": lambda: checkpoint_counting(union_all(rejections)),
+        "conflicts": lambda: checkpoint_counting(union_all(conflicts)),
     }
     return Screening(**run_together(scopes.sparkSession, verdicts))
