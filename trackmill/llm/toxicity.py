@@ -39,8 +39,8 @@ IDENTITY_TERMS = (
 _STEM_LENGTHS = range(3, 9)
 _NOT_IN_WORD = r"[^\pL\pN\pM]+"
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
-# A term gets a weight if it is twice as common in toxic texts, by a likelihood ratio that chance gives once in 10,000.
-_MIN_LIFT, _MIN_G_SQUARED = 2, 15.1
+# A term gets a weight if it is twice as common in toxic texts, by a likelihood ratio that chance gives once in 1,000.
+_MIN_LIFT, _MIN_G_SQUARED = 2, 10.8
 
 
 def _words(texts: pa.Array) -> Parts:
@@ -54,11 +54,15 @@ def _words(texts: pa.Array) -> Parts:
 
 
 def _terms(texts: pa.Array, known: pa.Array | None = None) -> Parts:
-    """Each text's distinct terms, or only the ``known`` ones. A blank ends a term that is a whole word."""
+    """Each text's distinct terms, or only the ``known`` ones. A stem ends in a hyphen, and is not the whole word."""
     words = _words(texts)
-    whole = pc.binary_join_element_wise(words.distinct.cast(pa.string()), " ", "")
-    spelled = pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(whole, 0, length) for length in _STEM_LENGTHS)])
-    known = spelled.unique() if known is None else known
+    whole = words.distinct.cast(pa.string())
+    lengths = pc.utf8_length(whole)
+    stems = (
+        pc.utf8_slice_codeunits(pc.if_else(pc.greater(lengths, size), whole, None), 0, size) for size in _STEM_LENGTHS
+    )
+    spelled = pa.concat_arrays([whole, *(pc.binary_join_element_wise(stem, "-", "") for stem in stems)])
+    known = spelled.unique().drop_null() if known is None else known
     table = pc.index_in(spelled, known).fill_null(-1).to_numpy().reshape(len(_STEM_LENGTHS) + 1, len(whole))
     words = words.where(pa.array((table >= 0).any(axis=0)))
     codes, size = table[:, words.codes], max(len(known), 1)
