@@ -15,7 +15,7 @@ from trackmill.llm.html_template import Template, main_text
 from trackmill.llm.html_tokens import tokenize
 
 PAGE_COLUMNS = "page_id long, url string, html string"
-LEGAL = prose(999, 300)
+LEGAL = prose(999, 1200)
 
 # No name in these layouts tells what an element is for, and the legal text is longer than any article.
 LAYOUTS = {
@@ -79,6 +79,15 @@ def test_a_line_on_some_pages_and_a_host_of_copies_keep_their_text(spark):
         ("<main><p>a<span hidden>b</span> c</p><p style='display: none'>d</p></main><p>elsewhere</p>", "a c"),
         ("<div><section><p>one</p></section><section><p>and two</p></section></div>", "one and two"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "a b c d"),
+        ("<div class='page with-sidebar'><p>text</p><div class=sidebar>much longer</div></div>", "text"),
+        (
+            "<div>ad</div><h1>T</h1><div class=a>lead</div><div class=b><p>the body of the text</div><p>end<div id=c>x",
+            "T lead the body of the text end",
+        ),
+        ("<div>ad</div><h1>T</h1><p>text", "T text"),
+        ("<div><h1>T</h1><p>short one</div><div class=x><p>a remark that is longer</div>", "T short one"),
+        ("<header><h1>Site</h1></header><p><a href=/>Home</a> | <a href=/b>Blog</a><p>text", "text"),
+        ("<main><div><p>a</p></div><div><p>bb</p></div></main>", "a bb"),
         ("</div></p><p>cut <a href='x", "cut"),
         ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "deep", "deep"),

@@ -2,12 +2,15 @@
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import dropwhile
 
 from trackmill.llm.html_tokens import HEADINGS, Claim, Kind, Token
 
-_DECLARED_BONUS = 16
+# How much more a box counts if it is in a declared article, and again if it has the title.
+_BONUS = 16
+_DECLARED = (Claim.ARTICLE, Claim.MAIN)
 _MAX_LINK_SHARE = 0.6
 _PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote", "td", "th"}
 
@@ -67,11 +70,11 @@ class Template:
         for member in elements:
             siblings[member.kin].append(member)
             fields[member.group].append(member)
-        # Siblings whose number varies from page to page.
+        # Siblings whose number varies from page to page, by more than one that is optional.
         self.lists = {
             kin
             for kin, same in siblings.items()
-            if len({member.group for member in same}) > 1 or same[0].occurrences > members[same[0].parent].occurrences
+            if len({member.group for member in same}) > 2 or same[0].occurrences > members[same[0].parent].occurrences
         }
         # Listed boxes that each have the same few fields and no heading, as reader comments do.
         self.records = {
@@ -112,7 +115,7 @@ def _side_matter(tokens: Sequence[Token]) -> set[Token]:
     """The tokens in elements that declare themselves as no article.
 
     A form or a class name is overruled if the element wraps the page: it holds the main element, or the title and
-    most of the text. An article's own header keeps its headings.
+    most of the text.
     """
     sizes, titled, wraps_main = Counter(), set(), set()
     for token in reversed(tokens):
@@ -123,72 +126,85 @@ def _side_matter(tokens: Sequence[Token]) -> set[Token]:
             wraps_main.add(token.parent)
     side = set()
     for token in tokens[1:]:
-        parent = token.parent
         wraps = token in wraps_main or (token in titled and 2 * sizes[token] > sizes[tokens[0]])
-        in_own_header = parent.tag == "header" and parent.parent.claim == Claim.ARTICLE and parent.parent not in side
-        if token.claim == Claim.SIDE or (token.claim == Claim.MAYBE_SIDE and not wraps):
-            side.add(token)
-        elif parent in side and not (in_own_header and token.tag in HEADINGS):
+        if token.parent in side or token.claim == Claim.SIDE or (token.claim == Claim.MAYBE_SIDE and not wraps):
             side.add(token)
     return side
 
 
+def _lineage(token: Token | None) -> Iterator[Token]:
+    while token:
+        yield token
+        token = token.parent
+
+
 def _main_slot(tokens: Sequence[Token], template: Template, matched: dict[int, Member]) -> Token:
     """The box with the most running text, on this page and on the host's average page alike."""
     siblings = Counter((token.parent, token.kin) for token in tokens if token.kind == Kind.LEAF)
-    box_of, sizes, declared = {}, {}, set()
+    box_of, sizes, declared, titled = {}, {}, set(), set()
     for token in tokens:
         listed = token.kin in template.lists if token.id in matched else siblings[token.parent, token.kin] > 1
         if token.kind <= Kind.RUNNING or (token.kind == Kind.LEAF and listed):
-            box_of[token] = box_of.get(token.parent) or box_of[token.parent.parent]
-            sizes[box_of[token]] += token.chars if token.kind == Kind.TEXT else 0
+            box = box_of[token] = box_of[token.parent]
+            sizes[box] += token.chars if token.kind == Kind.TEXT and token.parent.tag not in HEADINGS else 0
         else:
             box_of[token], sizes[token] = token, 0
-        if token.claim in (Claim.ARTICLE, Claim.MAIN) or token.parent in declared:
+        if token.tag == "h1":
+            titled.add(box_of[token])
+        if token.claim in _DECLARED or token.parent in declared:
             declared.add(token)
 
     def score(box: Token) -> float:
         usual = template.varying[box.id] / matched[box.id].occurrences if box.id in matched else sizes[box]
-        return (usual + 1) * (sizes[box] + 1) * (_DECLARED_BONUS if box in declared else 1)
+        return (usual + 1) * (sizes[box] + 1) * _BONUS ** ((box in declared) + (box in titled))
 
     return max(sizes, key=score)
 
 
-def _article_around(slot: Token, tokens: Sequence[Token]) -> Token:
-    """The declared article that holds the slot; else the slot, or its parent if it is one of several sections."""
-    ancestor = slot
-    while ancestor:
-        if ancestor.claim == Claim.ARTICLE or ancestor.tag == "article":
-            return ancestor
-        ancestor = ancestor.parent
-    is_section = slot.tag == "section" or slot.id == slot.kin
-    has_twin = any(token.kin == slot.kin and token.parent is slot.parent and token is not slot for token in tokens)
-    return slot.parent if is_section and has_twin else slot
+def _article_parts(slot: Token, tokens: Sequence[Token], template: Template) -> list[Token]:
+    """The siblings that make up the article.
+
+    That is the declared element around the slot, if there is one. Otherwise it is the slot and its like, and, from a
+    title beside them on, whatever leads up to them and the running text that follows. If the slot is the page itself,
+    the article begins at its title.
+    """
+    for claim in _DECLARED:
+        if declared := [token for token in _lineage(slot) if token.claim == claim]:
+            return declared[:1]
+    if not slot.parent:
+        children = [token for token in tokens if token.parent is slot]
+        return list(dropwhile(lambda token: token.tag != "h1", children)) or [slot]
+    siblings = [token for token in tokens if token.parent is slot.parent]
+    is_section = slot.tag == "section" or slot.id == slot.kin or slot.kin in template.lists
+    places = [place for place, token in enumerate(siblings) if token is slot or (is_section and token.kin == slot.kin)]
+    titles = [place for place in range(places[0]) if siblings[place].tag in HEADINGS]
+    following = [token for token in siblings[places[-1] :] if titles and token.kind == Kind.RUNNING]
+    return siblings[min(titles + places) : places[-1] + 1] + following
 
 
 def main_text(tokens: Sequence[Token], template: Template) -> str:
-    """The texts in the article's slots, joined by blanks, after its title if that stands just outside."""
+    """The texts in the article's slots, joined by blanks, after its title if that stands apart."""
     matched, side = template.match(tokens), _side_matter(tokens)
     content = [token for token in tokens if token not in side]
     slot = _main_slot(content, template, matched)
-    article = _article_around(slot, content)
+    inside, own_kin = set(_article_parts(slot, content, template)), {token.kin for token in _lineage(slot)}
+    is_whole_page = not slot.parent
     # If most of the slot never changes, the host's pages are copies of one article, which is no template text.
     copies = template.fixed[slot.id] > template.varying[slot.id]
-    own_kin, ancestor = set(), slot
-    while ancestor:
-        own_kin.add(ancestor.kin)
-        ancestor = ancestor.parent
 
-    inside, title, texts = {article}, [], []
+    title, texts = [], []
     for token in tokens[1:]:
         if token.parent in inside and (token.id not in template.records or token.kin in own_kin):
             inside.add(token)
-        if token.kind != Kind.TEXT or token in side or (token.id in matched and not copies):
+        if token.kind != Kind.TEXT or (token.id in matched and not copies):
             continue
         element, usual = token.parent, matched.get(token.parent.id, token.parent)
-        if token not in inside:
-            title = [token.text] if element.tag == "h1" and not texts and not token.links else title
-        elif element.tag in _PROSE_TAGS or usual.links <= _MAX_LINK_SHARE * (usual.links + usual.chars):
-            title = [] if element.tag == "h1" else title
-            texts.append(token.text)
+        is_prose = element.tag in _PROSE_TAGS and not is_whole_page
+        if token in inside and token not in side:
+            if is_prose or usual.links <= _MAX_LINK_SHARE * (usual.links + usual.chars):
+                title = [] if element.tag == "h1" else title
+                texts.append(token.text)
+        elif element.tag == "h1" and not texts:
+            in_own_header = token in inside and not is_whole_page
+            title = [token.text] if in_own_header or not (token in side or token.links) else title
     return " ".join(title + texts)

@@ -25,6 +25,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LAYOUT_NOTE = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -99,12 +100,13 @@ def _read_tag(tag: str, attributes: str) -> tuple[str, Claim]:
     """The element's first class name or its id, without digits, and its claim."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')}"
+    words = map(str.lower, _NAME_WORD.findall(_LAYOUT_NOTE.sub("", names)))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
     if hidden or tag in _SIDE_TAGS or values.get("role") in _SIDE_ROLES:
         claim = Claim.SIDE
     elif "main" in (tag, values.get("role")) or values.get("itemprop") == "articleBody":
         claim = Claim.MAIN
-    elif tag == "form" or not _SIDE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names))):
+    elif tag == "form" or not _SIDE_WORDS.isdisjoint(words):
         claim = Claim.MAYBE_SIDE
     else:
         claim = Claim.ARTICLE if "article" in (tag, values.get("role")) else Claim.NONE
