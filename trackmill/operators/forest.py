@@ -35,10 +35,12 @@ def roots(pointers: DataFrame, length: str = "1") -> DataFrame:
 
     def step(walks: Counted, _: int) -> DataFrame:
         ahead = walks.rows.selectExpr("node AS reached", "reached AS further", "depth AS more", "at_root AS ends")
-        # A finished walk stays where it is, because a root reaches itself at depth 0.
-        return join_hot(walks.rows, ahead, ["reached"], at_most=walks.size).selectExpr(
+        moved = join_hot(walks.rows.where("NOT at_root"), ahead, ["reached"], at_most=walks.size).selectExpr(
             "node", "further AS reached", "depth + more AS depth", "ends AS at_root"
         )
+        # Finished walks would meet at their root, so they bypass the join. Left alone, partitions would double.
+        partitions = int(pointers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return moved.unionByName(walks.rows.where("at_root")).coalesce(2 * partitions)
 
     start = pointers.selectExpr(
         "node",
