@@ -189,15 +189,21 @@ def special_token_id(tokenizer_file: str, token: str) -> int:
     return {added["content"]: added["id"] for added in json.loads(_read(tokenizer_file))["added_tokens"]}[token]
 
 
-def encode(docs: DataFrame, tokenizer_file: str, *, text_column: str = "text", special: bool = True) -> DataFrame:
-    """Add ``token_ids``. Nothing is added, cut or padded, and a null or empty text has no ids.
+def encoder(tokenizer_file: str, *, special: bool = True) -> Callable[[pa.Array], pa.ListArray]:
+    """A function for tasks that turns texts into lists of ids. Nothing is added, cut or padded; null has no ids.
 
     A special token that is written out in a text gets its id, unless ``special`` is off; then it is ordinary text.
     """
     content = _read(tokenizer_file)
+    return lambda texts: _codec(content).encode(texts.fill_null(""), special)
+
+
+def encode(docs: DataFrame, tokenizer_file: str, *, text_column: str = "text", special: bool = True) -> DataFrame:
+    """Add ``token_ids``, as the ``encoder`` gives them. A null or empty text has none."""
+    ids_of = encoder(tokenizer_file, special=special)
 
     def compute(texts: pa.Array) -> Columns:
-        return {"token_ids": _codec(content).encode(texts, special)}
+        return {"token_ids": ids_of(texts)}
 
     return with_computed(docs, [text_of(text_column)], compute, "token_ids array<int>", _SLICE_BYTES)
 

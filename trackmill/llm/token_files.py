@@ -4,7 +4,7 @@ Counting scans byte ranges independently for the separator. A prefix scan over o
 tells each range how many documents came before it and where the open one began, however far back that is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -17,6 +17,10 @@ from trackmill.llm.arrays import list_lengths, lists_of
 from trackmill.llm.files import list_blocks, new_output_folder, open_file, task_file
 from trackmill.llm.runtime import Columns, map_slices, materialize
 
+Encoder = Callable[[pa.Array], pa.ListArray]
+
+_SLICE_BYTES = 6 << 20
+
 
 def _token_type(dtype: str, separator: int) -> np.dtype:
     kind = np.dtype(dtype)
@@ -25,39 +29,45 @@ def _token_type(dtype: str, separator: int) -> np.dtype:
     return kind
 
 
-def _write(batches: Iterator[pa.RecordBatch], folder: str, separator: int, kind: np.dtype) -> Iterator[Columns]:
+def _write(
+    batches: Iterator[pa.RecordBatch], folder: str, separator: int, kind: np.dtype, encoder: Encoder | None
+) -> Iterator[Columns]:
     if (first := next(batches, None)) is None:
         return
     written = 0
     with task_file(folder, ".tokens") as (path, stream):
         for batch in chain([first], batches):
-            ids = batch["ids"].flatten().fill_null(separator).to_numpy()
+            documents = encoder(batch["content"]) if encoder else batch["content"]
+            ids = documents.flatten().fill_null(separator).to_numpy()
             narrow = ids.astype(kind)
             if (narrow != ids).any() or (ids == separator).any():
                 raise ValueError(f"a token id is null, is the separator or does not fit {kind}")
-            stream.write(np.insert(narrow, np.cumsum(list_lengths(batch["ids"])), separator).tobytes())
+            stream.write(np.insert(narrow, np.cumsum(list_lengths(documents)), separator).tobytes())
             yield {"id": batch["id"], "path": [path] * len(batch), "position": written + np.arange(len(batch))}
             written += len(batch)
 
 
 def write_token_files(
-    encoded: DataFrame,
+    docs: DataFrame,
     folder: str,
     separator: int,
     dtype: str = "<u2",
     *,
     id_column: str = "doc_id",
-    ids_column: str = "token_ids",
+    content_column: str = "token_ids",
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Write one file per partition into a new ``folder``, and return each row's id, ``path`` and ``position``.
 
-    A null list is an empty document. A null token, the separator itself or an id too large for ``dtype`` fails the
-    job, since the file would not read back the same.
+    The content is lists of ids, or texts if there is an ``encoder`` (see ``bpe.encoder``); their ids then never pass
+    through the JVM. Null content is an empty document. A null token, the separator itself or an id too large for
+    ``dtype`` fails the job, since the file would not read back the same.
     """
-    kind, id_type = _token_type(dtype, separator), encoded.select(id_column).dtypes[0][1]
-    rows = encoded.select(F.col(id_column).alias("id"), F.col(ids_column).alias("ids"))
-    write = partial(_write, folder=new_output_folder(rows.sparkSession, folder), separator=separator, kind=kind)
-    placed = materialize(map_slices(rows, write, f"id {id_type}, path string, position long"))
+    kind, id_type = _token_type(dtype, separator), docs.select(id_column).dtypes[0][1]
+    rows = docs.select(F.col(id_column).alias("id"), F.col(content_column).alias("content"))
+    folder = new_output_folder(rows.sparkSession, folder)
+    write = partial(_write, folder=folder, separator=separator, kind=kind, encoder=encoder)
+    placed = materialize(map_slices(rows, write, f"id {id_type}, path string, position long", _SLICE_BYTES))
     return placed.withColumnRenamed("id", id_column)
 
 
