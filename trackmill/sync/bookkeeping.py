@@ -4,14 +4,12 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trackmill.entities import tables
 from trackmill.entities.dimensions import DIMENSIONS
 from trackmill.functions.times import moment
 from trackmill.operators.grouping import summarize, union_all
 from trackmill.operators.joins import join_null_safe
-from trackmill.operators.ordering import number_rows
 from trackmill.sync.lists import LIST_ENTITIES
 from trackmill.sync.loading import Written
 from trackmill.sync.options import Mode, SyncOptions, Trigger
@@ -82,8 +80,9 @@ def started_runs(
         last or 0 for last in earlier_runs.selectExpr("max(run_id)", "max(launch_id)").first()
     )
     backfilled = f"entity_type = 'ISSUES' AND {options.mode is Mode.BACKFILL}"
-    return number_rows(scopes, "run_id", ["poll_no", *map(F.expr, _RUN_ORDER)], start=last_run_id + 1).selectExpr(
-        "run_id",
+    # A pass has three scopes per team and poll, whatever the data's size, so one task can number them.
+    return scopes.selectExpr(
+        f"{last_run_id}L + row_number() OVER (ORDER BY poll_no, {', '.join(_RUN_ORDER)}) AS run_id",
         f"{last_launch_id}L + array_position(array({', '.join(map(str, polls))}), poll_no) AS launch_id",
         *_SCOPE,
         "team_id",
