@@ -9,9 +9,10 @@ inflections. Weights are never negative, so no amount of harmless text hides abu
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ IDENTITY_TERMS = (
 )
 
 _STEM_LENGTHS = range(3, 9)
+_SCORED_PAIRS = 500
 _NOT_IN_WORD = r"[^\pL\pN\pM]+"
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 # A term gets a weight if it is twice as common in toxic texts, by a likelihood ratio that chance gives once in 1,000.
@@ -116,36 +118,30 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> pa.Array:
     return pa.array(sorted(row.term for row in telling.select("term").collect()), pa.string())
 
 
-def _swap_identities(batches: Iterator[pa.RecordBatch], groups: Sequence[Sequence[str]]) -> Iterator[Columns]:
+def _rewritings(text: str, group_of: Mapping[str, Sequence[str]]) -> Iterator[tuple[str, str]]:
     """Each sentence with an identity term, paired with each rewriting of that term as another of its group."""
-    group_of = {term.lower(): group for group in groups for term in group}
-    for text in (text for batch in batches for text in batch["text"].to_pylist()):
-        for sentence in _SENTENCE_END.split(text.lower()):
-            parts = re.split(r"([\W_]+)", sentence)
-            rewritten = [
-                "".join(other if part == term else part for part in parts)
-                for term in group_of.keys() & parts
-                for other in group_of[term]
-                if other.lower() != term
-            ]
-            if rewritten:
-                yield {"original": [sentence] * len(rewritten), "rewritten": rewritten}
-
-
-def _counterfactuals(examples: DataFrame, known: pa.Array, groups: Sequence[Sequence[str]]) -> DataFrame:
-    """The known terms that swaps take out of a sentence (``lost``) and put in (``gained``), with their ``count``."""
-    names = "|".join(re.escape(term.lower()) for group in groups for term in group)
-    mentions = examples.where(F.lower("text").rlike(rf"(?U)\b(?:{names})\b") & F.lit(bool(names)))
-    pairs = map_slices(mentions, partial(_swap_identities, groups=groups), "original string, rewritten string")
-
-    def compute(original: pa.Array, rewritten: pa.Array) -> Columns:
-        return {"before": _term_lists(original, known), "after": _term_lists(rewritten, known)}
-
-    terms = with_computed(
-        pairs, [F.col("original"), F.col("rewritten")], compute, "before array<int>, after array<int>"
-    )
-    changes = terms.selectExpr("array_except(before, after) AS lost", "array_except(after, before) AS gained")
-    return changes.groupBy("lost", "gained").count()
+    for sentence in _SENTENCE_END.split(text.lower()):
+        parts = re.split(r"([\W_]+)", sentence)
+        for term in group_of.keys() & parts:
+            for other in set(group_of[term]) - {term}:
+                yield sentence, "".join(other if part == term else part for part in parts)
+
+
+def _counterfactuals(
+    batches: Iterator[pa.RecordBatch], known: pa.Array, groups: Sequence[Sequence[str]]
+) -> Iterator[Columns]:
+    """For each rewriting, the known terms that the sentence has ``lost`` and ``gained``."""
+    group_of = {term.lower(): [other.lower() for other in group] for group in groups for term in group}
+    for batch in batches:
+        mentions = _words(batch["text"])
+        mentions = mentions.where(pc.is_in(mentions.distinct, pa.array(list(group_of), pa.string())))
+        texts = batch["text"].take(np.unique(mentions.rows)).to_pylist()
+        for pairs in batched((pair for text in texts for pair in _rewritings(text, group_of)), _SCORED_PAIRS):
+            before, after = (_term_lists(pa.array(sentences), known).to_pylist() for sentences in zip(*pairs))
+            yield {
+                "lost": [sorted(set(old) - set(new)) for old, new in zip(before, after)],
+                "gained": [sorted(set(new) - set(old)) for old, new in zip(before, after)],
+            }
 
 
 class _Incidence:
@@ -217,5 +213,6 @@ def fit_toxicity_model(
         examples, [F.col("text")], lambda own: {"terms": _term_lists(own, known)}, "terms array<int>"
     )
     rows = summarize(described, ["terms"], "count_if(toxic) AS toxic", "count(*) AS total").orderBy("terms")
-    swaps = _counterfactuals(examples, known, identity_terms).orderBy("lost", "gained")
-    return _fit(known, rows.toArrow(), swaps.toArrow(), fairness, sparsity)
+    swap = partial(_counterfactuals, known=known, groups=identity_terms)
+    swaps = map_slices(examples, swap, "lost array<int>, gained array<int>").groupBy("lost", "gained").count()
+    return _fit(known, rows.toArrow(), swaps.orderBy("lost", "gained").toArrow(), fairness, sparsity)
