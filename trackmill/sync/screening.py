@@ -31,7 +31,7 @@ class Screening:
         any, and an ``error_message`` if it failed.
     conflicts:
         Per scope, the issues that cannot have their key, with the ``conflict`` (CLASH or REJECTED) and its
-        ``holder_id``.
+        ``holder_id``. A rejection applies only in a scope that did not fail.
     """
 
     outcomes: Counted
@@ -50,7 +50,7 @@ class Screening:
 
     def refused(self, checked: DataFrame) -> DataFrame:
         """The screened teams' ``checked_copies`` that have a fault, or were fetched and have a conflict."""
-        reason = "coalesce(fault, IF(updated_at < bound, NULL, conflict))"
+        reason = "coalesce(fault, IF(updated_at < bound OR (conflict = 'REJECTED' AND NOT succeeded), NULL, conflict))"
         refused = self._with_verdicts(checked).where(f"succeeded IS NOT NULL AND {reason} IS NOT NULL")
         holder = "IF(fault IS NULL, holder_id, NULL) AS holder_id"
         return refused.selectExpr("fetch_id", "issue_id", "given_key AS issue_key", f"{reason} AS reason", holder)
@@ -110,7 +110,7 @@ def screen(
     all_due, in_play = run_together(scopes.sparkSession, preparations).values()
     most_teams, most_issues = all_due.size, checked.size + in_play.size
 
-    keys, outcomes, conflicts = in_play.rows, [], []
+    keys, outcomes, all_claims, rejections = in_play.rows, [], [], []
     for poll_no in polls:
         due = all_due.rows.where(f"poll_no = {poll_no}")
         if outcomes and options.mode is Mode.INCREMENTAL:
@@ -122,24 +122,25 @@ def screen(
         claims = key_claims(fetched, keys, _SCOPE, faulty=faulty, at_most=most_issues)
 
         failed = claims.where("clashes_with IS NOT NULL").select(*_SCOPE).union(faulty).distinct()
-        claims = join_hot(claims, failed.selectExpr("*", "true AS failed"), _SCOPE, "left", at_most=most_teams)
-        claims = claims.selectExpr("* EXCEPT (failed)", "failed IS NULL AS in_batch")
-        settled = checkpoint(settle_keys(claims.where("in_batch"), keys, at_most=most_issues))
+        batch = join_hot(claims, failed, _SCOPE, "left_anti", at_most=most_teams)
+        settled = checkpoint(settle_keys(batch, keys, at_most=most_issues))
         keys, rejected = settled.where("rejected_for IS NULL"), settled.where("rejected_for IS NOT NULL")
 
-        refusals = rejected.selectExpr("issue_id", "true AS in_batch", "rejected_for")
-        settled_claims = join_hot(claims, refusals, ["issue_id", "in_batch"], "left", at_most=most_issues)
+        settled_claims = join_hot(claims, rejected.drop("issue_key"), ["issue_id"], "left", at_most=most_issues)
         outcomes.append(_outcomes(bounds, settled_claims))
-        conflicts.append(
-            settled_claims.selectExpr(
-                *_CLAIM,
-                "IF(clashes_with IS NULL, 'REJECTED', 'CLASH') AS conflict",
-                "coalesce(clashes_with, rejected_for) AS holder_id",
-            ).where("holder_id IS NOT NULL")
-        )
+        all_claims.append(claims)
+        rejections.append(rejected.selectExpr(f"{poll_no} AS poll_no", "issue_id", "rejected_for"))
 
+    judged = join_hot(
+        union_all(all_claims), union_all(rejections), ["poll_no", "issue_id"], "left", at_most=most_issues
+    )
+    conflicts = judged.selectExpr(
+        *_CLAIM,
+        "IF(clashes_with IS NULL, 'REJECTED', 'CLASH') AS conflict",
+        "coalesce(clashes_with, rejected_for) AS holder_id",
+    )
     verdicts = {
         "outcomes": lambda: checkpoint_counting(union_all(outcomes)),
-        "conflicts": lambda: checkpoint_counting(union_all(conflicts)),
+        "conflicts": lambda: checkpoint_counting(conflicts.where("holder_id IS NOT NULL")),
     }
     return Screening(**run_together(scopes.sparkSession, verdicts))
