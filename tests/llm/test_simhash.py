@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import pytest
@@ -70,3 +71,10 @@ def test_the_job_on_the_sample(spark, corpus_dir, corpus):
     expected = grouped([(doc_id, brute.fingerprint(text)) for doc_id, text in corpus])
     rows = [(doc_id, f"{value % 2**64:016x}", first) for doc_id, value, first in expected]
     assert_rows(queries.near_duplicates(spark, corpus_dir), rows)
+
+
+def test_dropping_shuffles_the_texts_once(spark, corpus_dir, settings, capsys):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(spark.read.parquet(f"{corpus_dir}/documents.parquet")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("row#" in columns or "text#" in columns for columns in shuffled) == 1

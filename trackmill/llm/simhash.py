@@ -208,6 +208,7 @@ def drop_near_duplicates(
     ranked = docs.select(rank.alias("rank"), F.col(text_column).alias("text"))
     prints = materialize(with_fingerprints(ranked, shingle_words).drop("text"))
     members = _components(prints, max_distance, None, block_size)
-    keepers = summarize(members, ["component"], "min(rank).identity AS identity").select("identity")
-    kept = docs.select(F.struct("*").alias("row"), identity).join(keepers, "identity", "left_semi")
-    return first_per(kept, ["identity"], ["identity"]).select("row.*")
+    keepers = summarize(members, ["component"], "min(rank) AS first").select("first.identity.*")
+    kept = docs.select(F.struct("*").alias("row"), identity).select("row", "identity.*").join(keepers, keepers.columns)
+    # Picking by the join's own keys reuses its shuffle.
+    return first_per(kept, keepers.columns, keepers.columns).select("row.*")
