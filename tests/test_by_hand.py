@@ -2,7 +2,7 @@
 
 import json
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
@@ -12,7 +12,7 @@ from trackmill.entities import tables
 from trackmill.entities.dimensions import BrokenKeyError
 from trackmill.plans import DEFAULT_OPTIONS, flow, operations, quality, search, syncs
 from trackmill.plans.publish import FOREIGN_KEYS, publish_keyed, relational_tables
-from trackmill.reports.sprints import carryover
+from trackmill.reports.sprints import burndown, carryover
 from trackmill.sources.landing import Landing
 from trackmill.storage.database import trial_database
 from trackmill.storage.scratch import Staging
@@ -22,7 +22,7 @@ from trackmill.sync.relational import KEYED, KeyedTables
 
 
 def day(number):
-    return datetime(2026, 1, number, tzinfo=UTC)
+    return datetime(2026, 1, 1, tzinfo=UTC) + timedelta(days=number - 1)
 
 
 def teams(keys):
@@ -158,6 +158,27 @@ def test_a_left_over_issue_is_taken_by_the_next_other_sprint(spark):
     assert_rows(carryover(intervals, windows, issues), [*expected, (1, "b", day(5), 2.0, 2, day(7), 1)])
 
 
+def test_a_long_burndown_counts_each_issue_once_and_forgets_one_that_left(spark):
+    stays = [("huge", 1, 3), *((twin, added, removed) for twin in "ab" for added, removed in [(2, 35), (30, 38)])]
+    intervals = spark.createDataFrame(
+        [(issue, 1, day(added), day(removed)) for issue, added, removed in stays],
+        "issue_id string, sprint_id long, added_at timestamp, removed_at timestamp",
+    )
+    windows = spark.createDataFrame([(1, day(1), day(40))], "sprint_id long, start_at timestamp, closed_at timestamp")
+    issues = spark.createDataFrame(
+        [("huge", 1e300, None), ("a", 0.25, day(36)), ("b", 0.5, day(36))],
+        "issue_id string, story_points double, resolved_at timestamp",
+    )
+    totals = {
+        range(2, 3): (3, 3, 1e300, 1e300),
+        range(3, 36): (2, 2, 0.75, 0.75),
+        range(36, 38): (2, 0, 0.75, 0.0),
+        range(38, 41): (0, 0, 0.0, 0.0),
+    }
+    expected = [(1, day(number).date(), *values) for numbers, values in totals.items() for number in numbers]
+    assert_rows(burndown(intervals, windows, issues), expected)
+
+
 def test_search_parameters(spark, tmp_path):
     def logged(number, author):
         times = dict.fromkeys(("created", "started"), f"2026-01-0{number}")

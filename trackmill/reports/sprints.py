@@ -147,12 +147,24 @@ def carryover(intervals: DataFrame, windows: DataFrame, issues: DataFrame) -> Da
     )
 
 
+def _day_words(spans: DataFrame) -> DataFrame:
+    """The days ``first_day`` to ``last_day`` after ``first_date``, as the bits of ``days`` from each ``word_date``."""
+    words = spans.where("first_day <= last_day").selectExpr(
+        "*", f"explode(sequence(first_day - first_day % {_WORD_DAYS}, last_day, {_WORD_DAYS})) AS word_day"
+    )
+    low_bit, end_bit = "greatest(first_day - word_day, 0)", f"least(last_day - word_day + 1, {_WORD_DAYS})"
+    bits = f"shiftleft(1L, {end_bit}) - shiftleft(1L, {low_bit})"
+    return words.selectExpr("*", "date_add(first_date, word_day) AS word_date", f"{bits} AS days")
+
+
 def burndown(intervals: DataFrame, windows: DataFrame, issues: DataFrame) -> DataFrame:
     """Each sprint's scope and remaining work at every UTC midnight after its start, up to its end.
 
-    An issue's days in a sprint are merged as bits, so that overlapping intervals count it once, and are
-    spelled out only on their way into the final sums; no shuffle has a row per issue and day.
+    An issue's days in a sprint are merged as bits, so that overlapping intervals count it once. Issues that arrive,
+    leave and are resolved on the same days are summed first, and days are spelled out only after the last shuffle.
+    Points are never subtracted, so an issue that has left leaves no rounding error behind.
     """
+    word = ["sprint_id", "word_date"]
     calendars = windows.selectExpr(
         "sprint_id", f"date_add({utc_date('start_at')}, 1) AS first_date", f"{utc_date('closed_at')} AS last_date"
     ).where("first_date <= last_date")
@@ -163,38 +175,33 @@ def burndown(intervals: DataFrame, windows: DataFrame, issues: DataFrame) -> Dat
         f"greatest(datediff({first_midnight('added_at')}, first_date), 0) AS first_day",
         f"datediff(least(date_sub({first_midnight('removed_at')}, 1), last_date), first_date) AS last_day",
     )
-    words = stays.where("first_day <= last_day").selectExpr(
-        "*", f"explode(sequence(first_day - first_day % {_WORD_DAYS}, last_day, {_WORD_DAYS})) AS word_day"
-    )
-    low_bit, end_bit = "greatest(first_day - word_day, 0)", f"least(last_day - word_day + 1, {_WORD_DAYS})"
-    bits = f"shiftleft(1L, {end_bit}) - shiftleft(1L, {low_bit})"
-    presence = summarize(
-        words, ["issue_id", "sprint_id", "date_add(first_date, word_day) AS word_date"], f"bit_or({bits}) AS days"
-    )
-    issue_days = (
-        join_hot(presence, issues, ["issue_id"])
-        .selectExpr(
-            "sprint_id",
-            "word_date",
-            "days",
-            "coalesce(story_points, 0) AS points",
-            f"{first_midnight('resolved_at')} AS resolved_by",
-        )
+    presence = summarize(_day_words(stays), ["issue_id", *word], "bit_or(days) AS days")
+    open_days = f"greatest(least(datediff({first_midnight('resolved_at')}, word_date), {_WORD_DAYS}), 0)"
+    cohorts = summarize(
+        join_hot(presence, issues, ["issue_id"]),
+        [*word, "days", f"{open_days} AS open_days"],
+        "count(*) AS issues",
+        "sum(story_points) AS points",
+    )
+    whole_sprints = calendars.selectExpr("*", "0 AS first_day", "datediff(last_date, first_date) AS last_day")
+    cohort_days = (
+        union_all([cohorts, _day_words(whole_sprints).select(*word, "days")])
+        .repartition(*word)
         .selectExpr("*", "explode(sequence(0, length(bin(days)) - 1)) AS day")
         .where("getbit(days, day) = 1")
-        .selectExpr("sprint_id", "date_add(word_date, day) AS as_of_date", "points", "resolved_by")
     )
-    remaining = "resolved_by IS NULL OR resolved_by > as_of_date"
+    amounts = ("issues", "points")
     totals = summarize(
-        issue_days,
-        ["sprint_id", "as_of_date"],
-        "count(*) AS scope_issues",
-        f"count_if({remaining}) AS remaining_issues",
-        "sum(points) AS scope_points",
-        f"sum(IF({remaining}, points, 0)) AS remaining_points",
-    )
-    days = calendars.selectExpr("sprint_id", "explode(sequence(first_date, last_date)) AS as_of_date")
-    return days.join(totals, ["sprint_id", "as_of_date"], "left").fillna(0)
+        cohort_days,
+        [*word, "day"],
+        *(f"coalesce(sum({amount}), 0) AS scope_{amount}" for amount in amounts),
+        *(f"coalesce(sum({amount}) FILTER (WHERE day < open_days), 0) AS remaining_{amount}" for amount in amounts),
+    )
+    return totals.selectExpr(
+        "sprint_id",
+        "date_add(word_date, day) AS as_of_date",
+        *(f"{part}_{amount}" for amount in amounts for part in ("scope", "remaining")),
+    )
 
 
 def logged_time(worklogs: DataFrame, intervals: DataFrame, issues: DataFrame) -> DataFrame:
