@@ -63,8 +63,10 @@ def test_colliding_and_dangling_keys_are_refused(spark):
         dimensions.require_resolved(spark.sql(f"SELECT '7' AS issue_id, {', '.join(ids)}"))
 
 
-def test_the_export_is_written_in_order_and_can_be_sliced(spark, settings, odd_site, tmp_path):
-    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_export_is_written_in_order_and_can_be_sliced(spark, settings, odd_site, tmp_path, broadcast_limit):
+    several_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings({**several_files, "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         page = search.issues_oldest_first(spark, odd_site.folder, offset=5, limit=10, output_dir=f"{tmp_path}/export")
     expected = list(model.issues_oldest_first(odd_site))
     assert_rows(page, expected[5:15])

@@ -17,7 +17,8 @@ _FILTER_WORDS = 2**22
 _PUSHED_KEYS = 2_000
 
 
-def _may_broadcast(spark: SparkSession, rows: int | None) -> bool:
+def may_broadcast(spark: SparkSession, rows: int | None) -> bool:
+    """Whether a side that was counted to have this many rows is to be broadcast."""
     if rows is None or rows > MAX_BROADCAST_ROWS:
         return False
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
@@ -25,7 +26,7 @@ def _may_broadcast(spark: SparkSession, rows: int | None) -> bool:
 
 def broadcast_if_few(rows: DataFrame, at_most: int | None) -> DataFrame:
     """The rows, marked for broadcast if a counted bound on their number allows it."""
-    return F.broadcast(rows) if _may_broadcast(rows.sparkSession, at_most) else rows
+    return F.broadcast(rows) if may_broadcast(rows.sparkSession, at_most) else rows
 
 
 def join_hot(
@@ -40,7 +41,7 @@ def join_hot(
 
     A caller that has counted passes ``at_most``, a bound on the rows of ``few``. A small one spares both shuffles.
     """
-    if _may_broadcast(many.sparkSession, at_most):
+    if may_broadcast(many.sparkSession, at_most):
         return many.join(F.broadcast(few), list(keys), how)
     route = f"hash({', '.join(keys)}) AS _route"
     return many.selectExpr("*", route).join(few.selectExpr("*", route), [*keys, "_route"], how).drop("_route")

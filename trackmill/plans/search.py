@@ -13,7 +13,7 @@ from trackmill.entities.users import user_directory
 from trackmill.entities.worklog_feed import updated_since
 from trackmill.functions.text import ascii_upper
 from trackmill.operators.grouping import summarize, union_all
-from trackmill.operators.joins import join_hot
+from trackmill.operators.joins import join_hot, may_broadcast
 from trackmill.operators.lookup import look_up
 from trackmill.operators.ordering import number_rows
 from trackmill.operators.predicates import (
@@ -32,7 +32,7 @@ from trackmill.sources.batch import IssueBatch
 from trackmill.sources.documents import FETCH_ORDER
 from trackmill.sources.landing import Landing
 from trackmill.sources.pages import PAGE_ORDER, feed_entries
-from trackmill.storage.scratch import write_table
+from trackmill.storage.scratch import checkpoint_counting, write_table
 
 # The columns that a clause of ``find_issues`` may test, beyond an issue's id, key, team and times.
 SEARCHABLE = ("type_id", "status_id", "priority_id", "summary", "assignee_id", "reporter_id", "resolved_at", "labels")
@@ -259,11 +259,13 @@ def issues_oldest_first(
     """
     issues = IssueBatch.scan(Landing(spark, data_dir)).latest("team_key", "updated_at")
     numbered = number_rows(issues, "overall_pos", ["team_key", "updated_at", "issue_id"])
-    team_starts = summarize(numbered, ["team_key"], "min(overall_pos) AS team_start")
-    listing = join_hot(numbered, team_starts, ["team_key"]).selectExpr(
+    starts = checkpoint_counting(summarize(numbered, ["team_key"], "min(overall_pos) AS team_start"))
+    listing = join_hot(numbered, starts.rows, ["team_key"], at_most=starts.size).selectExpr(
         *numbered.columns,
         "overall_pos - team_start AS team_pos",
         f"(overall_pos - team_start) DIV {page_size:d} AS page_no",
     )
-    export = write_table(listing.orderBy("overall_pos"), output_dir).where(f"overall_pos >= {offset:d}")
+    # A broadcast join leaves the rows in the order in which they were numbered.
+    ordered = listing if may_broadcast(spark, starts.size) else listing.orderBy("overall_pos")
+    export = write_table(ordered, output_dir).where(f"overall_pos >= {offset:d}")
     return export if limit is None else export.where(f"overall_pos < {offset + limit:d}")
