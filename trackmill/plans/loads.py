@@ -12,8 +12,9 @@ from trackmill.entities.issues import ISSUE_COLUMNS, POINTER_COLUMNS, issue_poin
 from trackmill.entities.membership import MEMBERSHIP_COLUMNS, SPRINT_FIELD, sprint_intervals
 from trackmill.entities.users import USER_COLUMNS, mentioned_users
 from trackmill.entities.worklog_feed import deletion_patches
+from trackmill.operators.grouping import union_all
 from trackmill.operators.joins import join_hot
-from trackmill.operators.merge import upsert
+from trackmill.operators.merge import absent_from, rows_to_write, upsert
 from trackmill.session import run_together
 from trackmill.sources.batch import IssueBatch
 from trackmill.sources.landing import DEFAULT_FIELDS, CustomFields, Landing
@@ -59,11 +60,12 @@ def merge_issues(
     landing = Landing(spark, data_dir, fields)
     warehouse = open_warehouse(landing, warehouse_dir, [tables.ISSUES])
     fetched = issue_rows(IssueBatch.scan(landing, *ISSUE_COLUMNS), landing.table("teams"))
-    outcome = checkpoint(upsert(warehouse.read(tables.ISSUES), fetched.where("team_id IS NOT NULL"), tables.ISSUES))
+    stored = warehouse.read(tables.ISSUES)
+    outcome = warehouse.with_serials(tables.ISSUES, upsert(stored, fetched.where("team_id IS NOT NULL"), tables.ISSUES))
     with warehouse.new_pass():
-        warehouse.apply(tables.ISSUES, outcome)
-    merged = warehouse.read(tables.ISSUES).join(outcome.select("issue_id", "action"), "issue_id", "left")
-    return merged.selectExpr("* EXCEPT (last_poll, action)", "coalesce(action, 'kept') AS action")
+        warehouse.append(tables.ISSUES, rows_to_write(outcome, tables.ISSUES))
+    kept = absent_from(outcome, stored, tables.ISSUES).selectExpr("*", "'kept' AS action")
+    return union_all([outcome, kept]).select(*tables.ISSUES.columns, "action").drop("last_poll")
 
 
 def load_field_changes(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:

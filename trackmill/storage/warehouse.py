@@ -148,14 +148,16 @@ class Warehouse:
             self._last_serials[table.name] = max(seen.get.get("last") or 0, self._last_serials.get(table.name, 0))
         return self.spark.read.schema(rows.schema).parquet(folder).drop(merge.SUPERSEDED)
 
+    def with_serials(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows, computed now, with a serial that no stored row has wherever theirs is null."""
+        numbered = number_rows(rows, "_number", start=self._last_serials.get(table.name, 0) + 1)
+        serial = f"coalesce({table.serial}, _number) AS {table.serial}"
+        return numbered.selectExpr(f"* EXCEPT ({table.serial}, _number)", serial)
+
     def apply(self, table: Table, outcome: DataFrame, steps: Sequence[str] = ()) -> DataFrame:
         """Store the rows of a merge outcome that differ from what is stored, and return them."""
         rows = merge.rows_to_write(outcome, table, steps)
-        if table.serial:
-            rows = number_rows(rows, "_number", start=self._last_serials.get(table.name, 0) + 1).selectExpr(
-                f"* EXCEPT ({table.serial}, _number)", f"coalesce({table.serial}, _number) AS {table.serial}"
-            )
-        return self.append(table, rows)
+        return self.append(table, self.with_serials(table, rows) if table.serial else rows)
 
     def merge(
         self,

@@ -54,9 +54,11 @@ def link_merge(warehouse: Warehouse, batch: IssueBatch, known: DataFrame) -> Mer
 
 
 def child_merges(
-    warehouse: Warehouse, batch: IssueBatch, sprints: DataFrame, steps: Sequence[
-        str
-    ] = (), runs: DataFrame | None = None
+    warehouse: Warehouse,
+    batch: IssueBatch,
+    sprints: DataFrame,
+    steps: Sequence[str] = (),
+    runs: DataFrame | None = None,
 ) -> list[Merge]:
     """The fact tables that need no other issue: intervals, changes, comments, worklogs, files and bridges.
 
