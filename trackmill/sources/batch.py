@@ -86,12 +86,13 @@ class IssueBatch:
     def staged(cls, landing: Landing, *columns: str, changes_of: Sequence[str] = ()) -> Iterator["IssueBatch"]:
         """Like ``read``, for a part of the documents in a long-running job.
 
-        Only the pages that complete these copies are parsed, and what was written is removed at the end of the block.
+        Only the pages that complete these copies are parsed, as their list is read. What was written is removed at
+        the end of the block.
         """
         with Staging(landing.spark) as staging:
             copies = staging.keep(cls.scan(landing, *columns, changes_of=changes_of).copies)
             narrowed = landing.replacing("detail_pages", completing_pages(landing.table("detail_pages"), copies))
-            yield cls(copies, staging.keep(cls.scan(narrowed, *columns, changes_of=changes_of).pages))
+            yield cls(copies, cls.scan(narrowed, *columns, changes_of=changes_of).pages)
 
     def _only_changes_of(self, fields: Sequence[str]) -> "IssueBatch":
         items = f"filter(past.items, item -> {is_word('item.field', *fields)}) AS items"
