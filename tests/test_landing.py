@@ -4,6 +4,9 @@ import json
 from datetime import UTC, datetime
 from zlib import crc32
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from tests.model import loads as model
 from tests.model.site import grouped
 from tests.odd_site import write_site
@@ -11,7 +14,7 @@ from tests.rows import assert_rows, collected
 from trackmill.plans import loads
 from trackmill.sources.documents import read_copies
 from trackmill.sources.landing import DEFAULT_FIELDS, Landing, land_as_json
-from trackmill.sources.pages import read_value_pages
+from trackmill.sources.pages import read_value_pages, split_search_pages
 
 PAGE_COLUMNS = "page_id bigint, poll_no int, team_key string, fetched_at timestamp, body string"
 FETCHED_AT = datetime(2026, 1, 1, tzinfo=UTC)
@@ -43,6 +46,17 @@ def test_a_broken_search_response_is_an_unreadable_copy_and_an_empty_one_is_none
     assert_rows(copies.select("team_key", "verdict"), [(f"T{page_id}", "UNREADABLE") for page_id in (2, 3, 4)])
 
 
+def test_fetch_ids_never_wrap_around(spark, settings):
+    def fetch_ids(page_id):
+        pages = spark.createDataFrame([(page_id, 1, "A", FETCHED_AT, '{"issues": [{}, {}]}')], PAGE_COLUMNS)
+        return sorted(row.fetch_id for row in split_search_pages(pages).collect())
+
+    with settings({"spark.sql.ansi.enabled": "false"}):
+        assert fetch_ids(9 * 10**12) == [9 * 10**18, 9 * 10**18 + 1]
+        with pytest.raises(SparkRuntimeException, match="search page 10000000000000 cannot be numbered"):
+            fetch_ids(10**13)
+
+
 def test_only_a_text_that_is_one_valid_object_is_readable(spark):
     sound = '{"id": 1, "fields": {"created": "2026-01-01", "updated": "2026-01-01", "labels": "no list"}}'
     broken = [sound[:-1], sound + "}", sound + " x", sound * 2, f"[{sound}]", sound.replace('"', "'"), "null", ""]

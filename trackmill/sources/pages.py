@@ -17,6 +17,7 @@ PAGE_ORDER = ["poll_no", "page_no", "page_id", "pos"]
 
 # Far more issues than the tracker puts on one page of search results.
 _FETCH_IDS_PER_PAGE = 1_000_000
+_MAX_SEARCH_PAGE_ID = 2**63 // _FETCH_IDS_PER_PAGE - 1
 
 
 @dataclass(frozen=True)
@@ -97,10 +98,14 @@ def split_search_pages(search_pages: DataFrame) -> DataFrame:
     """Whole search responses, {issues: [...]}, as one row per issue document, in the order of ``page_id``.
 
     An unreadable page gives one row without a document, so that it fails its team's poll instead of hiding issues.
+    A page whose id or length leaves no room for distinct fetch ids is an error in any session, ANSI or not.
     """
     pages = read_object_pages(search_pages, {"docs": ("issues", f"array<{shapes.RAW_JSON}>")})
+    fetch_id = f"""IF(page_id BETWEEN -{_MAX_SEARCH_PAGE_ID} AND {_MAX_SEARCH_PAGE_ID} AND pos < {_FETCH_IDS_PER_PAGE},
+        page_id * {_FETCH_IDS_PER_PAGE} + pos,
+        raise_error(concat('the issues of search page ', page_id, ' cannot be numbered within a bigint')))"""
     return pages.selectExpr("*", "posexplode(IF(readable, docs, array(NULL))) AS (pos, doc)").selectExpr(
-        f"page_id * {_FETCH_IDS_PER_PAGE} + pos AS fetch_id", "poll_no", "team_key", "fetched_at", "doc"
+        f"{fetch_id} AS fetch_id", "poll_no", "team_key", "fetched_at", "doc"
     )
 
 
