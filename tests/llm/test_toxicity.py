@@ -44,6 +44,16 @@ def test_abuse_at_the_end_of_a_very_long_text_is_found(model, documents):
     assert clean < 0.1 and abusive > 0.7
 
 
+def test_a_stem_that_long_clean_texts_have_by_chance_still_tells_in_a_short_one(spark, documents):
+    rows = [(n, f"{prose(n, 20)} grumb{n}a grumb{n}b", 1) for n in range(12)]
+    rows += [(n, f"{prose(n, 3000)} grumb{n}", 0) for n in range(12, 60)]
+    rows += [(n, prose(n, 20), 0) for n in range(60, 90)]
+    labels = spark.createDataFrame([(n, toxic) for n, _, toxic in rows], LABEL_COLUMNS)
+    texts = f"{prose(100, 20)} grumbly grumbish", f"{prose(101, 3000)} grumbly", prose(102, 20)
+    dense, by_chance, clean = scores(fit_toxicity_model(documents(rows), labels), documents, *texts)
+    assert dense > 0.7 and max(by_chance, clean) < 0.1
+
+
 def test_odd_rows_and_clashing_columns(model, documents):
     scored = model.score(with_clashes(documents(odd_rows()), "score"))
     assert_rows(scored.selectExpr("doc_id", "score BETWEEN 0 AND 0.1"), [(doc_id, True) for doc_id, _ in odd_rows()])
@@ -77,7 +87,6 @@ def test_the_job_is_accurate_on_held_out_rows(spark, corpus_dir):
 def test_the_job_never_reads_held_out_labels(spark, corpus_dir, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{corpus_dir}/documents.parquet")
     flipped = "IF(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic) AS toxic"
-    spark.read.parquet(
-        f"{corpus_dir}/labels.parquet"
-    ).selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.read.parquet(f"{corpus_dir}/labels.parquet")
+    labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert_rows(queries.toxicity_scores(spark, str(tmp_path)), collected(queries.toxicity_scores(spark, corpus_dir)))

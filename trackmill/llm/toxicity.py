@@ -4,8 +4,9 @@ See Garg et al., "Counterfactual Fairness in Text Classification through Robustn
 its targets, so a plain classifier learns the names and flags neutral mentions. Here every labelled sentence with
 an identity term is rewritten with other terms, and the loss penalises the change of the score.
 
-The model is logistic regression on the presence of *terms*: whole words and their first letters, which cover
-inflections. Weights are never negative, so no amount of harmless text hides abuse.
+The model is logistic regression on *terms*: whole words and their first letters, which cover inflections. A term's
+*evidence* grows with the different words of a text that have it, and shrinks as far as a clean text of that size
+would have it by chance. Weights are never negative, so no amount of harmless text hides a term that only abuse has.
 """
 
 import re
@@ -13,6 +14,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +43,13 @@ _STEM_LENGTHS = range(3, 9)
 _SCORED_PAIRS = 500
 _NOT_IN_WORD = r"[^\pL\pN\pM]+"
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
-# A term gets a weight if it is twice as common in toxic texts, by a likelihood ratio that chance gives once in 1,000.
-_MIN_LIFT, _MIN_G_SQUARED = 2, 10.8
+# A term gets a weight if two toxic texts have it, and it is four times as common among the words of toxic texts,
+# by a likelihood ratio that chance gives once in 1,000.
+_MIN_TOXIC_TEXTS, _MIN_LIFT, _MIN_G_SQUARED = 2, 4, 10.8
+# A word counts half if one in this many clean texts of the same size has its term.
+_CHANCE_TEXTS = 32
+_TERM_COUNTS = ("toxic", "clean", "toxic_texts", "clean_texts")
+_VECTOR = "terms array<int>, evidence array<double>"
 
 
 def _words(texts: pa.Array) -> Parts:
@@ -55,11 +62,27 @@ def _words(texts: pa.Array) -> Parts:
     return Parts(np.repeat(chunks.rows, sizes[chunks.codes]), words.codes[members], words.distinct)
 
 
-def _terms(texts: pa.Array, known: pa.Array | None = None) -> Parts:
-    """Each text's distinct terms, or only the ``known`` ones. A stem ends in a hyphen, and is not the whole word."""
+class _Terms(NamedTuple):
+    """``counts[i]`` different words of text ``rows[i]`` have term ``known[codes[i]]``; a text has ``sizes`` in all."""
+
+    rows: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+    sizes: np.ndarray
+    known: pa.Array
+
+    def evidence(self, clean_rates: np.ndarray) -> np.ndarray:
+        by_chance = clean_rates[self.codes] * self.sizes[self.rows]
+        return np.log2(1 + self.counts / (1 + _CHANCE_TEXTS * by_chance))
+
+
+def _terms(texts: pa.Array, known: pa.Array | None = None) -> _Terms:
+    """Each text's terms, or only the ``known`` ones. A stem ends in a hyphen, and is not the whole word."""
     words = _words(texts)
     whole = words.distinct.cast(pa.string())
-    lengths = pc.utf8_length(whole)
+    pairs = np.sort(words.rows * len(whole) + words.codes)
+    words = Parts(*np.divmod(pairs[run_starts(pairs)], max(len(whole), 1)), whole)
+    sizes, lengths = np.bincount(words.rows, minlength=len(texts)), pc.utf8_length(whole)
     stems = (
         pc.utf8_slice_codeunits(pc.if_else(pc.greater(lengths, size), whole, None), 0, size) for size in _STEM_LENGTHS
     )
@@ -67,21 +90,43 @@ def _terms(texts: pa.Array, known: pa.Array | None = None) -> Parts:
     known = spelled.unique().drop_null() if known is None else known
     table = pc.index_in(spelled, known).fill_null(-1).to_numpy().reshape(len(_STEM_LENGTHS) + 1, len(whole))
     words = words.where(pa.array((table >= 0).any(axis=0)))
-    codes, size = table[:, words.codes], max(len(known), 1)
-    pairs = np.sort((words.rows * size + codes)[codes >= 0])
-    return Parts(*np.divmod(pairs[run_starts(pairs)], size), known)
+    codes, width = table[:, words.codes], max(len(known), 1)
+    cells, counts = np.unique((words.rows * width + codes)[codes >= 0], return_counts=True)
+    return _Terms(*np.divmod(cells, width), counts, sizes, known)
 
 
-def _term_lists(texts: pa.Array, known: pa.Array) -> pa.ListArray:
-    terms = _terms(texts, known)
-    return lists_of(terms.codes.astype(np.int32), np.bincount(terms.rows, minlength=len(texts)))
+class Vocabulary(NamedTuple):
+    """The ``terms`` that can get a weight, and the share of a clean text's different words that have each."""
+
+    terms: pa.Array
+    clean_rates: np.ndarray
+
+    def vectors(self, texts: pa.Array) -> Columns:
+        """The numbers of each text's ``terms``, and their ``evidence``."""
+        found = _terms(texts, self.terms)
+        lengths, evidence = np.bincount(found.rows, minlength=len(texts)), found.evidence(self.clean_rates)
+        return {"terms": lists_of(found.codes.astype(np.int32), lengths), "evidence": lists_of(evidence, lengths)}
+
+    def differences(self, before: pa.Array, after: pa.Array) -> Columns:
+        """The ``vectors`` of some texts less those of their rewritings, rounded so that like changes are equal."""
+        old, new, width = _terms(before, self.terms), _terms(after, self.terms), max(len(self.terms), 1)
+        both = np.concatenate([side.rows * width + side.codes for side in (old, new)])
+        cells, places = np.unique(both, return_inverse=True)
+        signed = np.concatenate((old.evidence(self.clean_rates), -new.evidence(self.clean_rates)))
+        changes = np.bincount(places, signed).astype(float).round(2)
+        rows, codes = np.divmod(cells[changes != 0], width)
+        lengths = np.bincount(rows, minlength=len(before))
+        return {
+            "terms": lists_of(codes.astype(np.int32), lengths),
+            "evidence": lists_of(changes[changes != 0], lengths),
+        }
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log odds are the ``intercept`` plus the ``weights`` of the ``terms`` that it has."""
+    """A text's log odds are the ``intercept`` plus the evidence of each of its terms times that term's weight."""
 
-    terms: pa.Array
+    vocabulary: Vocabulary
     weights: np.ndarray
     intercept: float
 
@@ -89,33 +134,42 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1. A null or empty text has the lowest score there is."""
 
         def compute(texts: pa.Array) -> Columns:
-            terms = _terms(texts, self.terms)
-            return {"score": sigmoid(self.intercept + np.bincount(terms.rows, self.weights[terms.codes], len(texts)))}
+            found = _terms(texts, self.vocabulary.terms)
+            odds = self.weights[found.codes] * found.evidence(self.vocabulary.clean_rates)
+            return {"score": sigmoid(self.intercept + np.bincount(found.rows, odds, len(texts)))}
 
         return with_computed(docs, [text_of(text_column)], compute, "score double", 4 << 20)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        terms = _terms(batch["text"])
-        toxic, size = batch["toxic"].to_numpy(zero_copy_only=False)[terms.rows], len(terms.distinct)
-        counts = (np.bincount(terms.codes[rows], minlength=size) for rows in (toxic, ~toxic))
-        yield dict(zip(("term", "toxic", "clean"), (terms.distinct, *counts)))
-
-
-def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> pa.Array:
-    """All terms that are significantly more common in the toxic examples."""
-    counts = map_slices(examples, _count_terms, "term string, toxic long, clean long", 4 << 20)
-    counts = summarize(counts, ["term"], "double(sum(toxic)) AS toxic", "double(sum(clean)) AS clean")
-    present = f"(toxic + clean) / {n_toxic + n_clean}"
-    cells = [
-        (observed, f"{size} * ({share})")
-        for column, size in (("toxic", n_toxic), ("clean", n_clean))
-        for observed, share in ((column, present), (f"({size} - {column})", f"1 - {present}"))
-    ]
-    g_squared = " + ".join(f"IF({seen} > 0, 2 * {seen} * ln({seen} / ({expected})), 0)" for seen, expected in cells)
-    telling = counts.where(f"toxic * {n_clean} >= clean * {_MIN_LIFT * n_toxic} AND {g_squared} >= {_MIN_G_SQUARED}")
-    return pa.array(sorted(row.term for row in telling.select("term").collect()), pa.string())
+        found = _terms(batch["text"])
+        toxic, size = batch["toxic"].to_numpy(zero_copy_only=False)[found.rows], len(found.known)
+        words = [np.bincount(found.codes[own], found.counts[own], size).astype(np.int64) for own in (toxic, ~toxic)]
+        texts = [np.bincount(found.codes[own], minlength=size) for own in (toxic, ~toxic)]
+        yield {"term": found.known, **dict(zip(_TERM_COUNTS, words + texts))}
+
+
+def _telling_terms(examples: DataFrame) -> pa.Table:
+    """Each ``term`` that is significantly more common in the toxic examples, with its ``clean_rate`` and ``doubt``.
+
+    Rates are per word, not per text: long texts have nearly every stem somewhere, which would drown a telling one.
+    """
+    schema = ", ".join(["term string", *(f"{name} long" for name in _TERM_COUNTS)])
+    sums = (f"double(sum({name})) AS {name}" for name in _TERM_COUNTS)
+    counts = materialize(summarize(map_slices(examples, _count_terms, schema, 4 << 20), ["term"], *sums))
+    totals = counts.where("NOT endswith(term, '-')").selectExpr("sum(toxic) AS toxic", "sum(clean) AS clean").first()
+    words = {name: int(total or 1) for name, total in totals.asDict().items()}
+    g_squared = " + ".join(
+        f"IF({name} > 0, 2 * {name} * ln({name} / (toxic + clean) * {sum(words.values())} / {total}), 0)"
+        for name, total in words.items()
+    )
+    telling = counts.where(
+        f"""toxic_texts >= {_MIN_TOXIC_TEXTS} AND toxic / {words["toxic"]} >= {_MIN_LIFT} * clean / {words["clean"]}
+            AND {g_squared} >= {_MIN_G_SQUARED}"""
+    )
+    rates = f"clean / {words['clean']} AS clean_rate", "(clean_texts + 1) / (toxic_texts + 1) AS doubt"
+    return telling.selectExpr("term", *rates).toArrow().sort_by("term")
 
 
 def _rewritings(text: str, group_of: Mapping[str, Sequence[str]]) -> Iterator[tuple[str, str]]:
@@ -128,56 +182,51 @@ def _rewritings(text: str, group_of: Mapping[str, Sequence[str]]) -> Iterator[tu
 
 
 def _counterfactuals(
-    batches: Iterator[pa.RecordBatch], known: pa.Array, groups: Sequence[Sequence[str]]
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, groups: Sequence[Sequence[str]]
 ) -> Iterator[Columns]:
-    """For each rewriting, the known terms that the sentence has ``lost`` and ``gained``."""
+    """For each rewriting, how it changes the evidence of the sentence's terms."""
     group_of = {term.lower(): [other.lower() for other in group] for group in groups for term in group}
     for batch in batches:
         mentions = _words(batch["text"])
         mentions = mentions.where(pc.is_in(mentions.distinct, pa.array(list(group_of), pa.string())))
         texts = batch["text"].take(np.unique(mentions.rows)).to_pylist()
         for pairs in batched((pair for text in texts for pair in _rewritings(text, group_of)), _SCORED_PAIRS):
-            before, after = (_term_lists(pa.array(sentences), known).to_pylist() for sentences in zip(*pairs))
-            yield {
-                "lost": [sorted(set(old) - set(new)) for old, new in zip(before, after)],
-                "gained": [sorted(set(new) - set(old)) for old, new in zip(before, after)],
-            }
+            yield vocabulary.differences(*map(pa.array, zip(*pairs)))
 
 
-class _Incidence:
-    """A sparse matrix of ones, from each row's list of columns."""
+class _Sparse:
+    """A matrix, from rows that list their ``terms`` and each one's ``evidence``."""
 
-    def __init__(self, lists: pa.ChunkedArray, width: int):
-        lists = lists.combine_chunks()
-        self._height, self._width = len(lists), width
-        self._rows, self._columns = np.repeat(np.arange(len(lists)), list_lengths(lists)), lists.flatten().to_numpy()
+    def __init__(self, vectors: pa.Table, width: int):
+        terms, evidence = (vectors[name].combine_chunks() for name in ("terms", "evidence"))
+        self._height, self._width = len(terms), width
+        self._rows = np.repeat(np.arange(len(terms)), list_lengths(terms))
+        self._columns, self._values = terms.flatten().to_numpy(), evidence.flatten().to_numpy()
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, weights[self._columns], self._height)
+        return np.bincount(self._rows, weights[self._columns] * self._values, self._height)
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self._columns, values[self._rows], self._width)
+        return np.bincount(self._columns, values[self._rows] * self._values, self._width)
 
 
-def _fit(known: pa.Array, rows: pa.Table, swaps: pa.Table, fairness: float, sparsity: float) -> ToxicityModel:
-    present, lost, gained = (_Incidence(lists, len(known)) for lists in (rows["terms"], swaps["lost"], swaps["gained"]))
+def _fit(vocabulary: Vocabulary, rows: pa.Table, swaps: pa.Table, fairness: float, cost: np.ndarray) -> ToxicityModel:
+    evidence, changes = _Sparse(rows, len(cost)), _Sparse(swaps, len(cost))
     toxic, total, swapped = rows["toxic"].to_numpy(), rows["total"].to_numpy(), swaps["count"].to_numpy()
-    # A term costs more the weaker its evidence, so chance companions of a real insult get no weight.
-    in_toxic, in_clean = present.transposed_times(toxic), present.transposed_times(total - toxic)
-    cost = sparsity * (in_clean + 1) / (in_toxic + 1)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         intercept, weights = parameters[0], parameters[1:]
-        errors = total * sigmoid(intercept + present.times(weights)) - toxic
-        shifts = 2 * fairness * swapped * (lost.times(weights) - gained.times(weights))
-        slopes = present.transposed_times(errors) + lost.transposed_times(shifts) - gained.transposed_times(shifts)
+        errors = total * sigmoid(intercept + evidence.times(weights)) - toxic
+        shifts = 2 * fairness * swapped * changes.times(weights)
+        slopes = evidence.transposed_times(errors) + changes.transposed_times(shifts)
         # One imagined example of each class without terms keeps the intercept finite.
         return np.append(errors.sum() + 2 * sigmoid(intercept) - 1, slopes + cost * (1 + weights))
 
-    start = np.append(np.log((toxic.sum() + 1) / ((total - toxic).sum() + 1)), np.zeros(len(known)))
-    fitted = descend(gradient, start, steps=400, rate=0.2, floor=np.append(-np.inf, np.zeros(len(known))))
+    start = np.append(np.log((toxic.sum() + 1) / ((total - toxic).sum() + 1)), np.zeros(len(cost)))
+    fitted = descend(gradient, start, steps=400, rate=0.2, floor=np.append(-np.inf, np.zeros(len(cost))))
     used = np.flatnonzero(fitted[1:])
-    return ToxicityModel(known.take(used), fitted[1:][used], float(fitted[0]))
+    weighted = Vocabulary(vocabulary.terms.take(used), vocabulary.clean_rates[used])
+    return ToxicityModel(weighted, fitted[1:][used], float(fitted[0]))
 
 
 def fit_toxicity_model(
@@ -208,11 +257,11 @@ def fit_toxicity_model(
     one_per_id = summarize(labelled, ["id", "toxic"], "min(text) AS text")
     examples = materialize(summarize(one_per_id, ["text"], "max(toxic) AS toxic"))
 
-    known = _telling_terms(examples, *examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first())
-    described = with_computed(
-        examples, [F.col("text")], lambda own: {"terms": _term_lists(own, known)}, "terms array<int>"
-    )
-    rows = summarize(described, ["terms"], "count_if(toxic) AS toxic", "count(*) AS total").orderBy("terms")
-    swap = partial(_counterfactuals, known=known, groups=identity_terms)
-    swaps = map_slices(examples, swap, "lost array<int>, gained array<int>").groupBy("lost", "gained").count()
-    return _fit(known, rows.toArrow(), swaps.orderBy("lost", "gained").toArrow(), fairness, sparsity)
+    telling = _telling_terms(examples)
+    vocabulary = Vocabulary(telling["term"].combine_chunks(), telling["clean_rate"].to_numpy())
+    vector, described = ["terms", "evidence"], with_computed(examples, [F.col("text")], vocabulary.vectors, _VECTOR)
+    rows = summarize(described, vector, "count_if(toxic) AS toxic", "count(*) AS total").orderBy(vector)
+    swap = partial(_counterfactuals, vocabulary=vocabulary, groups=identity_terms)
+    swaps = map_slices(examples, swap, _VECTOR).groupBy(vector).count().orderBy(vector)
+    # A term costs more the more clean texts have it, so chance companions of a real insult get no weight.
+    return _fit(vocabulary, rows.toArrow(), swaps.toArrow(), fairness, sparsity * telling["doubt"].to_numpy())
