@@ -58,6 +58,64 @@ def test_templates_separate_articles_from_all_else(spark, max_broadcast_bytes):
     assert not any(main_text(tokenize(html), Template()) == article for _, html, article in rows)
 
 
+def assert_articles(spark, hosts, **options):
+    """Every page of each host's (html, article) pairs gives its article."""
+    rows = [(f"https://{host}.example.org/{n}", *page) for host, own in hosts.items() for n, page in enumerate(own)]
+    result = extract_main_text(spark.createDataFrame(rows, "url string, html string, article string"), **options)
+    assert_rows(result.select("url", "text"), [(url, article) for url, _, article in rows])
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0], ids=["broadcast", "join"])
+def test_a_layout_needs_no_share_of_its_host(spark, max_broadcast_bytes):
+    hosts = {}
+    for main in LAYOUTS:
+        # Each of the other four layouts has 5% of the host's pages.
+        hosts[main] = [site_page(layout, n) for layout in LAYOUTS if layout != main for n in range(12)]
+        hosts[main] += [site_page(main, n) for n in range(100, 292)]
+    hosts["even"] = [site_page(layout, n) for layout in LAYOUTS for n in range(12)]
+    hosts["wrapped"] = [(f"<div id=app>{html}</div>", article) for html, article in hosts["bare"]]
+    hosts["many"] = [(f"<div id={name}>{html}</div>", article) for name in "pqrstu" for html, article in hosts["even"]]
+    assert_articles(spark, hosts, max_broadcast_bytes=max_broadcast_bytes)
+
+
+def test_layouts_may_use_one_element_for_different_things(spark):
+    swapped = "<div>Home</div><div><h1>{}</h1><p>{}</div><div><p>{}</div><div>End</div>"
+    texts = [(prose(n, 5), prose(n + 50, 40)) for n in range(4)]
+    pages = [(swapped.format(*own, LEGAL), " ".join(" ".join(own).split())) for own in texts]
+    assert_articles(spark, {"a": pages + [site_page("bare", n) for n in range(76)]})
+
+
+def test_optional_boxes_do_not_cost_a_page_its_template(spark):
+    def with_box(name, page):
+        return f"<div class={name}>Hello</div>{page[0]}", page[1]
+
+    common = [site_page("bare", n) for n in range(100, 220)]
+    hosts = {
+        "unique": common + [with_box("z" * (n + 1), site_page("classes", n)) for n in range(12)],
+        "copies": common + [with_box("z", site_page("bare", 1))] * 4,
+        "alike": [with_box("z" if n % 4 == 3 else "y", site_page("lines", n)) for n in range(16)],
+    }
+    assert_articles(spark, hosts)
+
+
+def test_a_box_that_few_articles_share_stays_in_them(spark):
+    html, article = site_page("bare", 0)
+    quoting = (html.replace("<h1>", "<div class=q>A saying.</div><h1>"), f"A saying. {article}")
+    assert_articles(spark, {"a": [quoting] * 4 + [site_page("bare", n) for n in range(1, 40)]})
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0], ids=["broadcast", "join"])
+def test_given_templates_serve_other_pages(spark, max_broadcast_bytes):
+    known = spark.createDataFrame([(n, "http://a/", site_page("classes", n)[0]) for n in range(12)], PAGE_COLUMNS)
+    html, article = site_page("classes", 50)
+    cases = [(1, "http://a/", html, article), (2, "http://a/", f"<div class=z>Hello</div>{html}", article)] * 2
+    cases += [(3, None, "<p>x", "x"), (4, "http://b/", None, "")]
+    pages = with_clashes(spark.createDataFrame([case[:3] for case in cases], PAGE_COLUMNS), "layout", "members")
+    result = extract_main_text(pages, deduce_templates(known), max_broadcast_bytes=max_broadcast_bytes)
+    assert_rows(result.select("page_id", "url", "html", "text"), cases)
+    assert_clashes_kept(result)
+
+
 def test_a_line_on_some_pages_and_a_host_of_copies_keep_their_text(spark):
     common, copied = "All rights reserved.", " ".join(prose(1, 80).split())
     articles = [("a", [" ".join(prose(n, 40).split()), *[common] * (n % 4 > 0)]) for n in range(12)]

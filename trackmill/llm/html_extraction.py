@@ -6,24 +6,43 @@ Frequent, properly nested classes are the template, and what lies between their
 
 A vector has an entry for each of the host's pages, so it is never built. The sum of the hashes of its entries
 stands for it, which tasks can add up before the shuffle however large the host is.
+
+Classes are formed within each layout, because layouts may use the same element for different things, and over the
+whole host, for the pages whose layout is too rare to tell. A host may have any number of them, so they are stored by
+region, and a page fetches only the regions that it has.
 """
 
 import json
-from collections.abc import Iterator
-from functools import lru_cache
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.llm.html_template import Template, main_text
-from trackmill.llm.html_tokens import HEADINGS, Kind, tokenize
-from trackmill.llm.runtime import Columns, fresh_name, join_salted, map_slices, materialize, text_of, with_computed
+from trackmill.llm.html_template import Template, choose_template, layout_of, main_text
+from trackmill.llm.html_tokens import HEADINGS, Kind, Token, tokenize
+from trackmill.llm.runtime import (
+    Columns,
+    fresh_name,
+    identity_of,
+    look_up,
+    map_slices,
+    materialize,
+    text_of,
+    with_computed,
+)
 from trackmill.operators.grouping import summarize
 from trackmill.operators.joins import join_hot
 
-_COUNTED = ("id", "kin", "parent", "kind", "heading", "place", "occurrences", "chars", "links")
+# A host's members, as JSON, by layout and region.
+Regions = Mapping[tuple[int, int], str]
+
+_ANY_LAYOUT = -1
+_COUNTED = ("layout", "region", "id", "kin", "parent", "kind", "heading", "place", "occurrences", "chars", "links")
 _OCCURRENCES = "host string, page long, " + ", ".join(f"{name} long" for name in _COUNTED)
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 
@@ -36,62 +55,98 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """One row for each distinct token of each page."""
     for batch in batches:
         table = []
-        for row, html in enumerate(batch["html"].to_pylist()):
-            seen = {}
-            for place, token in enumerate(tokenize(html)):
+        for row, tokens in enumerate(map(tokenize, batch["html"].to_pylist())):
+            seen, (layout, _) = {}, layout_of(tokens)
+            for place, token in enumerate(tokens):
                 if counts := seen.get(token.id):
                     counts[-3:] = counts[-3] + 1, counts[-2] + token.chars, counts[-1] + token.links
                 else:
                     role = token.id, token.kin, (token.parent or token).id, int(token.kind), token.tag in HEADINGS
-                    seen[token.id] = [row, *role, place, 1, token.chars, token.links]
+                    seen[token.id] = [row, layout, token.region, *role, place, 1, token.chars, token.links]
             table += seen.values()
         rows, *columns = np.array(table, np.int64).T.copy()
         yield {"host": batch["host"].take(rows), "page": batch["page"].take(rows), **dict(zip(_COUNTED, columns))}
 
 
-def deduce_templates(pages: DataFrame, *, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
-    """Each ``host`` of the ``pages`` (``url``, ``html``) with its frequent equivalence ``classes``, as JSON.
+def deduce_templates(pages: DataFrame, *, min_pages: int = 4) -> DataFrame:
+    """The equivalence classes of the ``pages`` (``url``, ``html``), by ``host``, ``layout`` and ``region``.
 
-    A class must hold an element and be on ``min_pages`` pages and on ``min_share`` of the host's; its texts must be
-    on half of them. So a host's classes are no larger than ``1 / min_share`` of its average pages. Hosts with too
-    few pages, and pages whose url names none, give no row.
+    A row has the ``members`` that lie in its region, as JSON. A class must hold an element and be on ``min_pages``
+    pages, however many more the host has. Hosts with too few pages, and pages whose url names none, give no row.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be above 0 and at most 1")
     hosted = pages.select(_host(), F.xxhash64("url", "html").alias("page"), text_of("html").alias("html"))
-    hosted = hosted.where("host IS NOT NULL")
+    counted = map_slices(hosted.where("host IS NOT NULL"), _count_tokens, _OCCURRENCES)
     tokens = summarize(
-        map_slices(hosted, _count_tokens, _OCCURRENCES),
-        ["host", "id", "kin", "parent", "heading = 1 AS heading"],
+        counted.withColumn("layout", F.expr(f"explode(array(layout, {_ANY_LAYOUT}))")),
+        ["host", "layout", "region", "id", "kin", "parent", "heading = 1 AS heading"],
         "count(*) AS support",
         "sum(CAST(xxhash64(page, occurrences) AS DECIMAL(20, 0))) AS vector",
         "max(kind) AS kind",
         *(f"sum({name}) AS {name}" for name in ("place", "occurrences", "chars", "links")),
     )
-    sizes = summarize(hosted, ["host"], "count(*) AS pages")
-    frequent = join_hot(tokens.where(f"support >= {min_pages}"), sizes, ["host"]).where(
-        f"support >= pages * IF(kind = {Kind.TEXT:d}, greatest(0.5, {min_share}), {min_share})"
+    frequent, same_class = materialize(tokens.where(f"support >= {min_pages}")), ["host", "layout", "support", "vector"]
+    with_element = frequent.where(f"kind > {Kind.TEXT:d}").select(*same_class).distinct()
+    member = "struct(vector, place, id, kin, parent, kind, heading, support, occurrences, chars, links)"
+    return summarize(
+        join_hot(frequent, with_element, same_class),
+        ["host", "layout", "region"],
+        f"to_json(sort_array(collect_list({member}))) AS members",
     )
-    member = "struct(id, kin, parent, kind, heading, occurrences, chars, links) AS member"
-    classes = summarize(
-        frequent,
-        ["host", "support", "vector"],
-        f"sort_array(collect_list(struct(place, {member}))).member AS members",
-        f"max(kind) > {Kind.TEXT:d} AS has_element",
-    )
-    return summarize(classes.where("has_element"), ["host"], "to_json(sort_array(collect_list(members))) AS classes")
 
 
-@lru_cache(maxsize=256)
-def _template(classes: str | None) -> Template:
-    return Template(json.loads(classes or "[]"))
+@lru_cache(maxsize=512)
+def _template(regions: frozenset[str], lists: frozenset[int] = frozenset()) -> Template:
+    members, classes = [member for region in regions for member in json.loads(region)], defaultdict(list)
+    for member in sorted(members, key=lambda member: (member["place"], member["id"])):
+        del member["place"]
+        classes[member["support"], member.pop("vector")].append(member)
+    return Template(list(classes.values()), lists)
+
+
+def _regions_of(tokens: Sequence[Token], regions: Regions, layout: int) -> frozenset[str]:
+    return frozenset(members for token in tokens if (members := regions.get((layout, token.region))))
+
+
+def _article(html: str, regions: Regions) -> str:
+    tokens = tokenize(html)
+    layout, frame = layout_of(tokens)
+    of_host = _template(_regions_of(tokens, regions, _ANY_LAYOUT))
+    # A layout's few pages may not show that a list varies. Boxes of the frame vary between layouts without being one.
+    of_layout = _template(_regions_of(tokens, regions, layout), frozenset(of_host.lists - frame))
+    return main_text(tokens, choose_template(tokens, of_layout, of_host))
 
 
-def _extract(pages: pa.Array, classes: pa.Array) -> Columns:
-    texts = [main_text(tokenize(html), _template(own)) for html, own in zip(pages.to_pylist(), classes.to_pylist())]
+def _extract_broadcast(by_host: Broadcast, pages: pa.Array, hosts: pa.Array) -> Columns:
+    known = by_host.value
+    return {"text": [_article(html, known.get(host, {})) for html, host in zip(pages.to_pylist(), hosts.to_pylist())]}
+
+
+def _extract_joined(pages: pa.Array, fetched: pa.Array) -> Columns:
+    texts = []
+    for html, rows in zip(pages.to_pylist(), fetched.to_pylist()):
+        regions = {(row["layout"], row["region"]): row["members"] for row in json.loads(rows or "[]")}
+        texts.append(_article(html, regions))
     return {"text": texts}
 
 
+def _list_regions(pages: pa.Array) -> Columns:
+    listed = {"layouts": [], "regions": []}
+    for tokens in map(tokenize, pages.to_pylist()):
+        listed["layouts"].append([layout_of(tokens)[0], _ANY_LAYOUT])
+        listed["regions"].append(list({token.region for token in tokens}))
+    return listed
+
+
+def _fetch_regions(pages: DataFrame, identity: Column, templates: DataFrame) -> DataFrame:
+    """Each page's identity as ``key``, with the rows of ``templates`` that it needs as a JSON ``value``."""
+    hosted = pages.select(identity.alias("key"), _host(), "html").where("host IS NOT NULL")
+    listed = with_computed(hosted, [text_of("html")], _list_regions, "layouts array<long>, regions array<long>")
+    wanted = listed.selectExpr("key", "host", "layouts", "explode(regions) AS region")
+    wanted = wanted.selectExpr("key", "host", "explode(layouts) AS layout", "region")
+    found = join_hot(wanted, templates, ["host", "layout", "region"])
+    return summarize(found, ["key"], "to_json(collect_set(struct(layout, region, members))) AS value")
+
+
 def extract_main_text(
     pages: DataFrame, templates: DataFrame | None = None, *, max_broadcast_bytes: int = 16 << 20
 ) -> DataFrame:
@@ -102,16 +157,18 @@ def extract_main_text(
     and the like. Character references are decoded. A null or empty page, or one without an article, gives ''.
 
     ``templates`` are deduced from these pages unless they are given. A page without one, as with a null url, is
-    judged by its own structure. Templates of up to ``max_broadcast_bytes`` in all are broadcast; beyond that the
-    pages are joined to them, with each host spread over many tasks.
+    judged by its own structure. Templates of up to ``max_broadcast_bytes`` in all are broadcast; beyond that each
+    page is joined to its own regions of them, with the same result.
     """
-    templates = materialize(deduce_templates(pages)) if templates is None else templates.select("host", "classes")
-    size = templates.selectExpr("sum(octet_length(host) + octet_length(classes))").first()[0] or 0
-    hosted, classes = pages.select(F.struct("*").alias("row"), _host()), fresh_name()
+    templates = materialize(deduce_templates(pages)) if templates is None else templates
+    templates = templates.select("host", "layout", "region", "members")
+    size = templates.selectExpr("sum(octet_length(host) + octet_length(members))").first()[0] or 0
     if size <= max_broadcast_bytes:
-        joined = hosted.join(F.broadcast(templates), "host", "left")
-    else:
-        spread = hosted.withColumn("spread", F.xxhash64(F.coalesce("row.url", "row.html")))
-        joined = join_salted(spread, templates, "host", ["spread"], "left")
-    joined = joined.select("row.*", F.col("classes").alias(classes))
-    return with_computed(joined, [text_of("html"), F.col(classes)], _extract, "text string").drop(classes)
+        by_host = defaultdict(dict)
+        for host, layout, region, members in templates.collect():
+            by_host[host][layout, region] = members
+        extract = partial(_extract_broadcast, pages.sparkSession.sparkContext.broadcast(by_host))
+        return with_computed(pages, [text_of("html"), _host()], extract, "text string")
+    identity, fetched = identity_of("url", "html"), fresh_name()
+    joined = look_up(pages, identity, _fetch_regions(pages, identity, templates), fetched)
+    return with_computed(joined, [text_of("html"), F.col(fetched)], _extract_joined, "text string").drop(fetched)

@@ -2,10 +2,12 @@
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import dropwhile
 
+from xxhash import xxh64_intdigest
+
 from trackmill.llm.html_tokens import HEADINGS, Claim, Kind, Token
 
 # How much more a box counts if it is in a declared article, and again if it has the title.
@@ -17,13 +19,14 @@ _PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote", "td", "th"}
 
 @dataclass(slots=True)
 class Member:
-    """A token of an equivalence class, with its totals over the host's pages."""
+    """A token of an equivalence class, with its totals over the pages of a host or of one of its layouts."""
 
     id: int
     kin: int
     parent: int
     kind: int
     heading: bool
+    support: int
     occurrences: int
     chars: int
     links: int
@@ -61,9 +64,12 @@ def _nest(classes: Sequence[Sequence[dict]]) -> dict[int, Member]:
 
 
 class Template:
-    """What a host's pages share. Without classes it is empty, and every page is judged by itself."""
+    """What pages share. Without classes it is empty, and every page is judged by itself.
+
+    ``lists`` are the kins that other pages have already shown to be lists.
+    """
 
-    def __init__(self, classes: Sequence[Sequence[dict]] = ()):
+    def __init__(self, classes: Sequence[Sequence[dict]] = (), lists: Iterable[int] = ()):
         self.members = members = _nest(classes)
         elements = [member for member in members.values() if member.kind != Kind.TEXT]
         siblings, fields = defaultdict(list), defaultdict(list)
@@ -71,7 +77,7 @@ class Template:
             siblings[member.kin].append(member)
             fields[member.group].append(member)
         # Siblings whose number varies from page to page, by more than one that is optional.
-        self.lists = {
+        self.lists = set(lists) | {
             kin
             for kin, same in siblings.items()
             if len({member.group for member in same}) > 2 or same[0].occurrences > members[same[0].parent].occurrences
@@ -138,6 +144,27 @@ def _lineage(token: Token | None) -> Iterator[Token]:
         token = token.parent
 
 
+def layout_of(tokens: Sequence[Token]) -> tuple[int, frozenset[int]]:
+    """A name for the page's layout, and its frame: the kins of the boxes at the top and on the way down to the title.
+
+    Pages have the same layout if they have the same frame and their title in the same place.
+    """
+    headings = [token for token in tokens if token.tag in HEADINGS]
+    title = min(headings, key=lambda token: token.tag, default=tokens[0])
+    # The title's own box may be the article, whose contents say nothing about the layout.
+    around = {tokens[0], *list(_lineage(title))[2:]}
+    frame = frozenset(token.kin for token in tokens if token.parent in around and token.kind > Kind.RUNNING)
+    return xxh64_intdigest(str([title.id, *sorted(frame)]).encode()) >> 1, frame
+
+
+def choose_template(tokens: Sequence[Token], of_layout: Template, of_host: Template) -> Template:
+    """The template of the page's layout, unless that has too few pages or only copies of one article."""
+    texts = [token for token in tokens if token.kind == Kind.TEXT]
+    titles = [token for token in texts if token.parent.tag in HEADINGS]
+    differs = any(token.id not in of_layout.members for token in titles or texts)
+    return of_layout if of_layout.members and differs else of_host
+
+
 def _main_slot(tokens: Sequence[Token], template: Template, matched: dict[int, Member]) -> Token:
     """The box with the most running text, on this page and on the host's average page alike."""
     siblings = Counter((token.parent, token.kin) for token in tokens if token.kind == Kind.LEAF)
@@ -191,12 +218,15 @@ def main_text(tokens: Sequence[Token], template: Template) -> str:
     is_whole_page = not slot.parent
     # If most of the slot never changes, the host's pages are copies of one article, which is no template text.
     copies = template.fixed[slot.id] > template.varying[slot.id]
+    # Nor is a passage that most pages with this slot lack, such as a quotation that a few articles share.
+    pages = next((matched[box.id].support for box in _lineage(slot) if box.id in matched), 0)
+    constant = {member.id for member in matched.values() if 2 * member.support >= pages}
 
     title, texts = [], []
     for token in tokens[1:]:
         if token.parent in inside and (token.id not in template.records or token.kin in own_kin):
             inside.add(token)
-        if token.kind != Kind.TEXT or (token.id in matched and not copies):
+        if token.kind != Kind.TEXT or (token.id in constant and not copies):
             continue
         element, usual = token.parent, matched.get(token.parent.id, token.parent)
         is_prose = element.tag in _PROSE_TAGS and not is_whole_page

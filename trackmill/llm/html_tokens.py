@@ -77,7 +77,8 @@ class Claim(IntEnum):
 class Token:
     """One occurrence of a token. ``kin`` is the id without the place among siblings.
 
-    ``chars`` and ``links`` count the characters directly in it, outside and inside hyperlinks.
+    ``chars`` and ``links`` count the characters directly in it, outside and inside hyperlinks. ``region`` names the
+    tokens that are looked up together: it is the kin, or for unnamed running text the region of the element around it.
     """
 
     id: int
@@ -89,6 +90,7 @@ class Token:
     text: str = ""
     chars: int = 0
     links: int = 0
+    region: int = 0
 
 
 def _role(parent: Token, name: str) -> int:
@@ -128,9 +130,9 @@ class _Page:
     def end_text(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             parent, links = self._open[-1], min(self._links, len(text))
-            role = _role(parent, f">{text}")
-            self.tokens.append(Token(role, role, parent, Kind.TEXT, text=text, chars=len(text) - links, links=links))
-            parent.chars += len(text) - links
+            role, chars = _role(parent, f">{text}"), len(text) - links
+            self.tokens.append(Token(role, role, parent, Kind.TEXT, text=text, chars=chars, links=links, region=role))
+            parent.chars += chars
             parent.links += links
         self._parts, self._links, self._muted_by = [], 0, None
 
@@ -154,7 +156,8 @@ class _Page:
         if parent.kind == Kind.LEAF:
             parent.kind = Kind.BOX
         kind = Kind.BOX if claim in (Claim.ARTICLE, Claim.MAIN) else Kind.RUNNING if tag in _RUNNING else Kind.LEAF
-        self.tokens.append(Token(role, kin, parent, kind, tag, claim))
+        region = parent.region if tag in _RUNNING and not name else kin
+        self.tokens.append(Token(role, kin, parent, kind, tag, claim, region=region))
         self._open.append(self.tokens[-1])
         self._open_tags[tag] += 1
 
