@@ -52,6 +52,29 @@ def test_odd_rows_and_items(documents, benchmark_items, shard_bytes):
     assert_clashes_kept(found)
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 20_000], ids=["one shard", "several shards"])
+def test_only_tasks_hold_the_windows(documents, benchmark_items, shard_bytes, monkeypatch):
+    collect, collected = type(benchmark_items).collect, []
+
+    def watched(frame):
+        rows = collect(frame)
+        collected.extend(value for row in rows for value in row)
+        return rows
+
+    rows = [(1, f"Tell me {QUESTION}."), (2, prose(2, 90)), (3, prose(30, 50))]
+    with monkeypatch.context() as patch:
+        patch.setattr(type(benchmark_items), "collect", watched)
+        found = find_contamination(documents(rows), benchmark_items, shard_bytes=shard_bytes)
+    assert sum(isinstance(value, (bytes, bytearray)) for value in collected) == 0
+    expected = brute.contamination([text for _, text in rows], ITEMS, 10)
+    assert_rows(found, [(*row, *own) for row, own in zip(rows, expected)])
+
+
+def test_item_ids_of_several_fields(spark, documents):
+    items = spark.createDataFrame([(("quiz", 1), "a b")], "item_id struct<task: string, number: long>, text string")
+    assert find_contamination(documents([(1, "a b")]), items).first()["item_ids"] == [("quiz", 1)]
+
+
 def test_only_contaminated_rows_are_dropped(documents, benchmark_items):
     clean = [(1, None), (2, prose(30, 50)), (3, " ".join(QUESTION.split()[:9]))]
     docs = with_clashes(documents([*clean, (4, f"Tell me {QUESTION}.")]), "hit_spans")

@@ -6,13 +6,14 @@ of them, so in clean text the search looks at two words of every nine. The corpu
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.llm.files import open_file
 from trackmill.llm.runtime import (
     Columns,
     fresh_name,
@@ -24,8 +25,10 @@ from trackmill.llm.runtime import (
     with_computed,
 )
 from trackmill.operators.grouping import summarize, union_all
+from trackmill.storage.scratch import new_folder
 
 Window = tuple[bytes, ...]
+ShardFiles = tuple[str, ...]
 
 # Lower-cases A to Z and blanks every other ASCII character that is no letter or digit.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
@@ -86,6 +89,23 @@ class _Shard:
         items.update(*(self._items[window] for window in seen))
 
 
+def _hashable(item_id):
+    return tuple(map(_hashable, item_id.values())) if isinstance(item_id, dict) else item_id
+
+
+def _read_windows(files: ShardFiles) -> Iterator[tuple]:
+    for address in files:
+        with open_file(address) as stream:
+            for batch in pq.ParquetFile(stream).iter_batches(use_threads=False):
+                yield from zip(map(_hashable, batch["item_id"].to_pylist()), batch["content"].to_pylist())
+
+
+@lru_cache(maxsize=1)
+def _load_shard(files: ShardFiles) -> _Shard:
+    """A worker builds a shard's tables once, and keeps them until it is asked for another shard."""
+    return _Shard(_read_windows(files))
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged = []
     for start, stop in sorted(spans):
@@ -96,12 +116,12 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _search(shard: Broadcast, contents: pa.Array, earlier: pa.Array | None = None) -> Columns:
-    found = {"n_words": [], "hit_spans": [], "item_ids": []}
+def _search(files: ShardFiles, contents: pa.Array, earlier: pa.Array | None = None) -> Columns:
+    shard, found = _load_shard(files), {"n_words": [], "hit_spans": [], "item_ids": []}
     for content, known in zip(contents.to_pylist(), [None] * len(contents) if earlier is None else earlier.to_pylist()):
         spans = [(span["start"], span["stop"]) for span in known["spans"]] if known else []
         words, items = _words(content), set(known["items"] if known else ())
-        shard.value.scan(words, spans, items)
+        shard.scan(words, spans, items)
         found["n_words"].append(len(words))
         found["hit_spans"].append(_merged(spans))
         found["item_ids"].append(sorted(items))
@@ -118,16 +138,18 @@ def _cut_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Col
         yield {"item_id": batch["item_id"].take(pa.array(rows, pa.int64())), "content": windows}
 
 
-def _shards(benchmark: DataFrame, window_words: int, shard_bytes: int, id_type: str) -> Iterator[Broadcast]:
-    """The benchmark's windows, measured and then dealt into broadcasts of about ``shard_bytes``; at least one."""
+def _shards(benchmark: DataFrame, window_words: int, shard_bytes: int, id_type: str) -> list[ShardFiles]:
+    """The benchmark's windows, written to the shared folder in shards of about ``shard_bytes``; at least one."""
     items = benchmark.select("item_id", text_of("text").cast("binary").alias("content"))
     cut = partial(_cut_windows, length=window_words)
     windows = materialize(map_slices(items, cut, f"item_id {id_type}, content binary", 1 << 18).distinct())
     size = windows.selectExpr(f"sum(length(content) + {_WINDOW_BYTES})").first()[0] or 0
-    shards = size // shard_bytes + 1
-    for number in range(shards):
-        own = windows.where(f"pmod(xxhash64(item_id, content), {shards}) = {number}")
-        yield benchmark.sparkSession.sparkContext.broadcast(_Shard(own.collect()))
+    dealt = windows.selectExpr("*", f"pmod(xxhash64(item_id, content), {size // shard_bytes + 1}) AS shard")
+    folder = new_folder(benchmark.sparkSession, "windows")
+    dealt.repartition("shard").write.partitionBy("shard").parquet(folder.path)
+    shards = [folder / name for name in folder.names() if name.startswith("shard=")]
+    files = [tuple((shard / name).uri() for name in shard.names() if name.endswith(".parquet")) for shard in shards]
+    return files or [()]
 
 
 def find_contamination(
@@ -148,8 +170,8 @@ def find_contamination(
     - ``hit_spans``: the maximal ranges of words inside occurrences (``start``, exclusive ``stop``), in order;
     - ``item_ids``: the distinct items that occur, sorted. An item with a null id hits words but is not listed.
 
-    The search tables are broadcast in shards of about ``shard_bytes``. A benchmark that needs several takes one
-    scan of the corpus for each, and one join; the result is the same.
+    Tasks read the windows from the shared folder and build the search tables, in shards of about ``shard_bytes``. A
+    benchmark that needs several takes one scan of the corpus for each, and one join; the result is the same.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
