@@ -30,8 +30,8 @@ def field_changes(batch: IssueBatch) -> DataFrame:
             f"{account_id('entry.author')} AS author_id",
             "entry.items",
         )
-        .where("changed_at IS NOT NULL")
-        .selectExpr("* EXCEPT (items)", "posexplode(items) AS (item_pos, item)")
+        # A filter would be pushed down, and read each time a second time.
+        .selectExpr("* EXCEPT (items)", "posexplode(IF(changed_at IS NULL, NULL, items)) AS (item_pos, item)")
         .selectExpr(
             "* EXCEPT (item)",
             "coalesce(item.field, '') AS field_name",

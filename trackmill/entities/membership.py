@@ -61,12 +61,13 @@ def _mentions(batch: IssueBatch) -> DataFrame:
 
     A paged list is read once, however many copies share it. An embedded one is told apart by ``embedded_in``.
     """
-    events = sprint_events(batch.full_list(HISTORY_LIST, _last_sharing_copy, carry=["created_at"]))
+    changes = batch.only_members(HISTORY_LIST, "created", "items")
+    events = sprint_events(changes.full_list(HISTORY_LIST, _last_sharing_copy, carry=["created_at"]))
     current = batch.copies.selectExpr(
         "issue_id",
         *FETCH_ORDER,
         "created_at",
-        f"{HISTORY_LIST.truncated} AS is_paged",
+        f"{HISTORY_LIST.truncated_in(batch.copies)} AS is_paged",
         "explode(current_sprints) AS sprint_id",
     )
     return union_all([events, current]).selectExpr("*", "IF(is_paged, NULL, fetch_id) AS embedded_in")

@@ -7,7 +7,7 @@ from trackmill.functions.payloads import account_id, canonical_json, is_active,
 from trackmill.operators.grouping import first_per, last_per, union_all
 from trackmill.sources import shapes
 from trackmill.sources.batch import ENTRY_ORDER, LIST_ORDER, IssueBatch, first_copy
-from trackmill.sources.pages import HISTORY_LIST, PAGE_ORDER, page_entries, read_list_pages, site_resource
+from trackmill.sources.pages import COMMENT_LIST, HISTORY_LIST, PAGE_ORDER, page_entries, read_list_pages, site_resource
 
 # The columns that a batch needs for ``mentioned_users``.
 USER_COLUMNS = ("assignee", "reporter", "creator", "histories", "attachments", "comments", "worklogs")
@@ -36,6 +36,7 @@ def mentioned_users(batch: IssueBatch) -> DataFrame:
 
     A copy mentions people in the order of the lists below. Authors of dropped entries do not count.
     """
+    batch = batch.only_members(HISTORY_LIST, "author").only_members(COMMENT_LIST, "id", "created", "author")
     mentions = [
         (batch.entries("array(assignee, reporter, creator)"), "entry"),
         (batch.full_list(HISTORY_LIST, first_copy), "entry.author"),

@@ -61,8 +61,9 @@ def opened_fold(hexadecimal: str) -> str:
 def unfolded(text: str) -> str:
     """The text with its folded parts written out again."""
     restored = """concat(string(unhex(substring_index(piece, '"', 1))), substring(piece, instr(piece, '"') + 2))"""
-    pieces = rf"""split({text}, r'\{{"{FOLDED}":"')"""
-    return f"array_join(transform({pieces}, (piece, number) -> IF(number = 0, piece, {restored})), '')"
+    pieces = rf"""split(whole, r'\{{"{FOLDED}":"')"""
+    written_out = f"array_join(transform({pieces}, (piece, number) -> IF(number = 0, piece, {restored})), '')"
+    return _named(text, "whole", f"IF(contains(whole, '{FOLDED}'), {written_out}, whole)")
 
 
 def strict_json(column: str, shape: str) -> str:

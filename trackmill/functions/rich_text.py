@@ -9,19 +9,22 @@ from trackmill.functions.text import trimmed
 _LEVEL_BURSTS = (3, 2**5, 2**10, 2**14, 2**18, 2**22, 2**26, 2**30)
 _UNFINISHED = "exists({0}, part -> part.unread IS NOT NULL)"
 
+# Taking a variant out of another rebuilds it, so one cast takes all that is needed of a level's nodes.
+_NODE = f"STRUCT<type: STRING, text: STRING, content: VARIANT, {FOLDED}: STRING>"
+
 
 def _opened_one_level(parts: str) -> str:
     """Replace each part's unread subtree, in place, by its nodes. A part is a text and what follows it."""
-    text = """IF(try_variant_get(node, '$.type', 'string') = 'text',
-                 try_variant_get(node, '$.text', 'string'), NULL)"""
-    fold = f"try_variant_get(node, '$.{FOLDED}', 'string')"
-    content = f"coalesce(try_variant_get(node, '$.content'), IF({fold} IS NULL, NULL, {opened_fold(fold)}))"
-    unread = f"IF(try_variant_get(node, '$[0]') IS NULL, {content}, node)"
-    nodes = "coalesce(try_cast(part.unread AS ARRAY<VARIANT>), array(part.unread))"
+    text = "IF(node.type = 'text', node.text, NULL)"
+    fold = f"node.{FOLDED}"
+    content = f"coalesce(node.content, IF({fold} IS NULL, NULL, {opened_fold(fold)}))"
+    # What is no object is read at the next level: a list has nodes of its own, and anything else has none.
+    unread = f"IF(node IS NULL, try_variant_get(part.unread, concat('$[', place, ']')), {content})"
+    nodes = f"coalesce(try_cast(part.unread AS ARRAY<{_NODE}>), array(try_cast(part.unread AS {_NODE})))"
     return f"""flatten(transform({parts}, part -> concat(
         IF(part.text != '', array(struct(part.text AS text, CAST(NULL AS VARIANT) AS unread)), array()),
         IF(part.unread IS NULL, array(),
-           transform({nodes}, node -> struct({text} AS text, {unread} AS unread))))))"""
+           transform({nodes}, (node, place) -> struct({text} AS text, {unread} AS unread))))))"""
 
 
 def plain_text(variant: str) -> str:

@@ -44,7 +44,9 @@ def last_copy(truncated: DataFrame) -> DataFrame:
 def completing_pages(detail_pages: DataFrame, copies: DataFrame) -> DataFrame:
     """The landed pages, still unparsed, of the lists that the copies cut short."""
     cut = (
-        f"IF({paged.truncated}, '{paged.resource}', NULL)" for paged in PAGED_LISTS if paged.column in copies.columns
+        f"IF({paged.truncated_in(copies)}, '{paged.resource}', NULL)"
+        for paged in PAGED_LISTS
+        if paged.column in copies.columns
     )
     resources = f"explode(array_compact(array({', '.join(cut)}))) AS resource"
     lists = checkpoint_counting(copies.selectExpr(*PAGE_OWNER, resources).distinct())
@@ -116,6 +118,11 @@ class IssueBatch:
         """A batch of other copies, usually a selection, that the same pages complete."""
         return replace(self, copies=copies)
 
+    def only_members(self, paged: PagedList, *members: str) -> "IssueBatch":
+        """The batch with only these members in the entries of a list of structs, so that no others are read."""
+        narrow = {paged.column: F.arrays_zip(*(F.col(f"{paged.column}.{name}").alias(name) for name in members))}
+        return IssueBatch(self.copies.withColumns(narrow), self.pages.withColumns(narrow))
+
     def latest(self, *columns: str) -> DataFrame:
         """One row per issue, with these columns of its last copy."""
         return last_per(self.copies, ["issue_id"], FETCH_ORDER, columns)
@@ -139,11 +146,9 @@ class IssueBatch:
         Pages replace a truncated list; they do not extend it. ``paged_for`` chooses which of the truncated
         copies that share pages get their entries, so that many copies do not multiply a long list.
         """
-        about_copy = ["issue_id", *FETCH_ORDER, *carry]
-        embedded = self.copies.where(f"NOT {paged.truncated}").selectExpr(
-            *about_copy, *_EMBEDDED, f"{paged.column} AS entries"
-        )
-        truncated = paged_for(self.copies.where(paged.truncated).selectExpr(*about_copy))
+        about_copy, is_cut = ["issue_id", *FETCH_ORDER, *carry], paged.truncated_in(self.copies)
+        embedded = self.copies.where(f"NOT {is_cut}").selectExpr(*about_copy, *_EMBEDDED, f"{paged.column} AS entries")
+        truncated = paged_for(self.copies.where(is_cut).selectExpr(*about_copy))
         # As the left side of an outer join the pages are never broadcast, so the many entries that they hold stay
         # spread over the tasks. With every copy either side may be the long one, which needs an inner join.
         how = "inner" if paged_for is every_copy else "left"

@@ -39,6 +39,15 @@ class PagedList:
         """The SQL condition that a copy embeds fewer entries than it reports."""
         return f"coalesce({self.total} > coalesce(array_size({self.column}), 0), false)"
 
+    @property
+    def cut(self) -> str:
+        """The column in which copies may carry ``truncated``, so that asking for it does not read the whole list."""
+        return f"{self.column}_cut"
+
+    def truncated_in(self, copies: DataFrame) -> str:
+        """The cheapest SQL for ``truncated`` that these copies allow."""
+        return self.cut if self.cut in copies.columns else self.truncated
+
     def member(self, entry: str, key: str) -> str:
         """SQL for a text member of an entry, whether the list holds structs or JSON texts."""
         return f"get_json_object({entry}, '$.{key}')" if self.entry_shape == shapes.RAW_JSON else f"{entry}.{key}"

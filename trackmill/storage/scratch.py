@@ -14,6 +14,9 @@ from trackmill.storage.files import Location
 
 _MAX_ESTIMATE_BITS = 2_000
 
+# Looking up long, varied texts in a dictionary costs more than it saves in files that are read once or twice.
+_STAGING_OPTIONS = {"parquet.dictionary.page.size": str(2**16)}
+
 
 def _fallback_folder(spark: SparkSession) -> str:
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None) or "file:"
@@ -49,11 +52,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint() if estimate.bit_length() < _MAX_ESTIMATE_BITS else write_table(rows)
 
 
-def write_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Write ``rows`` as Parquet to a folder that does not exist yet, and read them back."""
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "table").path
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -83,7 +86,7 @@ class Staging:
         self._folder = new_folder(spark, "staging")
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        return write_table(rows, (self._folder / uuid4().hex).path)
+        return write_table(rows, (self._folder / uuid4().hex).path, **_STAGING_OPTIONS)
 
     def __enter__(self) -> "Staging":
         return self

@@ -15,6 +15,13 @@ from trackmill.storage.scratch import checkpoint, checkpoint_counting
 _COPY = f"struct({', '.join(FETCH_ORDER)})"
 
 
+def key_rivals(copies: DataFrame, stored: DataFrame) -> DataFrame:
+    """The issues that ever have or claim a key that another one does. No other can be in a conflict, or cause one."""
+    uses = union_all(rows.select("issue_id", "issue_key") for rows in (copies, stored)).distinct()
+    shared = summarize(uses, ["issue_key"], "count(*) AS issues").where("issues > 1")
+    return join_hot(uses, shared, ["issue_key"], "left_semi").select("issue_id").distinct()
+
+
 def _claims_on_table(copies: DataFrame, stored: DataFrame, scope: Sequence[str], at_most: int | None) -> DataFrame:
     """The claims, with clashes against the table, and ``is_move`` if a stored issue claims an unused key."""
     claims = summarize(

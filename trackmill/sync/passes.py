@@ -22,7 +22,7 @@ from trackmill.storage.scratch import Counted, Staging, checkpoint, checkpoint_c
 from trackmill.storage.table import Table
 from trackmill.storage.warehouse import Warehouse
 from trackmill.sync import boards, bookkeeping, lists, loading
-from trackmill.sync.faults import checked_copies
+from trackmill.sync.faults import checked_copies, with_list_flags, with_undated
 from trackmill.sync.loading import BY_POLL, Merge, Written
 from trackmill.sync.options import SyncOptions
 from trackmill.sync.screening import screen
@@ -124,11 +124,11 @@ class SyncPass:
         scopes = self._scopes.where("entity_type = 'ISSUES'")
         marked = checkpoint_counting(with_marks(scopes, warehouse.read(tables.SYNC_STATE)))
         docs = join_hot(self._landed("issue_docs"), marked.rows, scope, "left_semi", at_most=marked.size)
-        copies = staging.keep(read_copies(docs, ALL_COLUMNS, self._landing.fields).drop("doc"))
+        copies = staging.keep(with_list_flags(read_copies(docs, ALL_COLUMNS, self._landing.fields).drop("doc")))
 
         def check() -> tuple[DataFrame, Counted]:
             needed = staging.keep(
-                read_detail_pages(completing_pages(self._landed("detail_pages"), copies), PAGED_LISTS)
+                with_undated(read_detail_pages(completing_pages(self._landed("detail_pages"), copies), PAGED_LISTS))
             )
             return needed, checkpoint_counting(checked_copies(copies, needed))
 

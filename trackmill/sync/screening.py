@@ -2,6 +2,7 @@
 
 This is the only part of a sync that must take the polls in turn, because each one moves the marks and the
 issue keys against which the next is checked. It works on a few narrow columns; the documents are not touched.
+Keys are followed only for the issues that share one with another; the copies of all others are just counted.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from trackmill.operators.grouping import summarize, union_all
 from trackmill.operators.joins import join_hot
 from trackmill.session import run_together
 from trackmill.storage.scratch import Counted, checkpoint, checkpoint_counting
-from trackmill.sync.conflicts import key_claims, settle_keys
+from trackmill.sync.conflicts import key_claims, key_rivals, settle_keys
 from trackmill.sync.faults import scope_faults
 from trackmill.sync.options import Mode, SyncOptions
 from trackmill.sync.teams import with_bounds, within_bounds
@@ -103,12 +104,21 @@ def screen(
         *_SCOPE,
         "concat(faulty_copies, ' faulty copies; fetch ', first_fetch_id, ' is ', first_fault) AS fault_message",
     )
+    sound = checked.rows.where("is_sound")
+    rivals = checkpoint_counting(key_rivals(sound, stored_issues))
+
+    def by_rivalry(rows: DataFrame, how: str) -> DataFrame:
+        return join_hot(rows, rivals.rows, ["issue_id"], how, at_most=rivals.size)
+
+    stored_keys = by_rivalry(stored_issues, "left_semi").select("issue_id", "issue_key")
     preparations = {
         "scopes": lambda: checkpoint_counting(scopes.join(faults, _SCOPE, "left")),
-        "keys": lambda: checkpoint_counting(stored_issues.select("issue_id", "issue_key").distinct()),
+        "keys": lambda: checkpoint_counting(stored_keys.distinct()),
+        "contested": lambda: checkpoint_counting(by_rivalry(sound, "left_semi")),
+        "safe": lambda: checkpoint(by_rivalry(sound, "left_anti").selectExpr(*_SCOPE, "updated_at", "1L AS copies")),
     }
-    all_due, in_play = run_together(scopes.sparkSession, preparations).values()
-    most_teams, most_issues = all_due.size, checked.size + in_play.size
+    all_due, in_play, contested, safe = run_together(scopes.sparkSession, preparations).values()
+    most_teams, most_issues = all_due.size, contested.size + in_play.size
 
     keys, outcomes, all_claims, rejections = in_play.rows, [], [], []
     for poll_no in polls:
@@ -117,7 +127,10 @@ def screen(
             outcomes[-1] = checkpoint(outcomes[-1])
             due = _with_moved_marks(due, outcomes[-1], most_teams)
         bounds = with_bounds(due, options.mode, options.default_start)
-        fetched = within_bounds(checked.rows.where(f"poll_no = {poll_no} AND is_sound"), bounds, at_most=most_teams)
+        fetched, granted = (
+            within_bounds(copies.where(f"poll_no = {poll_no}"), bounds, at_most=most_teams)
+            for copies in (contested.rows, safe)
+        )
         faulty = all_due.rows.where(f"poll_no = {poll_no} AND fault_message IS NOT NULL").select(*_SCOPE)
         claims = key_claims(fetched, keys, _SCOPE, faulty=faulty, at_most=most_issues)
 
@@ -127,7 +140,7 @@ def screen(
         keys, rejected = settled.where("rejected_for IS NULL"), settled.where("rejected_for IS NOT NULL")
 
         settled_claims = join_hot(claims, rejected.drop("issue_key"), ["issue_id"], "left", at_most=most_issues)
-        outcomes.append(_outcomes(bounds, settled_claims))
+        outcomes.append(_outcomes(bounds, union_all([settled_claims, granted])))
         all_claims.append(claims)
         rejections.append(rejected.selectExpr(f"{poll_no} AS poll_no", "issue_id", "rejected_for"))
 
