@@ -104,9 +104,10 @@ def sync_run_provenance(
     fields: CustomFields = DEFAULT_FIELDS,
 ) -> DataFrame:
     """A run and then a backfill. Returns each field change with the run that stored it, which shows the missed ones."""
-    sync = _sync(Landing(spark, data_dir, fields), warehouse_dir, replace(options, trigger=trigger))
-    sync.everything()
-    replace(sync, options=replace(sync.options, mode=Mode.BACKFILL)).everything()
+    options = replace(options, trigger=trigger)
+    with _sync(Landing(spark, data_dir, fields), warehouse_dir, options).parsing_once() as sync:
+        sync.everything()
+        replace(sync, options=replace(options, mode=Mode.BACKFILL)).everything()
     about_run = ["poll_no", "team_key", "triggered_by", "status"]
     runs = sync.warehouse.read(tables.SYNC_RUNS).selectExpr("run_id AS source_run_id", *about_run)
     traced = join_hot(sync.warehouse.read(tables.FIELD_CHANGES), runs, ["source_run_id"], "left")

@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,7 @@ from trackmill.storage.warehouse import Warehouse
 from trackmill.sync import bookkeeping
 from trackmill.sync.lists import LIST_ENTITIES
 from trackmill.sync.options import Mode, SyncOptions
-from trackmill.sync.passes import SyncPass
+from trackmill.sync.passes import ParsedDocuments, SyncPass
 from trackmill.sync.teams import eligible_teams, named_team
 
 log = logging.getLogger(__name__)
@@ -62,6 +63,16 @@ class Sync:
     landing: Landing
     warehouse: Warehouse
     options: SyncOptions
+    documents: ParsedDocuments | None = None
+
+    @contextmanager
+    def parsing_once(self) -> Iterator["Sync"]:
+        """These jobs for a block that goes over the same polls more than once, such as a run and its backfill.
+
+        The parsed documents are kept until the block ends, so what lands for their polls meanwhile is not seen.
+        """
+        with ParsedDocuments(self.landing.spark) as documents:
+            yield replace(self, documents=documents)
 
     def everything(self, polls: Sequence[int] | None = None) -> SyncResult:
         """The scheduled run: the site's lists, then boards, sprints and issues of every eligible team."""
@@ -111,6 +122,6 @@ class Sync:
         for sync_pass in passes:
             sync_pass.begin()
             with self.warehouse.new_pass():
-                sync_pass.load_entities()
+                sync_pass.load_entities(self.documents)
                 audit.append(sync_pass.finish())
         return SyncResult(union_all(audit))
